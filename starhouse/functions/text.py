@@ -49,3 +49,20 @@ def fits(text: Column | str, width: int) -> Column:
 def percent_decode(text: Column | str) -> Column:
     """Undo the ``%20`` escapes of a file path, in which a plus sign is just a plus sign."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def words_of(text: Column | str) -> Column:
+    """The lower-case runs of letters and digits in a text."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def likeness(first: Column, second: Column) -> Column:
+    """The share of the shorter text's triples of characters that the other has too, from 0 to 1."""
+    ours, theirs = _triples(first), _triples(second)
+    fewer = F.least(F.array_size(ours), F.array_size(theirs))
+    return F.coalesce(F.try_divide(F.array_size(F.array_intersect(ours, theirs)), fewer), F.lit(0.0))
+
+
+def _triples(text: Column) -> Column:
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?s)(?=(...))."), 1))

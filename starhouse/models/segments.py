@@ -33,7 +33,7 @@ def segment_schools(current: DataFrame, year: int, segments: int = 5, seed: int
     clusters.sort(key=lambda row: row.mean)
     order = F.lit([row.cluster for row in clusters]).cast("array<int>")
     means = F.lit([row.mean for row in clusters]).cast("array<array<double>>")
-    own_mean = F.element_at(means, F.col("segment").cast("int"))
+    own_mean = F.get(means, F.col("segment").cast("int") - 1)
     return clustered.withColumn("segment", F.array_position(order, F.col("cluster"))).select(
         *SCHOOL_KEY, "segment", euclidean(F.col("point"), own_mean, _DIMENSIONS).alias("distance")
     )

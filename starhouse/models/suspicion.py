@@ -39,6 +39,8 @@ FLAGS = (
 NOTABLE = 3.0
 MIN_PEERS = 30
 _LEAST_SPREAD = 0.05
+# Added to both sides of a comparison, so that one more teacher is no jump in a school of two.
+_CUSHION = 3.0
 
 
 def score_returns(current: DataFrame) -> DataFrame:
@@ -77,8 +79,7 @@ def _with_history(current: DataFrame) -> DataFrame:
         others = F.array(*(F.lag(count, years).over(by_year) for years in (-2, -1, 1, 2)))
         ordered = F.sort_array(F.filter(others, lambda other: other > 0))
         middle = F.get(ordered, F.floor((F.array_size(ordered) - 1) / 2).cast("int"))
-        # One more teacher or classroom is no jump, however small the school.
-        return F.log(per(F.col(count), middle + (F.col(count) > middle).cast("double")))
+        return F.log((if_positive(F.col(count)) + _CUSHION) / (middle + _CUSHION))
 
     figures = F.struct(*COUNTS)
     pupils = F.col("enrollment_total")

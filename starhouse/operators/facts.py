@@ -11,7 +11,7 @@ from __future__ import annotations
 import functools
 import operator
 from collections.abc import Mapping, Sequence
-from typing import Literal
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,13 @@ from starhouse.schemas import (
 from starhouse.session import materialize
 
 Domains = Mapping[str, DataFrame]
-SchoolMatch = Literal["name", "full"]
+
+
+class SchoolMatch(str, Enum):
+    """How a return finds its school: by name, and so every namesake, or by all four attributes."""
+
+    NAME = "name"
+    FULL = "full"
 
 
 def copies(facts: DataFrame) -> Column:
@@ -57,20 +63,14 @@ def lookup_year(rows: DataFrame, dim_year: DataFrame) -> DataFrame:
 
 
 def lookup_school(returns: DataFrame, dim_school: DataFrame, match: SchoolMatch) -> DataFrame:
-    """Add ``school_key``.
-
-    With ``"full"`` a return finds the one school equal to it in all four attributes. With
-    ``"name"`` it is repeated for every school of its name.
-    """
-    if match == "name":
+    """Add ``school_key``, repeating a return for every school that it matches."""
+    if SchoolMatch(match) is SchoolMatch.NAME:
         return fan_out_join(returns, dim_school.select("school_name", "school_key"), "school_name")
-    if match == "full":
-        return lookup(returns.withColumn("lga_name", F.col("lga")), dim_school, SCHOOL_ATTRIBUTES)
-    raise ValueError(f"Schools are matched by 'name' or 'full', not by {match!r}.")
+    return lookup(returns.withColumn("lga_name", F.col("lga")), dim_school, SCHOOL_ATTRIBUTES)
 
 
 def fact_education(
-    staged: DataFrame, dimensions: Mapping[str, DataFrame], match: SchoolMatch = "name"
+    staged: DataFrame, dimensions: Mapping[str, DataFrame], match: SchoolMatch
 ) -> DataFrame:
     """Swap the natural keys of staged returns for those of the dimensions, given by key name."""
     keyed = lookup_lga(lookup_year(staged, dimensions["date_key"]), dimensions["lga_key"])

@@ -41,7 +41,7 @@ def build_warehouse(
     warehouse: Warehouse,
     csv_paths: str | Sequence[str],
     years: Sequence[int] | None = None,
-    match: SchoolMatch = "name",
+    match: SchoolMatch | str = "name",
 ) -> dict[str, int]:
     """Run the whole flow, and return the row count of every stage.
 
@@ -75,16 +75,17 @@ def land_lines(warehouse: Warehouse, lines: DataFrame, batch: Batch | None = Non
 
 
 def load_star(
-    warehouse: Warehouse, years: Sequence[int] | None = None, match: SchoolMatch = "name"
+    warehouse: Warehouse, years: Sequence[int] | None = None, match: SchoolMatch | str = "name"
 ) -> dict[str, int]:
     """Empty the star, restart its keys and fill it from staging; returns its row counts.
 
     The fact holds ``years``, by default all. Areas and schools come from every staged row.
     """
+    match = SchoolMatch(match)
+    staged = warehouse.read(STAGING)
     # The fact is emptied first and filled last, so it never points into the wrong dimensions.
     for table in (FACT_EDUCATION, *FACT_EDUCATION.dimensions):
         warehouse.declare(table).truncate()
-    staged = warehouse.read(STAGING)
     counts = _extend_dimensions(warehouse, staged, years)
     if years is not None:
         staged = staged.where(F.col("year").isin(list(years)))
@@ -101,7 +102,7 @@ def append_year(warehouse: Warehouse, year: int) -> dict[str, int]:
     staged = warehouse.read(STAGING).where(F.col("year") == year)
     counts = _extend_dimensions(warehouse, staged, [year])
     date_key = warehouse.read(DIM_YEAR.name).where(F.col("year") == year).first().date_key
-    counts["fact"] = _replace_fact_years(warehouse, staged, "full", also_empty=[date_key])
+    counts["fact"] = _replace_fact_years(warehouse, staged, SchoolMatch.FULL, [date_key])
     log.info("Added %d to the education star: %s", year, counts)
     return counts
 

@@ -201,7 +201,8 @@ FROM (SELECT DISTINCT year FROM education_raw WHERE year IS NOT NULL)"""
 
 def lookup_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged return with the key of the school that equals it in all four attributes."""
-    keyed = facts.lookup_school(staged(spark, data_dir), dim_school(spark, data_dir), "full")
+    schools = dim_school(spark, data_dir)
+    keyed = facts.lookup_school(staged(spark, data_dir), schools, facts.SchoolMatch.FULL)
     return keyed.select("school_key", *RETURN_KEY)
 
 

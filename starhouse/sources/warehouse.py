@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import re
+import threading
 from collections.abc import Iterable, Mapping
 from urllib.parse import unquote
 
@@ -19,6 +20,9 @@ LAYERS = ("landing", "staging", "dwh", "quarantine", "marts")
 
 _TABLE_NAME = re.compile(rf"({'|'.join(LAYERS)})\.([a-z][a-z0-9_]*)")
 
+# Keeps one thread from repointing the views while another resolves a statement against them.
+_CATALOG_LOCK = threading.Lock()
+
 
 class Warehouse:
     """Tables named ``layer.table``. The location holds all state, so any session can open it.
@@ -56,6 +60,11 @@ class Warehouse:
         for name in self._names_ever_used(layers):
             self.table(name).drop()
 
+    def unused_folders(self) -> list[str]:
+        """What a retention job may delete, once no load and no older query is still running."""
+        tables = map(self.table, self._names_ever_used(LAYERS))
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside the tables that it feeds."""
         return f"{self.location}/_streams/{stream}"
@@ -80,8 +89,9 @@ class Warehouse:
 
     def sql(self, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Run an analyst's statement over the tables; ``:name`` markers take ``parameters``."""
-        self.publish()
-        return self.spark.sql(statement, args=dict(parameters or {}))
+        with _CATALOG_LOCK:
+            self.publish()
+            return self.spark.sql(statement, args=dict(parameters or {}))
 
     def _names_ever_used(self, layers: Iterable[str]) -> list[str]:
         names = (

@@ -41,7 +41,15 @@ def stage_returns(
     """Append to staging the landed rows that this stream has not brought before."""
     staged = _staged(landed)
     table = warehouse.table(STAGING).declare(staged.schema)
-    return start(warehouse, "stage_returns", staged, table.append, interval)
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        if table.listing().holds(batch):
+            # The rows are stored, but the stream only remembers them once they are computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.append(rows, batch)
+
+    return start(warehouse, "stage_returns", staged, store, interval)
 
 
 def extend_dim_school(
