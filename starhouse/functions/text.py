@@ -16,8 +16,13 @@ _IN_TITLE_CASE = r"\A\P{L}*+(?:\p{Lu}\p{Ll}*+(?:\P{L}++|\z))*+\z"
 
 
 def strip_text(text: Column | str) -> Column:
-    """Remove every kind of white space from both ends; ``trim`` only removes spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove every kind of white space from both ends; ``trim`` only removes spaces.
+
+    Most texts start and end in visible ASCII, which is many times cheaper to see than to trim.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def title_case(text: Column) -> Column:

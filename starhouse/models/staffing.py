@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import lookup
+from starhouse.operators.joins import broadcast_if_small, lookup
 from starhouse.schemas import SCHOOL_KEY
 
 # Pupils and classrooms whose squared correlation is this close to one count as collinear.
@@ -35,7 +35,8 @@ def expected_teachers(current: DataFrame, year: int) -> DataFrame:
     """The teachers that each school of ``year`` would have by the pattern of earlier years."""
     pupils, rooms = F.col("enrollment_total"), F.col("classrooms")
     usable = current.where(F.col("school_type").isNotNull() & (pupils > 0) & (rooms > 0))
-    fits = fit_staffing(usable.where((F.col("year") < year) & (F.col("teachers_total") > 0)))
+    training = usable.where((F.col("year") < year) & (F.col("teachers_total") > 0))
+    fits = broadcast_if_small(fit_staffing(training))
     expected = F.col("base") + F.col("per_pupil") * pupils + F.col("per_classroom") * rooms
     return lookup(usable.where(F.col("year") == year), fits, ["school_type"], "left").select(
         *SCHOOL_KEY, "school_type", "teachers_total", expected.alias("expected_teachers")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions import robust
 from starhouse.functions.numbers import if_positive, or_zero, per
-from starhouse.operators.joins import lookup
+from starhouse.operators.joins import broadcast_if_small, lookup
 from starhouse.schemas import COUNTS, RETURN_KEY, SCHOOL_KEY
 from starhouse.session import materialize
 
@@ -106,7 +106,7 @@ def _with_flags(returns: DataFrame) -> DataFrame:
         "repeats_last_return": F.col("repeats_last_return"),
         "same_as_another_school": F.col("count").isNotNull(),
     }
-    return lookup(returns, shared, same_figures, "left").withColumns(
+    return lookup(returns, broadcast_if_small(shared), same_figures, "left").withColumns(
         {name: flags[name].eqNullSafe(True) for name in FLAGS}
     )
 
@@ -118,7 +118,7 @@ def _peer_norms(returns: DataFrame) -> DataFrame:
         *(robust.centre(F.col(name)).alias(f"{name}_centre") for name in ODD_RATIOS),
         *(robust.spread(F.col(name), _LEAST_SPREAD).alias(f"{name}_spread") for name in ODD_RATIOS),
     )
-    return norms.where(F.col("peers") >= MIN_PEERS)
+    return broadcast_if_small(norms.where(F.col("peers") >= MIN_PEERS))
 
 
 def _peer_deviations(name: str) -> Column:

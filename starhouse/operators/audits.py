@@ -15,7 +15,7 @@ from starhouse.functions.text import strip_text
 from starhouse.operators.dimensions import lga_members, year_members
 from starhouse.operators.facts import copies
 from starhouse.operators.joins import lookup, stack
-from starhouse.operators.staging import clean_distinct
+from starhouse.operators.staging import clean_text
 from starhouse.schemas import LGA_WIDTH, SCHOOL_TEXT
 from starhouse.session import materialize
 from starhouse.sources.literals import inline_rows
@@ -147,22 +147,26 @@ def domain_fanout(domains: Mapping[str, DataFrame]) -> DataFrame:
 
 def education_build_counts(landed: DataFrame, delivered: DataFrame, year: int) -> DataFrame:
     """The rows at each stage of a build that adds ``delivered`` to ``landed`` and loads ``year``."""
-    raw = landed.unionByName(delivered)
-    staged = clean_distinct(raw)
+    raw = stack([landed, delivered.withColumn("is_new", F.lit(True))])
+    distinct_rows = raw.groupBy(*landed.columns).agg(
+        F.count("is_new").alias("landed"), F.count("*").alias("raw")
+    )
     schools = materialize(
-        staged.groupBy(*SCHOOL_TEXT).agg(
-            F.count("*").alias("rows"), F.count_if(F.col("year") == year).alias("year_rows")
+        clean_text(distinct_rows)
+        .groupBy(*SCHOOL_TEXT)
+        .agg(
+            F.sum("landed").alias("landed"),
+            F.sum("raw").alias("raw"),
+            F.count("*").alias("clean"),
+            F.count_if(F.col("year") == year).alias("in_year"),
         )
     )
-    fact = schools.groupBy("school_name").agg((F.count("*") * F.sum("year_rows")).alias("copies"))
-    return row_counts(
-        {
-            "landed": delivered,
-            "raw": raw,
-            "clean": schools.withColumnRenamed("rows", "copies"),
-            "dim_lga": lga_members([schools]),
-            "dim_school": schools,
-            "dim_date": year_members(staged, [year]),
-            "fact": fact,
-        }
-    )
+    fact = schools.groupBy("school_name").agg((F.count("*") * F.sum("in_year")).alias("copies"))
+    stages = {name: schools.withColumnRenamed(name, "copies") for name in ("landed", "raw", "clean")}
+    star = {
+        "dim_lga": lga_members([schools]),
+        "dim_school": schools,
+        "dim_date": year_members(raw, [year]),
+        "fact": fact,
+    }
+    return row_counts(stages | star)

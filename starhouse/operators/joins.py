@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.session import materialize, shuffle_partitions
+from starhouse.session import materialize_and_measure, shuffle_partitions
 
 BROADCAST_BYTES = 64 * 2**20
 JOINED_ROWS_PER_TASK = 2_000_000
@@ -38,8 +38,7 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataF
 
     Adaptive execution would learn the size only after it has shuffled the other side of the join.
     """
-    stored = materialize(df)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    stored, size = materialize_and_measure(df, F.sum(F.octet_length(F.to_json(F.struct("*")))))
     return F.broadcast(stored) if (size or 0) <= max_bytes else stored
 
 
@@ -52,8 +51,8 @@ def fan_out_join(
     key's output is counted first. A key that yields more than ``rows_per_task`` is salted: its
     longer side is dealt into as many parts as it needs, and its shorter side goes to every part.
     """
-    hot = materialize(_hot_keys(left, right, key, rows_per_task))
-    if hot.isEmpty():
+    hot, found = materialize_and_measure(_hot_keys(left, right, key, rows_per_task), F.count("*"))
+    if not found:
         return lookup(left, right, [key])
 
     hot = broadcast_if_small(hot)

@@ -106,18 +106,9 @@ def with_running(df: DataFrame, keys: Sequence[str], order: Order, **columns: Ru
     )
 
 
-def value_positions(
-    df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
-) -> DataFrame:
-    """Each group's distinct non-null values, with how many rows lie ``below``, ``at`` and ``above``.
-
-    A row counts ``weight`` times if that is given.
-    """
-    tally = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg((F.sum(weight) if weight else F.count("*")).alias("at"))
-    )
+def value_positions(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's distinct non-null values, with its rows ``below``, ``at`` and ``above`` them."""
+    tally = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("at"))
     at, reached = F.col("at"), F.col("_reached")
     counted = with_running(
         tally, keys, [value], _reached=Running(F.sum, at), _size=Running(F.sum, at, "all")
@@ -132,11 +123,11 @@ def with_positions(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return lookup(df, value_positions(df, keys, value), [*keys, value], "left")
 
 
-def medians(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+def medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The exact ``median`` and the ``size`` of each group's non-null values."""
     below, above = F.col("below"), F.col("above")
     size = below + F.col("at") + above
-    middle = value_positions(df, keys, value, weight).where(2 * F.greatest(below, above) <= size)
+    middle = value_positions(df, keys, value).where(2 * F.greatest(below, above) <= size)
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"), F.max(size).alias("size"))
 
 

@@ -26,7 +26,9 @@ def current_returns(landed: DataFrame) -> DataFrame:
     change the winner, so this takes one shuffle and needs no staging before it.
     """
     cleaned = clean_text(landed.where(has_return_key()))
-    return with_indicators(greatest_per_key(cleaned, RETURN_KEY, ("source_file", *RETURN_FIELDS)))
+    # Names tell rows apart sooner than areas do, so the sort behind this is faster with them first.
+    key = ("school_name", "lga", "year")
+    return with_indicators(greatest_per_key(cleaned, key, ("source_file", *RETURN_FIELDS)))
 
 
 def usable_corrections(corrections: DataFrame) -> DataFrame:

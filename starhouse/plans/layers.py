@@ -49,16 +49,15 @@ def stage(warehouse: Warehouse, domain: str, landed: DataFrame | None = None) ->
     """
     if landed is None:
         landed = warehouse.read(landing_table(domain))
-    clean = warehouse.table(staging_table(domain)).replace(STAGING_STEPS[domain](landed))
-    counts = {"raw": landed.count(), "clean": clean}
+    rebuild = partial(warehouse.table(staging_table(domain)).replace, STAGING_STEPS[domain](landed))
+    counts = side_by_side(warehouse.spark, {"raw": landed.count, "clean": rebuild})
     log.info("Staged %s: %s", domain, counts)
     return counts
 
 
 def compact_landing(warehouse: Warehouse, domain: str) -> int:
     """Rewrite a landing table without full duplicates, and return the rows that are left."""
-    table = warehouse.table(landing_table(domain))
-    return table.replace(table.read().distinct())
+    return warehouse.table(landing_table(domain)).rewrite(lambda rows: rows.distinct())
 
 
 def extend_dimension(warehouse: Warehouse, dimension: StarTable, members: DataFrame) -> int:

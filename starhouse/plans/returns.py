@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starhouse.operators import returns
-from starhouse.plans.merge import merge_into
-from starhouse.schemas import CORRECTED_RETURNS, CORRECTIONS
+from starhouse.plans.merge import upsert
+from starhouse.schemas import CORRECTED_RETURNS, CORRECTIONS, RETURN_KEY
 from starhouse.session import side_by_side
 from starhouse.sources.table import Table
 from starhouse.sources.warehouse import Warehouse
@@ -24,8 +24,7 @@ def declare_current_returns(warehouse: Warehouse) -> Table:
 def store_current_returns(warehouse: Warehouse, landed: DataFrame) -> int:
     """Replace the table of current returns with what was landed, free of any correction."""
     rows = returns.as_uncorrected(returns.current_returns(landed)).select(CORRECTED_RETURNS.names)
-    table = warehouse.table(CURRENT_RETURNS)
-    return table.replace(rows.hint("rebalance", "year"), partition_by="year")
+    return warehouse.table(CURRENT_RETURNS).replace(rows, partition_by="year")
 
 
 def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> dict[str, int]:
@@ -35,16 +34,17 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> dict[str,
     quarantined, each once. Returns the rows ``rewritten`` and newly ``quarantined``.
     """
 
-    def upsert() -> int:
+    def merge() -> int:
         changes = returns.as_inserted(returns.usable_corrections(corrections))
-        return merge_into(declare_current_returns(warehouse), changes, returns.settle_corrections)
+        table = declare_current_returns(warehouse)
+        return upsert(table, changes, RETURN_KEY, returns.settle_corrections)
 
     def quarantine() -> int:
         table = warehouse.table(UNKEYED_CORRECTIONS).declare(CORRECTIONS)
         unkeyed = returns.unkeyed_corrections(corrections).distinct()
         return table.append(unkeyed.join(table.read(), "submission_id", "left_anti"))
 
-    return side_by_side(warehouse.spark, {"rewritten": upsert, "quarantined": quarantine})
+    return side_by_side(warehouse.spark, {"rewritten": merge, "quarantined": quarantine})
 
 
 def store_school_history(warehouse: Warehouse, current: DataFrame) -> int:

@@ -86,7 +86,7 @@ def stream_daily_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     submissions = _feed(spark, data_dir, "education_corrections")
     corrections.count_daily_corrections(warehouse, submissions, YEAR).awaitTermination()
-    return warehouse.read(corrections.DAILY_COUNTS)
+    return corrections.read_daily_corrections(warehouse)
 
 
 STREAM_DAILY_CORRECTIONS_SQL = f"""

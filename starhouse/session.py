@@ -7,21 +7,26 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Results never depend on these settings; they only make the jobs faster or tidier.
+# Results never depend on these settings. They split skewed joins wherever those occur, keep the
+# state of streams off the heap, clear checkpoints that are no longer needed and speed up planning.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -68,6 +73,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_and_measure(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, and an aggregate over the rows that costs no second pass."""
+    observation = Observation()
+    stored = materialize(df.observe(observation, measure.alias("measure")))
+    return stored, observation.get["measure"]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps whose small input makes a large output."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

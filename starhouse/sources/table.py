@@ -11,7 +11,7 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,11 +37,21 @@ class Listing:
     """What a table consists of after a write."""
 
     version: int = 0
+    # Rises whenever the rows are discarded, and the streams that fed them have to start over.
+    generation: int = 0
     columns: Mapping[str, str] = dataclasses.field(default_factory=dict)
     partition_by: str | None = None
     folders: list[str] = dataclasses.field(default_factory=list)
     last_batches: Mapping[str, int] = dataclasses.field(default_factory=dict)
 
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
+
+    def emptied(self, **changes: object) -> Listing:
+        fresh = {"generation": self.generation + 1, "folders": [], "last_batches": {}}
+        return dataclasses.replace(self, **fresh, **changes)
+
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.last_batches.get(batch.stream) == batch.number
 
@@ -71,12 +81,24 @@ class Table:
         if not listing.folders:
             return _conform(self.spark.range(0).select(), listing.columns).limit(0)
         return (
-            self.spark.read.schema(", ".join(f"`{c}` {t}" for c, t in listing.columns.items()))
+            self.spark.read.schema(listing.schema)
             .option("basePath", self.path)
             .parquet(*(escape_glob(f"{self.path}/{folder}") for folder in listing.folders))
             .selectExpr(*(f"`{name}`" for name in listing.columns))
         )
 
+    def follow(self) -> DataFrame:
+        """A stream of the rows written to this unpartitioned table since it was last emptied.
+
+        A retried load or a rewrite sends its rows again, so this is for readers that drop repeats.
+        """
+        listing = self._existing()
+        if listing.partition_by:
+            raise ValueError(f"The table at {self.path} is partitioned and cannot be followed.")
+        return self.spark.readStream.schema(listing.schema).parquet(
+            f"{escape_glob(self.path)}/_load=g{listing.generation}-*", recursiveFileLookup=True
+        )
+
     def declare(self, schema: StructType, partition_by: str | None = None) -> Table:
         """Create the table empty, with fixed column types, unless it exists."""
         listing = self.listing()
@@ -86,12 +108,13 @@ class Table:
 
     def replace(self, df: DataFrame, partition_by: str | None = None) -> int:
         """Replace the rows and the schema."""
-        listing = dataclasses.replace(
-            self.listing(), columns=_column_types(df.schema), partition_by=partition_by
-        )
-        written, rows = self._write(df, listing)
-        self._commit(listing, folders=written)
-        return rows
+        columns = _column_types(df.schema)
+        return self._overwrite(df, self.listing().emptied(columns=columns, partition_by=partition_by))
+
+    def rewrite(self, transform: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int:
+        """Store the rows anew in one folder. Streams that feed the table keep their progress."""
+        listing = self._existing()
+        return self._overwrite(transform(self.read()), listing)
 
     def append(self, df: DataFrame, batch: Batch | None = None) -> int:
         """Add rows, matching columns by name. An absent table takes the schema of ``df``."""
@@ -126,14 +149,14 @@ class Table:
     def truncate(self) -> None:
         """Empty the table and keep its schema."""
         listing = self._existing()
-        if listing.folders:
-            self._commit(listing, folders=[])
+        if listing.folders or listing.last_batches:
+            self._commit(listing.emptied())
 
     def drop(self) -> None:
         """Forget the rows and the schema."""
         listing = self.listing()
         if listing.columns:
-            self._commit(Listing(listing.version))
+            self._commit(listing.emptied(columns={}, partition_by=None))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which no new reader will open."""
@@ -147,16 +170,21 @@ class Table:
             raise MissingTable(f"There is no table at {self.path}.")
         return listing
 
+    def _overwrite(self, df: DataFrame, listing: Listing) -> int:
+        written, rows = self._write(df, listing)
+        self._commit(listing, folders=written)
+        return rows
+
     def _write(self, df: DataFrame, listing: Listing) -> tuple[list[str], int]:
         """Write to a new folder, and return the folders that hold rows and the number of rows."""
-        load = f"_load=v{listing.version + 1}-{uuid.uuid4().hex[:12]}"
+        load = f"_load=g{listing.generation}-v{listing.version + 1}-{uuid.uuid4().hex[:12]}"
         path = f"{self.path}/{load}"
         tally = Observation()
         counted = _conform(df, listing.columns).observe(tally, F.count("*").alias("rows"))
         counted.write.parquet(path, partitionBy=listing.partition_by)
         rows = tally.get["rows"]
         if not listing.partition_by:
-            return [load], rows
+            return [load] if rows else [], rows
         partitions = Folder(self.spark, path).names(f"{listing.partition_by}=*")
         return [f"{load}/{partition}" for partition in partitions], rows
 

@@ -65,10 +65,6 @@ class Warehouse:
         tables = map(self.table, self._names_ever_used(LAYERS))
         return [folder for table in tables for folder in table.unused_folders()]
 
-    def stream_checkpoint(self, stream: str) -> str:
-        """Where a stream keeps its progress: beside the tables that it feeds."""
-        return f"{self.location}/_streams/{stream}"
-
     def publish(self, prefix: str = "") -> None:
         """Offer each table's present rows to SQL as the catalog view ``layer.table``.
 

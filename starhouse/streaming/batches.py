@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starhouse.session import scratch_path
-from starhouse.sources.table import Batch
-from starhouse.sources.warehouse import Warehouse
+from starhouse.sources.table import Batch, Table
 
 
 def replay(stored: DataFrame, batches: int = 3) -> DataFrame:
@@ -44,7 +43,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 def start(
-    warehouse: Warehouse,
+    table: Table,
     name: str,
     stream: DataFrame,
     store: Callable[[DataFrame, Batch], object],
@@ -54,12 +53,14 @@ def start(
 
     With an ``interval`` such as ``"5 minutes"`` the query keeps running; without one it ends when
     it has caught up. After a stop the last batch may come again, so ``store`` must allow for that.
+    If ``table``, which the stream feeds, has since been emptied or replaced, the stream starts over.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    run = f"{name}-{table.listing().generation}"
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, number: store(rows, Batch(name, number)))
-        .option("checkpointLocation", warehouse.stream_checkpoint(name))
+        .foreachBatch(lambda rows, number: store(rows, Batch(run, number)))
+        .option("checkpointLocation", f"{table.path}/_streams/{run}")
         .trigger(**trigger)
         .start()
     )

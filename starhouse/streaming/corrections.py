@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starhouse.functions.periods import utc_day
 from starhouse.operators.staging import clean_text
-from starhouse.plans.merge import merge_into
+from starhouse.plans.merge import accumulate
 from starhouse.plans.returns import declare_current_returns, merge_corrections
 from starhouse.session import materialize
 from starhouse.sources.table import Batch
@@ -20,19 +20,19 @@ from starhouse.streaming.batches import first_arrivals, start
 
 DAILY_COUNTS = "marts.daily_corrections"
 
-_DAY = ("submitted_on", "lga")
+_DAY_KEYS = ("month", "submitted_on", "lga")
 
 
 def apply_corrections(
     warehouse: Warehouse, corrections: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Merge every batch into the table of current returns. A repeated merge changes nothing."""
-    declare_current_returns(warehouse)
+    table = declare_current_returns(warehouse)
 
     def merge(rows: DataFrame, _: Batch) -> None:
         merge_corrections(warehouse, materialize(rows))
 
-    return start(warehouse, "apply_corrections", corrections, merge, interval)
+    return start(table, "apply_corrections", corrections, merge, interval)
 
 
 def count_daily_corrections(
@@ -52,19 +52,24 @@ def count_daily_corrections(
     table = warehouse.table(DAILY_COUNTS)
 
     def counts_of(items: DataFrame) -> DataFrame:
-        return items.groupBy(*_DAY).agg(*(F.count_if(F.col("kind") == k).alias(k) for k in counted))
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*_DAY).agg(*(F.sum(name).alias(name) for name in counted))
+        counts = (F.count_if(F.col("kind") == name).alias(name) for name in counted)
+        dated = items.withColumn("month", F.trunc("submitted_on", "month"))
+        return dated.groupBy(*_DAY_KEYS).agg(*counts)
 
     def store(items: DataFrame, batch: Batch) -> None:
-        merge_into(table, counts_of(items), add_up, batch)
+        sums = [F.sum(name).alias(name) for name in counted]
+        accumulate(table, counts_of(items), _DAY_KEYS, sums, batch)
 
     new_items = first_arrivals(
         clean_text(corrections)
         .withColumns({"submitted_on": utc_day("submitted_at"), **counted})
-        .unpivot(list(_DAY), list(counted), "kind", "item")
+        .unpivot(["submitted_on", "lga"], list(counted), "kind", "item")
         .dropna(subset="item")
     )
-    table.declare(counts_of(new_items).schema, partition_by="submitted_on")
-    return start(warehouse, "count_daily_corrections", new_items, store, interval)
+    table.declare(counts_of(new_items).schema, partition_by="month")
+    return start(table, "count_daily_corrections", new_items, store, interval)
+
+
+def read_daily_corrections(warehouse: Warehouse) -> DataFrame:
+    """The counts as of the last batch."""
+    return warehouse.read(DAILY_COUNTS).drop("month")

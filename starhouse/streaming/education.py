@@ -10,7 +10,7 @@ from starhouse.operators.dimensions import school_members
 from starhouse.operators.staging import clean_text, with_indicators
 from starhouse.plans.education import LANDING, STAGING, land_lines
 from starhouse.plans.layers import extend_dimension
-from starhouse.plans.merge import merge_into
+from starhouse.plans.merge import accumulate
 from starhouse.schemas import DIM_SCHOOL, EDUCATION_LANDING, SCHOOL_TEXT
 from starhouse.sources.csv_files import number_lines, scan_text
 from starhouse.sources.table import Batch
@@ -24,7 +24,7 @@ def ingest_files(
     warehouse: Warehouse, folder: str, files_per_batch: int = 1000, interval: str | None = None
 ) -> StreamingQuery:
     """Land each CSV file that appears in ``folder`` exactly once. Files must appear whole."""
-    warehouse.table(LANDING).declare(EDUCATION_LANDING)
+    table = warehouse.table(LANDING).declare(EDUCATION_LANDING)
     reader = warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default a file is ignored if it is a week older than the newest, as a late delivery can be.
     reader = reader.option("maxFileAge", "36500d")
@@ -32,15 +32,21 @@ def ingest_files(
     def land(scanned: DataFrame, batch: Batch) -> None:
         land_lines(warehouse, number_lines(scanned), batch)
 
-    return start(warehouse, "ingest_files", scan_text(reader, folder), land, interval)
+    return start(table, "ingest_files", scan_text(reader, folder), land, interval)
 
 
 def stage_returns(
     warehouse: Warehouse, landed: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Append to staging the landed rows that this stream has not brought before."""
+    """Append to staging the landed rows that this stream has not brought before.
+
+    The stream cannot tell which rows a batch rebuild has staged, so after one it starts from an
+    empty table. ``landed`` must therefore reach back to the first row.
+    """
     staged = _staged(landed)
     table = warehouse.table(STAGING).declare(staged.schema)
+    if not table.listing().last_batches:
+        table.truncate()
 
     def store(rows: DataFrame, batch: Batch) -> None:
         if table.listing().holds(batch):
@@ -49,20 +55,20 @@ def stage_returns(
         else:
             table.append(rows, batch)
 
-    return start(warehouse, "stage_returns", staged, store, interval)
+    return start(table, "stage_returns", staged, store, interval)
 
 
 def extend_dim_school(
     warehouse: Warehouse, landed: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Give each newly seen school the next key. A repeated batch finds no new school."""
-    warehouse.declare(DIM_SCHOOL)
+    table = warehouse.declare(DIM_SCHOOL)
 
     def add_schools(returns: DataFrame, _: Batch) -> None:
         extend_dimension(warehouse, DIM_SCHOOL, school_members(returns))
 
     schools = clean_text(landed.select(*SCHOOL_TEXT))
-    return start(warehouse, "extend_dim_school", schools, add_schools, interval)
+    return start(table, "extend_dim_school", schools, add_schools, interval)
 
 
 def track_lga_metrics(
@@ -74,15 +80,12 @@ def track_lga_metrics(
     def totals_of(returns: DataFrame) -> DataFrame:
         return returns.groupBy("lga", "year").agg(*school_totals(returns))
 
-    def add_up(totals: DataFrame) -> DataFrame:
-        return totals.groupBy("lga", "year").agg(*combined_totals())
-
     def store(returns: DataFrame, batch: Batch) -> None:
-        merge_into(table, totals_of(returns), add_up, batch)
+        accumulate(table, totals_of(returns), ["lga", "year"], combined_totals(), batch)
 
     staged = _staged(landed)
     table.declare(totals_of(staged).schema, partition_by="year")
-    return start(warehouse, "track_lga_metrics", staged, store, interval)
+    return start(table, "track_lga_metrics", staged, store, interval)
 
 
 def read_lga_metrics(warehouse: Warehouse) -> DataFrame:

@@ -12,7 +12,7 @@ from starhouse.functions.numbers import or_zero
 from starhouse.functions.periods import MONTH_NAMES, month_number
 from starhouse.operators.joins import stack
 from starhouse.operators.staging import clean_text
-from starhouse.plans.merge import merge_into
+from starhouse.plans.merge import accumulate
 from starhouse.sources.table import Batch
 from starhouse.sources.warehouse import Warehouse
 from starhouse.streaming.batches import start
@@ -40,9 +40,15 @@ def track_readiness(
     table = warehouse.table(READINESS).declare(sightings.schema, partition_by="year")
 
     def store(seen: DataFrame, batch: Batch) -> None:
-        merge_into(table, _combine(seen), _combine, batch)
+        keys = ["lga", "year"]
+        ever = [
+            F.bool_or("has_education").alias("has_education"),
+            F.bool_or("has_health").alias("has_health"),
+            F.bit_or("month_bits").alias("month_bits"),
+        ]
+        accumulate(table, seen.groupBy(*keys).agg(*ever), keys, ever, batch)
 
-    return start(warehouse, "track_readiness", sightings, store, interval)
+    return start(table, "track_readiness", sightings, store, interval)
 
 
 def read_readiness(warehouse: Warehouse) -> DataFrame:
@@ -51,11 +57,3 @@ def read_readiness(warehouse: Warehouse) -> DataFrame:
     is_ready = F.col("has_education") & F.col("has_health") & (months == len(MONTH_NAMES))
     status = {"revenue_months": months, "is_ready": is_ready}
     return warehouse.read(READINESS).withColumns(status).drop("month_bits")
-
-
-def _combine(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("lga", "year").agg(
-        F.bool_or("has_education").alias("has_education"),
-        F.bool_or("has_health").alias("has_health"),
-        F.bit_or("month_bits").alias("month_bits"),
-    )

@@ -102,15 +102,19 @@ def test_a_second_writer_cannot_take_the_same_listing(spark, tmp_path):
 
 
 @pytest.mark.parametrize("named_partitions", [1, 1000])
-def test_merge_updates_and_inserts(spark, table, monkeypatch, named_partitions):
+def test_merges_update_and_insert(spark, table, monkeypatch, named_partitions):
     monkeypatch.setattr(merge, "MAX_NAMED_PARTITIONS", named_partitions)
     table.replace(frame(spark, [(1, 10), (2, 20), (None, 30)], "year long, n long"), "year")
     changes = frame(spark, [(2, 1), (None, 1), (3, 1)], "year long, n long")
+    total = F.sum("n").alias("n")
 
-    merge.merge_into(table, changes, lambda rows: rows.groupBy("year").agg(F.sum("n").alias("n")))
-
+    merge.upsert(table, changes, ["year"], lambda rows: rows.groupBy("year").agg(total))
     assert bag(table.read()) == Counter([(1, 10), (2, 21), (None, 31), (3, 1)])
 
+    for _ in range(2):
+        merge.accumulate(table, changes, ["year"], [total], Batch("test", 0))
+    assert bag(table.read()) == Counter([(1, 10), (2, 22), (None, 32), (3, 2)])
+
 
 def test_reset_drops_tables_and_deletes_no_file(spark, warehouse, table, tmp_path):
     table.replace(frame(spark, [(1, "a")], SCHEMA))

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from starhouse import schemas
 from starhouse.operators.staging import stage_education
+from starhouse.plans import layers
 from starhouse.plans.education import LANDING, REJECTED_RECORDS, STAGING
 from starhouse.plans.returns import CURRENT_RETURNS, UNKEYED_CORRECTIONS
 from starhouse.streaming import batches, corrections, education, readiness
@@ -55,12 +56,12 @@ def run_with_replay(monkeypatch):
     """Run a job that dies just after storing its batch, and then again, which repeats the batch."""
 
     def run(module, start_job):
-        def start_and_die(warehouse, name, stream, store, interval):
+        def start_and_die(table, name, stream, store, interval):
             def store_and_die(rows, batch):
                 store(rows, batch)
                 raise Stop(name)
 
-            return batches.start(warehouse, name, stream, store_and_die, interval)
+            return batches.start(table, name, stream, store_and_die, interval)
 
         with monkeypatch.context() as patch:
             patch.setattr(module, "start", start_and_die)
@@ -107,11 +108,37 @@ def test_staging_drops_copies_across_batches_and_restarts(
     assert bag(warehouse.read(STAGING)) == bag(stage_education(landed(spark, first + second)))
 
 
+def test_streams_start_over_after_a_rebuild_but_not_after_a_compaction(warehouse, tmp_path):
+    folder = tmp_path / "deliveries"
+    folder.mkdir()
+
+    def ingest():
+        education.ingest_files(warehouse, str(folder)).awaitTermination()
+        return warehouse.read(LANDING).count()
+
+    def follow():
+        education.stage_returns(warehouse, warehouse.table(LANDING).follow()).awaitTermination()
+        return warehouse.read(STAGING).count()
+
+    (folder / "a.csv").write_text("lga\nHarbour\nHarbour\n")
+    assert (ingest(), follow()) == (2, 1)
+
+    layers.compact_landing(warehouse, "education")
+    (folder / "b.csv").write_text("lga\nVale\n")
+    assert ingest() == 2
+    layers.stage(warehouse, "education")
+    assert follow() == 2
+
+    warehouse.reset()
+    assert ingest() == 3
+
+
 def test_figures_count_each_return_once(warehouse, feed_of, run_with_replay):
     feed = feed_of(schemas.EDUCATION_LANDING)
     unknown = school(None, year=None, pupils=None)
+    later = [school(), school("HARBOUR", pupils=100), {**unknown, "classrooms": 1}]
 
-    for rows in ([school(), unknown], [school(), school("HARBOUR", pupils=100), {**unknown, "classrooms": 1}]):
+    for rows in ([school(), unknown], later):
         feed.send(*rows)
         run_with_replay(education, lambda: education.track_lga_metrics(warehouse, feed.stream))
 
@@ -156,7 +183,7 @@ def test_late_submissions_count_on_their_own_day_and_only_once(warehouse, feed_o
         feed.send(*rows)
         run_with_replay(corrections, job)
 
-    assert bag(warehouse.read(corrections.DAILY_COUNTS)) == Counter(
+    assert bag(corrections.read_daily_corrections(warehouse)) == Counter(
         [(date(2025, 5, 1), "Harbour", 3, 2, 1), (date(2025, 7, 30), None, 1, 0, 0)]
     )
 
@@ -186,6 +213,8 @@ def test_a_year_is_ready_once_every_domain_and_month_has_come(warehouse, feed_of
 def test_a_replay_brings_every_row_in_several_batches(spark, warehouse):
     seen = []
     stream = batches.replay(spark.range(100), batches=4)
-    batches.start(warehouse, "test", stream, lambda rows, _: seen.append(tuples(rows))).awaitTermination()
+    table = warehouse.table("landing.numbers")
+    query = batches.start(table, "test", stream, lambda rows, _: seen.append(tuples(rows)))
+    query.awaitTermination()
     assert len(seen) == 4
     assert sorted(itertools.chain(*seen)) == [(n,) for n in range(100)]
