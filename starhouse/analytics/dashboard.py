@@ -92,8 +92,8 @@ def school_totals(rows: DataFrame) -> list[Column]:
 
 def combined_totals() -> list[Column]:
     """Aggregates that add up rows of ``school_totals``."""
-    names = ("schools", "students", "ratio_sum", "ratio_count", "female_pct_sum", "female_pct_count")
-    return [F.sum(name).alias(name) for name in names]
+    indicators = ("ratio_sum", "ratio_count", "female_pct_sum", "female_pct_count")
+    return [F.sum(name).alias(name) for name in ("schools", "students", *indicators)]
 
 
 def school_figures(totals: DataFrame, *keys: str) -> DataFrame:

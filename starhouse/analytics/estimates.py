@@ -20,8 +20,8 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 def school_sketches(cleaned: DataFrame) -> DataFrame:
     """A ``sketch`` of the distinct schools in each area and year. Repeated rows don't affect it."""
-    sketch = F.hll_sketch_agg(F.xxhash64(*SCHOOL_KEY), SKETCH_BITS)
-    return cleaned.dropna(subset=list(RETURN_KEY)).groupBy("lga", "year").agg(sketch.alias("sketch"))
+    sketch = F.hll_sketch_agg(F.xxhash64(*SCHOOL_KEY), SKETCH_BITS).alias("sketch")
+    return cleaned.dropna(subset=list(RETURN_KEY)).groupBy("lga", "year").agg(sketch)
 
 
 def school_counts(sketches: DataFrame) -> DataFrame:

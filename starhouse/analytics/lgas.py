@@ -94,6 +94,34 @@ def priority_tiers(totals: DataFrame, tiers: int = 3) -> DataFrame:
     return lookup(areas, points.dropna(subset="tier"), figures)
 
 
+def resource_inequality(totals: DataFrame) -> DataFrame:
+    """How unevenly each year's teachers, health staff and revenue are spread over its pupils.
+
+    ``gini`` is 0 if every area has the same per pupil and nears 1 if one has it all. ``move_pct``
+    is the share that would have to change areas for all to have the same. Both follow from running
+    sums along the Lorenz curve, so no area is compared with another.
+    """
+    pupils, amount = F.col("pupils"), F.col("amount")
+    resources = ["teachers", "health_staff", "revenue"]
+    holdings = totals.unpivot([*LGA_YEAR, "pupils"], resources, "resource", "amount")
+    curve = with_running(
+        holdings.where((pupils > 0) & (amount >= 0)),
+        ["year", "resource"],
+        [amount / pupils, "lga"],
+        reached=Running(F.sum, amount),
+        all_amounts=Running(F.sum, amount, "all"),
+        all_pupils=Running(F.sum, pupils, "all"),
+    )
+    pupil_share = pupils / F.col("all_pupils")
+    own_share = per(amount, F.col("all_amounts"))
+    reached_share = per(F.col("reached"), F.col("all_amounts"))
+    return curve.groupBy("year", "resource").agg(
+        F.count("*").alias("lga_count"),
+        (1 - F.sum(pupil_share * (2 * reached_share - own_share))).alias("gini"),
+        (50 * F.sum(F.abs(own_share - pupil_share))).alias("move_pct"),
+    )
+
+
 def peers(totals: DataFrame, year: int, k: int = 5) -> DataFrame:
     """Each area's ``k`` most similar areas, by the logarithms of its four totals in ``year``."""
     measures = [name for names in DOMAIN_TOTALS.values() for name in names]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from starhouse.functions.text import has_text, proper_name
 from starhouse.operators.components import with_component
 from starhouse.operators.dimensions import lga_members
-from starhouse.operators.joins import lookup
+from starhouse.operators.joins import broadcast_if_small, lookup, stack
 from starhouse.operators.spelling import close_matches, one_edit_links
-from starhouse.operators.staging import clean_distinct
+from starhouse.operators.staging import clean_distinct, clean_text
 from starhouse.schemas import SCHOOL_KEY
 from starhouse.session import materialize
 
@@ -45,6 +45,34 @@ def suggest_lgas(landed: Iterable[DataFrame], register: DataFrame, max_edits: in
     )
 
 
+def lga_repairs(landed: Sequence[DataFrame], register: DataFrame, rarer_by: int = 5) -> DataFrame:
+    """The suggestions that are safe to apply: each misspelt ``lga`` and its ``suggested_name``.
+
+    A real area that the register lacks may be named much like another. So a name only counts as a
+    misspelling if the registered one is on at least ``rarer_by`` times as many landed rows.
+    """
+    spellings = stack(rows.select("lga") for rows in landed).groupBy("lga").count()
+    uses = materialize(clean_text(spellings).groupBy("lga").agg(F.sum("count").alias("uses")))
+    return (
+        suggest_lgas(landed, register)
+        .join(uses, "lga")
+        .join(uses.toDF("suggested_name", "registered_uses"), "suggested_name")
+        .where(F.col("registered_uses") >= rarer_by * F.col("uses"))
+        .select("lga", "suggested_name")
+    )
+
+
+def repair_lgas(staged: Mapping[str, DataFrame], repairs: DataFrame) -> dict[str, DataFrame]:
+    """Each domain's staged rows with the names of ``lga_repairs`` replaced. No row is dropped."""
+    repairs = broadcast_if_small(repairs)
+    return {
+        domain: lookup(rows, repairs, ["lga"], "left")
+        .withColumn("lga", F.coalesce("suggested_name", "lga"))
+        .drop("suggested_name")
+        for domain, rows in staged.items()
+    }
+
+
 def group_school_spellings(landed: DataFrame) -> DataFrame:
     """Group the school names of an area that a chain of single edits connects, ignoring case."""
     names = clean_distinct(landed.select(*SCHOOL_KEY)).distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import if_positive, or_zero, quotient_up, whole_quotient
-from starhouse.operators.joins import lookup
+from starhouse.operators.joins import broadcast_if_small, lookup
 from starhouse.operators.ordering import Running, with_running
 from starhouse.schemas import SCHOOL_KEY
 from starhouse.session import materialize
@@ -100,7 +100,8 @@ def school_budgets(revenue: DataFrame, year: int, one_part_in: int = 10) -> Data
 def apportion(schools: DataFrame, budgets: DataFrame) -> DataFrame:
     """Share each budget by enrollment in whole units, the rest going to the largest remainders."""
     schools = materialize(schools.select(*SCHOOL_KEY, "enrollment_total"))
-    areas = schools.groupBy("lga").agg(F.sum("enrollment_total").alias("pupils")).join(budgets, "lga")
+    enrolled = schools.groupBy("lga").agg(F.sum("enrollment_total").alias("pupils"))
+    areas = broadcast_if_small(enrolled.join(budgets, "lga"))
     # The product can exceed 64 bits.
     claim = F.col("lga_budget").cast("decimal(19,0)") * F.col("enrollment_total")
     quotas = lookup(schools, areas, ["lga"]).withColumns(

@@ -6,7 +6,7 @@ area holds one row per calendar month, however many rows the area sent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import change_pct, per
@@ -24,18 +24,58 @@ def revenue_trend(revenue: DataFrame) -> DataFrame:
     )
     amount = F.col("revenue")
     calendar = Window.partitionBy("lga").orderBy("month")
+    within_year = Window.partitionBy("lga", "year").orderBy("month")
     a_year_earlier = F.max(amount).over(calendar.rangeBetween(-12, -12))
     return monthly.select(
         "lga",
         "year_month",
         amount,
-        F.sum(amount).over(Window.partitionBy("lga", "year").orderBy("month")).alias("year_to_date"),
+        F.sum(amount).over(within_year).alias("year_to_date"),
         F.sum(amount).over(calendar.rangeBetween(-11, 0)).alias("trailing_12"),
         change_pct(amount, a_year_earlier).alias("yearly_change_pct"),
         per(100.0 * F.col("own"), amount).alias("igr_share_pct"),
     )
 
 
+def revenue_anomalies(
+    revenue: DataFrame, factor: float = 1.5, reach: int = 6, min_months: int = 6
+) -> DataFrame:
+    """Months that lie more than ``factor`` times above or below the area's usual revenue.
+
+    Usual is the median of the filed months within ``reach``, of which there must be ``min_months``.
+    The ``likely_cause`` is ``filed_again`` if the mean of several filings would be usual,
+    ``mistyped_total`` if the sum of the parts would be, and otherwise ``unexplained``.
+    """
+    monthly = (
+        revenue.dropna(subset=["lga", "year_month", "total_revenue"])
+        .groupBy("lga", "year_month")
+        .agg(
+            F.sum("total_revenue").alias("revenue"),
+            F.count("*").alias("filings"),
+            F.sum(F.col("igr_collected") + F.col("federal_allocation")).alias("parts"),
+        )
+        .withColumn("month", month_index("year_month"))
+    )
+    around = Window.partitionBy("lga").orderBy("month").rangeBetween(-reach, reach)
+    has_history = F.count("*").over(around) >= min_months
+    median = F.when(has_history, F.percentile("revenue", 0.5).over(around))
+    amount, usual = F.col("revenue"), F.col("usual_revenue")
+
+    def is_usual(value: Column) -> Column:
+        return value.between(usual / factor, usual * factor)
+
+    cause = (
+        F.when(is_usual(amount / F.col("filings")), "filed_again")
+        .when(is_usual(F.col("parts")), "mistyped_total")
+        .otherwise("unexplained")
+    )
+    return (
+        monthly.withColumn("usual_revenue", median)
+        .where((usual > 0) & ~is_usual(amount))
+        .select("lga", "year_month", amount, usual, "filings", cause.alias("likely_cause"))
+    )
+
+
 def filing_gaps(revenue: DataFrame, register: DataFrame, first: Period, last: Period) -> DataFrame:
     """The runs of months from ``first`` to ``last`` for which a registered area filed no total.
 

@@ -42,7 +42,7 @@ def enrollment_growth(current: DataFrame) -> DataFrame:
 
 
 def school_turnover(current: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """Per area and year after the first: schools that continued, appeared, resumed or fell silent."""
+    """Per area and later year, the schools that continued, appeared, resumed or fell silent."""
     year, by_year = F.col("year"), _by_year(*SCHOOL_KEY)
     previous, following = F.lag(year).over(by_year), F.lead(year).over(by_year)
     status = (
@@ -64,7 +64,7 @@ def school_turnover(current: DataFrame, first_year: int, last_year: int) -> Data
 
 
 def carry_forward(current: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """A row for every year from a school's first return to its last, with its last known figures."""
+    """A row for each year from a school's first return to its last, with the latest figures."""
     year, by_year = F.col("year"), _by_year(*SCHOOL_KEY)
     known = {name: F.last(name, ignorenulls=True).over(by_year) for name in CARRIED_FIGURES}
     holds_until = F.coalesce(F.lead(year).over(by_year) - 1, year)

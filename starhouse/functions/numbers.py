@@ -12,18 +12,22 @@ from pyspark.sql import functions as F
 
 
 def zero_to_one(divisor: Column) -> Column:
+    """The divisor, with one in place of zero."""
     return F.when(divisor == 0, 1).otherwise(divisor)
 
 
 def null_if_zero(divisor: Column) -> Column:
+    """The divisor, with null in place of zero."""
     return F.when(divisor != 0, divisor)
 
 
 def if_positive(value: Column) -> Column:
+    """The value if it is above zero, otherwise null."""
     return F.when(value > 0, value)
 
 
 def or_zero(value: Column | str) -> Column:
+    """The value, with zero in place of null."""
     return F.coalesce(value, F.lit(0))
 
 
@@ -53,6 +57,7 @@ def coalesce_add(first: Column | str, second: Column | str) -> Column:
 
 
 def to_billions(amount: Column) -> Column:
+    """An amount in billions, unrounded."""
     return amount / 1e9
 
 

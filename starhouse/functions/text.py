@@ -21,10 +21,15 @@ def strip_text(text: Column | str) -> Column:
     Most texts start and end in visible ASCII, which is many times cheaper to see than to trim.
     """
     text = F.col(text) if isinstance(text, str) else text
-    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = _starts_visibly(text) & last_byte.between(b"!", b"~")
     return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
+def _starts_visibly(text: Column) -> Column:
+    return text.between("!", "~")
+
+
 def title_case(text: Column) -> Column:
     """Start every run of letters in upper case and continue it in lower case.
 
@@ -43,7 +48,8 @@ def proper_name(text: Column | str) -> Column:
 
 def has_text(text: Column | str) -> Column:
     """Whether anything but white space is there; false for null."""
-    return F.coalesce(strip_text(text) != "", F.lit(False))
+    text = F.col(text) if isinstance(text, str) else text
+    return (_starts_visibly(text) | (F.ltrim(text, F.lit(WHITE_SPACE)) != "")).eqNullSafe(True)
 
 
 def fits(text: Column | str, width: int) -> Column:
@@ -62,10 +68,11 @@ def words_of(text: Column | str) -> Column:
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The share of the shorter text's triples of characters that the other has too, from 0 to 1."""
+    """The share, from 0 to 1, of the shorter text's triples of characters that the other has."""
     ours, theirs = _triples(first), _triples(second)
+    shared = F.array_size(F.array_intersect(ours, theirs))
     fewer = F.least(F.array_size(ours), F.array_size(theirs))
-    return F.coalesce(F.try_divide(F.array_size(F.array_intersect(ours, theirs)), fewer), F.lit(0.0))
+    return F.coalesce(F.try_divide(shared, fewer), F.lit(0.0))
 
 
 def _triples(text: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import or_zero
-from starhouse.models.traits import TRAITS, school_traits
+from starhouse.models.traits import TRAITS, with_traits
 from starhouse.schemas import SCHOOL_KEY
 
 SCHOOL_TYPES = ("Primary", "Junior Secondary", "Senior Secondary")
@@ -27,7 +27,7 @@ _MOST_DEVIATIONS = 4.0
 
 def predict_school_type(current: DataFrame, year: int) -> DataFrame:
     """The likeliest type of each school of ``year``, learnt from earlier years only."""
-    described = current.withColumns(school_traits())
+    described = with_traits(current)
     training = described.where((F.col("year") < year) & F.col("school_type").isin(*SCHOOL_TYPES))
     moments = (F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)
     # At most one row for each of the three types.

@@ -98,10 +98,11 @@ def _with_flags(returns: DataFrame) -> DataFrame:
     pupils, boys, girls, teachers, men, women, _ = map(F.col, COUNTS)
     same_figures = ["lga", "year", *COUNTS]
     shared = returns.groupBy(*same_figures).count().where((F.col("count") > 1) & (pupils > 0))
+    most_pupils, most_teachers = F.greatest(boys, girls), F.greatest(men, women)
     flags = {
         "negative_count": F.least(*COUNTS) < 0,
         "total_above_parts": (pupils - boys > girls) | (teachers - men > women),
-        "part_above_total": (F.greatest(boys, girls) > pupils) | (F.greatest(men, women) > teachers),
+        "part_above_total": (most_pupils > pupils) | (most_teachers > teachers),
         "round_figures": (pupils > 0) & (pupils % 50 == 0) & (girls % 10 == 0),
         "repeats_last_return": F.col("repeats_last_return"),
         "same_as_another_school": F.col("count").isNotNull(),

@@ -5,18 +5,22 @@ Multiplied rows are counted by arithmetic, so an audit stays cheap even when the
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import functools
+import operator
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import or_zero
 from starhouse.functions.text import strip_text
+from starhouse.operators.checks import TOTAL_PARTS
 from starhouse.operators.dimensions import lga_members, year_members
 from starhouse.operators.facts import copies
 from starhouse.operators.joins import lookup, stack
-from starhouse.operators.staging import clean_text
-from starhouse.schemas import LGA_WIDTH, SCHOOL_TEXT
+from starhouse.operators.returns import has_return_key
+from starhouse.operators.staging import TEXT_RULES, clean_text
+from starhouse.schemas import COUNTS, LGA_WIDTH, SCHOOL_TEXT
 from starhouse.session import materialize
 from starhouse.sources.literals import inline_rows
 
@@ -80,18 +84,55 @@ def file_verdicts(staged: DataFrame) -> DataFrame:
     )
 
 
+def delivery_quality(landed: DataFrame) -> DataFrame:
+    """How many of each file's distinct school returns show each fault, and the share without any.
+
+    A return with several faults counts under each. ``repeated_rows`` are the further copies.
+    """
+
+    def any_of(conditions: Iterable[Column]) -> Column:
+        return functools.reduce(operator.or_, conditions).eqNullSafe(True)
+
+    school_totals = {total: parts for total, parts in TOTAL_PARTS.items() if total in COUNTS}
+    faults = {
+        "unkeyed": ~has_return_key(),
+        "untidy_text": any_of(TEXT_RULES[name](name) != F.col(name) for name in SCHOOL_TEXT),
+        "missing_counts": any_of(F.col(name).isNull() for name in COUNTS),
+        "negative_counts": any_of(F.col(name) < 0 for name in COUNTS),
+        "unbalanced_totals": any_of(
+            F.col(total) != F.col(first) + F.col(second)
+            for total, (first, second) in school_totals.items()
+        ),
+    }
+    returns, sound = F.count("*"), F.count_if(~any_of(map(F.col, faults)))
+    return (
+        landed.groupBy(*landed.columns)
+        .count()
+        .withColumns(faults)
+        .groupBy("source_file")
+        .agg(
+            returns.alias("returns"),
+            (F.sum("count") - returns).alias("repeated_rows"),
+            *(F.count_if(name).alias(name) for name in faults),
+            (100.0 * sound / returns).alias("sound_pct"),
+        )
+    )
+
+
 def repeated_files(landed: DataFrame) -> DataFrame:
     """Files whose set of rows was already landed under a lesser name, the ``original_file``.
 
-    A file's fingerprint is the sum of the SHA-256 digests of its distinct rows. A sum ignores
+    A file's fingerprint is the exclusive or of 256-bit digests of its distinct rows. That ignores
     order and can be built in pieces, so neither files nor pairs of files meet in one task.
     """
     content = F.to_json(F.struct(*(name for name in landed.columns if name != "source_file")))
-    digests = landed.select("source_file", F.sha2(content, 256).alias("digest")).distinct()
-    words = (F.conv(F.substring("digest", at, 16), 16, 10) for at in range(1, 64, 16))
-    files = digests.groupBy("source_file").agg(
-        F.count("*").alias("distinct_rows"),
-        F.array(*(F.sum(word.cast("decimal(28,0)")) for word in words)).alias("fingerprint"),
+    digests = landed.select("source_file", F.unhex(F.sha2(content, 256)).alias("digest")).distinct()
+    words = (F.xxhash64(F.lit(word), "digest") for word in range(4))
+    files = materialize(
+        digests.groupBy("source_file").agg(
+            F.count("*").alias("distinct_rows"),
+            F.array(*map(F.bit_xor, words)).alias("fingerprint"),
+        )
     )
     contents = ["fingerprint", "distinct_rows"]
     originals = files.groupBy(*contents).agg(F.min("source_file").alias("original_file"))
@@ -121,7 +162,7 @@ def namesakes(staged: DataFrame, year: int) -> DataFrame:
 
 
 def domain_fanout(domains: Mapping[str, DataFrame]) -> DataFrame:
-    """For each area, the rows and students before and after joining the domains on ``lga`` alone."""
+    """Each area's rows and students before and after joining the domains on ``lga`` alone."""
     tagged = stack(rows.withColumn("domain", F.lit(name)) for name, rows in domains.items())
     tallies = (
         tagged.dropna(subset="lga")
@@ -146,7 +187,7 @@ def domain_fanout(domains: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def education_build_counts(landed: DataFrame, delivered: DataFrame, year: int) -> DataFrame:
-    """The rows at each stage of a build that adds ``delivered`` to ``landed`` and loads ``year``."""
+    """The rows at each stage of a build of ``year`` that adds ``delivered`` to ``landed``."""
     raw = stack([landed, delivered.withColumn("is_new", F.lit(True))])
     distinct_rows = raw.groupBy(*landed.columns).agg(
         F.count("is_new").alias("landed"), F.count("*").alias("raw")
@@ -162,7 +203,9 @@ def education_build_counts(landed: DataFrame, delivered: DataFrame, year: int) -
         )
     )
     fact = schools.groupBy("school_name").agg((F.count("*") * F.sum("in_year")).alias("copies"))
-    stages = {name: schools.withColumnRenamed(name, "copies") for name in ("landed", "raw", "clean")}
+    stages = {
+        name: schools.withColumnRenamed(name, "copies") for name in ("landed", "raw", "clean")
+    }
     star = {
         "dim_lga": lga_members([schools]),
         "dim_school": schools,

@@ -80,16 +80,16 @@ def unbalanced_totals(df: DataFrame) -> DataFrame:
 
 
 def constraint_violations(tables: Mapping[StarTable, DataFrame]) -> DataFrame:
-    """``rule`` and ``row_count`` for each declared rule that the tables' rows break.
+    """Each declared ``rule`` that is broken, and the ``row_count`` that a database would refuse.
 
     A fact's dimensions must be among the tables.
     """
-    found = (
-        violations.select(F.lit(f"{table.name} {rule}").alias("rule"))
+    found = stack(
+        violations.select(F.lit(f"{table.name} {rule}").alias("rule"), "row_count")
         for table in tables
         for rule, violations in _declared_checks(table, tables)
     )
-    return _row_counts(stack(found), "rule")
+    return found.groupBy("rule").agg(F.sum("row_count").alias("row_count"))
 
 
 def enforce_constraints(tables: Mapping[StarTable, DataFrame]) -> None:
@@ -104,9 +104,10 @@ def _declared_checks(
 ) -> Iterator[tuple[str, DataFrame]]:
     rows = tables[table]
     for columns in filter(None, [table.primary_key, table.unique]):
-        yield f"unique ({', '.join(columns)})", repeated_keys(rows, columns)
+        yield f"unique ({', '.join(columns)})", _surplus_rows(rows, columns)
     if required := table.primary_key + table.required:
-        yield f"not null ({', '.join(required)})", missing_values(rows, required)
+        missing = missing_values(rows, required).withColumn("row_count", F.lit(1))
+        yield f"not null ({', '.join(required)})", missing
     if table.widths:
         yield f"length ({', '.join(table.widths)})", overlong_values(rows, table.widths)
     for dimension in table.dimensions:
@@ -114,12 +115,30 @@ def _declared_checks(
         yield f"foreign key ({key})", orphans(rows, key, tables[dimension], key)
 
 
+def _surplus_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that repeat another's key, as ``row_count`` values to be added up.
+
+    Whole-number ids mostly come in runs. They are ticked off in bit masks of 64, which leaves
+    little to shuffle of even the largest fact.
+    """
+    if [kind for _, kind in df.select(*columns).dtypes] != ["bigint"]:
+        return repeated_keys(df, columns).withColumn("row_count", F.col("row_count") - 1)
+    key = F.col(columns[0])
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
+    return (
+        df.where(key.isNotNull())
+        .groupBy(F.shiftright(key, 6))
+        .agg((F.count("*") - F.bit_count(F.bit_or(bit))).alias("row_count"))
+        .where(F.col("row_count") > 0)
+    )
+
+
 def _row_counts(df: DataFrame, *columns: str) -> DataFrame:
     return df.groupBy(*columns).agg(F.count("*").alias("row_count"))
 
 
 def _findings(df: DataFrame, rules: Sequence[tuple[Column, Mapping[str, Column]]]) -> DataFrame:
-    """Test all rules in one pass. A row comes out once per broken rule, with that rule's details."""
+    """Test all rules in one pass. A row comes out once per broken rule, with its details."""
     outcomes = (
         F.when(is_broken, F.struct(*(value.alias(name) for name, value in details.items())))
         for is_broken, details in rules

@@ -51,5 +51,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent is in no other edge."""
     ends = stack([edges, edges.select(F.col("parent").alias("node"))])
-    roles = ends.groupBy("node").agg(F.count("parent").alias("parents"), F.count("*").alias("edges"))
-    return roles.where((F.col("parents") > 0) & (F.col("edges") > 1)).isEmpty()
+    is_unsettled = (F.count("parent") > 0) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_unsettled.alias("unsettled")).where("unsettled").isEmpty()

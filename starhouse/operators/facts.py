@@ -90,6 +90,7 @@ def has_storable_lga(column: str = "lga") -> Column:
 
 
 def with_storable_lga(domains: Domains) -> dict[str, DataFrame]:
+    """The domains without the rows whose area the conformed dimension cannot hold."""
     return {name: rows.where(has_storable_lga()) for name, rows in domains.items()}
 
 

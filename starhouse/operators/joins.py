@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from starhouse.session import materialize_and_measure, shuffle_partitions
 
 BROADCAST_BYTES = 64 * 2**20
-JOINED_ROWS_PER_TASK = 2_000_000
+# Far less than a task can handle, so that the parts which a task is dealt add up to an even share.
+JOINED_ROWS_PER_PART = 50_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,8 +30,8 @@ def lookup(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inn
     """
     theirs = {key: f"_their_{key}" for key in keys}
     matches = (F.col(key).eqNullSafe(F.col(alias)) for key, alias in theirs.items())
-    joined = df.join(other.withColumnsRenamed(theirs), functools.reduce(operator.and_, matches), how)
-    return joined.drop(*theirs.values())
+    condition = functools.reduce(operator.and_, matches)
+    return df.join(other.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -38,37 +39,51 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataF
 
     Adaptive execution would learn the size only after it has shuffled the other side of the join.
     """
-    stored, size = materialize_and_measure(df, F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
+    return _measured(df, max_bytes)[0]
+
+
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal the rows to all tasks, ahead of a step that makes many rows from each of them.
+
+    Spark would drop a repartitioning by columns that the rows are already grouped by, and then
+    merge the small partitions. It keeps one by their hash.
+    """
+    return df.repartition(shuffle_partitions(df.sparkSession), F.xxhash64(*columns))
 
 
 def fan_out_join(
-    left: DataFrame, right: DataFrame, key: str, rows_per_task: int = JOINED_ROWS_PER_TASK
+    left: DataFrame, right: DataFrame, key: str, rows_per_part: int = JOINED_ROWS_PER_PART
 ) -> DataFrame:
     """A many-to-many ``lookup`` in which no key's output is left to a single task.
 
     Adaptive execution sizes tasks by their input, which says little when rows multiply. Here each
-    key's output is counted first. A key that yields more than ``rows_per_task`` is salted: its
+    key's output is counted first. A key that yields more than ``rows_per_part`` is salted: its
     longer side is dealt into as many parts as it needs, and its shorter side goes to every part.
     """
-    hot, found = materialize_and_measure(_hot_keys(left, right, key, rows_per_task), F.count("*"))
-    if not found:
+    hot, size = _measured(_hot_keys(left, right, key, rows_per_part), BROADCAST_BYTES)
+    if size == 0:
         return lookup(left, right, [key])
 
-    hot = broadcast_if_small(hot)
     tasks = shuffle_partitions(left.sparkSession)
     salted_left = _salt(left, hot, key, "left").repartition(tasks, "_route")
     salted_right = _salt(right, hot, key, "right").repartition(tasks, "_route")
     return salted_left.join(salted_right.drop(key).hint("merge"), "_route").drop("_route")
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+def _measured(df: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+    """The stored rows, with the join strategy that their size calls for, and that size."""
+    stored, size = materialize_and_measure(df, F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    size = size or 0
+    return stored.hint("broadcast" if size <= max_bytes else "merge"), size
+
+
+def _hot_keys(left: DataFrame, right: DataFrame, key: str, rows_per_part: int) -> DataFrame:
     """The keys that need several ``_parts``, and which side of each is the ``_longer``."""
     sides = stack(
         [left.select(key, F.lit(1).alias("_left")), right.select(key, F.lit(1).alias("_right"))]
     )
     left_rows, right_rows = F.count("_left"), F.count("_right")
-    needed = F.ceil(left_rows / rows_per_task * right_rows)
+    needed = F.ceil(left_rows / rows_per_part * right_rows)
     # A few parts for each task even out the load; more would only copy the shorter side further.
     useful = F.lit(8 * shuffle_partitions(left.sparkSession))
     return (

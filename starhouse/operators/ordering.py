@@ -15,7 +15,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import lookup, stack
+from starhouse.operators.joins import lookup, spread, stack
 from starhouse.session import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
@@ -137,7 +137,8 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str], by: Sequence[str]) -> D
     This is an aggregate, so a task passes on only one row for each key that it has seen.
     """
     others = [name for name in df.columns if name not in (*keys, *by)]
-    winners = df.groupBy(*keys).agg(F.max(F.struct(*by, *others)).alias("_row"))
+    # Spark sorts the rows for this, and a leading hash settles most comparisons at one glance.
+    winners = df.groupBy(F.xxhash64(*keys), *keys).agg(F.max(F.struct(*by, *others)).alias("_row"))
     return winners.select(*(name if name in keys else f"_row.{name}" for name in df.columns))
 
 
@@ -158,11 +159,11 @@ def repeat_rows(df: DataFrame, copies: str, order: Order = ()) -> DataFrame:
     """
     chunk_starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(_COPIES_PER_CHUNK))
     chunks = df.where(F.col(copies) > 0).withColumn("_chunk", F.explode(chunk_starts))
-    tasks = shuffle_partitions(df.sparkSession)
     if order:
+        tasks = shuffle_partitions(df.sparkSession)
         chunks = chunks.repartitionByRange(tasks, *order, "_chunk").sortWithinPartitions(*order)
     else:
-        chunks = chunks.repartition(tasks, *chunks.columns)
+        chunks = spread(chunks, *chunks.columns)
     in_chunk = F.least(F.col(copies) - F.col("_chunk"), F.lit(_COPIES_PER_CHUNK)).cast("int")
     spelt_out = chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_chunk)))
     return spelt_out.drop(copies, "_chunk", "_copy")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhouse.functions.numbers import or_zero
 from starhouse.functions.text import has_text
 from starhouse.operators.joins import stack
 from starhouse.operators.ordering import Running, greatest_per_key, with_running
@@ -26,9 +27,7 @@ def current_returns(landed: DataFrame) -> DataFrame:
     change the winner, so this takes one shuffle and needs no staging before it.
     """
     cleaned = clean_text(landed.where(has_return_key()))
-    # Names tell rows apart sooner than areas do, so the sort behind this is faster with them first.
-    key = ("school_name", "lga", "year")
-    return with_indicators(greatest_per_key(cleaned, key, ("source_file", *RETURN_FIELDS)))
+    return with_indicators(greatest_per_key(cleaned, RETURN_KEY, ("source_file", *RETURN_FIELDS)))
 
 
 def usable_corrections(corrections: DataFrame) -> DataFrame:
@@ -105,6 +104,38 @@ def change_log(current: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
+def correction_impact(current: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Pupils and teachers before and after the corrections, for each area and year that has any.
+
+    Tells which published totals have to be restated. Sums skip nulls and are 0 without values.
+    """
+    figures = {"pupils": "enrollment_total", "teachers": "teachers_total"}
+    version = F.struct(*figures.values())
+    landed = current.select(*RETURN_KEY, version.alias("before"))
+    submitted = usable_corrections(corrections).select(
+        *RETURN_KEY, *SUBMISSION_ORDER, version.alias("after")
+    )
+    latest = greatest_per_key(submitted, RETURN_KEY, SUBMISSION_ORDER)
+
+    versions = {"before": F.col("before"), "after": F.coalesce("after", "before")}
+    sums = (
+        or_zero(F.sum(values[column])).alias(f"{name}_{moment}")
+        for name, column in figures.items()
+        for moment, values in versions.items()
+    )
+    was_landed, is_corrected = F.col("before").isNotNull(), F.col("after").isNotNull()
+    return (
+        landed.join(latest, list(RETURN_KEY), "full")
+        .groupBy("lga", "year")
+        .agg(
+            F.count_if(was_landed & is_corrected).alias("updated_returns"),
+            F.count_if(~was_landed).alias("inserted_returns"),
+            *sums,
+        )
+        .where(F.col("updated_returns") + F.col("inserted_returns") > 0)
+    )
+
+
 def school_history(current: DataFrame) -> DataFrame:
     """Each school's runs of unchanged type and ownership, as dated dimension versions.
 

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import stack
-from starhouse.session import shuffle_partitions
+from starhouse.operators.joins import spread, stack
 
 # Longer texts have too many pairs of characters to delete, and are keyed by segments instead.
 LONG_TEXT = 64
@@ -24,7 +23,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     hub rather than pair by pair, so the links are meant for finding connected groups.
     """
     forms = (
-        _spread(texts, "node")
+        spread(texts, "node")
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
         .withColumn("form", _without(F.col("text"), F.col("position")))
         .select(
@@ -48,7 +47,7 @@ def close_matches(texts: DataFrame, known: DataFrame, max_distance: int) -> Data
 
     Both inputs have a column ``text``.
     """
-    texts, known = (_spread(df.select("text").distinct(), "text") for df in (texts, known))
+    texts, known = (spread(df.select("text").distinct(), "text") for df in (texts, known))
     length = F.length("text")
     index = stack(
         [
@@ -56,10 +55,12 @@ def close_matches(texts: DataFrame, known: DataFrame, max_distance: int) -> Data
             _segment_keys(known.where(length > LONG_TEXT), max_distance, slack=0),
         ]
     )
+    near_short = texts.where(length <= LONG_TEXT + max_distance)
+    near_long = texts.where(length > LONG_TEXT - max_distance)
     probes = stack(
         [
-            _deletion_keys(texts.where(length <= LONG_TEXT + max_distance), max_distance),
-            _segment_keys(texts.where(length > LONG_TEXT - max_distance), max_distance, max_distance),
+            _deletion_keys(near_short, max_distance),
+            _segment_keys(near_long, max_distance, slack=max_distance),
         ]
     )
     # Spark takes exploded rows for as few as their source, so it must not choose a broadcast.
@@ -71,11 +72,6 @@ def close_matches(texts: DataFrame, known: DataFrame, max_distance: int) -> Data
     )
 
 
-def _spread(df: DataFrame, column: str) -> DataFrame:
-    """Use all tasks for a step that makes many rows from each of these."""
-    return df.repartition(shuffle_partitions(df.sparkSession), column)
-
-
 def _without(text: Column, position: Column) -> Column:
     """The text less one character; unchanged for the position just past its end."""
     return F.overlay(text, F.lit(""), position, 1)

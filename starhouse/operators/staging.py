@@ -44,8 +44,8 @@ def tag_source(df: DataFrame, label: str | None = None) -> DataFrame:
 
 def clean_text(df: DataFrame) -> DataFrame:
     """Apply ``TEXT_RULES`` to the columns that ``df`` has."""
-    present = set(df.columns)
-    return df.withColumns({name: rule(name) for name, rule in TEXT_RULES.items() if name in present})
+    present = [name for name in df.columns if name in TEXT_RULES]
+    return df.withColumns({name: TEXT_RULES[name](name) for name in present})
 
 
 def with_indicators(returns: DataFrame) -> DataFrame:
@@ -70,14 +70,17 @@ def clean_distinct(landed: DataFrame) -> DataFrame:
 
 
 def stage_education(landed: DataFrame) -> DataFrame:
+    """Distinct school returns, cleaned and with their three indicators."""
     return with_indicators(clean_distinct(landed))
 
 
 def stage_health(landed: DataFrame) -> DataFrame:
+    """Distinct facility returns, cleaned and with doctors plus nurses as ``health_staff``."""
     return clean_distinct(landed).withColumn("health_staff", coalesce_add("doctors", "nurses"))
 
 
 def stage_revenue(landed: DataFrame) -> DataFrame:
+    """Distinct revenue rows, cleaned and with their period. No total is recomputed."""
     return with_period(clean_distinct(landed))
 
 
@@ -85,6 +88,7 @@ STAGING_STEPS = {"education": stage_education, "health": stage_health, "revenue"
 
 
 def stage_domains(landed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each of the given domains after its own staging step."""
     return {domain: STAGING_STEPS[domain](rows) for domain, rows in landed.items()}
 
 

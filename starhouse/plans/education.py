@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import or_zero
-from starhouse.operators import csv_records
 from starhouse.operators.audits import file_verdicts
 from starhouse.operators.dimensions import lga_members, school_members, year_members
 from starhouse.operators.facts import SchoolMatch, fact_education
 from starhouse.operators.joins import broadcast_if_small, lookup
+from starhouse.plans.ingest import ingest_files
 from starhouse.plans.layers import (
     extend_dimension,
     landing_table,
@@ -23,15 +23,12 @@ from starhouse.plans.layers import (
     stage,
     staging_table,
 )
-from starhouse.schemas import DIM_LGA, DIM_SCHOOL, DIM_YEAR, EDUCATION_LANDING, FACT_EDUCATION
+from starhouse.schemas import DIM_LGA, DIM_SCHOOL, DIM_YEAR, FACT_EDUCATION
 from starhouse.session import materialize, side_by_side
-from starhouse.sources.csv_files import read_lines
-from starhouse.sources.table import Batch
 from starhouse.sources.warehouse import Warehouse
 
 LANDING = landing_table("education")
 STAGING = staging_table("education")
-REJECTED_RECORDS = "quarantine.csv_records"
 REFUSED_FILES = "quarantine.refused_files"
 
 log = logging.getLogger(__name__)
@@ -55,25 +52,6 @@ def build_warehouse(
     }
 
 
-def ingest_files(warehouse: Warehouse, csv_paths: str | Sequence[str]) -> dict[str, int]:
-    """Append the files' records to landing; returns the numbers ``landed`` and ``rejected``."""
-    return land_lines(warehouse, read_lines(warehouse.spark, csv_paths))
-
-
-def land_lines(warehouse: Warehouse, lines: DataFrame, batch: Batch | None = None) -> dict[str, int]:
-    """Append good records to landing, and the others with their reason to quarantine."""
-    records = materialize(csv_records.parse_returns(lines))
-    landing = warehouse.table(LANDING).declare(EDUCATION_LANDING)
-    quarantine = warehouse.table(REJECTED_RECORDS)
-    writes = {
-        "landed": partial(landing.append, csv_records.accepted(records), batch),
-        "rejected": partial(quarantine.append, csv_records.rejected(records), batch),
-    }
-    counts = side_by_side(warehouse.spark, writes)
-    log.info("Ingested school returns: %s", counts)
-    return counts
-
-
 def load_star(
     warehouse: Warehouse, years: Sequence[int] | None = None, match: SchoolMatch | str = "name"
 ) -> dict[str, int]:

@@ -19,14 +19,17 @@ log = logging.getLogger(__name__)
 
 
 def landing_table(domain: str) -> str:
+    """The name of the table that holds a domain's rows as delivered."""
     return f"landing.{domain}_raw"
 
 
 def staging_table(domain: str) -> str:
+    """The name of the table that holds a domain's cleaned rows."""
     return f"staging.{domain}_clean"
 
 
 def quarantine_table(domain: str) -> str:
+    """The name of the table for a domain's rows that no star can take."""
     return f"quarantine.{domain}"
 
 

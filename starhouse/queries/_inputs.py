@@ -22,6 +22,7 @@ NEXT_PERIOD = Period(YEAR, 2)
 
 
 def landed(spark: SparkSession, data_dir: str, domain: str = "education") -> DataFrame:
+    """A domain's raw rows."""
     return read_extract(spark, data_dir, f"{domain}_raw")
 
 
@@ -31,6 +32,7 @@ def cleaned(spark: SparkSession, data_dir: str, domain: str = "education") -> Da
 
 
 def staged(spark: SparkSession, data_dir: str, domain: str = "education") -> DataFrame:
+    """What the domain's staging table would hold."""
     return STAGING_STEPS[domain](landed(spark, data_dir, domain))
 
 
@@ -40,6 +42,7 @@ def staged_domains(spark: SparkSession, data_dir: str, *domains: str) -> dict[st
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned return per school and year."""
     return current_returns(landed(spark, data_dir))
 
 

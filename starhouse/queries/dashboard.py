@@ -116,7 +116,7 @@ def refresh_dashboard(
     lgas: dashboard.LgaSelection = None,
     ownerships: Iterable[str] = dashboard.DEFAULT_OWNERSHIPS,
 ) -> DataFrame:
-    """Store all datasets for one selection, by default the registered areas; returns the numbers."""
+    """Store all datasets for a selection, by default the registered areas; returns the numbers."""
     if lgas is None:
         lgas = read_extract(spark, data_dir, "lga_register")
     warehouse = _star_warehouse(spark, data_dir)

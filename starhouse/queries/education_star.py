@@ -79,15 +79,16 @@ def build_education_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BUILD_EDUCATION_STAR_SQL = f"""
+WITH delivered AS ({INGEST_EDUCATION_SQL})
 SELECT lga AS lga_name, school_name, school_type, ownership, enrollment_total, enrollment_male,
     enrollment_female, female_enrollment_pct, teachers_total, student_teacher_ratio, classrooms
-FROM ({sql.with_indicators(sql.cleaned_returns(f"SELECT DISTINCT * FROM ({INGEST_EDUCATION_SQL})"))})
+FROM ({sql.with_indicators(sql.cleaned_returns("SELECT DISTINCT * FROM delivered"))})
 WHERE year IS NOT NULL"""
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the education flow has at each stage, counted without storing any of them."""
-    records = csv_records.parse_returns(read_extract(spark, data_dir, "education_csv"))
+    records = csv_records.parse_records(read_extract(spark, data_dir, "education_csv"))
     return education_build_counts(landed(spark, data_dir), csv_records.accepted(records), YEAR)
 
 

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.analytics import lgas, revenue
-from starhouse.analytics.names import suggest_lgas
+from starhouse.analytics import lgas, names, revenue
 from starhouse.functions.periods import Period
 from starhouse.queries._inputs import FIRST_YEAR, YEAR, staged, staged_domains
 from starhouse.queries._sql import over_positive
@@ -105,7 +104,8 @@ WITH ranked AS (
     FROM ({STAFF_AND_REVENUE_SQL})),
 years AS (
     SELECT year, count(*) AS lga_count,
-        count(*) >= 3 AND count(DISTINCT health_staff) > 1 AND count(DISTINCT revenue) > 1 AS varies,
+        count(*) >= 3 AND count(DISTINCT health_staff) > 1 AND count(DISTINCT revenue) > 1
+            AS varies,
         corr(health_staff, revenue) AS of_values, corr(staff_rank, revenue_rank) AS of_ranks
     FROM ranked GROUP BY year)
 SELECT year, lga_count, if(varies, of_values, NULL) AS linear_correlation,
@@ -113,6 +113,25 @@ SELECT year, lga_count, if(varies, of_values, NULL) AS linear_correlation,
 FROM years"""
 
 
+def resource_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly teachers, health staff and revenue are spread over the pupils, each year."""
+    return lgas.resource_inequality(lgas.yearly_totals(staged_domains(spark, data_dir)))
+
+
+RESOURCE_INEQUALITY_SQL = f"""
+WITH shares AS (
+    SELECT lga, year, resource, pupils / sum(pupils) OVER everyone AS of_pupils,
+        amount / nullif(sum(amount) OVER everyone, 0) AS of_amount
+    FROM ({YEARLY_TOTALS_SQL}) UNPIVOT (amount FOR resource IN (teachers, health_staff, revenue))
+    WHERE pupils > 0 AND amount >= 0
+    WINDOW everyone AS (PARTITION BY year, resource))
+SELECT year, resource, count(DISTINCT a.lga) AS lga_count,
+    sum(abs(a.of_amount * b.of_pupils - b.of_amount * a.of_pupils)) / 2 AS gini,
+    50 * sum(abs(a.of_amount - a.of_pupils)) FILTER (a.lga = b.lga) AS move_pct
+FROM shares a JOIN shares b USING (year, resource)
+GROUP BY year, resource"""
+
+
 def peer_lgas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's five most similar areas in pupils, teachers, health staff and revenue."""
     return lgas.peers(lgas.yearly_totals(staged_domains(spark, data_dir)), YEAR)
@@ -137,7 +156,14 @@ QUALIFY place <= 5"""
 def match_unknown_lgas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered area, within two edits, behind each name that the register lacks."""
     register = read_extract(spark, data_dir, "lga_register")
-    return suggest_lgas(read_domains(spark, data_dir).values(), register)
+    return names.suggest_lgas(read_domains(spark, data_dir).values(), register)
+
+
+def repaired_lga_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's yearly totals once the records under its misspelt names have rejoined it."""
+    register = read_extract(spark, data_dir, "lga_register")
+    repairs = names.lga_repairs(list(read_domains(spark, data_dir).values()), register)
+    return lgas.yearly_totals(names.repair_lgas(staged_domains(spark, data_dir), repairs))
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +192,31 @@ SELECT lga, year_month, revenue, year_to_date, trailing_12,
 FROM spans"""
 
 
+def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months whose revenue is far from the area's usual, each with its likely cause."""
+    return revenue.revenue_anomalies(staged(spark, data_dir, "revenue"))
+
+
+REVENUE_ANOMALIES_SQL = f"""
+WITH months AS (
+    SELECT lga, year_month, year * 12 + year_month[6:]::BIGINT AS month, count(*) AS filings,
+        sum(total_revenue)::BIGINT AS revenue, sum(igr_collected + federal_allocation) AS parts
+    FROM ({STAGE_REVENUE_SQL})
+    WHERE lga IS NOT NULL AND year_month IS NOT NULL AND total_revenue IS NOT NULL
+    GROUP BY lga, year, year_month),
+compared AS (
+    SELECT own.*, median(near.revenue) AS usual, usual / 1.5 AS low, usual * 1.5 AS high
+    FROM months own JOIN months near ON near.lga = own.lga AND abs(near.month - own.month) <= 6
+    GROUP BY own.lga, own.year_month, own.month, own.filings, own.revenue, own.parts
+    HAVING count(*) >= 6)
+SELECT lga, year_month, revenue, usual AS usual_revenue, filings,
+    CASE WHEN revenue / filings BETWEEN low AND high THEN 'filed_again'
+         WHEN parts BETWEEN low AND high THEN 'mistyped_total'
+         ELSE 'unexplained' END AS likely_cause
+FROM compared
+WHERE usual > 0 AND revenue NOT BETWEEN low AND high"""
+
+
 def revenue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of the reporting years in which a registered area filed no revenue."""
     register = read_extract(spark, data_dir, "lga_register")

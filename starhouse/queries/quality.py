@@ -167,6 +167,36 @@ FROM (
     GROUP BY source_file)"""
 
 
+def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults in each delivered file's returns, to show which senders need help."""
+    return audits.delivery_quality(landed(spark, data_dir))
+
+
+DELIVERY_QUALITY_SQL = f"""
+WITH faults AS (
+    SELECT source_file, copies,
+        NOT coalesce({sql.stripped("lga")} <> '' AND {sql.stripped("school_name")} <> ''
+                     AND year IS NOT NULL, false) AS lacks_key,
+        coalesce(lga <> {sql.proper("lga")} OR school_name <> {sql.stripped("school_name")}
+                 OR school_type <> {sql.stripped("school_type")}
+                 OR ownership <> {sql.stripped("ownership")}, false) AS is_untidy,
+        list_count([{sql.COUNT_LIST}]) < 7 AS lacks_count,
+        coalesce(least({sql.COUNT_LIST}) < 0, false) AS is_negative,
+        coalesce(enrollment_total <> enrollment_male + enrollment_female
+                 OR teachers_total <> teachers_male + teachers_female, false) AS is_unbalanced
+    FROM (SELECT *, count(*) AS copies FROM education_raw GROUP BY ALL))
+SELECT source_file, count(*) AS returns, sum(copies - 1)::BIGINT AS repeated_rows,
+    count(*) FILTER (lacks_key) AS unkeyed, count(*) FILTER (is_untidy) AS untidy_text,
+    count(*) FILTER (lacks_count) AS missing_counts,
+    count(*) FILTER (is_negative) AS negative_counts,
+    count(*) FILTER (is_unbalanced) AS unbalanced_totals,
+    100 * count(*) FILTER (
+        NOT (lacks_key OR is_untidy OR lacks_count OR is_negative OR is_unbalanced)
+    ) / count(*) AS sound_pct
+FROM faults
+GROUP BY source_file"""
+
+
 def find_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that were landed again under another name, which staging would let through."""
     return audits.repeated_files(landed(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.operators.returns import change_log
+from starhouse.operators import returns as operators
 from starhouse.plans import returns
 from starhouse.queries import _sql as sql
 from starhouse.queries._inputs import current, landed
@@ -63,7 +63,7 @@ FROM latest ANTI JOIN target USING (lga, school_name, year)"""
 def correction_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit trail of every field that a correction changed, with its old and new value."""
     corrections = read_extract(spark, data_dir, "education_corrections")
-    return change_log(current(spark, data_dir), corrections)
+    return operators.change_log(current(spark, data_dir), corrections)
 
 
 CORRECTION_CHANGE_LOG_SQL = f"""
@@ -80,6 +80,30 @@ FROM cells
 QUALIFY submission_id IS NOT NULL AND old_value IS DISTINCT FROM new_value"""
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the corrections move each area's yearly pupils and teachers, for restating reports."""
+    corrections = read_extract(spark, data_dir, "education_corrections")
+    return operators.correction_impact(current(spark, data_dir), corrections)
+
+
+CORRECTION_IMPACT_SQL = f"""
+WITH landed AS (
+    SELECT lga, year, sum(enrollment_total) AS pupils, sum(teachers_total) AS teachers
+    FROM ({CURRENT_SCHOOL_RETURNS_SQL}) GROUP BY ALL),
+merged AS (
+    SELECT lga, year, sum(enrollment_total) AS pupils, sum(teachers_total) AS teachers,
+        count(*) FILTER (outcome = 'updated') AS updated_returns,
+        count(*) FILTER (outcome = 'inserted') AS inserted_returns
+    FROM ({MERGE_CORRECTIONS_SQL}) GROUP BY ALL)
+SELECT lga, year, updated_returns, inserted_returns,
+    coalesce(landed.pupils, 0)::BIGINT AS pupils_before,
+    coalesce(merged.pupils, 0)::BIGINT AS pupils_after,
+    coalesce(landed.teachers, 0)::BIGINT AS teachers_before,
+    coalesce(merged.teachers, 0)::BIGINT AS teachers_after
+FROM merged LEFT JOIN landed USING (lga, year)
+WHERE updated_returns + inserted_returns > 0"""
+
+
 def school_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each school's changes of type and ownership as dated versions."""
     warehouse = Warehouse.scratch(spark)

@@ -9,7 +9,7 @@ from starhouse.functions.periods import period_key
 from starhouse.operators import dimensions
 from starhouse.operators.audits import row_counts
 from starhouse.operators.facts import has_storable_lga, lookup_lga
-from starhouse.operators.staging import with_period
+from starhouse.operators.staging import stage_revenue, with_period
 from starhouse.plans import layers
 from starhouse.queries._inputs import YEAR, cleaned, landed, staged
 from starhouse.queries.education_star import DIM_LGA_SQL
@@ -60,10 +60,10 @@ SINK_APPEND_SQL = "SELECT * FROM health_raw"
 
 
 def sink_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a table of cleaned revenue by its own rows with one more column, the period."""
+    """Store the raw revenue and stage it in place, which replaces both rows and schema."""
     table = Warehouse.scratch(spark).table(layers.staging_table("revenue"))
-    table.replace(staged(spark, data_dir, "revenue").drop("year_month"))
-    table.replace(with_period(table.read()))
+    table.replace(landed(spark, data_dir, "revenue"))
+    table.replace(stage_revenue(table.read()))
     return table.read()
 
 

@@ -17,7 +17,7 @@ from starhouse.queries.staging import STAGE_EDUCATION_SQL
 from starhouse.schemas import DIM_SCHOOL
 from starhouse.sources.extracts import read_domains, read_extract
 from starhouse.sources.warehouse import Warehouse
-from starhouse.streaming import corrections, education, readiness
+from starhouse.streaming import corrections, education, ingest, readiness
 from starhouse.streaming.batches import replay
 
 BATCHES = 3
@@ -29,7 +29,7 @@ def stream_ingest_education(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = delivered_files(spark, data_dir)
     files = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
     files_per_batch = max(math.ceil(len(files) / BATCHES), 1)
-    education.ingest_files(warehouse, folder, files_per_batch).awaitTermination()
+    ingest.watch_folder(warehouse, folder, files_per_batch=files_per_batch).awaitTermination()
     return warehouse.read(LANDING)
 
 

@@ -81,6 +81,10 @@ REVENUE = StructType(
     _text("lga", "month") + _whole("igr_collected", "federal_allocation", "total_revenue", "year")
 )
 
+# Each domain's records as they are delivered, and as they are landed.
+RECORD_SCHEMAS = {"education": EDUCATION, "health": HEALTH, "revenue": REVENUE}
+LANDING_SCHEMAS = {**RECORD_SCHEMAS, "education": EDUCATION_LANDING}
+
 
 @dataclass(frozen=True, eq=False)
 class StarTable:
@@ -101,10 +105,6 @@ class StarTable:
         (key,) = self.primary_key
         return key
 
-    @property
-    def attributes(self) -> list[str]:
-        return [name for name in self.schema.names if name not in self.primary_key]
-
 
 # The education star. It keeps returns without an area, so its LGA dimension may hold a null name.
 DIM_LGA = StarTable(

@@ -2,26 +2,53 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.operators.ordering import number_rows
+from starhouse.session import is_single_process
+
+SETTINGS_PREFIX = "spark.starhouse.jdbc."
 
 # In capitals because databases disagree on how to fold a name, but all keep a quoted one.
 ROW_NUMBER = "LOAD_ROW"
 
 
+class MissingDatabase(LookupError):
+    """The session names no database."""
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC address, the settings that go with it (such as ``user``) and a connection budget."""
 
-    url: str
+    url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     name_quote: str = '"'
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession, or_in_memory: bool = False) -> Database:
+        """The database at the session's ``spark.starhouse.jdbc.url``.
+
+        Other settings with that prefix, such as ``user`` and ``password``, go to the connection.
+        If there is no address, ``or_in_memory`` allows a new Derby database inside this process.
+        No other process can see that one, so a cluster always needs an address.
+        """
+        settings = {
+            name.removeprefix(SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTINGS_PREFIX)
+        }
+        if url := settings.pop("url", None):
+            return cls(url, settings)
+        if or_in_memory and is_single_process(spark):
+            return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        raise MissingDatabase(f"Set {SETTINGS_PREFIX}url to a database that all executors reach.")
+
     def replace(self, df: DataFrame, table: str) -> None:
         """Replace the table with ``df`` and a row number.
 

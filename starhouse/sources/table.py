@@ -108,8 +108,8 @@ class Table:
 
     def replace(self, df: DataFrame, partition_by: str | None = None) -> int:
         """Replace the rows and the schema."""
-        columns = _column_types(df.schema)
-        return self._overwrite(df, self.listing().emptied(columns=columns, partition_by=partition_by))
+        layout = {"columns": _column_types(df.schema), "partition_by": partition_by}
+        return self._overwrite(df, self.listing().emptied(**layout))
 
     def rewrite(self, transform: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int:
         """Store the rows anew in one folder. Streams that feed the table keep their progress."""

@@ -71,24 +71,30 @@ class Warehouse:
         Views own no files, so dropping them loses nothing. ``prefix`` goes before the layer names
         and keeps two warehouses in one catalog apart.
         """
-        for layer in LAYERS:
-            names = self._names_ever_used([layer])
-            if names:
-                home = _sql_text(f"{self.location}/_catalog/{layer}")
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION {home}")
-            for name in names:
-                table = self.table(name)
-                if table.exists():
-                    self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS {_select(table)}")
-                else:
-                    self.spark.sql(f"DROP VIEW IF EXISTS {prefix}{name}")
+        for name in self._names_ever_used(LAYERS):
+            self._publish_table(name, prefix)
 
     def sql(self, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-        """Run an analyst's statement over the tables; ``:name`` markers take ``parameters``."""
+        """Run an analyst's statement over the tables; ``:name`` markers take ``parameters``.
+
+        The tables that the statement mentions are published first, so it sees their latest rows.
+        """
+        words = set(re.findall(r"\w+", statement.lower()))
         with _CATALOG_LOCK:
-            self.publish()
+            for name in self._names_ever_used(LAYERS):
+                if name.partition(".")[2] in words:
+                    self._publish_table(name)
             return self.spark.sql(statement, args=dict(parameters or {}))
 
+    def _publish_table(self, name: str, prefix: str = "") -> None:
+        layer, table = name.partition(".")[0], self.table(name)
+        home = _sql_text(f"{self.location}/_catalog/{layer}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION {home}")
+        if table.exists():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS {_select(table)}")
+        else:
+            self.spark.sql(f"DROP VIEW IF EXISTS {prefix}{name}")
+
     def _names_ever_used(self, layers: Iterable[str]) -> list[str]:
         names = (
             f"{layer}.{entry}"

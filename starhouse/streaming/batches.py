@@ -53,7 +53,7 @@ def start(
 
     With an ``interval`` such as ``"5 minutes"`` the query keeps running; without one it ends when
     it has caught up. After a stop the last batch may come again, so ``store`` must allow for that.
-    If ``table``, which the stream feeds, has since been emptied or replaced, the stream starts over.
+    The stream starts over if ``table``, which it feeds, has since been emptied or replaced.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     run = f"{name}-{table.listing().generation}"

@@ -1,4 +1,4 @@
-"""The education flow as streams: landing, staging, school keys and dashboard figures."""
+"""The education flow as streams: staging, school keys and dashboard figures."""
 
 from __future__ import annotations
 
@@ -8,11 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from starhouse.analytics.dashboard import combined_totals, school_figures, school_totals
 from starhouse.operators.dimensions import school_members
 from starhouse.operators.staging import clean_text, with_indicators
-from starhouse.plans.education import LANDING, STAGING, land_lines
+from starhouse.plans.education import STAGING
 from starhouse.plans.layers import extend_dimension
 from starhouse.plans.merge import accumulate
-from starhouse.schemas import DIM_SCHOOL, EDUCATION_LANDING, SCHOOL_TEXT
-from starhouse.sources.csv_files import number_lines, scan_text
+from starhouse.schemas import DIM_SCHOOL, SCHOOL_TEXT
 from starhouse.sources.table import Batch
 from starhouse.sources.warehouse import Warehouse
 from starhouse.streaming.batches import first_arrivals, start
@@ -20,21 +19,6 @@ from starhouse.streaming.batches import first_arrivals, start
 LGA_TOTALS = "marts.lga_totals"
 
 
-def ingest_files(
-    warehouse: Warehouse, folder: str, files_per_batch: int = 1000, interval: str | None = None
-) -> StreamingQuery:
-    """Land each CSV file that appears in ``folder`` exactly once. Files must appear whole."""
-    table = warehouse.table(LANDING).declare(EDUCATION_LANDING)
-    reader = warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    # By default a file is ignored if it is a week older than the newest, as a late delivery can be.
-    reader = reader.option("maxFileAge", "36500d")
-
-    def land(scanned: DataFrame, batch: Batch) -> None:
-        land_lines(warehouse, number_lines(scanned), batch)
-
-    return start(table, "ingest_files", scan_text(reader, folder), land, interval)
-
-
 def stage_returns(
     warehouse: Warehouse, landed: DataFrame, interval: str | None = None
 ) -> StreamingQuery:

@@ -52,7 +52,7 @@ def track_readiness(
 
 
 def read_readiness(warehouse: Warehouse) -> DataFrame:
-    """The status as of the last batch. Ready means both yearly returns and every month's revenue."""
+    """The status as of the last batch. Ready means both yearly returns and all twelve months."""
     months = F.bit_count("month_bits").cast("long")
     is_ready = F.col("has_education") & F.col("has_health") & (months == len(MONTH_NAMES))
     status = {"revenue_months": months, "is_ready": is_ready}

@@ -13,12 +13,12 @@ from tests.extracts import awkward_extracts, write_extracts
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     # Tests are short, so the JVM is told not to spend its time optimising them.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}"
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = build_session(
         "local[*]",
         {
             "spark.checkpoint.dir": str(home / "shared"),
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": f"{quick_start} -Dderby.system.home={home}",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, to show that no result depends on the session's time zone.

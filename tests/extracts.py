@@ -64,7 +64,12 @@ DELIVERIES = {
         "2024,Upper Vale,1.5,Ignored,40",
         "2023,Lower Vale,2,,nan",
     ],
-    "_marked.csv": [f"{MARK}lga,year", "Ñandú,2024", f"{MARK}Ñandú,2024", "back\\slash\rreturn,2024"],
+    "_marked.csv": [
+        f"{MARK}lga,year",
+        "Ñandú,2024",
+        f"{MARK}Ñandú,2024",
+        "back\\slash\rreturn,2024",
+    ],
     "": ["lga", "Nameless File"],
     "header only.csv": [HEADER],
     "blank.csv": ["", None],

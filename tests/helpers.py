@@ -88,7 +88,8 @@ def edit_distance(first, second):
     for index, ours in enumerate(first, 1):
         above, row = row, [index]
         for position, theirs in enumerate(second):
-            row.append(min(row[-1] + 1, above[position + 1] + 1, above[position] + (ours != theirs)))
+            substituted = above[position] + (ours != theirs)
+            row.append(min(row[-1] + 1, above[position + 1] + 1, substituted))
     return row[-1]
 
 

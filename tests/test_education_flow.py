@@ -74,7 +74,7 @@ def test_a_build_reports_the_counts_that_the_audit_predicts(spark, warehouse, de
     assert counts.pop("rejected") == 1
     stages = ("landed", "raw", "clean", "dim_lga", "dim_school", "dim_date", "fact")
     assert counts == dict(zip(stages, (5, 5, 4, 3, 4, 1, 5)))
-    delivered = csv_records.accepted(csv_records.parse_returns(read_lines(spark, delivery)))
+    delivered = csv_records.accepted(csv_records.parse_records(read_lines(spark, delivery)))
     assert dict(tuples(education_build_counts(landed(spark, []), delivered, 2024))) == counts
 
 

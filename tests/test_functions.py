@@ -36,10 +36,19 @@ def test_strip_removes_padding_but_no_inner_or_invisible_character(spark):
     assert of_texts(spark, [*texts, None], text.strip_text) == [*map(str.strip, texts), None]
 
 
+def test_stripping_looks_at_each_end_on_its_own(spark):
+    ends = ["", "a", "~", "!", "à", "\x7f", "\x00", *text.WHITE_SPACE]
+    texts = [first + middle + last for first in ends for middle in ("", "b") for last in ends]
+    assert of_texts(spark, texts, text.strip_text) == [t.strip() for t in texts]
+    filled = [bool(t.strip()) for t in texts]
+    assert of_texts(spark, [*texts, None], text.has_text) == [*filled, False]
+
+
 def test_title_case_agrees_with_python_on_all_short_texts(spark):
     alphabet = "aZéÑ2 -'_\n\N{COMBINING ACUTE ACCENT}\N{SCHOOL}"
     texts = ["".join(t) for n in range(5) for t in itertools.product(alphabet, repeat=n)]
-    texts += ["2nd ka'lo-WEST", "STRAßE ßa", "ΟΔΟΣ ΣΑΣ", "ǆungla", "wọdo jụpu", "see LETTER " * 2000]
+    texts += ["2nd ka'lo-WEST", "STRAßE ßa", "ΟΔΟΣ ΣΑΣ", "ǆungla", "wọdo jụpu"]
+    texts.append("see LETTER " * 2000)
     assert of_texts(spark, [*texts, None], text.title_case) == [*map(str.title, texts), None]
 
 
@@ -81,7 +90,8 @@ def test_percent_text(spark):
 
 def test_whole_quotients_keep_every_digit(spark):
     large = 2**63 - 1
-    found = results(spark, [(1,), (25,), (26,), (large,)], "n long", numbers.quotient_up(F.col("n"), 25))
+    amounts = [(1,), (25,), (26,), (large,)]
+    found = results(spark, amounts, "n long", numbers.quotient_up(F.col("n"), 25))
     assert found == [1, 1, 2, -(-large // 25)]
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import broadcast_if_small, fan_out_join, lookup
+from starhouse.operators.joins import broadcast_if_small, fan_out_join, lookup, spread
 from tests.helpers import bag, final_plan, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -41,8 +41,14 @@ def test_only_a_side_measured_as_small_is_broadcast(spark, max_bytes, is_broadca
     assert joined.count() == 100
 
 
-@pytest.mark.parametrize("rows_per_task", [10, 10**6])
-def test_fan_out_join_gives_every_pair_once(spark, rows_per_task):
+def test_rows_are_spread_even_if_they_were_just_grouped_by_the_same_column(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    dealt = spread(spark.range(500).distinct(), "id")
+    assert len(bag(dealt.select(F.spark_partition_id()))) == 8
+
+
+@pytest.mark.parametrize("rows_per_part", [10, 10**6])
+def test_fan_out_join_gives_every_pair_once(spark, rows_per_part):
     left = [("long left", n % 7) for n in range(60)] + [("long right", 1), ("long right", 1)]
     left += [(None, n) for n in range(9)] + [("cold", 1), ("only left", 1), ("", None)]
     right = [("long left", n) for n in range(3)] + [("long right", n % 5) for n in range(40)]
@@ -52,7 +58,7 @@ def test_fan_out_join_gives_every_pair_once(spark, rows_per_task):
         frame(spark, left, "key string, a long"),
         frame(spark, right, "key string, b long"),
         "key",
-        rows_per_task,
+        rows_per_part,
     )
 
     assert bag(joined) == Counter((k, a, b) for k, a in left for other, b in right if k == other)
@@ -64,7 +70,7 @@ def test_fan_out_join_spreads_a_hot_key_even_if_its_rows_are_copies(spark, flipp
     others = spark.range(20).withColumn("key", F.lit("hot"))
     sides = (others, copies) if flipped else (copies, others)
 
-    joined = fan_out_join(*sides, "key", rows_per_task=2000)
+    joined = fan_out_join(*sides, "key", rows_per_part=2000)
     per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
 
     assert sum(row["count"] for row in per_task) == 80_000

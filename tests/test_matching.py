@@ -12,10 +12,11 @@ from collections import Counter
 
 import pytest
 
-from starhouse.analytics.names import group_school_spellings, suggest_lgas
+from starhouse.analytics.names import group_school_spellings, lga_repairs, repair_lgas, suggest_lgas
 from starhouse.operators.components import with_component
 from starhouse.operators.neighbours import nearest_neighbours
 from starhouse.operators.spelling import LONG_TEXT, close_matches, one_edit_links
+from starhouse.operators.staging import stage_education
 from tests.helpers import bag, connected_groups, edit_distance, frame, landed, school, tuples
 
 LETTERS = "abé\N{SCHOOL}"
@@ -57,7 +58,8 @@ def test_no_close_match_is_missed_at_any_length(spark, max_distance):
 
 def test_texts_that_differ_in_one_place_are_not_linked_pair_by_pair(spark):
     texts = [(n, "area", f"school {chr(0x4E00 + n)}") for n in range(500)]
-    assert one_edit_links(frame(spark, texts, "node long, scope string, text string")).count() == 499
+    links = one_edit_links(frame(spark, texts, "node long, scope string, text string"))
+    assert links.count() == 499
 
 
 def test_spelling_groups(spark):
@@ -104,6 +106,19 @@ def test_unknown_areas_get_the_nearest_registered_name(spark):
     )
 
 
+def test_rare_misspellings_rejoin_their_area_but_a_real_neighbour_does_not(spark):
+    register = frame(spark, [(1, "Harbour"), (2, "Dissolved")], "lga_key long, lga_name string")
+    typed = {" harbour": 6, "Harbour": 4, "HARBOR": 2, "Arbour": 3, "Disolved": 1, None: 1, "": 1}
+    returns = landed(spark, [school(a, str(n)) for a, rows in typed.items() for n in range(rows)])
+
+    repairs = lga_repairs([returns], register)
+    repaired = repair_lgas({"education": stage_education(returns)}, repairs)["education"]
+
+    assert tuples(repairs) == [("Harbor", "Harbour")]
+    areas = Counter(row.lga for row in repaired.collect())
+    assert areas == {"Harbour": 12, "Arbour": 3, "Disolved": 1, None: 1, "": 1}
+
+
 def scattered_points():
     chance = random.Random(4)
     spots = [[chance.gauss(0, scale) for _ in "xyz"] for scale in [1e-7, 0.01, 1, 40] * 60]

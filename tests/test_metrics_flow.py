@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starhouse.analytics import reports
 from starhouse.functions.periods import Period
@@ -13,7 +14,14 @@ from starhouse.operators import facts
 from starhouse.operators.checks import ConstraintViolation, constraint_violations
 from starhouse.operators.dimensions import month_of
 from starhouse.plans import layers, metrics
-from starhouse.schemas import CONFORMED_DIM_LGA, DIM_MONTH, FACT_LGA_MONTH, FACT_METRICS, METRICS
+from starhouse.schemas import (
+    CONFORMED_DIM_LGA,
+    DIM_MONTH,
+    FACT_LGA_MONTH,
+    FACT_METRICS,
+    METRICS,
+    StarTable,
+)
 from tests.helpers import (
     Stop,
     bag,
@@ -138,6 +146,19 @@ def test_every_declared_rule_is_checked(spark):
     }
 
 
+def test_repeated_ids_are_found_wherever_they_lie(spark):
+    ids = [*range(-130, 130), -(2**63), 2**63 - 1, 2**40]
+    repeats = [-65, -1, 0, 63, 63, 64, 2**63 - 1]
+    table = StarTable("dwh.ids", StructType.fromDDL("id long"), primary_key=("id",))
+
+    def violations(values):
+        rows = frame(spark, [(value,) for value in values], table.schema)
+        return tuples(constraint_violations({table: rows}))
+
+    assert violations(ids) == []
+    assert violations(ids + repeats) == [("dwh.ids unique (id)", len(repeats))]
+
+
 def test_the_integrated_star_has_one_row_per_area_and_month(warehouse, records, monkeypatch):
     stop_before_commit(monkeypatch, FACT_LGA_MONTH.name)
     with pytest.raises(Stop):

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from starhouse import Warehouse
 from starhouse.operators.staging import tag_source
 from starhouse.plans import merge
-from starhouse.sources.database import Database
+from starhouse.sources.database import Database, MissingDatabase
 from starhouse.sources.files import Folder
 from starhouse.sources.table import Batch, MissingTable
 from tests.helpers import Stop, bag, final_plan, frame, stop_before_commit, tuples
@@ -56,7 +56,8 @@ def test_truncate_keeps_the_schema_and_drop_forgets_it(spark, table):
     table.declare(StructType.fromDDL(SCHEMA)).append(frame(spark, [(1, "a")], SCHEMA))
 
     table.truncate()
-    assert (table.read().dtypes, table.read().count()) == ([("year", "bigint"), ("name", "string")], 0)
+    assert table.read().dtypes == [("year", "bigint"), ("name", "string")]
+    assert table.read().count() == 0
 
     table.drop()
     with pytest.raises(MissingTable):
@@ -173,6 +174,18 @@ def database():
     return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
 
 
+def test_the_session_names_the_database_and_no_secret_is_shown(spark, configure):
+    with pytest.raises(MissingDatabase):
+        Database.from_settings(spark)
+
+    # The address and the password are made up for the test.
+    configure({"spark.starhouse.jdbc.url": "jdbc:x:y", "spark.starhouse.jdbc.password": "sesame"})
+    database = Database.from_settings(spark, or_in_memory=True)
+
+    assert database == Database("jdbc:x:y", {"password": "sesame"})
+    assert "sesame" not in repr(database)
+
+
 def test_a_database_table_is_replaced_and_read_back_unchanged(spark, database):
     rows = [(1, "a"), (1, "a"), (None, None), (2**62, ""), (-1, " Ñ\N{SCHOOL}\t" * 20_000)]
     database.replace(frame(spark, [(9, "earlier")], SCHEMA), "things")

@@ -14,9 +14,10 @@ from pyspark.errors import StreamingQueryException
 from starhouse import schemas
 from starhouse.operators.staging import stage_education
 from starhouse.plans import layers
-from starhouse.plans.education import LANDING, REJECTED_RECORDS, STAGING
+from starhouse.plans.education import LANDING, STAGING
+from starhouse.plans.ingest import REJECTED_RECORDS
 from starhouse.plans.returns import CURRENT_RETURNS, UNKEYED_CORRECTIONS
-from starhouse.streaming import batches, corrections, education, readiness
+from starhouse.streaming import batches, corrections, education, ingest, readiness
 from tests.helpers import (
     Stop,
     arrow_table,
@@ -42,7 +43,8 @@ class Feed:
         self.stream = spark.readStream.schema(schema).parquet(str(folder))
 
     def send(self, *rows):
-        pq.write_table(arrow_table(rows, self.schema), self.folder / f"{next(self.numbers)}.parquet")
+        path = self.folder / f"{next(self.numbers)}.parquet"
+        pq.write_table(arrow_table(rows, self.schema), path)
 
 
 @pytest.fixture
@@ -77,10 +79,10 @@ def test_each_file_is_landed_once(warehouse, tmp_path, run_with_replay, monkeypa
     folder.mkdir()
 
     def job():
-        return education.ingest_files(warehouse, str(folder))
+        return ingest.watch_folder(warehouse, str(folder))
 
     (folder / "a.csv").write_text("lga,year\nHarbour,2024\nHarbour,2024\nVale,soon\n")
-    run_with_replay(education, job)
+    run_with_replay(ingest, job)
     (folder / "b.csv").write_text("year,lga\n2023,Vale\nlater,Vale\n")
     os.utime(folder / "b.csv", (DAY, DAY))
     stop_before_commit(monkeypatch, LANDING)
@@ -112,8 +114,8 @@ def test_streams_start_over_after_a_rebuild_but_not_after_a_compaction(warehouse
     folder = tmp_path / "deliveries"
     folder.mkdir()
 
-    def ingest():
-        education.ingest_files(warehouse, str(folder)).awaitTermination()
+    def watch():
+        ingest.watch_folder(warehouse, str(folder)).awaitTermination()
         return warehouse.read(LANDING).count()
 
     def follow():
@@ -121,16 +123,16 @@ def test_streams_start_over_after_a_rebuild_but_not_after_a_compaction(warehouse
         return warehouse.read(STAGING).count()
 
     (folder / "a.csv").write_text("lga\nHarbour\nHarbour\n")
-    assert (ingest(), follow()) == (2, 1)
+    assert (watch(), follow()) == (2, 1)
 
     layers.compact_landing(warehouse, "education")
     (folder / "b.csv").write_text("lga\nVale\n")
-    assert ingest() == 2
+    assert watch() == 2
     layers.stage(warehouse, "education")
     assert follow() == 2
 
     warehouse.reset()
-    assert ingest() == 3
+    assert watch() == 3
 
 
 def test_figures_count_each_return_once(warehouse, feed_of, run_with_replay):
