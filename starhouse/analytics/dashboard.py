@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.means import hundredths, mean_of_hundredths, rounded_mean_of_hundredths
 from starhouse.functions.numbers import format_percent, or_zero
 from starhouse.operators.facts import copies, star_join
-from starhouse.operators.joins import lookup, stack
+from starhouse.operators.joins import broadcast_if_small, lookup, stack
 from starhouse.operators.ordering import number_rows, repeat_rows
 
 VIEW_COLUMNS = (
@@ -44,12 +44,17 @@ def school_view(fact: DataFrame, dim_school: DataFrame, dim_lga: DataFrame) -> D
 
 
 def counted_school_view(returns: DataFrame, schools: DataFrame) -> DataFrame:
-    """The view that staged ``returns``, matched to ``schools`` by name, would give; counted."""
-    namesakes = schools.groupBy("school_name", "school_type", "ownership").agg(
-        F.count("*").alias("copies")
-    )
-    own_columns = returns.withColumnRenamed("lga", "lga_name").drop("school_type", "ownership")
-    return lookup(own_columns, namesakes, ["school_name"]).select(*VIEW_COLUMNS, "copies")
+    """The view that staged ``returns``, matched to ``schools`` by name, would give; counted.
+
+    A return comes once for each type and ownership among its namesakes. Drop from ``schools``
+    whichever of the two a summary doesn't need, and it comes less often.
+    """
+    attributes = ["school_type", "ownership"]
+    kept = [name for name in schools.columns if name in attributes]
+    namesakes = schools.groupBy("school_name", *kept).agg(F.count("*").alias("copies"))
+    own_columns = returns.withColumnRenamed("lga", "lga_name").drop(*attributes)
+    columns = [name for name in VIEW_COLUMNS if name in kept or name not in attributes]
+    return lookup(own_columns, namesakes, ["school_name"]).select(*columns, "copies")
 
 
 def spelt_out(counted_view: DataFrame) -> DataFrame:
@@ -64,11 +69,12 @@ def select_schools(
 
     ``lgas`` is a list of names, a frame with ``lga_name``, or ``None`` for every named area.
     """
-    rows = view.where(F.col("ownership").isin(list(ownerships)))
+    rows = view.where(F.col("ownership").isin(list(ownerships))).dropna(subset="lga_name")
     if lgas is None:
-        return rows.dropna(subset="lga_name")
+        return rows
     if isinstance(lgas, DataFrame):
-        return rows.join(lgas, "lga_name", "left_semi")
+        chosen = broadcast_if_small(lgas.select("lga_name").distinct())
+        return lookup(rows, chosen, ["lga_name"], "left_semi")
     return rows.where(F.col("lga_name").isin(list(lgas)))
 
 

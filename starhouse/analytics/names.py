@@ -11,7 +11,7 @@ from starhouse.functions.text import has_text, proper_name
 from starhouse.operators.components import with_component
 from starhouse.operators.dimensions import lga_members
 from starhouse.operators.joins import broadcast_if_small, lookup, stack
-from starhouse.operators.spelling import close_matches, one_edit_links
+from starhouse.operators.spelling import nearest_matches, one_edit_links
 from starhouse.operators.staging import clean_distinct, clean_text
 from starhouse.schemas import SCHOOL_KEY
 from starhouse.session import materialize
@@ -32,7 +32,7 @@ def suggest_lgas(landed: Iterable[DataFrame], register: DataFrame, max_edits: in
     )
     registered = register.withColumn("text", F.lower("lga_name"))
     nearest = (
-        close_matches(unknown, registered, max_edits)
+        nearest_matches(unknown, registered, max_edits)
         .join(registered.withColumnRenamed("text", "known"), "known")
         .groupBy("text")
         .agg(F.min(F.struct("distance", "lga_name", "lga_key")).alias("best"))

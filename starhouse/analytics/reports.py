@@ -1,6 +1,7 @@
 """The three standing reports over the three-domain fact.
 
-Each takes fact rows with ``lga_name`` looked up, plain or in counted form.
+The first two rank the rows of ``lga_figures``. Facts have ``lga_name`` looked up, and may be plain
+or in counted form.
 """
 
 from __future__ import annotations
@@ -9,24 +10,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import coalesce_add, null_if_zero, round_half_up, to_billions
-from starhouse.operators.facts import copies
+from starhouse.operators.facts import Domains, copies, counted_metrics
 from starhouse.operators.ordering import descending, repeat_rows
 
 
-def top_lgas(facts: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` areas with the most students, summed over their fact rows."""
-    students = F.sum(F.col("enrollment_total") * copies(facts))
-    totals = facts.groupBy("lga_name").agg(students.alias("total_students"))
+def lga_figures(facts: DataFrame) -> DataFrame:
+    """Each area's ``total_students`` and ``mean_ratio``, which skips rows without teachers."""
+    pupils, weight = F.col("enrollment_total"), copies(facts)
+    ratio = pupils / null_if_zero(F.col("teachers_total"))
+    return facts.groupBy("lga_name").agg(
+        F.sum(pupils * weight).alias("total_students"),
+        (F.sum(ratio * weight) / F.sum(F.when(ratio.isNotNull(), weight))).alias("mean_ratio"),
+    )
+
+
+def lga_figures_of_domains(domains: Domains) -> DataFrame:
+    """The ``lga_figures`` of the row-grain fact that the domains would give, without building it.
+
+    That fact repeats all schools of an area equally often, which multiplies their sum and leaves
+    their mean as it is. So each domain shrinks to one row per area before any join.
+    """
+    schools = lga_figures(domains["education"].withColumnRenamed("lga", "lga_name"))
+    repeats = counted_metrics({name: domains[name] for name in ("health", "revenue")}, measures=[])
+    return (
+        schools.join(repeats, "lga_name")
+        .withColumn("total_students", F.col("total_students") * F.col("copies"))
+        .drop("copies")
+    )
+
+
+def top_lgas(figures: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` areas with the most students."""
+    totals = figures.select("lga_name", "total_students")
     return totals.orderBy(*descending("total_students"), "lga_name").limit(k)
 
 
-def pupil_teacher_ratio(facts: DataFrame) -> DataFrame:
-    """Each area's mean ratio to one place, highest first. Rows without teachers are skipped."""
-    ratio = F.col("enrollment_total") / null_if_zero(F.col("teachers_total"))
-    weight = F.when(ratio.isNotNull(), copies(facts))
-    mean = round_half_up(F.sum(ratio * weight) / F.sum(weight), 1)
-    means = facts.groupBy("lga_name").agg(mean.alias("pupil_teacher_ratio"))
-    return means.orderBy(*descending("pupil_teacher_ratio"), "lga_name")
+def pupil_teacher_ratio(figures: DataFrame) -> DataFrame:
+    """Each area's mean ratio to one place, highest first."""
+    ratio = round_half_up(F.col("mean_ratio"), 1).alias("pupil_teacher_ratio")
+    return figures.select("lga_name", ratio).orderBy(*descending("pupil_teacher_ratio"), "lga_name")
 
 
 def health_vs_revenue(facts: DataFrame) -> DataFrame:

@@ -57,6 +57,10 @@ class Period:
     def key(self) -> int:
         return self.year * 100 + self.month
 
+    @property
+    def following(self) -> Period:
+        return Period(self.year + self.month // 12, self.month % 12 + 1)
+
 
 def month_number(name: Column) -> Column:
     """1 to 12 for a capitalised full month name, otherwise null."""

@@ -203,13 +203,7 @@ def education_build_counts(landed: DataFrame, delivered: DataFrame, year: int) -
         )
     )
     fact = schools.groupBy("school_name").agg((F.count("*") * F.sum("in_year")).alias("copies"))
-    stages = {
-        name: schools.withColumnRenamed(name, "copies") for name in ("landed", "raw", "clean")
-    }
-    star = {
-        "dim_lga": lga_members([schools]),
-        "dim_school": schools,
-        "dim_date": year_members(raw, [year]),
-        "fact": fact,
-    }
-    return row_counts(stages | star)
+    sums = [or_zero(F.sum(name)).alias(name) for name in ("landed", "raw", "clean")]
+    totals = schools.agg(*sums, F.count("*").alias("dim_school"))
+    star = {"dim_lga": lga_members([schools]), "dim_date": year_members(raw, [year]), "fact": fact}
+    return totals.unpivot([], totals.columns, "stage", "row_count").unionByName(row_counts(star))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import or_zero
 from starhouse.functions.text import has_text
-from starhouse.operators.joins import stack
+from starhouse.operators.joins import broadcast_if_small, lookup, stack
 from starhouse.operators.ordering import Running, greatest_per_key, with_running
 from starhouse.operators.staging import clean_text, with_indicators
 from starhouse.schemas import RETURN_FIELDS, RETURN_KEY, SCHOOL_KEY
@@ -78,7 +78,8 @@ def change_log(current: DataFrame, corrections: DataFrame) -> DataFrame:
     """One row for each field that a correction changed against the version before it."""
     columns = (*RETURN_KEY, *RETURN_FIELDS)
     submitted = usable_corrections(corrections).select(*columns, *SUBMISSION_ORDER).distinct()
-    originals = current.select(*columns).join(submitted, list(RETURN_KEY), "left_semi")
+    corrected_keys = broadcast_if_small(submitted.select(*RETURN_KEY).distinct())
+    originals = lookup(current.select(*columns), corrected_keys, RETURN_KEY, "left_semi")
     # An original has no submission time and so sorts first. The greatest earlier version is the
     # previous one; unlike lag, that can be found without one task holding a key's whole history.
     version = F.struct(*SUBMISSION_ORDER, *RETURN_FIELDS)

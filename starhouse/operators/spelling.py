@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.operators.joins import spread, stack
+from starhouse.session import materialize
 
 # Longer texts have too many pairs of characters to delete, and are keyed by segments instead.
 LONG_TEXT = 64
@@ -42,6 +43,19 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     return forms.select("node", hub.alias("hub")).where(F.col("node") != F.col("hub"))
 
 
+def nearest_matches(texts: DataFrame, known: DataFrame, max_distance: int) -> DataFrame:
+    """The rows of ``close_matches`` that are needed to find each text's nearest known ones.
+
+    Most misspellings are a single edit, and every further edit multiplies the keys. So the search
+    widens one edit at a time, and only for the texts that have no match yet.
+    """
+    found = []
+    for distance in range(min(max_distance, 1), max_distance + 1):
+        found.append(materialize(close_matches(texts, known, distance)))
+        texts = texts.join(found[-1], "text", "left_anti")
+    return stack(found)
+
+
 def close_matches(texts: DataFrame, known: DataFrame, max_distance: int) -> DataFrame:
     """Every ``text`` and ``known`` text within ``max_distance`` edits, with their ``distance``.
 

@@ -1,7 +1,8 @@
-"""Ready-made jobs over a folder of Parquet extracts.
+"""Ready-made jobs over a folder of Parquet extracts, or over a warehouse's landing tables.
 
-Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that store
-tables do so in a new warehouse under ``spark.checkpoint.dir`` and return what they read back.
+Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. Those that report on
+one year or month also take that, as ``year`` or ``period``. Jobs that store tables do so in a new
+warehouse under ``spark.checkpoint.dir`` and return what they read back.
 
 Where SQL can state the result of a job ``name``, the constant ``NAME_SQL`` beside it does so in
 DuckDB's dialect. The tests run both and compare them.

@@ -1,4 +1,4 @@
-"""The reporting calendar of the ready-made jobs, and the inputs that many of them start from."""
+"""The default calendar of the ready-made jobs, and the inputs that many of them start from."""
 
 from __future__ import annotations
 
@@ -18,7 +18,6 @@ from starhouse.sources.warehouse import Warehouse
 FIRST_YEAR = 2019
 YEAR = 2024
 PERIOD = Period(YEAR, 1)
-NEXT_PERIOD = Period(YEAR, 2)
 
 
 def landed(spark: SparkSession, data_dir: str, domain: str = "education") -> DataFrame:
@@ -46,9 +45,9 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_returns(landed(spark, data_dir))
 
 
-def period_domains(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The raw rows from which the three-domain fact of the reporting period is made."""
-    return with_storable_lga(in_period(read_domains(spark, data_dir), PERIOD))
+def period_domains(spark: SparkSession, data_dir: str, period: Period) -> dict[str, DataFrame]:
+    """The raw rows from which the three-domain fact of the period is made."""
+    return with_storable_lga(in_period(read_domains(spark, data_dir), period))
 
 
 def delivered_files(spark: SparkSession, data_dir: str) -> str:

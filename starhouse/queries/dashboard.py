@@ -19,9 +19,9 @@ from starhouse.sources.extracts import read_extract
 from starhouse.sources.warehouse import Warehouse
 
 
-def school_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def school_view(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The fact joined to its school and area, also offered to SQL as ``school_view``."""
-    return stored.offer_school_view(_star_warehouse(spark, data_dir))
+    return stored.offer_school_view(_star_warehouse(spark, data_dir, year))
 
 
 SCHOOL_VIEW_SQL = f"{WITH_STAR} FROM school_view"
@@ -30,11 +30,12 @@ SCHOOL_VIEW_SQL = f"{WITH_STAR} FROM school_view"
 def school_detail(
     spark: SparkSession,
     data_dir: str,
+    year: int = YEAR,
     lgas: dashboard.LgaSelection = None,
     ownerships: Iterable[str] = dashboard.DEFAULT_OWNERSHIPS,
 ) -> DataFrame:
     """The view's rows for the chosen areas and ownerships."""
-    selected = dashboard.select_schools(_counted_view(spark, data_dir), lgas, ownerships)
+    selected = dashboard.select_schools(_counted_view(spark, data_dir, year), lgas, ownerships)
     return dashboard.spelt_out(selected)
 
 
@@ -42,9 +43,10 @@ SCHOOL_DETAIL_SQL = f"""
 {SCHOOL_VIEW_SQL} WHERE lga_name IS NOT NULL AND ownership IN ('Public', 'Private')"""
 
 
-def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def headline_metrics(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The four figures at the top of the dashboard, which no filter affects."""
-    return dashboard.headline_metrics(_counted_view(spark, data_dir))
+    view = _counted_view(spark, data_dir, year, without=["school_type", "ownership"])
+    return dashboard.headline_metrics(view)
 
 
 HEADLINE_FIGURES_SQL = f"""
@@ -58,10 +60,10 @@ SELECT * REPLACE (printf('%.1f%%', avg_female_enrollment_pct) AS avg_female_enro
 FROM ({HEADLINE_FIGURES_SQL})"""
 
 
-def lga_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def lga_options(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The sorted area names that the filter offers."""
     # Every return is in the view, if only under its own school, so the names need no join.
-    returns = cleaned(spark, data_dir).where(F.col("year") == YEAR)
+    returns = cleaned(spark, data_dir).where(F.col("year") == year)
     return dashboard.lga_options(returns.withColumnRenamed("lga", "lga_name"))
 
 
@@ -71,9 +73,10 @@ FROM (SELECT DISTINCT lga_name FROM ({SCHOOL_VIEW_SQL}) WHERE lga_name IS NOT NU
 ORDER BY sort_order"""
 
 
-def ratio_by_lga(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratio_by_lga(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The mean student-teacher ratio of each area's public and private schools."""
-    return dashboard.ratio_by_lga(dashboard.select_schools(_counted_view(spark, data_dir)))
+    view = _counted_view(spark, data_dir, year, without=["school_type"])
+    return dashboard.ratio_by_lga(dashboard.select_schools(view))
 
 
 RATIO_BY_LGA_SQL = f"""
@@ -83,9 +86,10 @@ GROUP BY lga_name
 ORDER BY lga_name"""
 
 
-def ownership_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ownership_counts(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """How many of the view's rows are public and how many private."""
-    return dashboard.ownership_counts(dashboard.select_schools(_counted_view(spark, data_dir)))
+    view = _counted_view(spark, data_dir, year, without=["school_type"])
+    return dashboard.ownership_counts(dashboard.select_schools(view))
 
 
 OWNERSHIP_COUNTS_SQL = f"""
@@ -94,9 +98,9 @@ GROUP BY ownership
 ORDER BY count DESC, ownership"""
 
 
-def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_cube(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The figures for every mix of area, type and ownership, so that no filter needs a query."""
-    return dashboard.cube(_counted_view(spark, data_dir))
+    return dashboard.cube(_counted_view(spark, data_dir, year))
 
 
 DASHBOARD_CUBE_SQL = f"""
@@ -113,13 +117,14 @@ HAVING count(*) > 0"""
 def refresh_dashboard(
     spark: SparkSession,
     data_dir: str,
+    year: int = YEAR,
     lgas: dashboard.LgaSelection = None,
     ownerships: Iterable[str] = dashboard.DEFAULT_OWNERSHIPS,
 ) -> DataFrame:
     """Store all datasets for a selection, by default the registered areas; returns the numbers."""
     if lgas is None:
         lgas = read_extract(spark, data_dir, "lga_register")
-    warehouse = _star_warehouse(spark, data_dir)
+    warehouse = _star_warehouse(spark, data_dir, year)
     stored.refresh_dashboard(warehouse, lgas, ownerships)
     return stored.read_figures(warehouse)
 
@@ -139,9 +144,9 @@ REFRESH_DASHBOARD_SQL = f"""
 WITH selected AS (FROM ({SCHOOL_DETAIL_SQL}) SEMI JOIN lga_register USING (lga_name)) {_FIGURES}"""
 
 
-def cached_school_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def cached_school_view(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The numbers of the unfiltered dashboard, all drawn from one cached load of the view."""
-    with stored.cached_school_view(_star_warehouse(spark, data_dir)) as view:
+    with stored.cached_school_view(_star_warehouse(spark, data_dir, year)) as view:
         selected = dashboard.select_schools(view)
         figures = dashboard.labelled_values(
             dashboard.headline_figures(view),
@@ -154,12 +159,15 @@ def cached_school_view(spark: SparkSession, data_dir: str) -> DataFrame:
 CACHED_SCHOOL_VIEW_SQL = f"WITH selected AS ({SCHOOL_DETAIL_SQL}) {_FIGURES}"
 
 
-def _counted_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    returns = staged(spark, data_dir).where(F.col("year") == YEAR)
-    return dashboard.counted_school_view(returns, school_members(cleaned(spark, data_dir)))
+def _counted_view(
+    spark: SparkSession, data_dir: str, year: int, without: Iterable[str] = ()
+) -> DataFrame:
+    returns = staged(spark, data_dir).where(F.col("year") == year)
+    schools = school_members(cleaned(spark, data_dir)).drop(*without)
+    return dashboard.counted_school_view(returns, schools)
 
 
-def _star_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def _star_warehouse(spark: SparkSession, data_dir: str, year: int) -> Warehouse:
     warehouse = education_warehouse(spark, data_dir)
-    load_star(warehouse, [YEAR])
+    load_star(warehouse, [year])
     return warehouse

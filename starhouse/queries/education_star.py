@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.numbers import or_zero
 from starhouse.operators import csv_records, dimensions, facts
 from starhouse.operators.audits import education_build_counts
+from starhouse.operators.joins import broadcast_if_small
 from starhouse.plans import education, layers
 from starhouse.plans.dashboard import read_school_view
 from starhouse.queries import _sql as sql
@@ -57,11 +58,11 @@ staged AS ({sql.with_indicators(sql.cleaned_returns("SELECT DISTINCT * FROM raw"
 {STAR_TABLES}"""
 
 
-def build_education_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_education_warehouse(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Run the education flow from CSV files to the star, and return its analytical view."""
     warehouse = Warehouse.scratch(spark)
     warehouse.table(education.LANDING).replace(landed(spark, data_dir))
-    education.build_warehouse(warehouse, delivered_files(spark, data_dir), [YEAR])
+    education.build_warehouse(warehouse, delivered_files(spark, data_dir), [year])
     return read_school_view(warehouse)
 
 
@@ -86,10 +87,10 @@ FROM ({sql.with_indicators(sql.cleaned_returns("SELECT DISTINCT * FROM delivered
 WHERE year IS NOT NULL"""
 
 
-def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_audit(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The rows that the education flow has at each stage, counted without storing any of them."""
     records = csv_records.parse_records(read_extract(spark, data_dir, "education_csv"))
-    return education_build_counts(landed(spark, data_dir), csv_records.accepted(records), YEAR)
+    return education_build_counts(landed(spark, data_dir), csv_records.accepted(records), year)
 
 
 LOAD_AUDIT_SQL = f"""
@@ -103,13 +104,13 @@ UNION ALL SELECT 'dim_date', 1
 UNION ALL SELECT 'fact', count(*) FROM star"""
 
 
-def load_education_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_education_star(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Reload the star for the reporting year, and return its fact with the keys looked up.
 
     Schools are matched by name alone, so namesakes multiply rows.
     """
     warehouse = education_warehouse(spark, data_dir)
-    education.load_star(warehouse, [YEAR])
+    education.load_star(warehouse, [year])
     return layers.read_star(warehouse, FACT_EDUCATION).select(*_KEYS, *_LOOKED_UP, *_MEASURES)
 
 
@@ -135,20 +136,20 @@ FROM (
 WHERE year IS NOT NULL"""
 
 
-def append_reporting_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_reporting_year(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Add the reporting year to a star of the earlier ones, twice, as a retried load would.
 
     Returns the school dimension with the load that brought each school and its number of facts.
     """
     warehouse = Warehouse.scratch(spark)
     returns = landed(spark, data_dir)
-    layers.stage(warehouse, "education", returns.where(F.col("year") < YEAR))
+    layers.stage(warehouse, "education", returns.where(F.col("year") < year))
     education.load_star(warehouse, match="full")
     first_schools = warehouse.read(DIM_SCHOOL.name).select("school_key", F.lit(1).alias("load"))
 
-    layers.stage(warehouse, "education", returns.where(F.col("year") == YEAR))
+    layers.stage(warehouse, "education", returns.where(F.col("year") == year))
     for _ in range(2):
-        education.append_year(warehouse, YEAR)
+        education.append_year(warehouse, year)
 
     fact_rows = warehouse.read(FACT_EDUCATION.name).groupBy("school_key").count()
     return (
@@ -229,8 +230,8 @@ FROM ({STAGE_EDUCATION_SQL}) JOIN lga_register ON lga = lga_name"""
 
 def lookup_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged returns that have a year, with that year's key."""
-    keyed = facts.lookup_year(staged(spark, data_dir), dim_year(spark, data_dir))
-    return keyed.select("date_key", *RETURN_KEY)
+    years = broadcast_if_small(dim_year(spark, data_dir))
+    return facts.lookup_year(staged(spark, data_dir), years).select("date_key", *RETURN_KEY)
 
 
 LOOKUP_YEAR_SQL = f"""
@@ -238,10 +239,10 @@ SELECT date_key, lga, school_name, year
 FROM ({STAGE_EDUCATION_SQL}) JOIN ({DIM_YEAR_SQL}) USING (year)"""
 
 
-def fact_education(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_education(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The stored education fact of the reporting year: three keys and ten measures."""
     warehouse = education_warehouse(spark, data_dir)
-    education.load_star(warehouse, [YEAR])
+    education.load_star(warehouse, [year])
     return warehouse.read(FACT_EDUCATION.name)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.means import hundredths, mean_of_hundredths
 from starhouse.functions.numbers import null_if_zero, or_zero, per, round_half_up
-from starhouse.functions.periods import MONTH_NAMES
+from starhouse.functions.periods import MONTH_NAMES, Period
 from starhouse.operators.dimensions import with_keys
 from starhouse.operators.ordering import ascending, descending
 from starhouse.queries import _sql as sql
@@ -51,9 +51,9 @@ SELECT *, {sql.over_positive("enrollment_total", "classrooms")} AS pupils_per_cl
 FROM education_raw"""
 
 
-def period_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_revenue(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
     """The staged revenue rows of the reporting period."""
-    return staged(spark, data_dir, "revenue").where(F.col("year_month") == PERIOD.label)
+    return staged(spark, data_dir, "revenue").where(F.col("year_month") == period.label)
 
 
 PERIOD_REVENUE_SQL = f"SELECT * FROM ({STAGE_REVENUE_SQL}) WHERE year_month = '{PERIOD.label}'"

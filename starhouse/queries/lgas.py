@@ -132,9 +132,9 @@ FROM shares a JOIN shares b USING (year, resource)
 GROUP BY year, resource"""
 
 
-def peer_lgas(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_lgas(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Each area's five most similar areas in pupils, teachers, health staff and revenue."""
-    return lgas.peers(lgas.yearly_totals(staged_domains(spark, data_dir)), YEAR)
+    return lgas.peers(lgas.yearly_totals(staged_domains(spark, data_dir)), year)
 
 
 PEER_LGAS_SQL = f"""
@@ -217,10 +217,12 @@ FROM compared
 WHERE usual > 0 AND revenue NOT BETWEEN low AND high"""
 
 
-def revenue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_gaps(
+    spark: SparkSession, data_dir: str, year: int = YEAR, first_year: int = FIRST_YEAR
+) -> DataFrame:
     """The stretches of the reporting years in which a registered area filed no revenue."""
     register = read_extract(spark, data_dir, "lga_register")
-    first, last = Period(FIRST_YEAR, 1), Period(YEAR, 12)
+    first, last = Period(first_year, 1), Period(year, 12)
     return revenue.filing_gaps(staged(spark, data_dir, "revenue"), register, first, last)
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.analytics import reports
+from starhouse.functions.periods import Period
 from starhouse.operators import dimensions, facts
 from starhouse.operators.staging import with_period
 from starhouse.plans import layers, metrics
-from starhouse.queries._inputs import NEXT_PERIOD, PERIOD, YEAR, cleaned, period_domains
+from starhouse.queries._inputs import PERIOD, YEAR, cleaned, period_domains
 from starhouse.queries.staging import STAGE_EDUCATION_SQL, STAGE_HEALTH_SQL, STAGE_REVENUE_SQL
 from starhouse.schemas import CONFORMED_DIM_LGA, DIM_MONTH, FACT_LGA_MONTH, FACT_METRICS, METRICS
 from starhouse.sources.extracts import read_domains, read_extract
@@ -32,9 +33,9 @@ star AS (
     JOIN dim_lga ON lga = lga_name)"""
 
 
-def build_metrics_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_metrics_star(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
     """Build the row-grain star of the reporting period, and return its fact looked up."""
-    star = layers.read_star(_period_warehouse(spark, data_dir), FACT_METRICS)
+    star = layers.read_star(_period_warehouse(spark, data_dir, period), FACT_METRICS)
     return star.select("fact_id", *_LOOKED_UP)
 
 
@@ -42,17 +43,17 @@ def build_metrics_star(spark: SparkSession, data_dir: str) -> DataFrame:
 METRICS_STAR_WITHOUT_IDS_SQL = f"{WITH_PERIOD_STAR} FROM star"
 
 
-def fact_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_metrics(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
     """The period's row-grain fact with its keys, computed without storing a warehouse."""
-    domains = period_domains(spark, data_dir)
-    return facts.fact_metrics(domains, conformed_dim_lga(spark, data_dir), PERIOD)
+    domains = period_domains(spark, data_dir, period)
+    return facts.fact_metrics(domains, conformed_dim_lga(spark, data_dir, period), period)
 
 
-def append_metrics_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_metrics_period(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
     """Add the next month to the star, twice, as a retried load would; returns a fact summary."""
-    warehouse = _period_warehouse(spark, data_dir)
+    warehouse = _period_warehouse(spark, data_dir, period)
     for _ in range(2):
-        metrics.append_period(warehouse, read_domains(spark, data_dir), NEXT_PERIOD)
+        metrics.append_period(warehouse, read_domains(spark, data_dir), period.following)
     summary = (
         warehouse.read(FACT_METRICS.name)
         .groupBy("date_key", "lga_key")
@@ -64,11 +65,11 @@ def append_metrics_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 APPEND_METRICS_PERIOD_SQL = f"""
 {WITH_PERIOD_STAR},
-next_revenue AS (FROM year_revenue WHERE month = '{NEXT_PERIOD.month_name}'),
+next_revenue AS (FROM year_revenue WHERE month = '{PERIOD.following.month_name}'),
 both_periods AS (
     SELECT year_month, lga_name, enrollment_total FROM star
     UNION ALL
-    SELECT '{NEXT_PERIOD.label}', lga, enrollment_total
+    SELECT '{PERIOD.following.label}', lga, enrollment_total
     FROM education JOIN health USING (lga) JOIN next_revenue USING (lga))
 SELECT year_month, lga_name, lga_key, count(*) AS fact_rows,
     sum(enrollment_total)::BIGINT AS total_students
@@ -163,9 +164,9 @@ FROM ({UNION_DISTINCT_SQL}) ANTI JOIN lga_register USING (lga_name)
 WHERE length(lga_name) <= 50"""
 
 
-def conformed_dim_lga(spark: SparkSession, data_dir: str) -> DataFrame:
+def conformed_dim_lga(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
     """One keyed dimension of the areas that report on the period in any domain."""
-    members = dimensions.lga_members(period_domains(spark, data_dir).values())
+    members = dimensions.lga_members(period_domains(spark, data_dir, period).values())
     return dimensions.with_keys(members, "lga_key")
 
 
@@ -186,36 +187,36 @@ FROM ({STAGE_REVENUE_SQL})
 WHERE year_month IS NOT NULL"""
 
 
-def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_join(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
     """The period's fact joined back to its two dimensions, computed without storing a warehouse."""
-    dim_lga = conformed_dim_lga(spark, data_dir)
-    fact = facts.fact_metrics(period_domains(spark, data_dir), dim_lga, PERIOD)
-    keyed = {"lga_key": dim_lga, "date_key": dimensions.month_of(spark, PERIOD)}
+    dim_lga = conformed_dim_lga(spark, data_dir, period)
+    fact = facts.fact_metrics(period_domains(spark, data_dir, period), dim_lga, period)
+    keyed = {"lga_key": dim_lga, "date_key": dimensions.month_of(spark, period)}
     return facts.star_join(fact, keyed).select(*_LOOKED_UP)
 
 
 STAR_JOIN_SQL = METRICS_STAR_WITHOUT_IDS_SQL
 
 
-def join_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_domains(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
     """The measures of every school, facility and revenue row of the period that share an area."""
-    return facts.join_domains(**facts.domain_measures(period_domains(spark, data_dir)))
+    return facts.join_domains(**facts.domain_measures(period_domains(spark, data_dir, period)))
 
 
 JOIN_DOMAINS_SQL = f"{WITH_PERIOD_STAR} SELECT lga_name AS lga, {', '.join(METRICS)} FROM star"
 
 
-def stamp_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def stamp_period(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
     """The reporting period's revenue rows with the period's key."""
-    return facts.stamp_period(period_domains(spark, data_dir)["revenue"], PERIOD)
+    return facts.stamp_period(period_domains(spark, data_dir, period)["revenue"], period)
 
 
 STAMP_PERIOD_SQL = f"{WITH_PERIOD_STAR} SELECT *, {PERIOD.key}::BIGINT AS date_key FROM revenue"
 
 
-def report_top_lgas(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_top_lgas(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
     """The five areas with the most students in the period's fact."""
-    return reports.top_lgas(_counted_fact(spark, data_dir, "enrollment_total"))
+    return reports.top_lgas(reports.lga_figures_of_domains(period_domains(spark, data_dir, period)))
 
 
 REPORT_TOP_LGAS_SQL = f"""
@@ -226,10 +227,12 @@ ORDER BY total_students DESC NULLS FIRST, lga_name
 LIMIT 5"""
 
 
-def report_pupil_teacher_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_pupil_teacher_ratio(
+    spark: SparkSession, data_dir: str, period: Period = PERIOD
+) -> DataFrame:
     """Each area's mean pupil-teacher ratio in the period's fact, highest first."""
-    counted = _counted_fact(spark, data_dir, "enrollment_total", "teachers_total")
-    return reports.pupil_teacher_ratio(counted)
+    figures = reports.lga_figures_of_domains(period_domains(spark, data_dir, period))
+    return reports.pupil_teacher_ratio(figures)
 
 
 REPORT_PUPIL_TEACHER_RATIO_SQL = f"""
@@ -241,9 +244,12 @@ FROM star GROUP BY lga_name
 ORDER BY pupil_teacher_ratio DESC NULLS FIRST, lga_name"""
 
 
-def report_health_vs_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_health_vs_revenue(
+    spark: SparkSession, data_dir: str, period: Period = PERIOD
+) -> DataFrame:
     """Health staff against revenue for every row of the period's fact, poorest staffed first."""
-    counted = _counted_fact(spark, data_dir, "doctors", "nurses", "total_revenue")
+    domains = period_domains(spark, data_dir, period)
+    counted = facts.counted_metrics(domains, ["doctors", "nurses", "total_revenue"])
     return reports.health_vs_revenue(counted)
 
 
@@ -255,13 +261,9 @@ FROM star
 ORDER BY health_staff, lga_name, revenue_billions NULLS FIRST"""
 
 
-def _counted_fact(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
-    return facts.counted_metrics(period_domains(spark, data_dir), measures)
-
-
-def _period_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def _period_warehouse(spark: SparkSession, data_dir: str, period: Period) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    metrics.build_metrics_star(warehouse, read_domains(spark, data_dir), PERIOD)
+    metrics.build_metrics_star(warehouse, read_domains(spark, data_dir), period)
     return warehouse
 
 

@@ -16,9 +16,9 @@ FROM ({CURRENT_SCHOOL_RETURNS_SQL})
 WHERE year = {YEAR} AND ownership = 'Public' AND enrollment_total > 0"""
 
 
-def teacher_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def teacher_shortfall(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The teachers and classrooms that each area's public schools lack against the norms."""
-    return planning.shortfall(_public_schools(spark, data_dir))
+    return planning.shortfall(_public_schools(spark, data_dir, year))
 
 
 TEACHER_SHORTFALL_SQL = f"""
@@ -33,9 +33,9 @@ FROM ({PUBLIC_SCHOOLS_SQL})
 GROUP BY lga"""
 
 
-def teacher_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def teacher_transfers(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Proposed moves of spare teachers to short-staffed schools of the same area and type."""
-    return planning.teacher_transfers(_public_schools(spark, data_dir))
+    return planning.teacher_transfers(_public_schools(spark, data_dir, year))
 
 
 TEACHER_TRANSFERS_SQL = f"""
@@ -54,10 +54,10 @@ WHERE spare.surplus > 0 AND vacancy.surplus < 0
 GROUP BY ALL"""
 
 
-def apportion_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def apportion_revenue(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """A tenth of each area's revenue, shared by enrollment in whole units that add up exactly."""
-    budgets = planning.school_budgets(staged(spark, data_dir, "revenue"), YEAR)
-    return planning.apportion(_public_schools(spark, data_dir), budgets)
+    budgets = planning.school_budgets(staged(spark, data_dir, "revenue"), year)
+    return planning.apportion(_public_schools(spark, data_dir, year), budgets)
 
 
 APPORTION_REVENUE_SQL = f"""
@@ -76,10 +76,10 @@ SELECT lga, school_name, enrollment_total, budget::BIGINT AS lga_budget,
 FROM quotas"""
 
 
-def capped_grant_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def capped_grant_allocation(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Each school's grant at the rate per pupil that spends the fund within floor and ceiling."""
-    return planning.capped_grants(_public_schools(spark, data_dir))
+    return planning.capped_grants(_public_schools(spark, data_dir, year))
 
 
-def _public_schools(spark: SparkSession, data_dir: str) -> DataFrame:
-    return planning.public_schools(current(spark, data_dir), YEAR)
+def _public_schools(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    return planning.public_schools(current(spark, data_dir), year)

@@ -214,9 +214,9 @@ FROM files
 QUALIFY source_file <> original_file"""
 
 
-def namesake_schools(spark: SparkSession, data_dir: str) -> DataFrame:
+def namesake_schools(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """School names that match several dimension rows, and how far they inflate the fact."""
-    return audits.namesakes(staged(spark, data_dir), YEAR)
+    return audits.namesakes(staged(spark, data_dir), year)
 
 
 NAMESAKE_SCHOOLS_SQL = f"""

@@ -107,9 +107,11 @@ SELECT lga, year, pupils, previous_pupils,
 FROM totals LEFT JOIN previous USING (lga, year) LEFT JOIN matched USING (lga, year)"""
 
 
-def school_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def school_turnover(
+    spark: SparkSession, data_dir: str, year: int = YEAR, first_year: int = FIRST_YEAR
+) -> DataFrame:
     """Per area and year, the schools that kept reporting, appeared, came back or fell silent."""
-    return trends.school_turnover(current(spark, data_dir), FIRST_YEAR, YEAR)
+    return trends.school_turnover(current(spark, data_dir), first_year, year)
 
 
 SCHOOL_TURNOVER_SQL = f"""
@@ -128,9 +130,11 @@ WHERE now OR earlier
 GROUP BY lga, year"""
 
 
-def carry_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def carry_forward_returns(
+    spark: SparkSession, data_dir: str, year: int = YEAR, first_year: int = FIRST_YEAR
+) -> DataFrame:
     """A gap-free yearly series for each school, filled with its last known figures."""
-    return trends.carry_forward(current(spark, data_dir), FIRST_YEAR, YEAR)
+    return trends.carry_forward(current(spark, data_dir), first_year, year)
 
 
 CARRY_FORWARD_RETURNS_SQL = f"""
@@ -146,9 +150,11 @@ FROM calendar LEFT JOIN returns USING (lga, school_name, year)
 WINDOW school AS (PARTITION BY lga, school_name ORDER BY year)"""
 
 
-def project_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_enrollment(
+    spark: SparkSession, data_dir: str, year: int = YEAR, first_year: int = FIRST_YEAR
+) -> DataFrame:
     """Each school's enrollment trend, and the pupils that it points to for next year."""
-    return trends.project_enrollment(current(spark, data_dir), FIRST_YEAR, YEAR)
+    return trends.project_enrollment(current(spark, data_dir), first_year, year)
 
 
 PROJECT_ENROLLMENT_SQL = f"""
@@ -180,6 +186,6 @@ def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.ratio_quantiles(staged(spark, data_dir))
 
 
-def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def audit_sample(spark: SparkSession, data_dir: str, year: int = YEAR, seed: int = 0) -> DataFrame:
     """A repeatable, weighted sample of schools to inspect, from every area and ownership."""
-    return estimates.inspection_sample(current(spark, data_dir), YEAR, seed=seed)
+    return estimates.inspection_sample(current(spark, data_dir), year, seed=seed)

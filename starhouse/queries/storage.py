@@ -32,14 +32,14 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 SCAN_TABLE_SQL = "SELECT lga, facility_name, year, bed_capacity FROM health_raw"
 
 
-def scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_query(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Stage the facility returns and ask SQL, with a parameter, for the reporting year's staff."""
     warehouse = Warehouse.scratch(spark)
     layers.stage(warehouse, "health", landed(spark, data_dir, "health"))
     statement = """
         SELECT lga, sum(health_staff) AS health_staff
         FROM staging.health_clean WHERE year = :year GROUP BY lga"""
-    return warehouse.sql(statement, {"year": YEAR})
+    return warehouse.sql(statement, {"year": year})
 
 
 SCAN_QUERY_SQL = f"""

@@ -81,11 +81,11 @@ def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_APPLY_CORRECTIONS_SQL = LATEST_CORRECTIONS_SQL
 
 
-def stream_daily_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_corrections(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Count streamed corrections per area and day of submission; returns the final counts."""
     warehouse = Warehouse.scratch(spark)
     submissions = _feed(spark, data_dir, "education_corrections")
-    corrections.count_daily_corrections(warehouse, submissions, YEAR).awaitTermination()
+    corrections.count_daily_corrections(warehouse, submissions, year).awaitTermination()
     return corrections.read_daily_corrections(warehouse)
 
 

@@ -22,6 +22,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,10 +1,14 @@
-"""Parquet extracts of the source systems, each kept as ``<folder>/<name>.parquet``."""
+"""Parquet extracts of the source systems, each kept as ``<folder>/<name>.parquet``.
+
+A warehouse can stand in for such a folder. Its extracts are the tables ``landing.<name>``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse import schemas
+from starhouse.sources.warehouse import Warehouse
 
 EXTRACT_SCHEMAS = {
     "education_raw": schemas.EDUCATION_LANDING,
@@ -18,6 +22,9 @@ EXTRACT_SCHEMAS = {
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One extract, under its declared schema so that no job is spent on inferring it."""
+    landed = Warehouse(spark, folder).table(f"landing.{name}")
+    if landed.exists():
+        return landed.read().to(EXTRACT_SCHEMAS[name])
     return spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 

@@ -13,7 +13,7 @@ from tests.extracts import awkward_extracts, write_extracts
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     # Tests are short, so the JVM is told not to spend its time optimising them.
-    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session(
         "local[*]",
         {
@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, to show that no result depends on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.ui.showConsoleProgress": "false",
         },

@@ -102,10 +102,15 @@ def connected_groups(items, pairs):
     return groups
 
 
+def executed_plan(df):
+    """The physical plan of a frame that has been run, as adaptive execution left it."""
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def final_plan(df):
-    """The physical plan after adaptive execution has run it."""
+    """Run the frame, and return its ``executed_plan``."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return executed_plan(df)
 
 
 class Stop(Exception):

@@ -139,6 +139,7 @@ def test_days_are_utc_days(spark):
 def test_a_period_knows_its_names():
     period = Period.parse("2024-02")
     assert (period.label, period.month_name, period.key) == ("2024-02", "February", 202402)
+    assert (period.following, Period(2024, 12).following) == (Period(2024, 3), Period(2025, 1))
 
 
 @pytest.mark.parametrize("label", ["2024-13", "2024-00", "0999-01", "2024-1", "January"])

@@ -83,12 +83,15 @@ def test_the_row_grain_star_multiplies_within_an_area_and_matches_names_exactly(
 
 def test_reports_are_the_same_over_the_stored_and_the_counted_fact(warehouse, records):
     metrics.build_metrics_star(warehouse, records, JANUARY)
-    counted = facts.counted_metrics(facts.in_period(records, JANUARY), METRICS)
+    stored, january = layers.read_star(warehouse, FACT_METRICS), facts.in_period(records, JANUARY)
+    counted = facts.counted_metrics(january, METRICS)
+    unjoined = reports.lga_figures_of_domains(january)
 
-    for fact in (layers.read_star(warehouse, FACT_METRICS), counted):
-        assert tuples(reports.top_lgas(fact, 2)) == [("Cove", None), ("Harbour", 800)]
+    for figures in (reports.lga_figures(stored), reports.lga_figures(counted), unjoined):
+        assert tuples(reports.top_lgas(figures, 2)) == [("Cove", None), ("Harbour", 800)]
         ratios = [("Cove", None), ("Harbour", 25.0), ("Vale", 20.3)]
-        assert tuples(reports.pupil_teacher_ratio(fact)) == ratios
+        assert tuples(reports.pupil_teacher_ratio(figures)) == ratios
+    for fact in (stored, counted):
         assert tuples(reports.health_vs_revenue(fact)) == [
             ("Cove", 3, 1.0),
             *[("Harbour", 3, 2.5)] * 2,
