@@ -101,7 +101,8 @@ def resource_inequality(totals: DataFrame) -> DataFrame:
     is the share that would have to change areas for all to have the same. Both follow from running
     sums along the Lorenz curve, so no area is compared with another.
     """
-    pupils, amount = F.col("pupils"), F.col("amount")
+    # The revenue of all areas together can exceed 64 bits.
+    pupils, amount = F.col("pupils"), F.col("amount").cast("double")
     resources = ["teachers", "health_staff", "revenue"]
     holdings = totals.unpivot([*LGA_YEAR, "pupils"], resources, "resource", "amount")
     curve = with_running(

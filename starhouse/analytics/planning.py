@@ -1,4 +1,4 @@
-"""Allocation of teachers and money among one year's public schools."""
+"""Allocation of teachers and money among one year's public schools and areas."""
 
 from __future__ import annotations
 
@@ -54,6 +54,29 @@ def shortfall(schools: DataFrame, norms: Norms = Norms()) -> DataFrame:
     return schools.groupBy("lga").agg(F.count("*").alias("schools"), *sums)
 
 
+def teacher_demand(schools: DataFrame, projections: DataFrame, norms: Norms = Norms()) -> DataFrame:
+    """The teachers that each area's schools will need next year, and how many are still to hire.
+
+    A school without a projection is taken to keep its size. Teachers may move within their area,
+    so one school's surplus does count here. Schools that gave no usable teacher count are left out.
+    """
+    expected = F.coalesce(F.rint("projected_enrollment").cast("long"), "enrollment_total")
+    needed = or_zero(F.sum(quotient_up(if_positive(expected), norms.pupils_per_teacher)))
+    teachers = F.sum("teachers_total")
+    return (
+        schools.where(F.col("teachers_total") >= 0)
+        .join(projections, list(SCHOOL_KEY), "left")
+        .groupBy("lga")
+        .agg(
+            F.sum("enrollment_total").alias("pupils"),
+            F.sum(expected).alias("expected_pupils"),
+            teachers.alias("teachers"),
+            needed.alias("teachers_needed"),
+            or_zero(if_positive(needed - teachers)).alias("teachers_to_hire"),
+        )
+    )
+
+
 def teacher_transfers(schools: DataFrame, norms: Norms = Norms()) -> DataFrame:
     """Moves of spare teachers to vacancies of the same area and school type, largest first.
 
@@ -127,6 +150,29 @@ def capped_grants(schools: DataFrame, rules: GrantRules = GrantRules()) -> DataF
     return schools.withColumn("grant_amount", grant)
 
 
+def equalization_grants(totals: DataFrame, year: int, fund_pct: float = 5) -> DataFrame:
+    """Grants that lift the poorest areas to one revenue per pupil, as high as the fund allows.
+
+    The fund is ``fund_pct`` percent of the areas' revenue. Shared among the poorest few it would
+    give some level, and the lowest of those levels is the one that can be kept for all.
+    """
+    pupils, revenue = F.col("pupils"), F.col("revenue").cast("double")
+    takes_part = (F.col("year") == year) & (pupils > 0) & (revenue >= 0)
+    areas = materialize(totals.where(takes_part).select("lga", "pupils", "revenue"))
+    poorest_first = with_running(
+        areas,
+        [],
+        [revenue / pupils, "lga"],
+        their_pupils=Running(F.sum, pupils),
+        their_revenue=Running(F.sum, revenue),
+        all_revenue=Running(F.sum, revenue, "all"),
+    )
+    fund = F.col("all_revenue") * fund_pct / 100
+    levels = (F.col("their_revenue") + fund) / F.col("their_pupils")
+    level = poorest_first.agg(F.min(levels)).first()[0] or 0.0
+    return areas.withColumn("grant_amount", F.greatest(level * pupils - revenue, F.lit(0.0)))
+
+
 def _spending_rate(schools: DataFrame, rules: GrantRules) -> float:
     """Solve for the rate in one sorted pass instead of searching for it.
 

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import or_zero
 from starhouse.functions.text import strip_text
-from starhouse.operators.checks import TOTAL_PARTS
 from starhouse.operators.dimensions import lga_members, year_members
 from starhouse.operators.facts import copies
 from starhouse.operators.joins import lookup, stack
 from starhouse.operators.returns import has_return_key
 from starhouse.operators.staging import TEXT_RULES, clean_text
-from starhouse.schemas import COUNTS, LGA_WIDTH, SCHOOL_TEXT
+from starhouse.schemas import COUNTS, HEADCOUNT_PARTS, LGA_WIDTH, SCHOOL_TEXT
 from starhouse.session import materialize
 from starhouse.sources.literals import inline_rows
 
@@ -93,7 +92,6 @@ def delivery_quality(landed: DataFrame) -> DataFrame:
     def any_of(conditions: Iterable[Column]) -> Column:
         return functools.reduce(operator.or_, conditions).eqNullSafe(True)
 
-    school_totals = {total: parts for total, parts in TOTAL_PARTS.items() if total in COUNTS}
     faults = {
         "unkeyed": ~has_return_key(),
         "untidy_text": any_of(TEXT_RULES[name](name) != F.col(name) for name in SCHOOL_TEXT),
@@ -101,7 +99,7 @@ def delivery_quality(landed: DataFrame) -> DataFrame:
         "negative_counts": any_of(F.col(name) < 0 for name in COUNTS),
         "unbalanced_totals": any_of(
             F.col(total) != F.col(first) + F.col(second)
-            for total, (first, second) in school_totals.items()
+            for total, (first, second) in HEADCOUNT_PARTS.items()
         ),
     }
     returns, sound = F.count("*"), F.count_if(~any_of(map(F.col, faults)))
@@ -143,22 +141,26 @@ def repeated_files(landed: DataFrame) -> DataFrame:
     )
 
 
-def namesakes(staged: DataFrame, year: int) -> DataFrame:
-    """Names shared by several dimension schools, and what they add to the fact of ``year``."""
-    in_year = F.col("year") == year
-    schools = staged.groupBy(*SCHOOL_TEXT).agg(
-        F.count_if(in_year).alias("rows"),
-        or_zero(F.sum(F.when(in_year, F.col("enrollment_total")))).alias("students"),
+def namesakes(returns: DataFrame, schools: DataFrame) -> DataFrame:
+    """Names shared by several dimension ``schools``, and what they add to a fact of ``returns``."""
+    has_null_area = F.max(F.col("lga_name").isNull()).cast("long")
+    shared = (
+        schools.groupBy("school_name")
+        .agg(
+            F.count("*").alias("school_count"),
+            (F.count_distinct("lga_name") + has_null_area).alias("lga_count"),
+        )
+        .where(F.col("school_count") > 1)
+    )
+    loaded = returns.groupBy("school_name").agg(
+        F.count("*").alias("rows"), F.sum("enrollment_total").alias("students")
     )
-    school_count = F.count("*")
-    names = schools.groupBy("school_name").agg(
-        school_count.alias("school_count"),
-        (F.count_distinct("lga") + F.max(F.col("lga").isNull()).cast("long")).alias("lga_count"),
-        F.sum("rows").alias("staged_rows"),
-        (F.sum("rows") * school_count).alias("fact_rows"),
-        (F.sum("students") * (school_count - 1)).alias("excess_students"),
+    return lookup(shared, loaded, ["school_name"], "left").select(
+        *shared.columns,
+        or_zero("rows").alias("staged_rows"),
+        (or_zero("rows") * F.col("school_count")).alias("fact_rows"),
+        (or_zero("students") * (F.col("school_count") - 1)).alias("excess_students"),
     )
-    return names.where(F.col("school_count") > 1)
 
 
 def domain_fanout(domains: Mapping[str, DataFrame]) -> DataFrame:

@@ -10,14 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.joins import stack
-from starhouse.schemas import StarTable
-
-# Each reported total and the parts that should add up to it.
-TOTAL_PARTS = {
-    "enrollment_total": ("enrollment_male", "enrollment_female"),
-    "teachers_total": ("teachers_male", "teachers_female"),
-    "total_revenue": ("igr_collected", "federal_allocation"),
-}
+from starhouse.schemas import TOTAL_PARTS, StarTable
 
 
 class ConstraintViolation(ValueError):

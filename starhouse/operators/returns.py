@@ -10,7 +10,7 @@ from starhouse.functions.text import has_text
 from starhouse.operators.joins import broadcast_if_small, lookup, stack
 from starhouse.operators.ordering import Running, greatest_per_key, with_running
 from starhouse.operators.staging import clean_text, with_indicators
-from starhouse.schemas import RETURN_FIELDS, RETURN_KEY, SCHOOL_KEY
+from starhouse.schemas import HEADCOUNT_PARTS, RETURN_FIELDS, RETURN_KEY, SCHOOL_KEY
 
 SUBMISSION_ORDER = ("submitted_at", "submission_id")
 
@@ -30,6 +30,29 @@ def current_returns(landed: DataFrame) -> DataFrame:
     return with_indicators(greatest_per_key(cleaned, RETURN_KEY, ("source_file", *RETURN_FIELDS)))
 
 
+def complete_counts(returns: DataFrame) -> DataFrame:
+    """Fill in a missing total or part where the other two settle it, and renew the indicators.
+
+    Nothing is guessed, and no negative count is used or made. ``filled_counts`` tells how many of
+    a return's counts were filled in.
+    """
+
+    def sound(count: Column) -> Column:
+        return F.when(count >= 0, count)
+
+    implied = {}
+    for total, (male, female) in HEADCOUNT_PARTS.items():
+        everyone, males, females = (sound(F.col(name)) for name in (total, male, female))
+        implied[total] = males + females
+        implied[male] = sound(everyone - females)
+        implied[female] = sound(everyone - males)
+
+    fills = (F.col(name).isNull() & count.isNotNull() for name, count in implied.items())
+    completed = {name: F.coalesce(name, count) for name, count in implied.items()}
+    completed["filled_counts"] = sum(is_filled.cast("long") for is_filled in fills)
+    return with_indicators(returns.withColumns(completed))
+
+
 def usable_corrections(corrections: DataFrame) -> DataFrame:
     """The resubmitted returns that have a full key, cleaned and with indicators."""
     return with_indicators(clean_text(corrections.where(has_return_key())))

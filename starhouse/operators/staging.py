@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.numbers import coalesce_add, percentage, ratio, round_half_even
 from starhouse.functions.periods import month_number, year_month
 from starhouse.functions.text import percent_decode, proper_name, strip_text
+from starhouse.operators.joins import lookup
 from starhouse.operators.ordering import ascending
 
 # How each text column is cleaned, in whichever domain it occurs.
@@ -95,3 +96,14 @@ def stage_domains(landed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def preview(staged: DataFrame, columns: tuple[str, ...] = PREVIEW_COLUMNS, n: int = 5) -> DataFrame:
     """A spot check of ``n`` rows. Sorting makes it the same on every run."""
     return staged.select(*columns).orderBy(ascending(*columns)).limit(n)
+
+
+def preview_education(landed: DataFrame, n: int = 5) -> DataFrame:
+    """The ``preview`` of ``stage_education``, without shuffling all of landing for a few rows.
+
+    The first ``n`` rows can only come from the first ``n`` areas, so only those are staged.
+    """
+    named = landed.withColumn("_area", proper_name("lga"))
+    first_areas = named.select("_area").distinct().orderBy(ascending("_area")).limit(n)
+    contenders = lookup(named, F.broadcast(first_areas), ["_area"], "left_semi").drop("_area")
+    return preview(stage_education(contenders), n=n)

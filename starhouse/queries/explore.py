@@ -110,7 +110,7 @@ SELECT DISTINCT facility_name, facility_type, ownership, lga FROM ({STAGE_HEALTH
 
 
 def dim_facility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those facilities with gap-free surrogate keys that every rebuild repeats."""
+    """The facility dimension, with gap-free surrogate keys that every rebuild repeats."""
     return with_keys(facility_list(spark, data_dir), "facility_key")
 
 
@@ -147,7 +147,7 @@ SELECT {sql.mean("student_teacher_ratio")} AS avg_ratio FROM ({STAGE_EDUCATION_S
 
 
 def mean_ratio_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same mean for each known school type, in order of type."""
+    """The mean student-teacher ratio of each known school type, in order of type."""
     typed = staged(spark, data_dir).dropna(subset="school_type")
     return typed.groupBy("school_type").agg(_mean_ratio()).orderBy("school_type")
 

@@ -1,12 +1,13 @@
-"""Plans for the teachers and money of the reporting year's public schools."""
+"""Plans for the teachers and money of the reporting year's public schools and areas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.analytics import planning
-from starhouse.queries._inputs import YEAR, current, staged
+from starhouse.analytics import lgas, planning, trends
+from starhouse.queries._inputs import FIRST_YEAR, YEAR, current, staged, staged_domains
 from starhouse.queries.returns import CURRENT_SCHOOL_RETURNS_SQL
+from starhouse.queries.schools import PROJECT_ENROLLMENT_SQL
 from starhouse.queries.staging import STAGE_REVENUE_SQL
 
 PUBLIC_SCHOOLS_SQL = f"""
@@ -33,6 +34,26 @@ FROM ({PUBLIC_SCHOOLS_SQL})
 GROUP BY lga"""
 
 
+def teacher_demand(
+    spark: SparkSession, data_dir: str, year: int = YEAR, first_year: int = FIRST_YEAR
+) -> DataFrame:
+    """The teachers that each area has to hire for next year's projected pupils."""
+    projections = trends.project_enrollment(current(spark, data_dir), first_year, year)
+    return planning.teacher_demand(_public_schools(spark, data_dir, year), projections)
+
+
+TEACHER_DEMAND_SQL = f"""
+SELECT lga, sum(enrollment_total)::BIGINT AS pupils, sum(expected)::BIGINT AS expected_pupils,
+    sum(teachers_total)::BIGINT AS teachers, sum((expected + 24) // 25)::BIGINT AS teachers_needed,
+    greatest(teachers_needed - teachers, 0) AS teachers_to_hire
+FROM (
+    SELECT lga, enrollment_total, teachers_total,
+        coalesce(round_even(projected_enrollment, 0)::BIGINT, enrollment_total) AS expected
+    FROM ({PUBLIC_SCHOOLS_SQL}) LEFT JOIN ({PROJECT_ENROLLMENT_SQL}) USING (lga, school_name))
+WHERE teachers_total >= 0
+GROUP BY lga"""
+
+
 def teacher_transfers(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Proposed moves of spare teachers to short-staffed schools of the same area and type."""
     return planning.teacher_transfers(_public_schools(spark, data_dir, year))
@@ -81,5 +102,11 @@ def capped_grant_allocation(spark: SparkSession, data_dir: str, year: int = YEAR
     return planning.capped_grants(_public_schools(spark, data_dir, year))
 
 
+def equalization_grants(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """A fund worth 5% of all revenue, spent on lifting the poorest areas' revenue per pupil."""
+    totals = lgas.yearly_totals(staged_domains(spark, data_dir, "education", "revenue"))
+    return planning.equalization_grants(totals, year)
+
+
 def _public_schools(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     return planning.public_schools(current(spark, data_dir), year)

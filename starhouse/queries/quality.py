@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.operators import audits, checks
+from starhouse.operators.dimensions import school_members
 from starhouse.operators.joins import stack
 from starhouse.plans.education import gate_files
 from starhouse.queries import _sql as sql
-from starhouse.queries._inputs import YEAR, landed, staged, staged_domains
+from starhouse.queries._inputs import YEAR, cleaned, landed, staged, staged_domains
 from starhouse.queries.staging import STAGE_EDUCATION_SQL, STAGE_HEALTH_SQL, STAGE_REVENUE_SQL
 from starhouse.schemas import DOMAIN_ITEMS, LGA_WIDTH, MONTH_WIDTH
 from starhouse.sources.extracts import EXTRACT_SCHEMAS, read_domains, read_extract
@@ -216,7 +217,8 @@ QUALIFY source_file <> original_file"""
 
 def namesake_schools(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """School names that match several dimension rows, and how far they inflate the fact."""
-    return audits.namesakes(staged(spark, data_dir), year)
+    returns = staged(spark, data_dir).where(F.col("year") == year)
+    return audits.namesakes(returns, school_members(cleaned(spark, data_dir)))
 
 
 NAMESAKE_SCHOOLS_SQL = f"""

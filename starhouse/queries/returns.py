@@ -39,6 +39,31 @@ QUALIFY row_number() OVER (
     ORDER BY source_file DESC, {", ".join(f"{c} DESC NULLS LAST" for c in RETURN_FIELDS)}) = 1"""
 
 
+def completed_school_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current returns with those missing counts filled in that follow from the others."""
+    return operators.complete_counts(current(spark, data_dir))
+
+
+_COMPLETED = ", ".join(
+    f"""
+    coalesce({p}_total, if({p}_male >= 0 AND {p}_female >= 0, {p}_male + {p}_female, NULL))
+        AS {p}_total,
+    coalesce({p}_male, if({p}_female BETWEEN 0 AND {p}_total, {p}_total - {p}_female, NULL))
+        AS {p}_male,
+    coalesce({p}_female, if({p}_male BETWEEN 0 AND {p}_total, {p}_total - {p}_male, NULL))
+        AS {p}_female"""
+    for p in ("enrollment", "teachers")
+)
+
+COMPLETED_SCHOOL_RETURNS_SQL = f"""
+WITH completed AS (
+    SELECT * EXCLUDE ({", ".join(INDICATORS)}) REPLACE ({_COMPLETED}),
+        list_count([{sql.COUNT_LIST}]) AS given
+    FROM ({CURRENT_SCHOOL_RETURNS_SQL}))
+SELECT * EXCLUDE (given), list_count([{sql.COUNT_LIST}]) - given AS filled_counts
+FROM ({sql.with_indicators("FROM completed")})"""
+
+
 def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current returns, upsert the corrections, and return the table with outcomes."""
     warehouse = Warehouse.scratch(spark)

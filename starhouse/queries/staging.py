@@ -77,7 +77,7 @@ FROM (
 
 def staging_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five staged school returns, the same on every run, as a spot check of a load."""
-    return staging.preview(staged(spark, data_dir))
+    return staging.preview_education(landed(spark, data_dir))
 
 
 STAGING_PREVIEW_SQL = f"""
@@ -88,7 +88,7 @@ LIMIT 5"""
 
 
 def revenue_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same kind of spot check for staged revenue."""
+    """Five staged revenue rows, the same on every run, as a spot check of a load."""
     columns = ("lga", "year_month", "igr_collected", "federal_allocation", "total_revenue")
     return staging.preview(staged(spark, data_dir, "revenue"), columns)
 

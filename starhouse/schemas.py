@@ -32,6 +32,13 @@ COUNTS = (
 )
 INDICATORS = ("student_teacher_ratio", "female_enrollment_pct", "female_teacher_pct")
 
+# Each reported total and the parts that should add up to it.
+HEADCOUNT_PARTS = {
+    "enrollment_total": ("enrollment_male", "enrollment_female"),
+    "teachers_total": ("teachers_male", "teachers_female"),
+}
+TOTAL_PARTS = {**HEADCOUNT_PARTS, "total_revenue": ("igr_collected", "federal_allocation")}
+
 # Records carry no ids: a school is known by its area and name, and reports once a year.
 SCHOOL_KEY = ("lga", "school_name")
 RETURN_KEY = (*SCHOOL_KEY, "year")

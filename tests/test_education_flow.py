@@ -12,7 +12,7 @@ from starhouse.operators import csv_records
 from starhouse.operators.audits import education_build_counts
 from starhouse.operators.checks import enforce_constraints
 from starhouse.operators.dimensions import school_members
-from starhouse.operators.staging import stage_education
+from starhouse.operators.staging import preview, preview_education, stage_education
 from starhouse.plans import dashboard as stored
 from starhouse.plans import education, layers
 from starhouse.schemas import DIM_SCHOOL, FACT_EDUCATION, INDICATORS
@@ -60,6 +60,13 @@ def test_only_full_duplicates_fall_out_of_staging(spark, warehouse):
     assert bag(warehouse.read(education.STAGING).select("lga")) == {("Harbour",): 3}
 
 
+@pytest.mark.parametrize("n", [1, 3, 9])
+def test_the_preview_is_that_of_the_whole_staging_table(spark, n):
+    areas = ["vale", " Vale", "Vale", "Vale", None, "moor", "Zone"]
+    returns = landed(spark, [school(area) for area in areas])
+    assert tuples(preview_education(returns, n)) == tuples(preview(stage_education(returns), n=n))
+
+
 def test_indicators(spark):
     sizes = [(165, 8), (203, 200), (300, 0), (0, None)]
     returns = [school(pupils=pupils, teachers=teachers) for pupils, teachers in sizes]

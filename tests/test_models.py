@@ -229,6 +229,15 @@ def test_identifiers_last_and_schools_that_coexist_stay_apart(spark):
     assert len(set(after.values())) == 3
 
 
+def test_a_school_that_reports_under_another_spelling_is_not_overdue(spark):
+    rows = [school(name=name, year=2023) for name in ("Hill School", "Quay Lyceum", "Mill Academy")]
+    rows += [school(name="HILL SCHOOL"), school(name="Quay Lyceum"), school("Moor", "?", 2021)]
+
+    overdue = identity.overdue_schools(identity.identify_schools(current(spark, rows)), 2024)
+
+    assert tuples(overdue.select(*SCHOOL, "year")) == [("Harbour", "Mill Academy", 2023)]
+
+
 # Deliberate forgeries of one return, given the one before it, made up for the test.
 FORGERIES = {
     "enrollment_jump": lambda row, _: {name: 2 * row[name] for name in schemas.COUNTS[:3]},

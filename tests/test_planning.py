@@ -96,6 +96,21 @@ def test_the_grant_job_spends_the_fund_on_every_public_school(spark, request, ex
     assert grants == pytest.approx(grants_by_bisection(sizes, GrantRules()), rel=1e-9)
 
 
+@pytest.mark.parametrize("fund_pct", [0, 5, 10**6])
+def test_equalization_spends_the_fund_on_one_level_that_no_area_stays_below(spark, fund_pct):
+    chance = random.Random(2)
+    areas = [(str(n), 2024, chance.randint(1, 9), 10**9 * chance.randrange(30)) for n in range(300)]
+    odd = [("a", 2024, 0, 5), ("b", 2024, 5, None), ("c", 2024, 5, -1), ("d", 2023, 5, 5)]
+    totals = frame(spark, areas + odd, "lga string, year long, pupils long, revenue long")
+
+    found = planning.equalization_grants(totals, 2024, fund_pct).toPandas()
+
+    assert sorted(found.lga) == sorted(area for area, *_ in areas)
+    assert found.grant_amount.sum() == pytest.approx(found.revenue.sum() * fund_pct / 100)
+    levels = (found.revenue + found.grant_amount) / found.pupils
+    assert levels[found.grant_amount != 0].to_numpy() == pytest.approx(levels.min())
+
+
 def test_a_fund_that_cannot_be_spent_is_refused():
     with pytest.raises(ValueError, match="between the floor and the ceiling"):
         GrantRules(average=3_000_000)
