@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starhouse.functions.numbers import null_if_zero, whole_quotient
+from starhouse.functions.numbers import whole_quotient
 
 MONTH_NAMES = (
     "January",
@@ -64,7 +64,8 @@ class Period:
 
 def month_number(name: Column) -> Column:
     """1 to 12 for a capitalised full month name, otherwise null."""
-    return null_if_zero(F.array_position(F.lit(list(MONTH_NAMES)), name))
+    numbers = F.map_from_arrays(F.lit(list(MONTH_NAMES)), F.sequence(F.lit(1), F.lit(12)))
+    return F.try_element_at(numbers, name)
 
 
 def year_month(year: Column, month: Column) -> Column:

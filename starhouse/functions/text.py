@@ -1,7 +1,13 @@
-"""Cleaning of hand-typed text."""
+"""Cleaning of hand-typed text.
+
+Most texts are already clean, which is many times cheaper to see than to bring about. So each rule
+tests first, and leaves such a text as it is.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,40 +22,30 @@ _IN_TITLE_CASE = r"\A\P{L}*+(?:\p{Lu}\p{Ll}*+(?:\P{L}++|\z))*+\z"
 
 
 def strip_text(text: Column | str) -> Column:
-    """Remove every kind of white space from both ends; ``trim`` only removes spaces.
-
-    Most texts start and end in visible ASCII, which is many times cheaper to see than to trim.
-    """
-    text = F.col(text) if isinstance(text, str) else text
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    is_bare = _starts_visibly(text) & last_byte.between(b"!", b"~")
-    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
-
-
-def _starts_visibly(text: Column) -> Column:
-    return text.between("!", "~")
+    """Remove every kind of white space from both ends; ``trim`` only removes spaces."""
+    text = _column(text)
+    return F.when(_is_bare(text), text).otherwise(_trimmed(text))
 
 
 def title_case(text: Column) -> Column:
-    """Start every run of letters in upper case and continue it in lower case.
+    """Start every run of letters in upper case and continue it in lower case."""
+    return F.when(text.rlike(_IN_TITLE_CASE), text).otherwise(_recased(text))
 
-    ``initcap`` only starts a word after a space, so each run borrows one for the call. Most names
-    are already right and skip that work.
-    """
-    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    recased = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
-    return F.when(text.rlike(_IN_TITLE_CASE), text).otherwise(recased)
 
+def proper_name(text: Column | str, usual: Sequence[str] = ()) -> Column:
+    """The stripped, title-cased form in which areas and months are compared.
 
-def proper_name(text: Column | str) -> Column:
-    """The stripped, title-cased form in which areas and months are compared."""
-    return title_case(strip_text(text))
+    If a column has just a few ``usual`` names, spelt properly, listing them makes the test cheaper.
+    """
+    text = _column(text)
+    is_proper = text.isin(*usual) if usual else _is_bare(text) & text.rlike(_IN_TITLE_CASE)
+    return F.when(is_proper, text).otherwise(_recased(_trimmed(text)))
 
 
 def has_text(text: Column | str) -> Column:
     """Whether anything but white space is there; false for null."""
-    text = F.col(text) if isinstance(text, str) else text
-    return (_starts_visibly(text) | (F.ltrim(text, F.lit(WHITE_SPACE)) != "")).eqNullSafe(True)
+    text = _column(text)
+    return (text.between("!", "~") | (_trimmed(text) != "")).eqNullSafe(True)
 
 
 def fits(text: Column | str, width: int) -> Column:
@@ -75,6 +71,25 @@ def likeness(first: Column, second: Column) -> Column:
     return F.coalesce(F.try_divide(shared, fewer), F.lit(0.0))
 
 
+def _column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
+def _is_bare(text: Column) -> Column:
+    """Whether the text starts and ends in visible ASCII, and so can have no padding."""
+    return text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def _recased(text: Column) -> Column:
+    """``initcap`` only starts a word after a space, so each run of letters borrows one."""
+    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
+    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+
+
 def _triples(text: Column) -> Column:
     padded = F.concat(F.lit(" "), text, F.lit(" "))
     return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?s)(?=(...))."), 1))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.periods import Period, period_key
-from starhouse.operators.joins import lookup, stack
+from starhouse.operators.joins import absent_from, stack
 from starhouse.operators.ordering import ascending, number_rows
 from starhouse.schemas import DIM_MONTH, SCHOOL_ATTRIBUTES
 from starhouse.sources.literals import inline_rows
@@ -62,5 +62,5 @@ def new_members(dimension: DataFrame, members: DataFrame, key: str) -> DataFrame
     highest = dimension.agg(F.max(key)).first()[0]
     if highest is None:
         return with_keys(members, key)
-    unseen = lookup(members, dimension, members.columns, "left_anti")
+    unseen = absent_from(members, dimension, members.columns)
     return with_keys(unseen, key, start=max(highest, 0) + 1)

@@ -39,7 +39,21 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataF
 
     Adaptive execution would learn the size only after it has shuffled the other side of the join.
     """
-    return _measured(df, max_bytes)[0]
+    return _with_strategy(*_measured(df), max_bytes)
+
+
+def absent_from(
+    df: DataFrame, stored: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The rows of ``df`` whose keys a large ``stored`` table lacks, null matching null.
+
+    An anti join alone would shuffle all of that table. If ``df`` measures under ``max_bytes``, the
+    table is first cut down, where it lies, to the rows that can match.
+    """
+    rows, size = _measured(df)
+    if size <= max_bytes:
+        stored = lookup(stored, F.broadcast(rows), keys, "left_semi")
+    return lookup(rows, stored, keys, "left_anti")
 
 
 def spread(df: DataFrame, *columns: str) -> DataFrame:
@@ -60,21 +74,25 @@ def fan_out_join(
     key's output is counted first. A key that yields more than ``rows_per_part`` is salted: its
     longer side is dealt into as many parts as it needs, and its shorter side goes to every part.
     """
-    hot, size = _measured(_hot_keys(left, right, key, rows_per_part), BROADCAST_BYTES)
+    hot, size = _measured(_hot_keys(left, right, key, rows_per_part))
     if size == 0:
         return lookup(left, right, [key])
 
+    hot = _with_strategy(hot, size, BROADCAST_BYTES)
     tasks = shuffle_partitions(left.sparkSession)
     salted_left = _salt(left, hot, key, "left").repartition(tasks, "_route")
     salted_right = _salt(right, hot, key, "right").repartition(tasks, "_route")
     return salted_left.join(salted_right.drop(key).hint("merge"), "_route").drop("_route")
 
 
-def _measured(df: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
-    """The stored rows, with the join strategy that their size calls for, and that size."""
-    stored, size = materialize_and_measure(df, F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    size = size or 0
-    return stored.hint("broadcast" if size <= max_bytes else "merge"), size
+def _measured(df: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, computed once, and their size in bytes."""
+    rows, size = materialize_and_measure(df, F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return rows, size or 0
+
+
+def _with_strategy(df: DataFrame, size: int, max_bytes: int) -> DataFrame:
+    return df.hint("broadcast" if size <= max_bytes else "merge")
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, key: str, rows_per_part: int) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import whole_quotient
+from starhouse.operators.joins import spread
 from starhouse.operators.ordering import number_rows, top_per_group
-from starhouse.session import materialize, shuffle_partitions
+from starhouse.session import materialize
 
 _CURVE_BITS = 24
 _CURVE_REACH_PER_NEIGHBOUR = 4
@@ -79,12 +80,12 @@ def _with_search_radius(located: DataFrame, dimensions: int, k: int) -> DataFram
     distances = F.transform("nearby", lambda other: euclidean(F.col("at"), other, dimensions))
     # The margin keeps a neighbour right on the edge from being lost to floating point.
     radius = F.array_max(F.slice(F.sort_array(distances), 1, k + 1)) * (1 + 1e-9) + 2**_FINEST_LEVEL
-    return (
+    searches = (
         numbered.withColumn("nearby", F.collect_list("at").over(nearby))
         .select("name", "at", radius.alias("radius"))
         .withColumn("level", F.ceil(F.log2("radius")).cast("int"))
-        .repartition(shuffle_partitions(located.sparkSession), "name")
     )
+    return spread(searches, "name")
 
 
 def _z_order(dimensions: int, low: float, high: float) -> list[Column]:

@@ -20,7 +20,7 @@ from starhouse.session import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
 
-_COPIES_PER_CHUNK = 1000
+_MIN_COPIES_PER_CHUNK = 1000
 
 
 def ascending(*columns: str) -> list[Column]:
@@ -157,13 +157,15 @@ def repeat_rows(df: DataFrame, copies: str, order: Order = ()) -> DataFrame:
 
     Chunks of copies are shuffled and only then spelt out, so all tasks share a much-repeated row.
     """
-    chunk_starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(_COPIES_PER_CHUNK))
+    # Both a row's chunks and a chunk's copies are arrays. The root keeps either from growing large.
+    per_chunk = F.greatest(F.ceil(F.sqrt(copies)), F.lit(_MIN_COPIES_PER_CHUNK))
+    chunk_starts = F.sequence(F.lit(0), F.col(copies) - 1, per_chunk)
     chunks = df.where(F.col(copies) > 0).withColumn("_chunk", F.explode(chunk_starts))
     if order:
         tasks = shuffle_partitions(df.sparkSession)
         chunks = chunks.repartitionByRange(tasks, *order, "_chunk").sortWithinPartitions(*order)
     else:
         chunks = spread(chunks, *chunks.columns)
-    in_chunk = F.least(F.col(copies) - F.col("_chunk"), F.lit(_COPIES_PER_CHUNK)).cast("int")
+    in_chunk = F.least(F.col(copies) - F.col("_chunk"), per_chunk).cast("int")
     spelt_out = chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_chunk)))
     return spelt_out.drop(copies, "_chunk", "_copy")

@@ -20,13 +20,17 @@ def has_return_key() -> Column:
     return F.col("year").isNotNull() & has_text("lga") & has_text("school_name")
 
 
-def current_returns(landed: DataFrame) -> DataFrame:
+def current_returns(landed: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """The cleaned return of each school and year that came in the latest delivery.
 
     File names sort by delivery date, and the figures themselves settle ties. Repeated rows cannot
-    change the winner, so this takes one shuffle and needs no staging before it.
+    change the winner, so this takes one shuffle and needs no staging before it. With ``only``,
+    just the schools and years that it names are shuffled and returned.
     """
     cleaned = clean_text(landed.where(has_return_key()))
+    if only is not None:
+        wanted = broadcast_if_small(only.select(*RETURN_KEY).distinct())
+        cleaned = lookup(cleaned, wanted, RETURN_KEY, "left_semi")
     return with_indicators(greatest_per_key(cleaned, RETURN_KEY, ("source_file", *RETURN_FIELDS)))
 
 
@@ -97,12 +101,11 @@ def settle_corrections(versions: DataFrame) -> DataFrame:
     return settled.select(*RETURN_KEY, "winner.*", outcome.alias("outcome"))
 
 
-def change_log(current: DataFrame, corrections: DataFrame) -> DataFrame:
+def change_log(landed: DataFrame, corrections: DataFrame) -> DataFrame:
     """One row for each field that a correction changed against the version before it."""
     columns = (*RETURN_KEY, *RETURN_FIELDS)
     submitted = usable_corrections(corrections).select(*columns, *SUBMISSION_ORDER).distinct()
-    corrected_keys = broadcast_if_small(submitted.select(*RETURN_KEY).distinct())
-    originals = lookup(current.select(*columns), corrected_keys, RETURN_KEY, "left_semi")
+    originals = current_returns(landed, only=submitted).select(*columns)
     # An original has no submission time and so sorts first. The greatest earlier version is the
     # previous one; unlike lag, that can be found without one task holding a key's whole history.
     version = F.struct(*SUBMISSION_ORDER, *RETURN_FIELDS)

@@ -7,12 +7,13 @@ source file therefore all stay, and the quality checks report them.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import coalesce_add, percentage, ratio, round_half_even
-from starhouse.functions.periods import month_number, year_month
+from starhouse.functions.periods import MONTH_NAMES, month_number, year_month
 from starhouse.functions.text import percent_decode, proper_name, strip_text
 from starhouse.operators.joins import lookup
 from starhouse.operators.ordering import ascending
@@ -20,7 +21,7 @@ from starhouse.operators.ordering import ascending
 # How each text column is cleaned, in whichever domain it occurs.
 TEXT_RULES = {
     "lga": proper_name,
-    "month": proper_name,
+    "month": partial(proper_name, usual=MONTH_NAMES),
     "school_name": strip_text,
     "school_type": strip_text,
     "facility_name": strip_text,

@@ -25,6 +25,7 @@ from starhouse.plans.layers import (
 )
 from starhouse.schemas import DIM_LGA, DIM_SCHOOL, DIM_YEAR, FACT_EDUCATION
 from starhouse.session import materialize, side_by_side
+from starhouse.sources.csv_files import Paths
 from starhouse.sources.warehouse import Warehouse
 
 LANDING = landing_table("education")
@@ -36,9 +37,10 @@ log = logging.getLogger(__name__)
 
 def build_warehouse(
     warehouse: Warehouse,
-    csv_paths: str | Sequence[str],
+    csv_paths: Paths,
     years: Sequence[int] | None = None,
     match: SchoolMatch | str = "name",
+    multi_line: bool = False,
 ) -> dict[str, int]:
     """Run the whole flow, and return the row count of every stage.
 
@@ -46,7 +48,7 @@ def build_warehouse(
     are landed a second time fall out in staging.
     """
     return {
-        **ingest_files(warehouse, csv_paths),
+        **ingest_files(warehouse, csv_paths, multi_line=multi_line),
         **stage(warehouse, "education"),
         **load_star(warehouse, years, match),
     }

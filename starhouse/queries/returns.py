@@ -88,7 +88,7 @@ FROM latest ANTI JOIN target USING (lga, school_name, year)"""
 def correction_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit trail of every field that a correction changed, with its old and new value."""
     corrections = read_extract(spark, data_dir, "education_corrections")
-    return operators.change_log(current(spark, data_dir), corrections)
+    return operators.change_log(landed(spark, data_dir), corrections)
 
 
 CORRECTION_CHANGE_LOG_SQL = f"""

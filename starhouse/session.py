@@ -88,7 +88,8 @@ def materialize_and_measure(df: DataFrame, measure: Column) -> tuple[DataFrame,
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps whose small input makes a large output."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def side_by_side(

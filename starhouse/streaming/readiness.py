@@ -29,7 +29,7 @@ def track_readiness(
     table is all the state there is.
     """
     rows = stack(stream.withColumn("domain", F.lit(name)) for name, stream in domains.items())
-    month_bit = F.call_function("shiftleft", F.lit(1), month_number(F.col("month")).cast("int"))
+    month_bit = F.call_function("shiftleft", F.lit(1), month_number(F.col("month")))
     sightings = clean_text(rows.dropna(subset=["lga", "year"])).select(
         "lga",
         "year",

@@ -52,6 +52,13 @@ def test_title_case_agrees_with_python_on_all_short_texts(spark):
     assert of_texts(spark, [*texts, None], text.title_case) == [*map(str.title, texts), None]
 
 
+@pytest.mark.parametrize("usual", [(), ("Za", "Z")])
+def test_proper_names_agree_with_python(spark, usual):
+    texts = ["".join(t) for n in range(5) for t in itertools.product("aZéÑ2 \t\xa0", repeat=n)]
+    found = of_texts(spark, [*texts, None], lambda t: text.proper_name(t, usual))
+    assert found == [*(t.strip().title() for t in texts), None]
+
+
 def test_widths_count_characters_not_bytes(spark):
     texts = ["\N{SCHOOL}" * 3, "éééé", "", None]
     assert of_texts(spark, texts, lambda t: text.fits(t, 3)) == [True, False, True, False]

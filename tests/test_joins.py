@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import broadcast_if_small, fan_out_join, lookup, spread
+from starhouse.operators.joins import absent_from, broadcast_if_small, fan_out_join, lookup, spread
 from tests.helpers import bag, final_plan, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -41,6 +41,17 @@ def test_only_a_side_measured_as_small_is_broadcast(spark, max_bytes, is_broadca
     assert joined.count() == 100
 
 
+@pytest.mark.parametrize(("max_bytes", "is_cut_down"), [(10_000, True), (1, False)])
+def test_a_few_new_rows_are_found_without_shuffling_all_stored_ones(spark, max_bytes, is_cut_down):
+    rows = frame(spark, [("a", 1), ("a", None), (None, None), ("b", 1)], "key string, n long")
+    stored = frame(spark, [("a", 1), ("a", 1), (None, None), ("c", 1)], "key string, n long")
+
+    unseen = absent_from(rows, stored, ["key", "n"], max_bytes)
+
+    assert ("BroadcastHashJoin" in final_plan(unseen)) == is_cut_down
+    assert bag(unseen) == Counter([("a", None), ("b", 1)])
+
+
 def test_rows_are_spread_even_if_they_were_just_grouped_by_the_same_column(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
     dealt = spread(spark.range(500).distinct(), "id")

@@ -62,10 +62,10 @@ def test_merging_in_any_order_and_after_a_stop_gives_one_table(spark, warehouse,
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_long_run_of_corrections_to_one_return_is_chained_by_time(spark):
-    current = current_returns(landed(spark, [school(classrooms=0)]))
+    original = landed(spark, [school(classrooms=0)])
     corrections = [correction(1000 - n, n, classrooms=n // 2) for n in range(1, 400)]
 
-    log = change_log(current, frame(spark, corrections * 2, CORRECTIONS))
+    log = change_log(original, frame(spark, corrections * 2, CORRECTIONS))
 
     assert bag(log.select("submission_id", "field_name", "old_value", "new_value")) == Counter(
         (1000 - n, "classrooms", str(n // 2 - 1), str(n // 2)) for n in range(2, 400, 2)
