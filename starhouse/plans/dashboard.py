@@ -6,10 +6,11 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starhouse.analytics import dashboard, estimates
 from starhouse.plans.layers import replace_tables
-from starhouse.schemas import DIM_LGA, DIM_SCHOOL, FACT_EDUCATION
+from starhouse.schemas import DIM_LGA, DIM_SCHOOL, DIM_YEAR, FACT_EDUCATION
 from starhouse.sources.warehouse import Warehouse
 
 HEADLINE = "marts.headline"
@@ -20,10 +21,17 @@ SCHOOL_DETAIL = "marts.school_detail"
 SCHOOL_SKETCHES = "marts.school_sketches"
 
 
-def read_school_view(warehouse: Warehouse) -> DataFrame:
-    """The analytical view over the education star as it is stored now."""
-    tables = (warehouse.read(table.name) for table in (FACT_EDUCATION, DIM_SCHOOL, DIM_LGA))
-    return dashboard.school_view(*tables)
+def read_school_view(warehouse: Warehouse, year: int | None = None) -> DataFrame:
+    """The analytical view over the education star as it is stored now.
+
+    The view has no year column. It covers every year in the star unless ``year`` picks one.
+    """
+    fact = warehouse.read(FACT_EDUCATION.name)
+    if year is not None:
+        chosen = warehouse.read(DIM_YEAR.name).where(F.col("year") == year).take(1)
+        fact = fact.where(F.col("date_key").isin([row.date_key for row in chosen]))
+    dimensions = (warehouse.read(table.name) for table in (DIM_SCHOOL, DIM_LGA))
+    return dashboard.school_view(fact, *dimensions)
 
 
 def offer_school_view(warehouse: Warehouse, name: str = "school_view") -> DataFrame:
@@ -34,9 +42,9 @@ def offer_school_view(warehouse: Warehouse, name: str = "school_view") -> DataFr
 
 
 @contextmanager
-def cached_school_view(warehouse: Warehouse) -> Iterator[DataFrame]:
+def cached_school_view(warehouse: Warehouse, year: int | None = None) -> Iterator[DataFrame]:
     """The view, computed once for all queries inside the ``with`` block and released after it."""
-    view = read_school_view(warehouse).persist()
+    view = read_school_view(warehouse, year).persist()
     try:
         view.count()
         yield view
@@ -48,9 +56,10 @@ def refresh_dashboard(
     warehouse: Warehouse,
     lgas: dashboard.LgaSelection = None,
     ownerships: Iterable[str] = dashboard.DEFAULT_OWNERSHIPS,
+    year: int | None = None,
 ) -> None:
     """Rewrite all five datasets. The headline and the area options ignore the selection."""
-    with cached_school_view(warehouse) as view:
+    with cached_school_view(warehouse, year) as view:
         selected = dashboard.select_schools(view, lgas, ownerships)
         datasets = {
             HEADLINE: dashboard.headline_figures(view),

@@ -19,6 +19,7 @@ from starhouse.plans.layers import (
     extend_dimension,
     landing_table,
     read_dimensions,
+    refuse_other_stars,
     replace_tables,
     stage,
     staging_table,
@@ -47,6 +48,7 @@ def build_warehouse(
     Each stage reads what the one before has stored. After a stop, simply run it again: files that
     are landed a second time fall out in staging.
     """
+    refuse_other_stars(warehouse, FACT_EDUCATION)
     return {
         **ingest_files(warehouse, csv_paths, multi_line=multi_line),
         **stage(warehouse, "education"),
@@ -62,6 +64,7 @@ def load_star(
     The fact holds ``years``, by default all. Areas and schools come from every staged row.
     """
     match = SchoolMatch(match)
+    refuse_other_stars(warehouse, FACT_EDUCATION)
     staged = warehouse.read(STAGING)
     # The fact is emptied first and filled last, so it never points into the wrong dimensions.
     for table in (FACT_EDUCATION, *FACT_EDUCATION.dimensions):
@@ -79,6 +82,7 @@ def append_year(warehouse: Warehouse, year: int) -> dict[str, int]:
 
     Existing keys and the other years' files stay as they are. Schools are matched in full.
     """
+    refuse_other_stars(warehouse, FACT_EDUCATION)
     staged = warehouse.read(STAGING).where(F.col("year") == year)
     counts = _extend_dimensions(warehouse, staged, [year])
     date_key = warehouse.read(DIM_YEAR.name).where(F.col("year") == year).first().date_key

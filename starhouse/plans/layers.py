@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame
 from starhouse.operators.dimensions import new_members
 from starhouse.operators.facts import star_join
 from starhouse.operators.staging import STAGING_STEPS
-from starhouse.schemas import DIM_SCHOOL, StarTable
+from starhouse.schemas import DIM_SCHOOL, FACTS, StarTable
 from starhouse.session import side_by_side
 from starhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+class StarConflict(ValueError):
+    """The warehouse already holds another star than the one to be loaded."""
+
+
 def landing_table(domain: str) -> str:
     """The name of the table that holds a domain's rows as delivered."""
     return f"landing.{domain}_raw"
@@ -63,6 +67,13 @@ def compact_landing(warehouse: Warehouse, domain: str) -> int:
     return warehouse.table(landing_table(domain)).rewrite(lambda rows: rows.distinct())
 
 
+def refuse_other_stars(warehouse: Warehouse, fact: StarTable) -> None:
+    """Raise ``StarConflict`` if loading ``fact`` would change the dimensions of another fact."""
+    for other in FACTS:
+        if other is not fact and warehouse.table(other.name).exists():
+            raise StarConflict(f"{other.name} is here already. Give {fact.name} its own warehouse.")
+
+
 def extend_dimension(warehouse: Warehouse, dimension: StarTable, members: DataFrame) -> int:
     """Append the members that a dimension lacks, and return how many. No key ever changes."""
     table = warehouse.declare(dimension)

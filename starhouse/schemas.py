@@ -170,3 +170,5 @@ FACT_LGA_MONTH = StarTable(
     dimensions=(CONFORMED_DIM_LGA, DIM_MONTH),
     partition_by="date_key",
 )
+
+FACTS = (FACT_EDUCATION, FACT_METRICS, FACT_LGA_MONTH)

@@ -18,7 +18,7 @@ from starhouse.plans import education, layers
 from starhouse.schemas import DIM_SCHOOL, FACT_EDUCATION, INDICATORS
 from starhouse.sources.csv_files import read_lines
 from tests.extracts import HEADER
-from tests.helpers import Stop, bag, landed, school, stop_before_commit, tuples
+from tests.helpers import Stop, bag, final_plan, landed, school, stop_before_commit, tuples
 
 STAR = (FACT_EDUCATION, *FACT_EDUCATION.dimensions)
 
@@ -193,6 +193,16 @@ def test_the_dashboard_follows_the_selection_and_the_star(warehouse, delivery):
     )
 
 
+def test_the_view_of_one_year_reads_only_that_year(warehouse):
+    load(warehouse, [school(pupils=1, year=2023), school(pupils=2)])
+
+    views = {year: stored.read_school_view(warehouse, year) for year in (None, 2023, 1999)}
+
+    pupils = {year: sorted(tuples(view.select("enrollment_total"))) for year, view in views.items()}
+    assert pupils == {None: [(1,), (2,)], 2023: [(1,)], 1999: []}
+    assert "PartitionFilters: [isnotnull(date_key" in final_plan(views[2023])
+
+
 def test_the_view_is_offered_to_sql_and_cached_only_while_needed(spark, warehouse):
     load(warehouse, [school(), school("Vale")])
 

@@ -13,7 +13,7 @@ from starhouse.functions.periods import Period
 from starhouse.operators import facts
 from starhouse.operators.checks import ConstraintViolation, constraint_violations
 from starhouse.operators.dimensions import month_of
-from starhouse.plans import layers, metrics
+from starhouse.plans import education, layers, metrics
 from starhouse.schemas import (
     CONFORMED_DIM_LGA,
     DIM_MONTH,
@@ -130,6 +130,22 @@ def test_a_violation_stops_the_load_before_the_star_is_written(spark, warehouse,
     assert [warehouse.read(table.name).count() for table in tables] == [2, 0, 0]
 
 
+@pytest.mark.parametrize(
+    "load",
+    [
+        lambda warehouse: education.build_warehouse(warehouse, "returns.csv"),
+        lambda warehouse: education.load_star(warehouse),
+        lambda warehouse: education.append_year(warehouse, 2024),
+        lambda warehouse: metrics.append_period(warehouse, {}, JANUARY),
+    ],
+)
+def test_no_load_touches_the_dimensions_of_another_star(warehouse, load):
+    warehouse.declare(FACT_LGA_MONTH)
+    with pytest.raises(layers.StarConflict, match=FACT_LGA_MONTH.name):
+        load(warehouse)
+    assert warehouse.table_names() == [FACT_LGA_MONTH.name]
+
+
 def test_every_declared_rule_is_checked(spark):
     areas = [(1, "A"), (2, "A"), (3, None), (4, None), (5, "x" * 50), (6, "x" * 51), (None, "B")]
     keys = [(1, 1, 202401), (1, 1, 202401), (2, 99, 202401), (3, None, 202402), (None, 1, None)]
