@@ -31,7 +31,7 @@ def unused_name(df: DataFrame, name: str) -> str:
 
 
 def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``row_key`` in the column ``kept.key``."""
+    """One row of ``docs``, with all its columns, for each ``row_key`` in ``kept.key``."""
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
     others = [docs[index] for index, name in enumerate(docs.columns) if name != text_col]
     repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
@@ -71,10 +71,11 @@ def bounded_sample(df: DataFrame, value: str, size: int, stratum: Column) -> Dat
     """At most ``size`` distinct values for each ``stratum``, numbered at random in ``place``.
 
     A hash of the value decides, so the sample is the same however the rows are split. Strata are
-    counted first, so that all but a few times ``size`` of their rows are left behind at the scan.
+    counted first, so that all but a few times ``size`` of their values are left at the scan.
     """
     rows = df.select(stratum.alias("stratum"), value).where(F.col("stratum").isNotNull())
-    totals = broadcast_if_small(rows.groupBy("stratum").agg(F.count("*").alias("_rows")))
+    totals = rows.groupBy("stratum").agg(F.approx_count_distinct(value).alias("_values"))
     ticket = F.pmod(F.xxhash64(value), F.lit(2**52)) / 2**52
-    drawn = rows.join(totals, "stratum").where(ticket * F.col("_rows") < 2 * size + 50)
-    return top_per_group(drawn.drop("_rows").distinct(), ["stratum"], [ticket, value], size)
+    is_drawn = ticket * F.col("_values") < 2 * size + 50
+    drawn = rows.join(broadcast_if_small(totals), "stratum").where(is_drawn).drop("_values")
+    return top_per_group(drawn.distinct(), ["stratum"], [ticket, value], size)

@@ -41,6 +41,9 @@ _FEATURE_BITS = 13
 # An odd multiplier that hashes the n-grams of each length.
 _GRAM_HASHES = {2: 0x9E3779B1, 3: 0x85EBCA6B, 4: 0xC2B2AE35}
 _LETTERS_ONLY = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256))
+# The first byte of a character tells its script, with all ASCII letters counting as one.
+_SCRIPT_OF = bytes(max(byte, 0x7F) for byte in range(256))
+_NO_SCRIPT = b" " + bytes(range(0x80, 0xC0))
 _EXCERPT_WORDS = (2, 5, 15)
 _COST = 2.0
 _EPOCHS = 12
@@ -70,17 +73,20 @@ class Contest:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The contest between the families, and one between the languages of each."""
+    """The contest between the families, one between the languages of each, and their scripts."""
 
     families: Contest
     languages: tuple[Contest, ...]
+    scripts: bytes
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         known = pc.indices_nonzero(texts.is_valid()).to_numpy()
         if self.languages and len(known):
-            profiles = np.stack([_profile(text) for text in _folded(texts.drop_null())])
+            folded = _folded(texts.drop_null())
+            profiles = np.stack([_profile(text) for text in folded])
             family, family_chance = self.families.decide(profiles)
+            family_chance *= [self._familiar_share(text) for text in folded]
             for index in np.unique(family):
                 rows, contest = family == index, self.languages[index]
                 language, chance = contest.decide(profiles[rows])
@@ -90,6 +96,11 @@ class LanguageModel:
             [pa.array(names, pa.string()), pa.array(scores.round(6))], ["lang", "score"]
         )
 
+    def _familiar_share(self, text: bytes) -> float:
+        """Some class wins every contest, also for a script that none of them is written in."""
+        letters = text.translate(_SCRIPT_OF, _NO_SCRIPT)
+        return 1 - len(letters.translate(None, self.scripts)) / max(len(letters), 1)
+
 
 def has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
@@ -125,13 +136,14 @@ def train_language_model(
     for contest in contests:
         own = [next(weights) for _ in itertools.combinations(contest, 2)]
         trained.append(Contest(tuple(contest), np.reshape(own, (-1, 1 << _FEATURE_BITS))))
-    return LanguageModel(trained[0], tuple(trained[1:]))
+    return LanguageModel(trained[0], tuple(trained[1:]), _scripts_in(sample))
 
 
 def predicted_language(text: Column, model: LanguageModel) -> Column:
     """A struct of the whole text's ``lang`` and a ``score`` from 0 to 1, from the text alone.
 
-    A text that is null or has no letter is ``und`` with score 0. Classes with equally many wins are
+    The score is the product of both steps' chances and the share of letters in a learnt script. A
+    text that is null or has no letter is ``und`` with score 0. Classes with equally many wins are
     ranked by their closest duel, then by the order of their codes.
     """
     predict = chunked_udf(lambda: model.predict, "lang string, score double", max_rows=64)
@@ -159,6 +171,20 @@ def keep_identified(
     return judged.where(is_wanted & (score >= min_score)).drop(name)
 
 
+def _scripts_in(sample: DataFrame) -> bytes:
+    """The scripts that make up a hundredth of some text's letters."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_used = np.zeros(256, bool)
+        for text in (text for batch in batches for text in _folded(batch["text"])):
+            letters = np.frombuffer(text.translate(_SCRIPT_OF, _NO_SCRIPT), np.uint8)
+            is_used |= 100 * np.bincount(letters, minlength=256) > len(letters)
+        yield pa.record_batch({"script": np.flatnonzero(is_used)})
+
+    found = sample.select("text").mapInArrow(find, "script long").distinct()
+    return bytes(sorted(row.script for row in found.collect()))
+
+
 def _train_machines(sample: DataFrame, duels: Sequence[tuple], size: int) -> list[np.ndarray]:
     """The weights for each duel of two lists of languages. A side gets about ``size`` texts."""
     if not duels:
@@ -172,8 +198,9 @@ def _train_machines(sample: DataFrame, duels: Sequence[tuple], size: int) -> lis
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for code in batch["stratum"].unique().to_pylist():
+                own = batch.filter(pc.equal(batch["stratum"], code))
                 for number, sign, quota in roles[code]:
-                    rows = batch.filter((pc.field("stratum") == code) & (pc.field("place") <= quota))
+                    rows = own.filter(pc.less_equal(own["place"], quota))
                     duel, signs = np.full(len(rows), number), np.full(len(rows), sign)
                     yield pa.record_batch({"duel": duel, "sign": signs, "text": rows["text"]})
 
@@ -211,7 +238,7 @@ def _profile(text: bytes) -> np.ndarray:
 
 
 def _fit(texts: Sequence[bytes], signs: np.ndarray) -> np.ndarray:
-    """A squared-hinge machine by dual coordinate descent (Hsieh et al., 2008); sides weigh alike."""
+    """A class-balanced squared-hinge machine, by dual coordinate descent (Hsieh et al., 2008)."""
     random = np.random.default_rng(0)
     examples = []
     for text, sign in zip(texts, signs):
