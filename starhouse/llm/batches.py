@@ -43,14 +43,14 @@ def chunked_udf(
     ``start`` is called once in each task and gives the function from argument arrays to results.
     """
 
-    def run(batches):
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = start()
         for batch in batches:
             arguments = batch if isinstance(batch, tuple) else (batch,)
             for rows in chunks(arguments[0], max_rows=max_rows):
                 yield work(*(argument[rows] for argument in arguments))
 
-    return F.arrow_udf(run, returns, F.ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(run, returns)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +129,7 @@ class Words:
             return eight_from[starts] << (8 * np.maximum(8 - (ends - starts), 0)).astype(np.uint64)
 
         lengths = self.ends - self.starts
-        hashes = scramble(read(self.starts, self.ends) + lengths.astype(np.uint64) * np.uint64(BASE))
+        hashes = scramble(read(self.starts, self.ends) + lengths.view(np.uint64) * np.uint64(BASE))
 
         longer = np.flatnonzero(lengths > 8)
         further = (lengths[longer] - 1) // 8

@@ -151,7 +151,8 @@ def _merge_roles(turns: Column) -> Column:
         earlier = F.when(goes_on, F.slice(blocks, 1, F.size(blocks) - 1)).otherwise(blocks)
         said = F.array(turn["text"])
         texts = F.when(goes_on, F.concat(last["texts"], said)).otherwise(said)
-        return F.concat(earlier, F.array(F.struct(turn["role"].alias("role"), texts.alias("texts"))))
+        block = F.struct(turn["role"].alias("role"), texts.alias("texts"))
+        return F.concat(earlier, F.array(block))
 
     return F.aggregate(turns, F.array().cast("array<struct<role:string,texts:array<string>>>"), add)
 

@@ -139,8 +139,8 @@ def _repeated_fingerprints(prints: DataFrame, low_bits: int) -> DataFrame:
                 if len(pending) > _FILTERS_PER_MERGE:
                     pending = [QuotientFilter.merge(pending)]
         low, counts = QuotientFilter.merge(pending).items()
-        again = counts > 1
-        yield pa.record_batch({"fingerprint": (high << low_bits) | low[again], "size": counts[again]})
+        counted = pa.record_batch({"fingerprint": (high << low_bits) | low, "size": counts})
+        yield counted.filter(counts > 1)
 
     return (
         prints.select("fingerprint")

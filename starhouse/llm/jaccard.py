@@ -75,11 +75,13 @@ def _judge(
     texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     rows = materialize(_sign(texts, similarity))
     distinct = materialize(_collapse(rows))
-    verified = materialize(_verify(_survivors(distinct, similarity, texts_per_block), texts, similarity))
+    survivors = _survivors(distinct, similarity, texts_per_block)
+    verified = materialize(_verify(survivors, texts, similarity))
 
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = distinct.select(F.col("key").alias("node"), "content", "size").join(links, "node", "left")
-    linked = nodes.withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("size") - 1)
+    nodes = distinct.select(F.col("key").alias("node"), "content", "size")
+    n_links = F.coalesce("links", F.lit(0)) + F.col("size") - 1
+    linked = nodes.join(links, "node", "left").withColumn("n_links", n_links)
     classes = with_component(linked.where("n_links > 0"), verified.select("node", "root"))
     return join_groups(rows.select("key", "content"), classes, "content", "left").select(
         "key",
@@ -101,12 +103,13 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 words = Words.of(rows["text"])
                 hashes = words.hashes()
                 own_hashes = np.split(hashes, words.bounds[1:-1])
+                values = signatures(words, hashes, similarity)
                 yield pa.record_batch(
                     {
                         "key": rows["key"],
                         "content": [hashlib.sha256(own).digest()[:16] for own in own_hashes],
                         "n_words": words.counts,
-                        "signature": [row.tobytes() for row in signatures(words, hashes, similarity)],
+                        "signature": [own.tobytes() for own in values],
                     }
                 )
 
@@ -124,7 +127,8 @@ def _collapse(rows: DataFrame) -> DataFrame:
     Labels sort by length. They only steer texts into blocks, where sharing one does no harm.
     """
     length = F.least(F.max("n_words"), F.lit(2 ** (63 - _LABEL_HASH_BITS) - 1))
-    label = F.shiftleft(length, _LABEL_HASH_BITS) + F.pmod(F.xxhash64("content"), 2**_LABEL_HASH_BITS)
+    lot = F.pmod(F.xxhash64("content"), 2**_LABEL_HASH_BITS)
+    label = F.shiftleft(length, _LABEL_HASH_BITS) + lot
     return (
         rows.where("n_words > 0")
         .groupBy("content")
@@ -151,7 +155,9 @@ def _blocks(
         for at in range(0, similarity.hashes - width + 1, width)
     ]
     entries = distinct.select("label", F.explode(F.array(*bands)).alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("label").alias("home"))
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("label").alias("home")
+    )
     shared = materialize(join_groups(entries, buckets.where("size > 1"), "bucket"))
 
     fullest = F.min(F.struct(-F.col("size"), "home"))["home"]
@@ -220,7 +226,7 @@ def _prune_tile(tile: pa.RecordBatch, least_matches: dict[int, int]) -> pa.Recor
 
 
 def _verify(survivors: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each linked ``node`` of a tile: its ``links`` there, and the ``root`` of its class there."""
+    """For each linked ``node`` of a tile: its ``links`` and the ``root`` of its class there."""
     survivors = materialize(survivors)
     wanted = broadcast_if_small(survivors.select("key").distinct())
     fetched = texts.join(wanted, "key", "left_semi").dropDuplicates(["key"])

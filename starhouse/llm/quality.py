@@ -85,9 +85,7 @@ def train_quality_model(
     contradict each other teach nothing. A repeated row counts once, and of documents that share an
     id the greatest text counts. Further columns are ignored. Without examples all scores are 0.5.
     """
-    texts = docs.select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"), _hashed(metadata).alias("metadata")
-    )
+    texts = docs.select(id_col, text_col, _hashed(metadata)).toDF("id", "text", "metadata")
     verdicts = materialize(
         labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
         .where(F.col("label").isin(0, 1))

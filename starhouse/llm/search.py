@@ -114,7 +114,8 @@ def _tiled(rows: DataFrame, own: str, blocks: dict[str, int]):
     """Put each row in one block of its own side, and send it to every block of the other."""
     for side, count in blocks.items():
         every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-        rows = rows.withColumn(side, F.pmod(F.xxhash64("id"), count) if side == own else every_block)
+        own_block = F.pmod(F.xxhash64("id"), count)
+        rows = rows.withColumn(side, own_block if side == own else every_block)
     return rows.repartition(shuffle_partitions(rows.sparkSession), *blocks).groupBy(*blocks)
 
 

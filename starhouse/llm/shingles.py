@@ -133,7 +133,8 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     starts, owner = ranges(bounds[:-1], counts), np.repeat(np.arange(len(texts)), counts)
     shingle = np.zeros(len(starts), np.int64)
     for step in range(width):
-        word = np.where(starts + step < bounds[owner + 1], words.take(starts + step, mode="clip"), 0)
+        at = starts + step
+        word = np.where(at < bounds[owner + 1], words.take(at, mode="clip"), 0)
         longer = pa.array(shingle << 32 | word).dictionary_encode()
         shingle = longer.indices.to_numpy().astype(np.int64)
     pairs = np.sort(owner << 32 | shingle)

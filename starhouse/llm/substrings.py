@@ -85,7 +85,7 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _deal(docs: pa.RecordBatch, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """A chunk's distinct windows by bucket, and the repeats that the chunk has ``settled`` itself."""
+    """A chunk's distinct windows by bucket, and the repeats that it has ``settled`` itself."""
     words = Words.of(docs["text"])
     counts = np.maximum(words.counts - window + 1, 0)
     starts, values = ranges(words.bounds[:-1], counts), words.hashes()
@@ -115,7 +115,8 @@ def _packed(
     """One row for each bucket. Ids are laid out byte plane by byte plane, which compresses well."""
     bucket = (scramble(routes) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
-    bucket, hashes, id_bytes = bucket[order], hashes[order], ids[order].view(np.uint8).reshape(-1, 8)
+    bucket, hashes = bucket[order], hashes[order]
+    id_bytes = ids[order].view(np.uint8).reshape(-1, 8)
     starts, counts = runs(bucket)
     parts = [slice(start, start + count) for start, count in zip(starts, counts)]
     return pa.record_batch(
