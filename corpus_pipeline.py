@@ -44,7 +44,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece's ids, their checksum and their place in a sequence. A null text counts as empty."""
+    """Each piece's ids, their checksum and their place in a sequence. Null counts as empty."""
     return packed_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
