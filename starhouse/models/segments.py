@@ -12,23 +12,27 @@ from starhouse.schemas import SCHOOL_KEY
 from starhouse.session import materialize
 
 _DIMENSIONS = 4
-_ATTEMPTS = 5
+_ATTEMPTS = 20
+_ITERATIONS = 1000
 
 
 def segment_schools(current: DataFrame, year: int, segments: int = 5, seed: int = 0) -> DataFrame:
     """K-means segments of the year's schools, with each one's ``distance`` to its segment's mean.
 
-    Segments are numbered from 1 by the mean size of their schools.
+    Segments are numbered from 1 by the mean size of their schools. They are never returned
+    unsettled or too few: that is an error.
     """
     points = _standard_points(current.where(F.col("year") == year))
     wanted = points.select("point").distinct().limit(segments).count()
-    # K-means can leave a cluster empty; another seed then gives it another start.
+    # K-means can leave a cluster empty or fail to settle; another seed then gives another start.
     for attempt in range(_ATTEMPTS):
-        clustered = _cluster(points, wanted, seed + attempt)
+        clustered, is_settled = _cluster(points, wanted, seed + attempt)
         mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(_DIMENSIONS)))
         clusters = clustered.groupBy("cluster").agg(mean.alias("mean")).collect()
-        if len(clusters) == wanted:
+        if is_settled and len(clusters) == wanted:
             break
+    else:
+        raise RuntimeError(f"K-means did not settle on {wanted} segments. Try another seed.")
 
     clusters.sort(key=lambda row: row.mean)
     order = F.lit([row.cluster for row in clusters]).cast("array<int>")
@@ -56,9 +60,11 @@ def _standard_points(returns: DataFrame) -> DataFrame:
     return points.withColumn("point", F.array(*scaled))
 
 
-def _cluster(points: DataFrame, clusters: int, seed: int) -> DataFrame:
+def _cluster(points: DataFrame, clusters: int, seed: int) -> tuple[DataFrame, bool]:
+    """The points with their ``cluster``, and whether the clusters had stopped moving."""
     if clusters < 2:
-        return points.withColumn("cluster", F.lit(0))
+        return points.withColumn("cluster", F.lit(0)), True
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    k_means = KMeans(predictionCol="cluster", k=clusters, maxIter=100, tol=0.01, seed=seed)
-    return k_means.fit(vectors).transform(vectors)
+    k_means = KMeans(predictionCol="cluster", k=clusters, maxIter=_ITERATIONS, tol=0.01, seed=seed)
+    model = k_means.fit(vectors)
+    return model.transform(vectors), model.summary.numIter < _ITERATIONS

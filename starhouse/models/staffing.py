@@ -22,7 +22,10 @@ def fit_staffing(training: DataFrame, min_rows: int = 30) -> DataFrame:
     pp, rr, pr = F.var_pop(pupils), F.var_pop(rooms), F.covar_pop(pupils, rooms)
     pt, rt = F.covar_pop(pupils, teachers), F.covar_pop(rooms, teachers)
     determinant = pp * rr - pr * pr
-    divisor = F.when((F.count("*") >= min_rows) & (determinant > _COLLINEAR * pp * rr), determinant)
+    # The variance of a constant can come out as rounding noise, so its range is tested instead.
+    both_vary = (F.min(pupils) < F.max(pupils)) & (F.min(rooms) < F.max(rooms))
+    is_unique = both_vary & (determinant > _COLLINEAR * pp * rr)
+    divisor = F.when((F.count("*") >= min_rows) & is_unique, determinant)
     per_pupil, per_classroom = (pt * rr - rt * pr) / divisor, (rt * pp - pt * pr) / divisor
     base = F.avg(teachers) - per_pupil * F.avg(pupils) - per_classroom * F.avg(rooms)
     fits = training.groupBy("school_type").agg(

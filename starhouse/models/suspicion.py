@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions import robust
@@ -37,7 +37,8 @@ FLAGS = (
 
 # A sign this surprising, about one return in twenty, is named among the reasons.
 NOTABLE = 3.0
-MIN_PEERS = 30
+# In a school type's norms, those of all schools weigh as much as this many of its own returns.
+BORROWED_PEERS = 30
 _LEAST_SPREAD = 0.05
 # Added to both sides of a comparison, so that one more teacher is no jump in a school of two.
 _CUSHION = 3.0
@@ -49,11 +50,12 @@ def score_returns(current: DataFrame) -> DataFrame:
     usual = returns.agg(
         *(robust.spread(F.col(name), _LEAST_SPREAD).alias(name) for name in JUMPS),
         *(F.avg(F.col(name).cast("int")).alias(name) for name in FLAGS),
+        *(_norm(name).alias(name) for name in ODD_RATIOS),
     ).first()
 
     surprises = {
         **{name: _surprise(if_positive(F.col(name)) / usual[name]) for name in JUMPS},
-        **{name: _surprise(_peer_deviations(name)) for name in ODD_RATIOS},
+        **{name: _surprise(_peer_deviations(name, usual[name])) for name in ODD_RATIOS},
         **{name: F.when(F.col(name), -math.log(usual[name] or 1)) for name in FLAGS},
     }
     scored = lookup(returns, _peer_norms(returns), ["peer_group"], "left").withColumns(
@@ -113,17 +115,23 @@ def _with_flags(returns: DataFrame) -> DataFrame:
 
 
 def _peer_norms(returns: DataFrame) -> DataFrame:
-    """The centre and spread of each ratio, for the school types with enough returns to tell."""
-    norms = returns.groupBy("peer_group").agg(
-        F.count("*").alias("peers"),
-        *(robust.centre(F.col(name)).alias(f"{name}_centre") for name in ODD_RATIOS),
-        *(robust.spread(F.col(name), _LEAST_SPREAD).alias(f"{name}_spread") for name in ODD_RATIOS),
-    )
-    return broadcast_if_small(norms.where(F.col("peers") >= MIN_PEERS))
+    """The ``_norm`` of each ratio for each school type."""
+    norms = (_norm(name).alias(f"{name}_norm") for name in ODD_RATIOS)
+    return broadcast_if_small(returns.groupBy("peer_group").agg(*norms))
+
+
+def _norm(name: str) -> Column:
+    ratio = F.col(name)
+    centre, spread = robust.centre(ratio), robust.spread(ratio, _LEAST_SPREAD)
+    return F.struct(F.count(ratio).alias("peers"), centre.alias("centre"), spread.alias("spread"))
 
 
-def _peer_deviations(name: str) -> Column:
-    return (F.col(name) - F.col(f"{name}_centre")) / F.col(f"{name}_spread")
+def _peer_deviations(name: str, overall: Row) -> Column:
+    """The distance from the type's norm, which for a rare type lies near the overall one."""
+    own = F.col(f"{name}_norm")
+    trust = own["peers"] / (own["peers"] + BORROWED_PEERS)
+    centre, spread = (trust * own[key] + (1 - trust) * overall[key] for key in ("centre", "spread"))
+    return (F.col(name) - centre) / spread
 
 
 def _surprise(deviations: Column) -> Column:

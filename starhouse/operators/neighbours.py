@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import whole_quotient
-from starhouse.operators.joins import spread
+from starhouse.operators.joins import broadcast_if_small, lookup, spread, stack
 from starhouse.operators.ordering import number_rows, top_per_group
 from starhouse.session import materialize
 
@@ -21,6 +21,7 @@ _CURVE_BITS = 24
 _CURVE_REACH_PER_NEIGHBOUR = 4
 _CURVE_BLOCK = 4096
 _FINEST_LEVEL = -30
+_POINTS_PER_PART = 64
 
 
 def nearest_neighbours(points: DataFrame, name: str, axes: Sequence[str], k: int) -> DataFrame:
@@ -46,9 +47,10 @@ def nearest_neighbours(points: DataFrame, name: str, axes: Sequence[str], k: int
         )
     )
     cell = ["level", *(f"cell_{axis}" for axis in range(dimensions))]
+    reached = _cells_in_reach(searches, dimensions)
+    reached, candidates = split_crowded_cells(reached, candidates, cell)
     near = (
-        _cells_in_reach(searches, dimensions)
-        .join(candidates.hint("merge"), cell)
+        reached.join(candidates.hint("merge"), [*cell, "part"])
         .withColumn("distance", euclidean(F.col("at"), F.col("there"), dimensions))
         .where((F.col("distance") <= F.col("radius")) & (F.col("name") != F.col("neighbour")))
         .select(F.col("name").alias(name), "neighbour", "distance")
@@ -57,6 +59,31 @@ def nearest_neighbours(points: DataFrame, name: str, axes: Sequence[str], k: int
     return ranked.select(name, "place", "neighbour", "distance")
 
 
+def split_crowded_cells(
+    searches: DataFrame, candidates: DataFrame, cell: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``part`` of their cell to join on, which holds only a few candidates.
+
+    A far-off point searches a grid so coarse that most others share one cell of it. Such a cell is
+    dealt into parts that its searches all visit, and dropped before the shuffle if it has none.
+    """
+    marked = stack([candidates.select(*cell, "neighbour"), searches.select(*cell, "name")])
+    needed = F.ceil(F.count("neighbour") / _POINTS_PER_PART)
+    crowded = broadcast_if_small(
+        marked.groupBy(*cell)
+        .agg(needed.alias("parts"), (F.count("name") == 0).alias("is_idle"))
+        .where(F.col("parts") > 1)
+    )
+    parts = F.coalesce("parts", F.lit(1))
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+    return (
+        lookup(searches, crowded, cell, "left").select(*searches.columns, every_part.alias("part")),
+        lookup(candidates, crowded, cell, "left")
+        .where(~F.col("is_idle").eqNullSafe(True))
+        .select(*candidates.columns, F.pmod(F.xxhash64("neighbour"), parts).alias("part")),
+    )
+
+
 def euclidean(first: Column, second: Column, dimensions: int) -> Column:
     """The distance between two arrays of coordinates."""
     gaps = [first[axis] - second[axis] for axis in range(dimensions)]

@@ -13,6 +13,7 @@ from collections import Counter
 import pytest
 
 from starhouse.analytics.names import group_school_spellings, lga_repairs, repair_lgas, suggest_lgas
+from starhouse.operators import neighbours
 from starhouse.operators.components import with_component
 from starhouse.operators.neighbours import nearest_neighbours
 from starhouse.operators.spelling import LONG_TEXT, close_matches, one_edit_links
@@ -143,3 +144,19 @@ def test_nearest_neighbours_are_exact(spark, spots):
     found = nearest_neighbours(df, "id", ["x", "y", "z"], 5)
 
     assert sorted(tuples(found)) == sorted(row for name in points for row in nearest(name))
+
+
+def test_an_outlier_gathers_no_crowd_under_one_join_key(spark, monkeypatch):
+    chance, split, sizes = random.Random(5), neighbours.split_crowded_cells, []
+    rows = [(str(n), 5 + chance.random(), 5 + chance.random()) for n in range(2000)]
+
+    def measuring(searches, candidates, cell):
+        sides = split(searches, candidates, cell)
+        sizes.extend(bag(sides[1].select(*cell, "part")).values())
+        return sides
+
+    monkeypatch.setattr(neighbours, "split_crowded_cells", measuring)
+    points = frame(spark, [*rows, ("far", 900.0, 900.0)], "id string, x double, y double")
+
+    assert nearest_neighbours(points, "id", ["x", "y"], 5).count() == 5 * 2001
+    assert max(sizes) < 2000 / 16

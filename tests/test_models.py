@@ -70,6 +70,25 @@ def test_there_is_no_staffing_fit_if_classrooms_add_nothing_to_pupils(spark, roo
     assert staffing.fit_staffing(landed(spark, rows)).isEmpty()
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("partitions", [1, 8, 50])
+def test_rounding_noise_never_passes_for_a_unique_fit(spark, partitions):
+    chance = random.Random(partitions)
+    shapes = {
+        **{f"{rooms} rooms": lambda n, rooms=rooms: (n, rooms) for rooms in (7, 13, 29, 31)},
+        **{f"{pupils} pupils": lambda n, pupils=pupils: (pupils, n) for pupils in (7, 29, 333)},
+        "collinear": lambda n: (41 * n + 1000, 3 * n + 1),
+        "sound": lambda n: (n, n % 17),
+    }
+    sizes = ((kind, shape(chance.randrange(1, 999))) for kind, shape in [*shapes.items()] * 200)
+    rows = [
+        school(pupils=pupils, teachers=chance.randrange(1, 50), classrooms=rooms, school_type=kind)
+        for kind, (pupils, rooms) in sizes
+    ]
+    fits = staffing.fit_staffing(landed(spark, rows).repartition(partitions))
+    assert tuples(fits.select("school_type")) == [("sound",)]
+
+
 def test_predicted_types_beat_the_share_of_women_teachers(spark, sample_dir):
     labelled = returns_in(sample_dir).query("school_type in @school_type.SCHOOL_TYPES")
     past, unseen = labelled.query("year < 2024"), labelled.query("year == 2024")
@@ -134,6 +153,13 @@ def test_few_distinct_schools_get_a_segment_each(spark, kinds):
     assert max(row.distance for row in found) < 1e-9
 
 
+def test_unsettled_segments_are_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(segments, "_ITERATIONS", 1)
+    monkeypatch.setattr(segments, "_ATTEMPTS", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        models.cluster_schools(spark, sample_dir)
+
+
 def test_forecasts_beat_repeating_the_year_before(spark, sample_dir):
     statement = f"""
         SELECT lga, year_month, sum(total_revenue)::BIGINT AS figure FROM ({STAGE_REVENUE_SQL})
@@ -238,6 +264,41 @@ def test_a_school_that_reports_under_another_spelling_is_not_overdue(spark):
     assert tuples(overdue.select(*SCHOOL, "year")) == [("Harbour", "Mill Academy", 2023)]
 
 
+@pytest.mark.parametrize("count", [2, 40])
+def test_namesakes_whose_areas_are_all_misspelt_each_keep_their_own_identifier(spark, count):
+    chance = random.Random(count)
+    areas = ["".join(chance.choices("bdfgklmnprstaeiou", k=12)).title() for _ in range(count)]
+    misspelt = [area[: n % 12] + area[n % 12 + 1 :] for n, area in enumerate(areas)]
+    rows = [school(area, year=year) for area in areas for year in (2022, 2023)]
+    # Equal figures are only evidence where other schools have other figures.
+    for number in range(2 * (count - 2)):
+        sizes = chance.randrange(50, 3000), chance.randrange(2, 90)
+        rows.append(school("Elsewhere", str(number), 2022, *sizes))
+
+    identified = identity.identify_schools(current(spark, rows + list(map(school, misspelt))))
+
+    origins = identified.where("year = 2024").select("lga", "first_lga")
+    assert dict(tuples(origins)) == {typed.title(): area for typed, area in zip(misspelt, areas)}
+    assert identity.overdue_schools(identified, 2024).isEmpty()
+
+
+def test_a_renamed_school_is_found_after_years_of_silence(spark):
+    rows = [school(year=2019), school(year=2020), school(name="The Hill School", year=2024)]
+    identified = identity.identify_schools(current(spark, rows))
+    assert identified.select("school_id").distinct().count() == 1
+
+
+@pytest.mark.parametrize("peers", [1, 29, 31])
+def test_an_odd_ratio_is_noticed_however_rare_the_school_type(spark, peers):
+    rows = [school(name=str(n), pupils=390 + n % 21) for n in range(200)]
+    rows[:peers] = [{**row, "school_type": "Rare"} for row in rows[:peers]]
+    rows[0] = school(name="Odd", pupils=4001, school_type="Rare")
+
+    scored = suspicion.score_returns(current(spark, rows)).where("school_name = 'Odd'").first()
+
+    assert "odd_staffing" in scored.reasons and "odd_class_size" in scored.reasons
+
+
 # Deliberate forgeries of one return, given the one before it, made up for the test.
 FORGERIES = {
     "enrollment_jump": lambda row, _: {name: 2 * row[name] for name in schemas.COUNTS[:3]},
