@@ -57,9 +57,9 @@ def counted_school_view(returns: DataFrame, schools: DataFrame) -> DataFrame:
     return lookup(own_columns, namesakes, ["school_name"]).select(*columns, "copies")
 
 
-def spelt_out(counted_view: DataFrame) -> DataFrame:
-    """A view in counted form as plain rows."""
-    return repeat_rows(counted_view, "copies")
+def spelt_out(view: DataFrame) -> DataFrame:
+    """The view as plain rows, whichever form it has."""
+    return repeat_rows(view, "copies") if "copies" in view.columns else view
 
 
 def select_schools(

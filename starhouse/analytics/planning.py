@@ -37,8 +37,13 @@ class GrantRules:
 
 def public_schools(current: DataFrame, year: int) -> DataFrame:
     """The current returns that planning covers: the year's public schools that have pupils."""
-    is_public = (F.col("ownership") == "Public") & (F.col("enrollment_total") > 0)
-    return current.where((F.col("year") == year) & is_public)
+    return current.where(_is_planned(year))
+
+
+def teachers_short(year: int, norms: Norms = Norms()) -> Column:
+    """A school's own part of the ``shortfall``; null outside planning or without a usable count."""
+    spare = _surplus("teachers_total", norms.pupils_per_teacher)
+    return F.when(_is_planned(year) & spare.isNotNull(), or_zero(if_positive(-spare)))
 
 
 def shortfall(schools: DataFrame, norms: Norms = Norms()) -> DataFrame:
@@ -201,6 +206,11 @@ def _spending_rate(schools: DataFrame, rules: GrantRules) -> float:
     return reached.agg(F.max_by(solution, "rate")).first()[0] or 0.0
 
 
+def _is_planned(year: int) -> Column:
+    is_public = (F.col("ownership") == "Public") & (F.col("enrollment_total") > 0)
+    return (F.col("year") == year) & is_public
+
+
 def _surplus(resource: str, pupils_each: int) -> Column:
     """How far a school's count exceeds its need; null if the count is missing or negative."""
     need = quotient_up(F.col("enrollment_total"), pupils_each)

@@ -14,11 +14,11 @@ from starhouse.operators.facts import Domains, copies, counted_metrics
 from starhouse.operators.ordering import descending, repeat_rows
 
 
-def lga_figures(facts: DataFrame) -> DataFrame:
+def lga_figures(facts: DataFrame, area: str = "lga_name") -> DataFrame:
     """Each area's ``total_students`` and ``mean_ratio``, which skips rows without teachers."""
     pupils, weight = F.col("enrollment_total"), copies(facts)
     ratio = pupils / null_if_zero(F.col("teachers_total"))
-    return facts.groupBy("lga_name").agg(
+    return facts.groupBy(area).agg(
         F.sum(pupils * weight).alias("total_students"),
         (F.sum(ratio * weight) / F.sum(F.when(ratio.isNotNull(), weight))).alias("mean_ratio"),
     )

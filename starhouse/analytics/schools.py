@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import per
 from starhouse.operators.joins import lookup
-from starhouse.operators.ordering import medians, top_per_group, value_positions
+from starhouse.operators.ordering import medians, top_per_group, value_positions, with_positions
 from starhouse.schemas import RETURN_KEY
 from starhouse.session import materialize
 
@@ -41,6 +41,12 @@ def rank_by_ratio(current: DataFrame) -> DataFrame:
     return ranked.select(*RETURN_KEY, RATIO, "overall_rank", "lga_rank", "percentile")
 
 
+def with_overall_rank(current: DataFrame) -> DataFrame:
+    """Add the ``overall_rank`` of ``rank_by_ratio``, which is null for a return without a ratio."""
+    placed = with_positions(current, ["year"], RATIO)
+    return placed.select(*current.columns, (F.col("above") + 1).alias("overall_rank"))
+
+
 def enrollment_outliers(current: DataFrame, min_peers: int = 8, spread: float = 5) -> DataFrame:
     """Returns more than ``spread`` median deviations from the median of their peers.
 

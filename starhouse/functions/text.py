@@ -58,6 +58,11 @@ def percent_decode(text: Column | str) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def quoted_name(name: str) -> str:
+    """A column's name as Spark takes it literally, whatever dots or backticks it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def words_of(text: Column | str) -> Column:
     """The lower-case runs of letters and digits in a text."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import or_zero
-from starhouse.functions.text import strip_text
+from starhouse.functions.text import quoted_name, strip_text
 from starhouse.operators.dimensions import lga_members, year_members
 from starhouse.operators.facts import copies
 from starhouse.operators.joins import lookup, stack
@@ -70,6 +70,33 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def profile_types(df: DataFrame) -> DataFrame:
+    """The type, the counts of values and the range of each text or number column."""
+    kinds = inline_rows(df.sparkSession, df.dtypes, "column_name string, stored_type string")
+
+    def cell(name: str, kind: str) -> Column:
+        # Adding zero makes minus zero equal to zero.
+        value = F.col(quoted_name(name)) if kind == "string" else F.col(quoted_name(name)) + 0
+        number = F.lit(None) if kind == "string" else value
+        return F.struct(F.lit(name), value.cast("string"), number.cast("double"))
+
+    cells = F.array(*(cell(*column) for column in df.dtypes))
+    layout = "array<struct<column_name: string, text: string, number: double>>"
+    tally = df.select(F.inline(cells.cast(layout))).groupBy("column_name", "text", "number").count()
+    is_value, rows = F.col("text").isNotNull(), F.col("count")
+    counts = {
+        "value_count": F.sum(F.when(is_value, rows)),
+        "null_count": F.sum(F.when(~is_value, rows)),
+        "distinct_count": F.count("text"),
+    }
+    measures = tally.groupBy("column_name").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.min("number").alias("min_number"),
+        F.max("number").alias("max_number"),
+    )
+    return kinds.join(measures, "column_name", "left").fillna(0, list(counts))
+
+
 def file_verdicts(staged: DataFrame) -> DataFrame:
     """Each source file's rows with a missing or overlong area, and whether it is ``accepted``."""
     return (

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from starhouse.functions.periods import Period, period_key
 from starhouse.operators.joins import absent_from, stack
 from starhouse.operators.ordering import ascending, number_rows
-from starhouse.schemas import DIM_MONTH, SCHOOL_ATTRIBUTES
+from starhouse.schemas import DIM_MONTH, FACILITY_ATTRIBUTES, SCHOOL_ATTRIBUTES
+from starhouse.session import materialize
 from starhouse.sources.literals import inline_rows
 
 
@@ -28,6 +29,11 @@ def school_members(returns: DataFrame) -> DataFrame:
     return returns.withColumnRenamed("lga", "lga_name").select(*SCHOOL_ATTRIBUTES).distinct()
 
 
+def facility_members(returns: DataFrame) -> DataFrame:
+    """Each mix of a facility's name, type, ownership and area once, null being a value."""
+    return returns.withColumnRenamed("lga", "lga_name").select(*FACILITY_ATTRIBUTES).distinct()
+
+
 def year_members(returns: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
     """The given years, or else every year that the returns name."""
     if years is None:
@@ -52,15 +58,11 @@ def with_keys(members: DataFrame, key: str, start: int = 1) -> DataFrame:
     return number_rows(members, key, ascending(*members.columns), start)
 
 
-def new_members(dimension: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """The members that the dimension lacks, with keys above all of its own.
+def new_members(dimension: DataFrame, members: DataFrame, key: str, highest: int) -> DataFrame:
+    """The members that the dimension lacks, with keys above its ``highest``.
 
     Members that bring their own key, as months do, keep it.
     """
     if key in members.columns:
-        return members.join(dimension, key, "left_anti")
-    highest = dimension.agg(F.max(key)).first()[0]
-    if highest is None:
-        return with_keys(members, key)
-    unseen = absent_from(members, dimension, members.columns)
-    return with_keys(unseen, key, start=max(highest, 0) + 1)
+        return materialize(members.subtract(dimension.select(*members.columns)))
+    return with_keys(absent_from(members, dimension, members.columns), key, start=highest + 1)

@@ -12,14 +12,15 @@ import functools
 import operator
 from collections.abc import Mapping, Sequence
 from enum import Enum
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.periods import Period, period_key
 from starhouse.functions.text import fits, has_text
-from starhouse.operators.joins import fan_out_join, lookup
-from starhouse.operators.ordering import number_rows
+from starhouse.operators.joins import fan_out_join, lookup, stack
+from starhouse.operators.ordering import Running, number_rows, with_running
 from starhouse.schemas import (
     DOMAIN_MEASURES,
     FACT_EDUCATION,
@@ -69,6 +70,14 @@ def lookup_school(returns: DataFrame, dim_school: DataFrame, match: SchoolMatch)
     return lookup(returns.withColumn("lga_name", F.col("lga")), dim_school, SCHOOL_ATTRIBUTES)
 
 
+def lookup_keys(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the key of the one member of each dimension that equals a row in all its columns."""
+    keyed = rows.withColumn("lga_name", F.col("lga"))
+    for key, members in dimensions.items():
+        keyed = lookup(keyed, members, [name for name in members.columns if name != key])
+    return keyed
+
+
 def fact_education(
     staged: DataFrame, dimensions: Mapping[str, DataFrame], match: SchoolMatch
 ) -> DataFrame:
@@ -128,14 +137,56 @@ def stamp_period(rows: DataFrame, period: Period) -> DataFrame:
     return rows.withColumn("date_key", F.lit(period.key).cast("long"))
 
 
+def metrics_without_ids(domains: Domains, dim_lga: DataFrame, period: Period) -> DataFrame:
+    """One period's row-grain fact less its ids. The keys are looked up before the rows multiply."""
+    measures = domain_measures(domains)
+    measures["revenue"] = lookup_lga(measures["revenue"], dim_lga)
+    return stamp_period(join_domains(**measures), period).select("lga_key", "date_key", *METRICS)
+
+
+class MetricsFact(NamedTuple):
+    """A period's row-grain fact, and the keys of each area's first row, by which to check it."""
+
+    rows: DataFrame
+    first_keys: DataFrame
+
+
 def fact_metrics(
     domains: Domains, dim_lga: DataFrame, period: Period, first_id: int = 1
-) -> DataFrame:
-    """One period's row-grain fact. The keys are looked up before the rows multiply."""
+) -> MetricsFact:
+    """One period's row-grain fact, with ids that run from ``first_id`` without gaps.
+
+    The domains' rows are numbered before they multiply. Each area owns a range of ids, and a row's
+    place in it is read from the numbers of its three sources, like the digits of a number. So the
+    product is never stored or counted, and only computed when it is written.
+    """
     measures = domain_measures(domains)
-    measures["revenue"] = lookup_lga(measures["revenue"], dim_lga)
-    rows = stamp_period(join_domains(**measures), period)
-    return number_rows(rows.select("lga_key", "date_key", *METRICS), "fact_id", start=first_id)
+    domain = F.col("domain")
+    # The partition number lets the sort split a crowd of identical rows.
+    sources = stack(rows.withColumn("domain", F.lit(name)) for name, rows in measures.items())
+    sources = sources.withColumn("origin", F.spark_partition_id())
+    numbered = number_rows(sources, "number", ["lga", "domain", *METRICS, "origin"])
+
+    def run_of(name: str) -> Column:
+        own = F.when(domain == name, F.col("number"))
+        return F.struct(F.min(own).alias("first"), F.count(own).alias("rows")).alias(name)
+
+    size = functools.reduce(operator.mul, (F.col(name)["rows"] for name in measures))
+    areas = numbered.groupBy("lga").agg(*map(run_of, measures)).dropna().where(size > 0)
+    areas = with_running(areas, [], ["lga"], reached=Running(F.sum, size))
+    areas = areas.withColumn("fact_id", F.col("reached") - size + first_id)
+    areas = materialize(stamp_period(lookup_lga(areas, dim_lga), period))
+
+    sides, place = {}, F.lit(0)
+    for name, rows in measures.items():
+        number = f"{name}_number"
+        own = numbered.where(domain == name)
+        sides[name] = own.select(*rows.columns, F.col("number").alias(number))
+        place = place * F.col(name)["rows"] + F.col(number) - F.col(name)["first"]
+    sides["revenue"] = lookup(sides["revenue"], areas, ["lga"])
+    product = join_domains(**sides).withColumn("fact_id", F.col("fact_id") + place)
+    keys = ("fact_id", "lga_key", "date_key")
+    return MetricsFact(product.select(*keys, *METRICS), areas.select(*keys))
 
 
 def has_lga_month_key(domain: str) -> Column:

@@ -42,6 +42,11 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataF
     return _with_strategy(*_measured(df), max_bytes)
 
 
+def matching(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large ``df`` whose keys occur in ``other``; unshuffled if those are few."""
+    return lookup(df, broadcast_if_small(other.select(*keys).distinct()), keys, "left_semi")
+
+
 def absent_from(
     df: DataFrame, stored: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

@@ -142,6 +142,12 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str], by: Sequence[str]) -> D
     return winners.select(*(name if name in keys else f"_row.{name}" for name in df.columns))
 
 
+def top_k(df: DataFrame, column: str, k: int = 5) -> DataFrame:
+    """The ``k`` rows that are greatest in a column, nulls first. The other columns settle ties."""
+    others = (name for name in df.columns if name != column)
+    return df.orderBy(*descending(column), *ascending(*others)).limit(k)
+
+
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import or_zero
 from starhouse.functions.text import has_text
-from starhouse.operators.joins import broadcast_if_small, lookup, stack
+from starhouse.operators.joins import matching, stack
 from starhouse.operators.ordering import Running, greatest_per_key, with_running
 from starhouse.operators.staging import clean_text, with_indicators
 from starhouse.schemas import HEADCOUNT_PARTS, RETURN_FIELDS, RETURN_KEY, SCHOOL_KEY
@@ -29,8 +29,7 @@ def current_returns(landed: DataFrame, only: DataFrame | None = None) -> DataFra
     """
     cleaned = clean_text(landed.where(has_return_key()))
     if only is not None:
-        wanted = broadcast_if_small(only.select(*RETURN_KEY).distinct())
-        cleaned = lookup(cleaned, wanted, RETURN_KEY, "left_semi")
+        cleaned = matching(cleaned, only, RETURN_KEY)
     return with_indicators(greatest_per_key(cleaned, RETURN_KEY, ("source_file", *RETURN_FIELDS)))
 
 
@@ -69,7 +68,7 @@ def unkeyed_corrections(corrections: DataFrame) -> DataFrame:
 
 def as_uncorrected(current: DataFrame) -> DataFrame:
     """Current returns in the layout of the corrected table, before any correction."""
-    return current.drop("source_file").withColumns(
+    return current.withColumns(
         {
             "submission_id": F.lit(None).cast("long"),
             "submitted_at": F.lit(None).cast("timestamp"),
@@ -80,7 +79,9 @@ def as_uncorrected(current: DataFrame) -> DataFrame:
 
 def as_inserted(corrections: DataFrame) -> DataFrame:
     """Usable corrections in the layout of the corrected table, as if none had a row there yet."""
-    return corrections.withColumn("outcome", F.lit("inserted"))
+    return corrections.withColumns(
+        {"source_file": F.lit(None).cast("string"), "outcome": F.lit("inserted")}
+    )
 
 
 def settle_corrections(versions: DataFrame) -> DataFrame:

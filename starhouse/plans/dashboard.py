@@ -34,9 +34,11 @@ def read_school_view(warehouse: Warehouse, year: int | None = None) -> DataFrame
     return dashboard.school_view(fact, *dimensions)
 
 
-def offer_school_view(warehouse: Warehouse, name: str = "school_view") -> DataFrame:
+def offer_school_view(
+    warehouse: Warehouse, name: str = "school_view", year: int | None = None
+) -> DataFrame:
     """Make the view available to this session's SQL under ``name``, and return it."""
-    view = read_school_view(warehouse)
+    view = read_school_view(warehouse, year)
     view.createOrReplaceTempView(name)
     return view
 
@@ -57,8 +59,12 @@ def refresh_dashboard(
     lgas: dashboard.LgaSelection = None,
     ownerships: Iterable[str] = dashboard.DEFAULT_OWNERSHIPS,
     year: int | None = None,
+    into: Warehouse | None = None,
 ) -> None:
-    """Rewrite all five datasets. The headline and the area options ignore the selection."""
+    """Rewrite all five datasets, beside the star or ``into`` another warehouse.
+
+    The headline and the area options ignore the selection.
+    """
     with cached_school_view(warehouse, year) as view:
         selected = dashboard.select_schools(view, lgas, ownerships)
         datasets = {
@@ -68,7 +74,7 @@ def refresh_dashboard(
             OWNERSHIP_COUNTS: dashboard.ownership_counts(selected),
             SCHOOL_DETAIL: selected,
         }
-        replace_tables(warehouse, datasets)
+        replace_tables(into or warehouse, datasets)
 
 
 def read_figures(warehouse: Warehouse) -> DataFrame:

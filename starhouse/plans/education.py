@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,8 @@ from starhouse.operators.facts import SchoolMatch, fact_education
 from starhouse.operators.joins import broadcast_if_small, lookup
 from starhouse.plans.ingest import ingest_files
 from starhouse.plans.layers import (
-    extend_dimension,
+    extend_dimensions,
+    fact_audit,
     landing_table,
     read_dimensions,
     refuse_other_stars,
@@ -25,7 +25,7 @@ from starhouse.plans.layers import (
     staging_table,
 )
 from starhouse.schemas import DIM_LGA, DIM_SCHOOL, DIM_YEAR, FACT_EDUCATION
-from starhouse.session import materialize, side_by_side
+from starhouse.session import materialize
 from starhouse.sources.csv_files import Paths
 from starhouse.sources.warehouse import Warehouse
 
@@ -69,6 +69,7 @@ def load_star(
     # The fact is emptied first and filled last, so it never points into the wrong dimensions.
     for table in (FACT_EDUCATION, *FACT_EDUCATION.dimensions):
         warehouse.declare(table).truncate()
+    warehouse.declare(FACT_EDUCATION).annotate(match=match.value)
     counts = _extend_dimensions(warehouse, staged, years)
     if years is not None:
         staged = staged.where(F.col("year").isin(list(years)))
@@ -80,13 +81,15 @@ def load_star(
 def append_year(warehouse: Warehouse, year: int) -> dict[str, int]:
     """Add or reload one staged year, and return the rows written to each table.
 
-    Existing keys and the other years' files stay as they are. Schools are matched in full.
+    Existing keys and the other years' files stay as they are. Schools are matched by the rule that
+    the star was loaded with, and in full if there is no star yet.
     """
     refuse_other_stars(warehouse, FACT_EDUCATION)
+    match = SchoolMatch(warehouse.table(FACT_EDUCATION.name).listing().notes.get("match", "full"))
     staged = warehouse.read(STAGING).where(F.col("year") == year)
     counts = _extend_dimensions(warehouse, staged, [year])
     date_key = warehouse.read(DIM_YEAR.name).where(F.col("year") == year).first().date_key
-    counts["fact"] = _replace_fact_years(warehouse, staged, SchoolMatch.FULL, [date_key])
+    counts["fact"] = _replace_fact_years(warehouse, staged, match, [date_key])
     log.info("Added %d to the education star: %s", year, counts)
     return counts
 
@@ -112,19 +115,18 @@ def gate_files(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 def _extend_dimensions(
     warehouse: Warehouse, staged: DataFrame, years: Sequence[int] | None
 ) -> dict[str, int]:
-    extend = partial(extend_dimension, warehouse)
-    return side_by_side(
-        warehouse.spark,
-        {
-            "dim_lga": lambda: extend(DIM_LGA, lga_members([staged])),
-            "dim_school": lambda: extend(DIM_SCHOOL, school_members(staged)),
-            "dim_date": lambda: extend(DIM_YEAR, year_members(staged, years)),
-        },
-    )
+    members = {
+        DIM_LGA: lga_members([staged]),
+        DIM_SCHOOL: school_members(staged),
+        DIM_YEAR: year_members(staged, years),
+    }
+    added = extend_dimensions(warehouse, members)
+    return {"dim_lga": added[DIM_LGA], "dim_school": added[DIM_SCHOOL], "dim_date": added[DIM_YEAR]}
 
 
 def _replace_fact_years(
     warehouse: Warehouse, staged: DataFrame, match: SchoolMatch, also_empty: Sequence[int] = ()
 ) -> int:
     fact = fact_education(staged, read_dimensions(warehouse, FACT_EDUCATION), match)
-    return warehouse.declare(FACT_EDUCATION).replace_partitions(fact, also_empty)
+    audit = fact_audit(warehouse, FACT_EDUCATION)
+    return warehouse.declare(FACT_EDUCATION).replace_partitions(fact, also_empty, audit=audit)

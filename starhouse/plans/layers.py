@@ -8,13 +8,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starhouse.operators.dimensions import new_members
+from starhouse.operators.checks import enforce_constraints
+from starhouse.operators.dimensions import new_members, with_keys
 from starhouse.operators.facts import star_join
 from starhouse.operators.staging import STAGING_STEPS
-from starhouse.schemas import DIM_SCHOOL, FACTS, StarTable
+from starhouse.schemas import DIM_FACILITY, DIM_SCHOOL, LANDING_SCHEMAS, STARS, StarTable
 from starhouse.session import side_by_side
+from starhouse.sources.table import Audit
 from starhouse.sources.warehouse import Warehouse
 
+StarRows = Mapping[StarTable, DataFrame]
+
 log = logging.getLogger(__name__)
 
 
@@ -45,7 +49,8 @@ def replace_tables(warehouse: Warehouse, frames: Mapping[str, DataFrame]) -> Non
 
 def land_domains(warehouse: Warehouse, domains: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Replace each domain's landing table, and return the stored rows."""
-    replace_tables(warehouse, {landing_table(domain): df for domain, df in domains.items()})
+    landed = {landing_table(name): df.to(LANDING_SCHEMAS[name]) for name, df in domains.items()}
+    replace_tables(warehouse, landed)
     return {domain: warehouse.read(landing_table(domain)) for domain in domains}
 
 
@@ -69,15 +74,67 @@ def compact_landing(warehouse: Warehouse, domain: str) -> int:
 
 def refuse_other_stars(warehouse: Warehouse, fact: StarTable) -> None:
     """Raise ``StarConflict`` if loading ``fact`` would change the dimensions of another fact."""
-    for other in FACTS:
-        if other is not fact and warehouse.table(other.name).exists():
+    for other in (other for star in STARS if fact not in star for other in star):
+        if warehouse.table(other.name).exists():
             raise StarConflict(f"{other.name} is here already. Give {fact.name} its own warehouse.")
 
 
+def stored_fact(warehouse: Warehouse, *candidates: StarTable) -> StarTable | None:
+    """The first of these facts that the warehouse holds."""
+    return next((fact for fact in candidates if warehouse.table(fact.name).exists()), None)
+
+
+def unseen_members(warehouse: Warehouse, members: StarRows) -> dict[StarTable, DataFrame]:
+    """For each dimension, the members that it lacks, with the keys that they would get."""
+
+    def unseen(dimension: StarTable, wanted: DataFrame) -> DataFrame:
+        table, key = warehouse.declare(dimension), dimension.key
+        if table.listing().folders or key in wanted.columns:
+            return new_members(table.read(), wanted, key, table.highest_key(key))
+        return with_keys(wanted, key)
+
+    searches = {dimension: partial(unseen, dimension, rows) for dimension, rows in members.items()}
+    return side_by_side(warehouse.spark, searches)
+
+
+def add_members(
+    warehouse: Warehouse, additions: StarRows, facts: StarRows | None = None
+) -> dict[StarTable, int]:
+    """Append keyed members, unless the dimensions or the given rows of facts would break a rule."""
+    tables = {dimension: warehouse.declare(dimension) for dimension in additions}
+    extended = {each: tables[each].read().unionByName(rows) for each, rows in additions.items()}
+    enforce_constraints({**extended, **(facts or {})})
+    writes = {each: partial(tables[each].append, rows) for each, rows in additions.items()}
+    return side_by_side(warehouse.spark, writes)
+
+
+def extend_dimensions(warehouse: Warehouse, members: StarRows) -> dict[StarTable, int]:
+    """Check and append the members that dimensions lack, and return how many. No key changes."""
+    return add_members(warehouse, unseen_members(warehouse, members))
+
+
 def extend_dimension(warehouse: Warehouse, dimension: StarTable, members: DataFrame) -> int:
-    """Append the members that a dimension lacks, and return how many. No key ever changes."""
-    table = warehouse.declare(dimension)
-    return table.append(new_members(table.read(), members, dimension.key))
+    """``extend_dimensions`` for just one."""
+    return extend_dimensions(warehouse, {dimension: members})[dimension]
+
+
+def fact_audit(warehouse: Warehouse, fact: StarTable, beside: DataFrame | None = None) -> Audit:
+    """The check of a fact's new rows against its rules, its stored dimensions and rows ``beside``.
+
+    It reads the keys from the new files before they take effect, so the fact is computed only once.
+    """
+
+    def audit(rows: DataFrame) -> None:
+        dimensions = {dimension: warehouse.read(dimension.name) for dimension in fact.dimensions}
+        enforce_constraints({**dimensions, fact: rows if beside is None else beside.union(rows)})
+
+    return audit
+
+
+def append_fact(warehouse: Warehouse, fact: StarTable, rows: DataFrame) -> int:
+    """Add rows to a fact by column name, unless it would then break a rule."""
+    table = warehouse.declare(fact)
+    return table.append(rows, audit=fact_audit(warehouse, fact, beside=table.read()))
 
 
 def read_dimensions(warehouse: Warehouse, fact: StarTable) -> dict[str, DataFrame]:
@@ -88,7 +145,9 @@ def read_dimensions(warehouse: Warehouse, fact: StarTable) -> dict[str, DataFram
 def read_star(warehouse: Warehouse, fact: StarTable) -> DataFrame:
     """A stored fact with all its keys looked up. A school's own area is named ``school_lga``."""
     dimensions = read_dimensions(warehouse, fact)
-    if DIM_SCHOOL in fact.dimensions:
-        schools = dimensions[DIM_SCHOOL.key]
-        dimensions[DIM_SCHOOL.key] = schools.withColumnRenamed("lga_name", "school_lga")
-    return star_join(warehouse.read(fact.name), dimensions)
+    rows = warehouse.read(fact.name)
+    for dimension, own_area in ((DIM_SCHOOL, "school_lga"), (DIM_FACILITY, "facility_lga")):
+        if dimension in fact.dimensions:
+            members = dimensions[dimension.key].withColumnRenamed("lga_name", own_area)
+            dimensions[dimension.key] = members.drop(*set(rows.columns) - {dimension.key})
+    return star_join(rows, dimensions)

@@ -3,35 +3,66 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starhouse.operators import returns
-from starhouse.plans.merge import upsert
-from starhouse.schemas import CORRECTED_RETURNS, CORRECTIONS, RETURN_KEY
-from starhouse.session import side_by_side
-from starhouse.sources.table import Table
+from starhouse.operators.joins import broadcast_if_small, lookup
+from starhouse.plans.education import LANDING, STAGING
+from starhouse.plans.merge import append_once, upsert
+from starhouse.schemas import (
+    CORRECTED_RETURNS,
+    CORRECTIONS,
+    EDUCATION_LANDING,
+    INDICATORS,
+    RETURN_KEY,
+)
+from starhouse.session import materialize, side_by_side
+from starhouse.sources.amendments import AmendableTable
 from starhouse.sources.warehouse import Warehouse
 
 CURRENT_RETURNS = "dwh.current_returns"
 SCHOOL_HISTORY = "dwh.dim_school_history"
 UNKEYED_CORRECTIONS = "quarantine.corrections"
+WITHDRAWN = "quarantine.withdrawn_returns"
 
 
-def declare_current_returns(warehouse: Warehouse) -> Table:
+def declare_current_returns(warehouse: Warehouse) -> AmendableTable:
     """The table of current returns, created empty if it is absent."""
-    return warehouse.table(CURRENT_RETURNS).declare(CORRECTED_RETURNS, partition_by="year")
+    table = warehouse.table(CURRENT_RETURNS)
+    table.declare(CORRECTED_RETURNS, partition_by="year")
+    return table
 
 
-def store_current_returns(warehouse: Warehouse, landed: DataFrame) -> int:
-    """Replace the table of current returns with what was landed, free of any correction."""
-    rows = returns.as_uncorrected(returns.current_returns(landed)).select(CORRECTED_RETURNS.names)
-    return warehouse.table(CURRENT_RETURNS).replace(rows, partition_by="year")
+def store_current_returns(warehouse: Warehouse, landed: DataFrame | None = None) -> int:
+    """Replace the table of current returns with what was landed, free of any correction.
+
+    The input is the warehouse's own landing table, unless ``landed`` gives one kept elsewhere.
+    """
+    version = warehouse.table(LANDING).listing().version
+    rows = _uncorrected(warehouse.read(LANDING) if landed is None else landed)
+    return warehouse.table(CURRENT_RETURNS).replace(rows, "year", landing_version=version)
+
+
+def read_current_returns(warehouse: Warehouse) -> DataFrame:
+    """One return per school and year, with the merged corrections; those have no ``source_file``.
+
+    The stored table serves as it is, unless landing has changed since. Then its corrections are
+    laid over the returns that landing gives now.
+    """
+    table = warehouse.table(CURRENT_RETURNS)
+    rows, stored_from = table.read(), table.listing().notes.get("landing_version", 0)
+    if stored_from != warehouse.table(LANDING).listing().version:
+        corrected = rows.where(F.col("submission_id").isNotNull())
+        landed = _uncorrected(warehouse.read(LANDING))
+        rows = lookup(landed, corrected, RETURN_KEY, "left_anti").unionByName(corrected)
+    return rows.select(*EDUCATION_LANDING.names, *INDICATORS)
 
 
 def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> dict[str, int]:
     """Upsert resubmitted returns; the latest submission for a school and year wins.
 
     Corrections may come in any order and any number of times. Those without a full key are
-    quarantined, each once. Returns the rows ``rewritten`` and newly ``quarantined``.
+    quarantined, each once. Returns the rows ``written`` and newly ``quarantined``.
     """
 
     def merge() -> int:
@@ -39,14 +70,47 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> dict[str,
         table = declare_current_returns(warehouse)
         return upsert(table, changes, RETURN_KEY, returns.settle_corrections)
 
-    def quarantine() -> int:
-        table = warehouse.table(UNKEYED_CORRECTIONS).declare(CORRECTIONS)
-        unkeyed = returns.unkeyed_corrections(corrections).distinct()
-        return table.append(unkeyed.join(table.read(), "submission_id", "left_anti"))
+    steps = {"written": merge, "quarantined": lambda: quarantine_unkeyed(warehouse, corrections)}
+    return side_by_side(warehouse.spark, steps)
+
+
+def quarantine_unkeyed(warehouse: Warehouse, corrections: DataFrame) -> int:
+    """Set aside the corrections that name no school and year, each once; returns how many."""
+    table = warehouse.table(UNKEYED_CORRECTIONS).declare(CORRECTIONS)
+    unkeyed = returns.unkeyed_corrections(corrections).distinct()
+    return table.append(unkeyed.join(table.read(), "submission_id", "left_anti"))
 
-    return side_by_side(warehouse.spark, {"rewritten": merge, "quarantined": quarantine})
+
+def withdraw_files(warehouse: Warehouse, files: DataFrame) -> dict[str, int]:
+    """Move the rows of each ``source_file`` in ``files`` from landing to quarantine.
+
+    They also leave staging and the current returns, where the returns that they had displaced count
+    again. Corrections stay. Every step can be repeated, so after a stop simply run it again.
+    Returns the rows newly ``withdrawn`` and the returns ``resolved`` anew.
+    """
+    names = broadcast_if_small(files.select("source_file").distinct())
+
+    def of_files(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return lookup(rows, names, ["source_file"], how)
+
+    withdrawn = append_once(warehouse.table(WITHDRAWN), of_files(warehouse.read(LANDING)))
+    for table in map(warehouse.table, (LANDING, STAGING)):
+        if table.exists() and not of_files(table.read()).isEmpty():
+            table.rewrite(lambda rows: of_files(rows, "left_anti"))
+
+    current = declare_current_returns(warehouse)
+    orphaned = materialize(of_files(current.read()).select(*RETURN_KEY))
+    resolved = orphaned.count()
+    if resolved:
+        current.amend(_uncorrected(warehouse.read(LANDING), orphaned), RETURN_KEY, removed=orphaned)
+    return {"withdrawn": withdrawn, "resolved": resolved}
 
 
 def store_school_history(warehouse: Warehouse, current: DataFrame) -> int:
     """Replace the versioned school dimension."""
     return warehouse.table(SCHOOL_HISTORY).replace(returns.school_history(current))
+
+
+def _uncorrected(landed: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    current = returns.current_returns(landed, only)
+    return returns.as_uncorrected(current).select(CORRECTED_RETURNS.names)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.functions.periods import Period
@@ -9,8 +12,9 @@ from starhouse.operators.facts import in_period, with_storable_lga
 from starhouse.operators.returns import current_returns
 from starhouse.operators.staging import STAGING_STEPS, clean_text
 from starhouse.plans.layers import stage
+from starhouse.plans.returns import CURRENT_RETURNS, read_current_returns
 from starhouse.schemas import DOMAIN_MEASURES
-from starhouse.session import scratch_path
+from starhouse.session import Result, scratch_path, side_by_side
 from starhouse.sources.csv_files import write_deliveries
 from starhouse.sources.extracts import read_domains, read_extract
 from starhouse.sources.warehouse import Warehouse
@@ -41,7 +45,10 @@ def staged_domains(spark: SparkSession, data_dir: str, *domains: str) -> dict[st
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One cleaned return per school and year."""
+    """One cleaned return per school and year, with the corrections that a warehouse has merged."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.table(CURRENT_RETURNS).exists():
+        return read_current_returns(warehouse)
     return current_returns(landed(spark, data_dir))
 
 
@@ -50,13 +57,18 @@ def period_domains(spark: SparkSession, data_dir: str, period: Period) -> dict[s
     return with_storable_lga(in_period(read_domains(spark, data_dir), period))
 
 
-def delivered_files(spark: SparkSession, data_dir: str) -> str:
-    """Restore the archived CSV deliveries as files, and return their folder."""
+def delivered_files(spark: SparkSession, data_dir: str, domain: str = "education") -> str:
+    """Restore a domain's archived CSV deliveries as files, and return their folder."""
     folder = scratch_path(spark, "deliveries")
-    write_deliveries(read_extract(spark, data_dir, "education_csv"), folder)
+    write_deliveries(read_extract(spark, data_dir, f"{domain}_csv"), folder)
     return folder
 
 
+def for_each_domain(spark: SparkSession, step: Callable[[str], Result]) -> dict[str, Result]:
+    """The results of a step that is run for all three domains at once."""
+    return side_by_side(spark, {domain: partial(step, domain) for domain in DOMAIN_MEASURES})
+
+
 def education_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse in which the school returns are staged."""
     warehouse = Warehouse.scratch(spark)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from starhouse.schemas import RECORD_SCHEMAS
+
 MONTHS = (
     "['January', 'February', 'March', 'April', 'May', 'June', 'July', 'August', 'September',"
     " 'October', 'November', 'December']"
@@ -12,6 +14,7 @@ COUNT_LIST = (
 )
 
 _SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
+_FIELD = '("(?:[^"]|"")*"|[^",]*)'
 
 
 def stripped(text: str) -> str:
@@ -68,3 +71,54 @@ SELECT *,
     {two_places(f"enrollment_female / {pupils} * 100")} AS female_enrollment_pct,
     {two_places(f"teachers_female / {teachers} * 100")} AS female_teacher_pct
 FROM ({source})"""
+
+
+def csv_fields(domain: str) -> str:
+    """Every non-blank line with its fields, null if broken, under those of its file's header."""
+    return f"""
+WITH lines AS (
+    SELECT *, line_no > min(line_no) OVER (PARTITION BY source_file) AS is_record,
+        if(is_record, line_text, ltrim(line_text, chr(65279))) || ',' AS closed
+    FROM {domain}_csv
+    WHERE replace(line_text, ' ', '') <> ''),
+split AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(closed, '(?:{_FIELD},)+') THEN list_transform(
+            regexp_extract_all(closed, '{_FIELD},', 1),
+            lambda f: if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)) END AS fields
+    FROM lines)
+SELECT line.source_file, line.line_no, line.line_text, line.is_record, head.fields AS header,
+    line.fields = head.fields AS is_like_header,
+    list_transform(line.fields, lambda f: CASE WHEN f NOT IN
+        ('', 'NA', 'N/A', 'n/a', '#N/A', 'NULL', 'null', 'NaN', 'nan', 'None') THEN f END) AS fields
+FROM split line JOIN split head ON line.source_file = head.source_file AND NOT head.is_record"""
+
+
+def csv_records(domain: str) -> str:
+    """Every record with its fields as text, and the reason for which it is rejected."""
+    names = RECORD_SCHEMAS[domain].names
+    return f"""
+SELECT *,
+    CASE WHEN header IS NULL OR NOT list_contains(header, 'lga') THEN 'bad_header'
+         WHEN fields IS NULL THEN 'bad_quoting'
+         WHEN len(fields) > len(header) THEN 'surplus_fields'
+         WHEN len(list_filter([{", ".join(_numbers(domain))}],
+                  lambda v: NOT regexp_full_match(v, '-?[0-9]{{1,18}}([.]0)?'))) > 0
+              THEN 'bad_number' END AS reason
+FROM (
+    SELECT *, {", ".join(f"fields[list_position(header, '{c}')] AS {c}" for c in names)}
+    FROM ({csv_fields(domain)})
+    WHERE is_record)"""
+
+
+def accepted_records(domain: str) -> str:
+    typed = (
+        f"replace({name}, '.0', '')::BIGINT AS {name}" if name in _numbers(domain) else name
+        for name in RECORD_SCHEMAS[domain].names
+    )
+    columns = ", ".join([*typed, "source_file"])
+    return f"SELECT {columns} FROM ({csv_records(domain)}) WHERE reason IS NULL"
+
+
+def _numbers(domain: str) -> list[str]:
+    return [field.name for field in RECORD_SCHEMAS[domain] if field.dataType.typeName() == "long"]

@@ -1,4 +1,7 @@
-"""The dashboard's view and datasets for the reporting year."""
+"""The dashboard's view and datasets for the reporting year.
+
+Given a warehouse with an education star, the jobs read it. Otherwise they start from landing.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +17,7 @@ from starhouse.plans.education import load_star
 from starhouse.queries import _sql as sql
 from starhouse.queries._inputs import YEAR, cleaned, education_warehouse, staged
 from starhouse.queries.education_star import WITH_STAR
+from starhouse.schemas import FACT_EDUCATION
 from starhouse.session import materialize
 from starhouse.sources.extracts import read_extract
 from starhouse.sources.warehouse import Warehouse
@@ -21,7 +25,7 @@ from starhouse.sources.warehouse import Warehouse
 
 def school_view(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The fact joined to its school and area, also offered to SQL as ``school_view``."""
-    return stored.offer_school_view(_star_warehouse(spark, data_dir, year))
+    return stored.offer_school_view(_star_warehouse(spark, data_dir, year), year=year)
 
 
 SCHOOL_VIEW_SQL = f"{WITH_STAR} FROM school_view"
@@ -62,6 +66,8 @@ FROM ({HEADLINE_FIGURES_SQL})"""
 
 def lga_options(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The sorted area names that the filter offers."""
+    if warehouse := _stored_star(spark, data_dir):
+        return dashboard.lga_options(stored.read_school_view(warehouse, year))
     # Every return is in the view, if only under its own school, so the names need no join.
     returns = cleaned(spark, data_dir).where(F.col("year") == year)
     return dashboard.lga_options(returns.withColumnRenamed("lga", "lga_name"))
@@ -121,12 +127,15 @@ def refresh_dashboard(
     lgas: dashboard.LgaSelection = None,
     ownerships: Iterable[str] = dashboard.DEFAULT_OWNERSHIPS,
 ) -> DataFrame:
-    """Store all datasets for a selection, by default the registered areas; returns the numbers."""
-    if lgas is None:
+    """Store all datasets for a selection of areas and ownerships, and return the numbers.
+
+    By default the registered areas are selected, or all areas of a stored star.
+    """
+    if lgas is None and not _stored_star(spark, data_dir):
         lgas = read_extract(spark, data_dir, "lga_register")
-    warehouse = _star_warehouse(spark, data_dir, year)
-    stored.refresh_dashboard(warehouse, lgas, ownerships)
-    return stored.read_figures(warehouse)
+    marts = Warehouse.scratch(spark)
+    stored.refresh_dashboard(_star_warehouse(spark, data_dir, year), lgas, ownerships, year, marts)
+    return stored.read_figures(marts)
 
 
 # The dashboard's numbers for a relation named selected.
@@ -146,7 +155,7 @@ WITH selected AS (FROM ({SCHOOL_DETAIL_SQL}) SEMI JOIN lga_register USING (lga_n
 
 def cached_school_view(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The numbers of the unfiltered dashboard, all drawn from one cached load of the view."""
-    with stored.cached_school_view(_star_warehouse(spark, data_dir, year)) as view:
+    with stored.cached_school_view(_star_warehouse(spark, data_dir, year), year) as view:
         selected = dashboard.select_schools(view)
         figures = dashboard.labelled_values(
             dashboard.headline_figures(view),
@@ -162,12 +171,21 @@ CACHED_SCHOOL_VIEW_SQL = f"WITH selected AS ({SCHOOL_DETAIL_SQL}) {_FIGURES}"
 def _counted_view(
     spark: SparkSession, data_dir: str, year: int, without: Iterable[str] = ()
 ) -> DataFrame:
+    if warehouse := _stored_star(spark, data_dir):
+        return stored.read_school_view(warehouse, year)
     returns = staged(spark, data_dir).where(F.col("year") == year)
     schools = school_members(cleaned(spark, data_dir)).drop(*without)
     return dashboard.counted_school_view(returns, schools)
 
 
+def _stored_star(spark: SparkSession, data_dir: str) -> Warehouse | None:
+    warehouse = Warehouse(spark, data_dir)
+    return warehouse if warehouse.table(FACT_EDUCATION.name).exists() else None
+
+
 def _star_warehouse(spark: SparkSession, data_dir: str, year: int) -> Warehouse:
+    if warehouse := _stored_star(spark, data_dir):
+        return warehouse
     warehouse = education_warehouse(spark, data_dir)
     load_star(warehouse, [year])
     return warehouse

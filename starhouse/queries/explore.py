@@ -9,7 +9,7 @@ from starhouse.functions.means import hundredths, mean_of_hundredths
 from starhouse.functions.numbers import null_if_zero, or_zero, per, round_half_up
 from starhouse.functions.periods import MONTH_NAMES, Period
 from starhouse.operators.dimensions import with_keys
-from starhouse.operators.ordering import ascending, descending
+from starhouse.operators.ordering import ascending, descending, top_k
 from starhouse.queries import _sql as sql
 from starhouse.queries._inputs import PERIOD, cleaned, landed, staged
 from starhouse.queries.staging import STAGE_EDUCATION_SQL, STAGE_HEALTH_SQL, STAGE_REVENUE_SQL
@@ -217,17 +217,12 @@ POOREST_FIRST_SQL = f"""
 ORDER BY revenue NULLS LAST, lga NULLS LAST, year NULLS LAST"""
 
 
-def five_richest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five highest known yearly revenues."""
-    known = yearly_revenue(spark, data_dir).dropna(subset="revenue")
-    return known.orderBy(F.desc("revenue"), *ascending("lga", "year")).limit(5)
+def top_revenues(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """The ``top`` highest yearly revenues, unknown amounts counting as highest."""
+    return top_k(yearly_revenue(spark, data_dir), "revenue", top)
 
 
-FIVE_RICHEST_SQL = f"""
-SELECT * FROM ({YEARLY_REVENUE_SQL})
-WHERE revenue IS NOT NULL
-ORDER BY revenue DESC, lga NULLS LAST, year NULLS LAST
-LIMIT 5"""
+TOP_REVENUES_SQL = f"{RICHEST_FIRST_SQL} LIMIT 5"
 
 
 def _mean_ratio() -> Column:

@@ -1,7 +1,12 @@
-"""Jobs that build and extend the three-domain stars, and the reports over them."""
+"""Jobs that build and extend the three-domain stars, and the reports over them.
+
+Given a warehouse with such a star, the reports read that star. Otherwise they start from landing.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +14,39 @@ from starhouse.analytics import reports
 from starhouse.functions.periods import Period
 from starhouse.operators import dimensions, facts
 from starhouse.operators.staging import with_period
-from starhouse.plans import layers, metrics
-from starhouse.queries._inputs import PERIOD, YEAR, cleaned, period_domains
+from starhouse.plans import domain_facts, layers, metrics
+from starhouse.plans import reports as published
+from starhouse.plans.refresh import refresh_from_files
+from starhouse.queries import _sql as sql
+from starhouse.queries._inputs import (
+    PERIOD,
+    YEAR,
+    cleaned,
+    delivered_files,
+    for_each_domain,
+    period_domains,
+    staged_domains,
+)
 from starhouse.queries.staging import STAGE_EDUCATION_SQL, STAGE_HEALTH_SQL, STAGE_REVENUE_SQL
-from starhouse.schemas import CONFORMED_DIM_LGA, DIM_MONTH, FACT_LGA_MONTH, FACT_METRICS, METRICS
+from starhouse.schemas import (
+    CONFORMED_DIM_LGA,
+    DIM_MONTH,
+    DOMAIN_ITEMS,
+    FACT_LGA_MONTH,
+    FACT_METRICS,
+    FACTS,
+    METRICS,
+)
+from starhouse.session import side_by_side
 from starhouse.sources.extracts import read_domains, read_extract
 from starhouse.sources.warehouse import Warehouse
 
 _LOOKED_UP = ("lga_key", "date_key", "lga_name", "year_month", *METRICS)
+_STAGED_SQL = {
+    "education": STAGE_EDUCATION_SQL,
+    "health": STAGE_HEALTH_SQL,
+    "revenue": STAGE_REVENUE_SQL,
+}
 
 WITH_PERIOD_STAR = f"""
 WITH education AS (FROM education_raw WHERE year = {YEAR} AND length(lga) <= 50),
@@ -39,14 +69,14 @@ def build_metrics_star(spark: SparkSession, data_dir: str, period: Period = PERI
     return star.select("fact_id", *_LOOKED_UP)
 
 
-# Fact ids follow the order in which rows happen to be computed, so SQL can state all but those.
+# Fact ids carry no meaning, so this states all but those.
 METRICS_STAR_WITHOUT_IDS_SQL = f"{WITH_PERIOD_STAR} FROM star"
 
 
 def fact_metrics(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
     """The period's row-grain fact with its keys, computed without storing a warehouse."""
     domains = period_domains(spark, data_dir, period)
-    return facts.fact_metrics(domains, conformed_dim_lga(spark, data_dir, period), period)
+    return facts.fact_metrics(domains, conformed_dim_lga(spark, data_dir, period), period).rows
 
 
 def append_metrics_period(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
@@ -63,14 +93,17 @@ def append_metrics_period(spark: SparkSession, data_dir: str, period: Period = P
     return named.select("year_month", "lga_name", "lga_key", "fact_rows", "total_students")
 
 
-APPEND_METRICS_PERIOD_SQL = f"""
+WITH_BOTH_PERIODS = f"""
 {WITH_PERIOD_STAR},
 next_revenue AS (FROM year_revenue WHERE month = '{PERIOD.following.month_name}'),
 both_periods AS (
-    SELECT year_month, lga_name, enrollment_total FROM star
+    SELECT year_month, lga_name, {", ".join(METRICS)} FROM star
     UNION ALL
-    SELECT '{PERIOD.following.label}', lga, enrollment_total
-    FROM education JOIN health USING (lga) JOIN next_revenue USING (lga))
+    SELECT '{PERIOD.following.label}', lga, {", ".join(METRICS)}
+    FROM education JOIN health USING (lga) JOIN next_revenue USING (lga))"""
+
+APPEND_METRICS_PERIOD_SQL = f"""
+{WITH_BOTH_PERIODS}
 SELECT year_month, lga_name, lga_key, count(*) AS fact_rows,
     sum(enrollment_total)::BIGINT AS total_students
 FROM both_periods JOIN dim_lga USING (lga_name)
@@ -83,19 +116,20 @@ def build_integrated_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.select(*_LOOKED_UP)
 
 
-BUILD_INTEGRATED_WAREHOUSE_SQL = f"""
+def _integrated_sql(education: str, health: str, revenue: str) -> str:
+    return f"""
 WITH education AS (
     SELECT lga, year, sum(enrollment_total)::BIGINT AS enrollment_total,
         sum(teachers_total)::BIGINT AS teachers_total
-    FROM ({STAGE_EDUCATION_SQL})
+    FROM ({education})
     WHERE length(lga) BETWEEN 1 AND 50 AND year IS NOT NULL GROUP BY ALL),
 health AS (
     SELECT lga, year, sum(doctors)::BIGINT AS doctors, sum(nurses)::BIGINT AS nurses
-    FROM ({STAGE_HEALTH_SQL})
+    FROM ({health})
     WHERE length(lga) BETWEEN 1 AND 50 AND year IS NOT NULL GROUP BY ALL),
 revenue AS (
     SELECT lga, year, year_month, sum(total_revenue)::BIGINT AS total_revenue
-    FROM ({STAGE_REVENUE_SQL})
+    FROM ({revenue})
     WHERE length(lga) BETWEEN 1 AND 50 AND year_month IS NOT NULL GROUP BY ALL),
 dim_lga AS (
     SELECT row_number() OVER (ORDER BY lga) AS lga_key, lga
@@ -105,23 +139,97 @@ SELECT lga_key, replace(year_month, '-', '')::BIGINT AS date_key, lga AS lga_nam
 FROM revenue JOIN education USING (lga, year) JOIN health USING (lga, year)
 JOIN dim_lga USING (lga)"""
 
+
+BUILD_INTEGRATED_WAREHOUSE_SQL = _integrated_sql(**_STAGED_SQL)
+
+
+def refresh_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the integrated warehouse, then bring it up to date from all domains' delivered files.
+
+    Returns the fact looked up, with the ``outcome`` of each row: added, changed or same.
+    """
+    steps = {
+        "warehouse": lambda: _integrated_warehouse(spark, data_dir),
+        "folders": lambda: for_each_domain(spark, partial(delivered_files, spark, data_dir)),
+    }
+    warehouse, folders = side_by_side(spark, steps).values()
+    keys, measures = list(FACT_LGA_MONTH.primary_key), F.struct(*METRICS)
+    earlier = warehouse.read(FACT_LGA_MONTH.name).select(*keys, measures.alias("before"))
+
+    refresh_from_files(warehouse, folders)
+
+    before = F.col("before")
+    outcome = F.when(before.isNull(), "added").when(before == measures, "same").otherwise("changed")
+    star = layers.read_star(warehouse, FACT_LGA_MONTH)
+    return star.join(earlier, keys, "left").select(*_LOOKED_UP, outcome.alias("outcome"))
+
+
+def _refiled_sql(domain: str) -> str:
+    item, raw = DOMAIN_ITEMS[domain], f"{domain}_raw"
+    delivered = sql.accepted_records(domain)
+    everything = _STAGED_SQL[domain].replace(raw, f"(FROM {raw} UNION ALL BY NAME ({delivered}))")
+    return f"""
+WITH filed AS (FROM ({_STAGED_SQL[domain].replace(raw, f"({delivered})")}) WHERE {item} <> '')
+FROM filed QUALIFY source_file = max(source_file) OVER (PARTITION BY lga, year, {item})
+UNION ALL BY NAME
+FROM ({everything}) ANTI JOIN filed USING (lga, year, {item})"""
+
+
+# An area's key depends on the load that first brought it, so this states all but those keys.
+REFRESHED_STAR_WITHOUT_AREA_KEYS_SQL = f"""
+SELECT now.* EXCLUDE (lga_key),
+    CASE WHEN before.lga_key IS NULL THEN 'added'
+         WHEN {" OR ".join(f"now.{c} IS DISTINCT FROM before.{c}" for c in METRICS)} THEN 'changed'
+         ELSE 'same' END AS outcome
+FROM ({_integrated_sql(*map(_refiled_sql, _STAGED_SQL))}) now
+LEFT JOIN ({BUILD_INTEGRATED_WAREHOUSE_SQL}) before USING (lga_name, year_month)"""
+
+
+def load_domain_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a fact for each domain around the area register, and account for every staged row.
+
+    Returns the rows and a control total for each domain, area, year and outcome, as stored.
+    """
+    warehouse, register = Warehouse.scratch(spark), read_extract(spark, data_dir, "lga_register")
+    domain_facts.load_domain_facts(warehouse, staged_domains(spark, data_dir), register)
+    return domain_facts.read_totals(warehouse)
+
+
+LOAD_DOMAIN_FACTS_SQL = f"""
+WITH judged AS (
+    SELECT *, CASE WHEN lga IS NULL OR year IS NULL OR item IS NULL THEN 'not_null'
+                   WHEN length(lga) > 50 THEN 'length'
+                   WHEN lga_key IS NULL THEN 'reference' ELSE 'loaded' END AS outcome
+    FROM (
+        SELECT 'education' AS domain, lga, year, school_name AS item, enrollment_total AS amount
+        FROM ({STAGE_EDUCATION_SQL})
+        UNION ALL SELECT 'health', lga, year, facility_name, bed_capacity FROM ({STAGE_HEALTH_SQL})
+        UNION ALL SELECT 'revenue', lga, year, year_month, total_revenue FROM ({STAGE_REVENUE_SQL}))
+    LEFT JOIN lga_register ON lga = lga_name)
+SELECT domain, lga, year, outcome, min(lga_key) FILTER (outcome = 'loaded') AS lga_key,
+    count(*) AS row_count, sum(amount)::BIGINT AS control_total
+FROM judged
+GROUP BY domain, lga, year, outcome"""
+
 # An analyst's question that needs every layer: how much of each year's revenue reaches the star?
 REVENUE_RECONCILIATION = """
 SELECT year, 'landing' AS layer, count(*) AS row_count, sum(total_revenue) AS total_revenue
-FROM landing.revenue_raw GROUP BY year
+FROM landing_revenue_raw GROUP BY year
 UNION ALL
 SELECT year, 'staging', count(*), sum(total_revenue)
-FROM staging.revenue_clean GROUP BY year
+FROM staging_revenue_clean GROUP BY year
 UNION ALL
 SELECT m.year, 'dwh', count(*), sum(f.total_revenue)
-FROM dwh.fact_lga_month f JOIN dwh.dim_month m ON f.date_key = m.date_key GROUP BY m.year"""
+FROM dwh_fact_lga_month f JOIN dwh_dim_month m ON f.date_key = m.date_key GROUP BY m.year"""
 
 
 def warehouse_sql(
     spark: SparkSession, data_dir: str, statement: str = REVENUE_RECONCILIATION
 ) -> DataFrame:
-    """Build the integrated warehouse and run a Spark SQL statement over its named tables."""
-    return _integrated_warehouse(spark, data_dir).sql(statement)
+    """Run a Spark SQL statement over a warehouse; from extracts, the integrated one is built."""
+    given = Warehouse(spark, data_dir)
+    has_star = layers.stored_fact(given, *FACTS)
+    return (given if has_star else _integrated_warehouse(spark, data_dir)).sql(statement)
 
 
 WAREHOUSE_SQL_SQL = f"""
@@ -190,7 +298,7 @@ WHERE year_month IS NOT NULL"""
 def star_join(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
     """The period's fact joined back to its two dimensions, computed without storing a warehouse."""
     dim_lga = conformed_dim_lga(spark, data_dir, period)
-    fact = facts.fact_metrics(period_domains(spark, data_dir, period), dim_lga, period)
+    fact = facts.metrics_without_ids(period_domains(spark, data_dir, period), dim_lga, period)
     keyed = {"lga_key": dim_lga, "date_key": dimensions.month_of(spark, period)}
     return facts.star_join(fact, keyed).select(*_LOOKED_UP)
 
@@ -214,51 +322,90 @@ def stamp_period(spark: SparkSession, data_dir: str, period: Period = PERIOD) ->
 STAMP_PERIOD_SQL = f"{WITH_PERIOD_STAR} SELECT *, {PERIOD.key}::BIGINT AS date_key FROM revenue"
 
 
-def report_top_lgas(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
-    """The five areas with the most students in the period's fact."""
-    return reports.top_lgas(reports.lga_figures_of_domains(period_domains(spark, data_dir, period)))
+def report_top_lgas(
+    spark: SparkSession, data_dir: str, period: Period = PERIOD, top: int = 5
+) -> DataFrame:
+    """The ``top`` areas with the most students in the period's fact."""
+    return reports.top_lgas(_lga_figures(spark, data_dir, period), top)
 
 
-REPORT_TOP_LGAS_SQL = f"""
-{WITH_PERIOD_STAR}
+_TOP_LGAS = """
 SELECT lga_name, sum(enrollment_total)::BIGINT AS total_students
-FROM star GROUP BY lga_name
+GROUP BY lga_name
 ORDER BY total_students DESC NULLS FIRST, lga_name
 LIMIT 5"""
+REPORT_TOP_LGAS_SQL = f"{WITH_PERIOD_STAR} FROM star {_TOP_LGAS}"
 
 
 def report_pupil_teacher_ratio(
     spark: SparkSession, data_dir: str, period: Period = PERIOD
 ) -> DataFrame:
     """Each area's mean pupil-teacher ratio in the period's fact, highest first."""
-    figures = reports.lga_figures_of_domains(period_domains(spark, data_dir, period))
-    return reports.pupil_teacher_ratio(figures)
+    return reports.pupil_teacher_ratio(_lga_figures(spark, data_dir, period))
 
 
-REPORT_PUPIL_TEACHER_RATIO_SQL = f"""
-{WITH_PERIOD_STAR}
+_RATIOS = """
 SELECT lga_name,
     round(avg(enrollment_total / nullif(teachers_total, 0))::DECIMAL(38, 10), 1)::DOUBLE
         AS pupil_teacher_ratio
-FROM star GROUP BY lga_name
+GROUP BY lga_name
 ORDER BY pupil_teacher_ratio DESC NULLS FIRST, lga_name"""
+REPORT_PUPIL_TEACHER_RATIO_SQL = f"{WITH_PERIOD_STAR} FROM star {_RATIOS}"
 
 
 def report_health_vs_revenue(
     spark: SparkSession, data_dir: str, period: Period = PERIOD
 ) -> DataFrame:
     """Health staff against revenue for every row of the period's fact, poorest staffed first."""
+    given = Warehouse(spark, data_dir)
+    if published.reportable_fact(given):
+        return reports.health_vs_revenue(published.counted_services(given, period))
     domains = period_domains(spark, data_dir, period)
     counted = facts.counted_metrics(domains, ["doctors", "nurses", "total_revenue"])
     return reports.health_vs_revenue(counted)
 
 
-REPORT_HEALTH_VS_REVENUE_SQL = f"""
-{WITH_PERIOD_STAR}
+_HEALTH_VS_REVENUE = """
 SELECT lga_name, coalesce(doctors, 0) + coalesce(nurses, 0) AS health_staff,
     total_revenue / 1e9 AS revenue_billions
-FROM star
 ORDER BY health_staff, lga_name, revenue_billions NULLS FIRST"""
+REPORT_HEALTH_VS_REVENUE_SQL = f"{WITH_PERIOD_STAR} FROM star {_HEALTH_VS_REVENUE}"
+
+
+def publish_reports(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = PERIOD,
+    top: int = 5,
+    location: str | None = None,
+) -> DataFrame:
+    """Store the three reports over all periods of a stored star, and return their rows together.
+
+    They go to the warehouse at ``location``, by default a new one. The star is the one there, or
+    else that of ``data_dir``. Only if neither has one is it built, for ``period`` and the next.
+    """
+    target = Warehouse(spark, location) if location else Warehouse.scratch(spark)
+    source = next(filter(published.reportable_fact, [target, Warehouse(spark, data_dir)]), None)
+    if source is None:
+        for month in (period, period.following):
+            metrics.append_period(target, read_domains(spark, data_dir), month)
+    published.publish_reports(source or target, top, into=target)
+    return published.read_reports(target)
+
+
+PUBLISH_REPORTS_SQL = f"""
+{WITH_BOTH_PERIODS}
+SELECT 'top_lgas' AS report, * FROM (FROM both_periods {_TOP_LGAS})
+UNION ALL BY NAME SELECT 'pupil_teacher_ratio' AS report, * FROM (FROM both_periods {_RATIOS})
+UNION ALL BY NAME
+SELECT 'health_vs_revenue' AS report, * FROM (FROM both_periods {_HEALTH_VS_REVENUE})"""
+
+
+def _lga_figures(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    given = Warehouse(spark, data_dir)
+    if published.reportable_fact(given):
+        return published.lga_figures(given, period)
+    return reports.lga_figures_of_domains(period_domains(spark, data_dir, period))
 
 
 def _period_warehouse(spark: SparkSession, data_dir: str, period: Period) -> Warehouse:

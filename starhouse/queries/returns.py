@@ -3,17 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starhouse.analytics.planning import teachers_short
+from starhouse.analytics.schools import with_overall_rank
 from starhouse.operators import returns as operators
-from starhouse.plans import returns
+from starhouse.operators.audits import file_verdicts, repeated_files
+from starhouse.operators.joins import lookup, stack
+from starhouse.plans import layers, restatement, returns
+from starhouse.plans.education import STAGING
 from starhouse.queries import _sql as sql
-from starhouse.queries._inputs import current, landed
+from starhouse.queries._inputs import YEAR, current, landed
+from starhouse.queries.quality import FIND_REPEATED_FILES_SQL, GATE_SOURCE_FILES_SQL
 from starhouse.queries.staging import STAGE_EDUCATION_SQL
-from starhouse.schemas import EDUCATION, INDICATORS, RETURN_FIELDS
+from starhouse.schemas import EDUCATION, INDICATORS, RETURN_FIELDS, RETURN_KEY
+from starhouse.session import side_by_side
 from starhouse.sources.extracts import read_extract
 from starhouse.sources.warehouse import Warehouse
 
 _RETURN_COLUMNS = (*EDUCATION.names, *INDICATORS)
+_RESTATED = (
+    "school_name",
+    "school_type",
+    "ownership",
+    "year",
+    "enrollment_total",
+    "teachers_total",
+    "student_teacher_ratio",
+    "submission_id",
+)
 
 CLEAN_CORRECTIONS_SQL = sql.with_indicators(
     sql.cleaned_returns("SELECT DISTINCT * FROM education_corrections")
@@ -85,6 +103,83 @@ SELECT {", ".join(_RETURN_COLUMNS)}, submission_id, 'inserted'
 FROM latest ANTI JOIN target USING (lga, school_name, year)"""
 
 
+def restate_education_star(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Store the current returns as a star and carry the corrections into it.
+
+    Returns the fact looked up, with each school's rank and lack of teachers as they now stand.
+    """
+    warehouse = Warehouse.scratch(spark)
+    restatement.load_returns(warehouse, current(spark, data_dir))
+    restatement.restate(warehouse, read_extract(spark, data_dir, "education_corrections"))
+    ranked = with_overall_rank(restatement.read_returns(warehouse))
+    lack = teachers_short(year).alias("teachers_short")
+    return ranked.select("school_key", "lga_name", *_RESTATED, "overall_rank", lack)
+
+
+# A school's key depends on the load that first brought it, so this states all but those keys.
+RESTATED_STAR_WITHOUT_KEYS_SQL = f"""
+SELECT lga AS lga_name, {", ".join(_RESTATED)},
+    CASE WHEN student_teacher_ratio IS NOT NULL THEN
+        rank() OVER (PARTITION BY year ORDER BY student_teacher_ratio DESC NULLS LAST)
+    END AS overall_rank,
+    CASE WHEN year = {YEAR} AND ownership = 'Public' AND enrollment_total > 0
+        AND teachers_total >= 0
+        THEN greatest((enrollment_total + 24) // 25 - teachers_total, 0) END AS teachers_short
+FROM ({MERGE_CORRECTIONS_SQL})
+WHERE length(lga) <= 50"""
+
+
+def withdraw_deliveries(
+    spark: SparkSession, data_dir: str, files: DataFrame | None = None
+) -> DataFrame:
+    """Take files back out of a warehouse, and return what became of each current return.
+
+    ``files`` has their ``source_file``. By default they are those with a missing or overlong area,
+    and those that repeat another file. A return is kept, restored from another file, or removed.
+    """
+    warehouse = Warehouse.scratch(spark)
+    raw = layers.land_domains(warehouse, {"education": landed(spark, data_dir)})["education"]
+    steps = {
+        "staged": lambda: layers.stage(warehouse, "education"),
+        "current": lambda: returns.store_current_returns(warehouse),
+    }
+    side_by_side(spark, steps)
+    if files is None:
+        refused = file_verdicts(warehouse.read(STAGING)).where(~F.col("accepted"))
+        files = stack([refused, repeated_files(raw)])
+    before = warehouse.read(returns.CURRENT_RETURNS).withColumnRenamed("source_file", "earlier")
+
+    returns.withdraw_files(warehouse, files)
+
+    now, is_kept = F.col("source_file"), F.col("source_file").eqNullSafe(F.col("earlier"))
+    after = warehouse.read(returns.CURRENT_RETURNS)
+    outcome = F.when(is_kept, "kept").when(now.isNull(), "removed").otherwise("restored")
+    return lookup(before.select(*RETURN_KEY, "earlier"), after, RETURN_KEY, "left").select(
+        *RETURN_KEY,
+        outcome.alias("outcome"),
+        F.when(~is_kept, F.col("earlier")).alias("withdrawn_file"),
+        "source_file",
+        "enrollment_total",
+        "teachers_total",
+    )
+
+
+WITHDRAW_DELIVERIES_SQL = f"""
+WITH withdrawn AS (
+    SELECT source_file FROM ({GATE_SOURCE_FILES_SQL}) WHERE NOT accepted
+    UNION SELECT source_file FROM ({FIND_REPEATED_FILES_SQL})),
+remaining AS (FROM education_raw ANTI JOIN withdrawn USING (source_file))
+SELECT lga, school_name, year,
+    CASE WHEN withdrawn.source_file IS NULL THEN 'kept'
+         WHEN now.source_file IS NULL THEN 'removed' ELSE 'restored' END AS outcome,
+    withdrawn.source_file AS withdrawn_file,
+    now.source_file, now.enrollment_total, now.teachers_total
+FROM ({CURRENT_SCHOOL_RETURNS_SQL}) before
+LEFT JOIN withdrawn ON before.source_file = withdrawn.source_file
+LEFT JOIN ({CURRENT_SCHOOL_RETURNS_SQL.replace("education_raw", "remaining")}) now
+    USING (lga, school_name, year)"""
+
+
 def correction_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit trail of every field that a correction changed, with its old and new value."""
     corrections = read_extract(spark, data_dir, "education_corrections")

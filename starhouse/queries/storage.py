@@ -38,7 +38,7 @@ def scan_query(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFram
     layers.stage(warehouse, "health", landed(spark, data_dir, "health"))
     statement = """
         SELECT lga, sum(health_staff) AS health_staff
-        FROM staging.health_clean WHERE year = :year GROUP BY lga"""
+        FROM staging_health_clean WHERE year = :year GROUP BY lga"""
     return warehouse.sql(statement, {"year": year})
 
 
@@ -86,14 +86,14 @@ TRUNCATE_RELOAD_SQL = DIM_LGA_SQL
 def insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the registered areas' monthly revenue into the typed fact; the rest stays null."""
     revenue = staged(spark, data_dir, "revenue").dropna(subset="year_month")
+    warehouse = _warehouse_with_dimensions(spark, data_dir)
     monthly = (
-        lookup_lga(revenue, read_extract(spark, data_dir, "lga_register"))
+        lookup_lga(revenue, warehouse.read(CONFORMED_DIM_LGA.name))
         .groupBy("lga_key", period_key("year_month").alias("date_key"))
         .agg(F.sum("total_revenue").alias("total_revenue"))
     )
-    table = Warehouse.scratch(spark).table(FACT_LGA_MONTH.name).declare(FACT_LGA_MONTH.schema)
-    table.append(monthly)
-    return table.read()
+    layers.append_fact(warehouse, FACT_LGA_MONTH, monthly.hint("rebalance", "date_key"))
+    return warehouse.read(FACT_LGA_MONTH.name)
 
 
 INSERT_SELECT_SQL = f"""
@@ -125,11 +125,8 @@ WHERE length(lga) <= 50"""
 
 def create_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare a star and fill its dimensions, ready for a first fact; returns each table's rows."""
-    warehouse = Warehouse.scratch(spark)
-    tables = {t: warehouse.declare(t) for t in (FACT_LGA_MONTH, *FACT_LGA_MONTH.dimensions)}
-    tables[CONFORMED_DIM_LGA].append(read_extract(spark, data_dir, "lga_register"))
-    revenue = with_period(cleaned(spark, data_dir, "revenue"))
-    tables[DIM_MONTH].append(dimensions.months_mentioned(revenue))
+    warehouse = _warehouse_with_dimensions(spark, data_dir)
+    warehouse.declare(FACT_LGA_MONTH)
     return _inventory(warehouse)
 
 
@@ -154,5 +151,15 @@ SELECT 'landing.revenue_raw' AS stage, count(*) AS row_count FROM revenue_raw
 UNION ALL SELECT 'staging.revenue_clean', count(*) FROM ({STAGE_REVENUE_SQL})"""
 
 
+def _warehouse_with_dimensions(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    members = {
+        CONFORMED_DIM_LGA: read_extract(spark, data_dir, "lga_register"),
+        DIM_MONTH: dimensions.months_mentioned(with_period(cleaned(spark, data_dir, "revenue"))),
+    }
+    layers.extend_dimensions(warehouse, members)
+    return warehouse
+
+
 def _inventory(warehouse: Warehouse) -> DataFrame:
     return row_counts({name: warehouse.read(name) for name in warehouse.table_names()})

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starhouse.plans.education import LANDING, STAGING
 from starhouse.plans.returns import CURRENT_RETURNS
 from starhouse.queries import _sql as sql
-from starhouse.queries._inputs import YEAR, delivered_files
+from starhouse.queries._inputs import YEAR
 from starhouse.queries.landing import INGEST_EDUCATION_SQL
 from starhouse.queries.quality import STAGED_KEYS_SQL
 from starhouse.queries.returns import CLEAN_CORRECTIONS_SQL, LATEST_CORRECTIONS_SQL
 from starhouse.queries.staging import STAGE_EDUCATION_SQL
 from starhouse.schemas import DIM_SCHOOL
+from starhouse.session import scratch_path
+from starhouse.sources.csv_files import write_deliveries
 from starhouse.sources.extracts import read_domains, read_extract
 from starhouse.sources.warehouse import Warehouse
 from starhouse.streaming import corrections, education, ingest, readiness
@@ -25,11 +26,12 @@ BATCHES = 3
 
 def stream_ingest_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the CSV files of a watched folder, each exactly once; returns the landing table."""
-    warehouse = Warehouse.scratch(spark)
-    folder = delivered_files(spark, data_dir)
-    files = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-    files_per_batch = max(math.ceil(len(files) / BATCHES), 1)
-    ingest.watch_folder(warehouse, folder, files_per_batch=files_per_batch).awaitTermination()
+    warehouse, folder = Warehouse.scratch(spark), scratch_path(spark, "deliveries")
+    lines = read_extract(spark, data_dir, "education_csv")
+    for wave in range(BATCHES):
+        arriving = lines.where(F.pmod(F.xxhash64("source_file"), BATCHES) == wave)
+        write_deliveries(arriving, f"{folder}/{wave}")
+        ingest.watch_folder(warehouse, folder).awaitTermination()
     return warehouse.read(LANDING)
 
 
@@ -75,7 +77,7 @@ def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     submissions = _feed(spark, data_dir, "education_corrections")
     corrections.apply_corrections(warehouse, submissions).awaitTermination()
-    return warehouse.read(CURRENT_RETURNS).drop("outcome")
+    return warehouse.read(CURRENT_RETURNS).drop("source_file", "outcome")
 
 
 STREAM_APPLY_CORRECTIONS_SQL = LATEST_CORRECTIONS_SQL

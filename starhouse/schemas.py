@@ -44,6 +44,7 @@ SCHOOL_KEY = ("lga", "school_name")
 RETURN_KEY = (*SCHOOL_KEY, "year")
 RETURN_FIELDS = ("school_type", "ownership", *COUNTS)
 SCHOOL_ATTRIBUTES = ("school_name", "school_type", "ownership", "lga_name")
+FACILITY_ATTRIBUTES = ("facility_name", "facility_type", "ownership", "lga_name")
 
 # What each domain contributes to the three-domain fact.
 DOMAIN_MEASURES = {
@@ -78,7 +79,9 @@ EDUCATION_LANDING = StructType(EDUCATION.fields + _text("source_file"))
 CORRECTIONS = StructType(
     _whole("submission_id") + [StructField("submitted_at", TimestampType())] + EDUCATION.fields
 )
-CORRECTED_RETURNS = StructType(CORRECTIONS.fields + _real(*INDICATORS) + _text("outcome"))
+CORRECTED_RETURNS = StructType(
+    CORRECTIONS.fields + _real(*INDICATORS) + _text("source_file", "outcome")
+)
 CSV_LINES = StructType(_text("source_file") + _whole("line_no") + _text("line_text"))
 HEALTH = StructType(
     _text("lga", "facility_name", "facility_type", "ownership")
@@ -90,7 +93,10 @@ REVENUE = StructType(
 
 # Each domain's records as they are delivered, and as they are landed.
 RECORD_SCHEMAS = {"education": EDUCATION, "health": HEALTH, "revenue": REVENUE}
-LANDING_SCHEMAS = {**RECORD_SCHEMAS, "education": EDUCATION_LANDING}
+LANDING_SCHEMAS = {
+    domain: StructType(schema.fields + _text("source_file"))
+    for domain, schema in RECORD_SCHEMAS.items()
+}
 
 
 @dataclass(frozen=True, eq=False)
@@ -171,4 +177,57 @@ FACT_LGA_MONTH = StarTable(
     partition_by="date_key",
 )
 
-FACTS = (FACT_EDUCATION, FACT_METRICS, FACT_LGA_MONTH)
+# The star of current returns. A correction may change a school's key, but never its area and name.
+FACT_RETURNS = StarTable(
+    "dwh.fact_returns",
+    StructType(FACT_EDUCATION.schema.fields + _text("school_name") + CORRECTIONS.fields[:2]),
+    primary_key=("lga_key", "school_name", "date_key"),
+    required=("school_key",),
+    dimensions=(DIM_SCHOOL, CONFORMED_DIM_LGA, DIM_YEAR),
+    partition_by="date_key",
+)
+
+# One fact for each domain at its own grain, around the register of areas.
+DIM_FACILITY = StarTable(
+    "dwh.dim_facility",
+    StructType(_whole("facility_key") + _text(*FACILITY_ATTRIBUTES)),
+    primary_key=("facility_key",),
+    required=("facility_name", "lga_name"),
+    widths={"lga_name": LGA_WIDTH},
+)
+
+
+def _domain_fact(name: str, measures: list[StructField], *dimensions: StarTable) -> StarTable:
+    keys = tuple(dimension.key for dimension in dimensions)
+    schema = StructType(_whole(*keys) + measures)
+    return StarTable(name, schema, required=keys, dimensions=dimensions, partition_by="date_key")
+
+
+DOMAIN_FACTS = {
+    "education": _domain_fact(
+        "dwh.fact_school", FACT_EDUCATION.schema.fields[3:], *FACT_RETURNS.dimensions
+    ),
+    "health": _domain_fact(
+        "dwh.fact_facility",
+        _whole("doctors", "nurses", "bed_capacity", "health_staff"),
+        DIM_FACILITY,
+        CONFORMED_DIM_LGA,
+        DIM_YEAR,
+    ),
+    "revenue": _domain_fact(
+        "dwh.fact_revenue",
+        _whole("igr_collected", "federal_allocation", "total_revenue"),
+        CONFORMED_DIM_LGA,
+        DIM_MONTH,
+    ),
+}
+
+# The facts that share their dimensions, and so may share a warehouse.
+STARS = (
+    (FACT_EDUCATION,),
+    (FACT_METRICS,),
+    (FACT_LGA_MONTH,),
+    (FACT_RETURNS,),
+    tuple(DOMAIN_FACTS.values()),
+)
+FACTS = tuple(fact for star in STARS for fact in star)

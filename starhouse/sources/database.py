@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starhouse.operators.ordering import number_rows
 from starhouse.session import is_single_process
@@ -81,9 +82,9 @@ class Database:
                 )
         if not numbered:
             return rows
-        appended = rows.where(rows[ROW_NUMBER].isNull())
-        loaded_once = rows.where(rows[ROW_NUMBER].isNotNull()).distinct()
-        return loaded_once.unionByName(appended).drop(ROW_NUMBER)
+        # Rows that were appended have no number, and each of them counts.
+        own_mark = F.when(rows[ROW_NUMBER].isNull(), F.monotonically_increasing_id())
+        return rows.withColumn("_appended", own_mark).distinct().drop(ROW_NUMBER, "_appended")
 
     def _write(self, df: DataFrame, table: str, mode: str) -> None:
         settings = {"batchsize": "10000", "numPartitions": str(self.connections), **self.properties}

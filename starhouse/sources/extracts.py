@@ -15,7 +15,9 @@ EXTRACT_SCHEMAS = {
     "education_csv": schemas.CSV_LINES,
     "education_corrections": schemas.CORRECTIONS,
     "health_raw": schemas.HEALTH,
+    "health_csv": schemas.CSV_LINES,
     "revenue_raw": schemas.REVENUE,
+    "revenue_csv": schemas.CSV_LINES,
     "lga_register": schemas.DIM_LGA.schema,
 }
 

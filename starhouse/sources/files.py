@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 # How Spark spells a null or empty value in the name of a partition's folder.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_HIDDEN = re.compile(r"(?!.*\.crc$|_SUCCESS$)(?:\..*|_[^=]*)", re.DOTALL)
+
 
 def escape_glob(path: str) -> str:
     """Keep Hadoop from reading brackets and wildcards in a folder's name as a pattern."""
@@ -37,10 +39,22 @@ class Folder:
         """The names of the entries that match a glob pattern, in order."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others."""
-        entries = self._matches(pattern)
-        return entries[-1].getPath().getName() if entries else None
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._hadoop_path(self.path, name))
+
+    def hidden_entries(self) -> list[str]:
+        """The names at or under this path, which may be a pattern, that Spark's readers pass over.
+
+        Empty files and what Spark's own writers leave behind don't count.
+        """
+        found, level = [], self.path
+        entries = self._system.globStatus(self._hadoop_path(level)) or ()
+        while self._system.globStatus(self._hadoop_path(level)):
+            filled = (entry for entry in entries if entry.isDirectory() or entry.getLen())
+            found += filter(_HIDDEN.fullmatch, (entry.getPath().getName() for entry in filled))
+            entries = self._system.globStatus(self._hadoop_path(f"{level}/[_.]*")) or ()
+            level += "/*"
+        return found
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._hadoop_path(self.path, name))

@@ -8,18 +8,23 @@ retention job what may go. A table has one writer at a time.
 
 from __future__ import annotations
 
+import bisect
 import dataclasses
 import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starhouse.functions.text import quoted_name
 from starhouse.sources.files import Folder, escape_glob
 
+# Looks at rows that are written but not yet part of a table, and raises to keep them out.
+Audit = Callable[[DataFrame], None]
+
 
 class MissingTable(LookupError):
     """The table was never written, or has been dropped."""
@@ -43,14 +48,19 @@ class Listing:
     partition_by: str | None = None
     folders: list[str] = dataclasses.field(default_factory=list)
     last_batches: Mapping[str, int] = dataclasses.field(default_factory=dict)
+    # A column of surrogate keys, and the highest that was ever written to it.
+    key: str | None = None
+    highest_key: int = 0
+    # What a load wants its successors to know.
+    notes: Mapping[str, Any] = dataclasses.field(default_factory=dict)
 
     @property
     def schema(self) -> str:
-        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
+        return ", ".join(f"{quoted_name(name)} {kind}" for name, kind in self.columns.items())
 
     def emptied(self, **changes: object) -> Listing:
-        fresh = {"generation": self.generation + 1, "folders": [], "last_batches": {}}
-        return dataclasses.replace(self, **fresh, **changes)
+        fresh = {"folders": [], "last_batches": {}, "highest_key": 0, "notes": {}}
+        return dataclasses.replace(self, generation=self.generation + 1, **{**fresh, **changes})
 
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.last_batches.get(batch.stream) == batch.number
@@ -69,8 +79,18 @@ class Table:
         self._listings = Folder(spark, f"{path}/_listings")
 
     def listing(self) -> Listing:
-        name = self._listings.last_name("*.json")
-        return Listing(**json.loads(self._listings.read_text(name))) if name else Listing()
+        """The latest listing. Versions have no gaps, so a few probes find it among any number."""
+
+        def is_unwritten(version: int) -> bool:
+            return not self._listings.has(_listing_name(version))
+
+        beyond = 1
+        while not is_unwritten(beyond):
+            beyond *= 2
+        last = bisect.bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unwritten) - 1
+        if not last:
+            return Listing()
+        return Listing(**json.loads(self._listings.read_text(_listing_name(last))))
 
     def exists(self) -> bool:
         return bool(self.listing().columns)
@@ -78,68 +98,86 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as of now. Later writes don't change the returned frame."""
         listing = self._existing()
-        if not listing.folders:
-            return _conform(self.spark.range(0).select(), listing.columns).limit(0)
-        return (
-            self.spark.read.schema(listing.schema)
-            .option("basePath", self.path)
-            .parquet(*(escape_glob(f"{self.path}/{folder}") for folder in listing.folders))
-            .selectExpr(*(f"`{name}`" for name in listing.columns))
-        )
+        return self._scan(listing, listing.folders)
 
     def follow(self) -> DataFrame:
-        """A stream of the rows written to this unpartitioned table since it was last emptied.
+        """The rows that this unpartitioned table has now, as a stream.
 
-        A retried load or a rewrite sends its rows again, so this is for readers that drop repeats.
+        To keep up, run a query over a new such stream from time to time: it goes on from where the
+        last one ended. A rewrite sends its rows again, so this is for readers that drop repeats.
         """
         listing = self._existing()
         if listing.partition_by:
             raise ValueError(f"The table at {self.path} is partitioned and cannot be followed.")
-        return self.spark.readStream.schema(listing.schema).parquet(
-            f"{escape_glob(self.path)}/_load=g{listing.generation}-*", recursiveFileLookup=True
-        )
+        committed = f"{escape_glob(self.path)}/{{{','.join(listing.folders) or '_load='}}}"
+        reader = self.spark.readStream.schema(listing.schema)
+        return reader.parquet(committed, recursiveFileLookup=True)
+
+    def highest_key(self, key: str) -> int:
+        """A number that no key exceeds, at least 0. If declared, the key needs no scan for this."""
+        listing = self._existing()
+        if listing.key == key:
+            return listing.highest_key
+        return max(self.read().agg(F.max(key)).first()[0] or 0, 0)
 
-    def declare(self, schema: StructType, partition_by: str | None = None) -> Table:
+    def declare(
+        self, schema: StructType, partition_by: str | None = None, key: str | None = None
+    ) -> Table:
         """Create the table empty, with fixed column types, unless it exists."""
         listing = self.listing()
         if not listing.columns:
-            self._commit(listing, columns=_column_types(schema), partition_by=partition_by)
+            self._commit(listing, columns=_column_types(schema), partition_by=partition_by, key=key)
         return self
 
-    def replace(self, df: DataFrame, partition_by: str | None = None) -> int:
-        """Replace the rows and the schema."""
-        layout = {"columns": _column_types(df.schema), "partition_by": partition_by}
-        return self._overwrite(df, self.listing().emptied(**layout))
+    def annotate(self, **notes: object) -> None:
+        """Keep notes with the table until it is emptied or replaced."""
+        listing = self._to_extend()
+        self._commit(listing, notes={**listing.notes, **notes})
+
+    def replace(
+        self,
+        df: DataFrame,
+        partition_by: str | None = None,
+        audit: Audit | None = None,
+        **notes: object,
+    ) -> int:
+        """Replace the rows, the schema and the notes."""
+        layout = {"columns": _column_types(df.schema), "partition_by": partition_by, "key": None}
+        return self._overwrite(df, self.listing().emptied(**layout, notes=notes), audit)
 
     def rewrite(self, transform: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int:
         """Store the rows anew in one folder. Streams that feed the table keep their progress."""
         listing = self._existing()
         return self._overwrite(transform(self.read()), listing)
 
-    def append(self, df: DataFrame, batch: Batch | None = None) -> int:
+    def append(self, df: DataFrame, batch: Batch | None = None, audit: Audit | None = None) -> int:
         """Add rows, matching columns by name. An absent table takes the schema of ``df``."""
-        listing = self.listing()
+        listing = self._to_extend()
         if listing.holds(batch):
             return 0
         if not listing.columns:
             listing = dataclasses.replace(listing, columns=_column_types(df.schema))
-        written, rows = self._write(df, listing)
+        listing, written, rows = self._write(df, listing, audit)
         self._commit(listing, batch, folders=listing.folders + written)
         return rows
 
     def replace_partitions(
-        self, df: DataFrame, also_empty: Iterable[int] = (), batch: Batch | None = None
+        self,
+        df: DataFrame,
+        also_empty: Iterable[int] = (),
+        batch: Batch | None = None,
+        audit: Audit | None = None,
     ) -> int:
         """Replace the partitions that ``df`` has rows for, and leave the others' files alone.
 
         The partitions in ``also_empty`` lose their old rows even if ``df`` brings no new ones.
         """
-        listing = self._existing()
-        if not listing.partition_by:
+        if not self._existing().partition_by:
             raise ValueError(f"The table at {self.path} has no partitions.")
+        listing = self._to_extend()
         if listing.holds(batch):
             return 0
-        written, rows = self._write(df, listing)
+        listing, written, rows = self._write(df, listing, audit)
         replaced = {_partition_of(folder) for folder in written}
         replaced.update(f"{listing.partition_by}={value}" for value in also_empty)
         kept = [folder for folder in listing.folders if _partition_of(folder) not in replaced]
@@ -149,14 +187,14 @@ class Table:
     def truncate(self) -> None:
         """Empty the table and keep its schema."""
         listing = self._existing()
-        if listing.folders or listing.last_batches:
+        if listing.folders or listing.last_batches or listing.highest_key or listing.notes:
             self._commit(listing.emptied())
 
     def drop(self) -> None:
         """Forget the rows and the schema."""
         listing = self.listing()
         if listing.columns:
-            self._commit(listing.emptied(columns={}, partition_by=None))
+            self._commit(listing.emptied(columns={}, partition_by=None, key=None))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which no new reader will open."""
@@ -170,30 +208,56 @@ class Table:
             raise MissingTable(f"There is no table at {self.path}.")
         return listing
 
-    def _overwrite(self, df: DataFrame, listing: Listing) -> int:
-        written, rows = self._write(df, listing)
+    def _to_extend(self) -> Listing:
+        """The listing for a write that keeps the rows already there."""
+        return self.listing()
+
+    def _scan(self, listing: Listing, folders: list[str]) -> DataFrame:
+        if not folders:
+            return _conform(self.spark.range(0).select(), listing.columns).limit(0)
+        return (
+            self.spark.read.schema(listing.schema)
+            .option("basePath", self.path)
+            .parquet(*(escape_glob(f"{self.path}/{folder}") for folder in folders))
+            .selectExpr(*map(quoted_name, listing.columns))
+        )
+
+    def _overwrite(self, df: DataFrame, listing: Listing, audit: Audit | None = None) -> int:
+        listing, written, rows = self._write(df, listing, audit)
         self._commit(listing, folders=written)
         return rows
 
-    def _write(self, df: DataFrame, listing: Listing) -> tuple[list[str], int]:
-        """Write to a new folder, and return the folders that hold rows and the number of rows."""
+    def _write(
+        self, df: DataFrame, listing: Listing, audit: Audit | None
+    ) -> tuple[Listing, list[str], int]:
+        """Write to a new folder; returns the listing to commit, the new folders and their rows."""
         load = f"_load=g{listing.generation}-v{listing.version + 1}-{uuid.uuid4().hex[:12]}"
         path = f"{self.path}/{load}"
         tally = Observation()
-        counted = _conform(df, listing.columns).observe(tally, F.count("*").alias("rows"))
-        counted.write.parquet(path, partitionBy=listing.partition_by)
-        rows = tally.get["rows"]
-        if not listing.partition_by:
-            return [load] if rows else [], rows
-        partitions = Folder(self.spark, path).names(f"{listing.partition_by}=*")
-        return [f"{load}/{partition}" for partition in partitions], rows
+        measures = F.count("*").alias("rows"), F.max(listing.key or F.lit(0)).alias("highest")
+        _conform(df, listing.columns).observe(tally, *measures).write.parquet(
+            path, partitionBy=listing.partition_by
+        )
+        found = tally.get
+        written = [load] if found["rows"] else []
+        if listing.partition_by:
+            partitions = Folder(self.spark, path).names(f"{listing.partition_by}=*")
+            written = [f"{load}/{partition}" for partition in partitions]
+        if audit and written:
+            audit(self._scan(listing, written))
+        highest = max(listing.highest_key, found["highest"] or 0)
+        return dataclasses.replace(listing, highest_key=highest), written, found["rows"]
 
     def _commit(self, listing: Listing, batch: Batch | None = None, **changes: object) -> None:
         if batch:
             changes["last_batches"] = {**listing.last_batches, batch.stream: batch.number}
         latest = dataclasses.replace(listing, version=listing.version + 1, **changes)
         text = json.dumps(dataclasses.asdict(latest), indent=1)
-        self._listings.create_text(f"{latest.version:010d}.json", text)
+        self._listings.create_text(_listing_name(latest.version), text)
+
+
+def _listing_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 def _column_types(schema: StructType) -> dict[str, str]:
@@ -209,5 +273,6 @@ def _conform(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     given = set(df.columns)
     if unknown := sorted(given - set(columns)):
         raise ValueError(f"The table has no column named {', '.join(unknown)}.")
-    values = {name: f"`{name}`" if name in given else "NULL" for name in columns}
-    return df.selectExpr(*(f"CAST({values[c]} AS {t}) AS `{c}`" for c, t in columns.items()))
+    values = {name: quoted_name(name) if name in given else "NULL" for name in columns}
+    casts = (f"CAST({values[c]} AS {kind}) AS {quoted_name(c)}" for c, kind in columns.items())
+    return df.selectExpr(*casts)

@@ -2,27 +2,21 @@
 
 from __future__ import annotations
 
-import itertools
 import re
-import threading
 from collections.abc import Iterable, Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.schemas import StarTable
 from starhouse.session import scratch_path
-from starhouse.sources.files import NULL_PARTITION, Folder, escape_glob
-from starhouse.sources.table import Table
+from starhouse.sources.amendments import AmendableTable
+from starhouse.sources.files import Folder
 
 # Rows as delivered, rows cleaned, the stars, rows set aside, and datasets for display.
 LAYERS = ("landing", "staging", "dwh", "quarantine", "marts")
 
 _TABLE_NAME = re.compile(rf"({'|'.join(LAYERS)})\.([a-z][a-z0-9_]*)")
 
-# Keeps one thread from repointing the views while another resolves a statement against them.
-_CATALOG_LOCK = threading.Lock()
-
 
 class Warehouse:
     """Tables named ``layer.table``. The location holds all state, so any session can open it.
@@ -39,18 +33,21 @@ class Warehouse:
         """A new, empty warehouse under the cluster's shared folder."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str) -> AmendableTable:
         parts = _TABLE_NAME.fullmatch(name)
         if not parts:
             raise ValueError(f"{name!r} is not of the form layer.table with a layer in {LAYERS}.")
-        return Table(self.spark, f"{self.location}/{parts[1]}/{parts[2]}")
+        return AmendableTable(self.spark, f"{self.location}/{parts[1]}/{parts[2]}")
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def declare(self, star_table: StarTable) -> Table:
+    def declare(self, star_table: StarTable) -> AmendableTable:
         """The stored form of a dimension or fact, created empty if it is absent."""
-        return self.table(star_table.name).declare(star_table.schema, star_table.partition_by)
+        table = self.table(star_table.name)
+        key = star_table.key if len(star_table.primary_key) == 1 else None
+        table.declare(star_table.schema, star_table.partition_by, key)
+        return table
 
     def table_names(self, layers: Iterable[str] = LAYERS) -> list[str]:
         return [name for name in self._names_ever_used(layers) if self.table(name).exists()]
@@ -66,34 +63,33 @@ class Warehouse:
         return [folder for table in tables for folder in table.unused_folders()]
 
     def publish(self, prefix: str = "") -> None:
-        """Offer each table's present rows to SQL as the catalog view ``layer.table``.
+        """Offer each table's present rows to this session's SQL as the view ``layer_table``.
 
-        Views own no files, so dropping them loses nothing. ``prefix`` goes before the layer names
-        and keeps two warehouses in one catalog apart.
+        The views are temporary, so nothing is left in a shared catalog. ``prefix`` goes before
+        their names and lets one statement use two warehouses.
         """
         for name in self._names_ever_used(LAYERS):
-            self._publish_table(name, prefix)
+            table, view = self.table(name), prefix + name.replace(".", "_")
+            if table.exists():
+                table.read().createOrReplaceTempView(view)
+            else:
+                self.spark.catalog.dropTempView(view)
+
+    def in_own_session(self) -> Warehouse:
+        """This warehouse, published in a new session with the same settings and no other views."""
+        session = self.spark.newSession()
+        for name, value in self.spark.conf.getAll.items() - session.conf.getAll.items():
+            session.conf.set(name, value)
+        own = Warehouse(session, self.location)
+        own.publish()
+        return own
 
     def sql(self, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-        """Run an analyst's statement over the tables; ``:name`` markers take ``parameters``.
+        """Run an analyst's statement over the tables as they are now, named like ``dwh_dim_lga``.
 
-        The tables that the statement mentions are published first, so it sees their latest rows.
+        ``:name`` markers take ``parameters``. The names mean nothing outside the statement.
         """
-        words = set(re.findall(r"\w+", statement.lower()))
-        with _CATALOG_LOCK:
-            for name in self._names_ever_used(LAYERS):
-                if name.partition(".")[2] in words:
-                    self._publish_table(name)
-            return self.spark.sql(statement, args=dict(parameters or {}))
-
-    def _publish_table(self, name: str, prefix: str = "") -> None:
-        layer, table = name.partition(".")[0], self.table(name)
-        home = _sql_text(f"{self.location}/_catalog/{layer}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION {home}")
-        if table.exists():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS {_select(table)}")
-        else:
-            self.spark.sql(f"DROP VIEW IF EXISTS {prefix}{name}")
+        return self.in_own_session().spark.sql(statement, args=dict(parameters or {}))
 
     def _names_ever_used(self, layers: Iterable[str]) -> list[str]:
         names = (
@@ -102,27 +98,3 @@ class Warehouse:
             for entry in Folder(self.spark, f"{self.location}/{layer}").names("*")
         )
         return [name for name in names if _TABLE_NAME.fullmatch(name)]
-
-
-def _select(table: Table) -> str:
-    """A statement that reads what ``table.read()`` does, with one branch for each load."""
-    listing = table.listing()
-    if not listing.folders:
-        nulls = ", ".join(f"CAST(NULL AS {t}) AS `{c}`" for c, t in listing.columns.items())
-        return f"SELECT {nulls} LIMIT 0"
-    columns = ", ".join(f"CAST(`{c}` AS {t}) AS `{c}`" for c, t in listing.columns.items())
-    branches = []
-    for load, folders in itertools.groupby(listing.folders, lambda f: f.partition("/")[0]):
-        branch = f"SELECT {columns} FROM parquet.`{escape_glob(table.path)}/{load}`"
-        if listing.partition_by:
-            values = [folder.rpartition("=")[2] for folder in folders]
-            branch += (
-                f" WHERE coalesce(string(`{listing.partition_by}`), '{NULL_PARTITION}')"
-                f" IN ({', '.join(_sql_text(unquote(value)) for value in values)})"
-            )
-        branches.append(branch)
-    return " UNION ALL ".join(branches)
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

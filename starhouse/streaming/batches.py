@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starhouse.session import scratch_path
+from starhouse.session import STATE_ON_DISK, scratch_path
 from starhouse.sources.table import Batch, Table
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def replay(stored: DataFrame, batches: int = 3) -> DataFrame:
     """Stored rows as a stream of about ``batches`` micro-batches, for backfills and rehearsals."""
@@ -19,10 +23,11 @@ def replay(stored: DataFrame, batches: int = 3) -> DataFrame:
     folder = scratch_path(spark, "replay")
     wave = F.monotonically_increasing_id() % batches
     stored.withColumn("wave", wave).write.parquet(folder, partitionBy="wave")
-    files = spark.read.schema(stored.schema).parquet(folder).inputFiles()
+    written = spark.read.schema(stored.schema).parquet(folder)
+    files = written.select("_metadata.file_path").distinct().count()
     return (
         spark.readStream.schema(stored.schema)
-        .option("maxFilesPerTrigger", max(math.ceil(len(files) / batches), 1))
+        .option("maxFilesPerTrigger", max(math.ceil(files / batches), 1))
         .parquet(folder, recursiveFileLookup=True)
     )
 
@@ -53,14 +58,30 @@ def start(
 
     With an ``interval`` such as ``"5 minutes"`` the query keeps running; without one it ends when
     it has caught up. After a stop the last batch may come again, so ``store`` must allow for that.
-    The stream starts over if ``table``, which it feeds, has since been emptied or replaced.
+    The stream starts over if ``table``, which it feeds, has since been emptied or replaced. Its
+    state is kept in RocksDB, unless the session names another store.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     run = f"{name}-{table.listing().generation}"
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, number: store(rows, Batch(run, number)))
-        .option("checkpointLocation", f"{table.path}/_streams/{run}")
-        .trigger(**trigger)
-        .start()
-    )
+    with _state_on_disk(stream.sparkSession):
+        return (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(lambda rows, number: store(rows, Batch(run, number)))
+            .option("checkpointLocation", f"{table.path}/_streams/{run}")
+            .trigger(**trigger)
+            .start()
+        )
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query keeps the settings that it starts with, so the session has them only meanwhile."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_ON_DISK[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starhouse.analytics.dashboard import combined_totals, school_figures, school_totals
@@ -12,6 +13,7 @@ from starhouse.plans.education import STAGING
 from starhouse.plans.layers import extend_dimension
 from starhouse.plans.merge import accumulate
 from starhouse.schemas import DIM_SCHOOL, SCHOOL_TEXT
+from starhouse.session import materialize_and_measure
 from starhouse.sources.table import Batch
 from starhouse.sources.warehouse import Warehouse
 from starhouse.streaming.batches import first_arrivals, start
@@ -45,14 +47,19 @@ def stage_returns(
 def extend_dim_school(
     warehouse: Warehouse, landed: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Give each newly seen school the next key. A repeated batch finds no new school."""
+    """Give each newly seen school the next key. A repeated batch finds no new school.
+
+    The stream remembers the schools that it has seen, so a batch of only those reads no table.
+    """
     table = warehouse.declare(DIM_SCHOOL)
 
-    def add_schools(returns: DataFrame, _: Batch) -> None:
-        extend_dimension(warehouse, DIM_SCHOOL, school_members(returns))
+    def add_schools(first_seen: DataFrame, _: Batch) -> None:
+        schools, count = materialize_and_measure(first_seen, F.count("*"))
+        if count:
+            extend_dimension(warehouse, DIM_SCHOOL, school_members(schools))
 
-    schools = clean_text(landed.select(*SCHOOL_TEXT))
-    return start(table, "extend_dim_school", schools, add_schools, interval)
+    first_seen = first_arrivals(clean_text(landed.select(*SCHOOL_TEXT)))
+    return start(table, "first_seen_schools", first_seen, add_schools, interval)
 
 
 def track_lga_metrics(

@@ -2,34 +2,44 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starhouse.plans.ingest import declare_landing, land_lines
-from starhouse.sources.csv_files import number_lines, scan_text
+from starhouse.operators.csv_records import parse_records
+from starhouse.plans.ingest import declare_landing, land_records
+from starhouse.schemas import RECORD_SCHEMAS
+from starhouse.sources.csv_files import hidden_files, number_lines, scan_text
 from starhouse.sources.table import Batch
 from starhouse.sources.warehouse import Warehouse
 from starhouse.streaming.batches import start
 
+log = logging.getLogger(__name__)
+
 
 def watch_folder(
-    warehouse: Warehouse,
-    folder: str,
-    domain: str = "education",
-    files_per_batch: int = 1000,
-    interval: str | None = None,
+    warehouse: Warehouse, folder: str, domain: str = "education", interval: str | None = None
 ) -> StreamingQuery:
     """Land each CSV file that appears in ``folder`` exactly once.
 
-    Files must appear whole, as they do when they are moved in. A domain has one watched folder,
-    which may have folders of its own.
+    Deliveries must appear whole, as they do when they are moved in. A batch takes all that have
+    appeared, so the parts of one land together. A name that starts with ``_`` or ``.`` marks a file
+    as still being written: it is reported, and landed once it is renamed. A domain has one watched
+    folder, which may have folders of its own.
     """
-    reader = warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default a file is ignored if it is a week older than the newest, as a late delivery can be.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = warehouse.spark.readStream.option("maxFileAge", "36500d")
+
+    def report_waiting_files() -> None:
+        for name in hidden_files(warehouse.spark, folder):
+            log.warning("%s in %s is not landed until it is renamed.", name, folder)
 
     def land(scanned: DataFrame, batch: Batch) -> None:
-        land_lines(warehouse, number_lines(scanned), domain, batch)
+        records = parse_records(number_lines(scanned), RECORD_SCHEMAS[domain])
+        land_records(warehouse, records, domain, batch)
+        report_waiting_files()
 
+    report_waiting_files()
     table = declare_landing(warehouse, domain)
     return start(table, f"watch_{domain}", scan_text(reader, folder), land, interval)

@@ -9,7 +9,7 @@ import duckdb
 import pyarrow.parquet as pq
 
 from starhouse.functions.periods import MONTH_NAMES
-from starhouse.schemas import EDUCATION
+from starhouse.schemas import EDUCATION, RECORD_SCHEMAS
 from starhouse.sources.extracts import EXTRACT_SCHEMAS
 from tests.helpers import arrow_table
 
@@ -70,6 +70,9 @@ DELIVERIES = {
         f"{MARK}Ñandú,2024",
         "back\\slash\rreturn,2024",
     ],
+    "returns at the end.csv": ["year,lga", "2024,Harbour\r", "\r"],
+    "return after a number.csv": ["lga,year", "Harbour,2024\r"],
+    "lone mark.csv": [MARK, "lga,year", "Harbour,2024"],
     "": ["lga", "Nameless File"],
     "header only.csv": [HEADER],
     "blank.csv": ["", None],
@@ -101,7 +104,7 @@ def awkward_extracts(seed=7):
     files = [f"returns_{number:02d}.csv" for number in range(60)]
     landed = [(*row, chance.choice(files)) for row in returns]
     resent = [(*row[:-1], again) for row in landed if row[-1] == files[3] for again in ("a", "z")]
-    return {
+    extracts = {
         "education_raw": _with_copies(chance, landed + resent),
         # Every other line number is missing.
         "education_csv": [
@@ -114,6 +117,22 @@ def awkward_extracts(seed=7):
         "revenue_raw": _with_copies(chance, _revenue(chance)),
         "lga_register": [(2**33, "Dissolved"), *((7 * n + 1, a) for n, a in enumerate(AREAS[:-2]))],
     }
+    for domain, schema in RECORD_SCHEMAS.items():
+        lines = _refiled(chance, schema.names, extracts[f"{domain}_raw"])
+        extracts[f"{domain}_csv"] = extracts.get(f"{domain}_csv", []) + lines
+    return extracts
+
+
+def _refiled(chance, header, landed):
+    """Three files that file some landed rows again, with changes and for new areas and years."""
+    pool, lines = [row[: len(header)] for row in chance.sample(landed, 25)], []
+    for name in ("_late.csv", "b.csv", "c.csv"):
+        rows = [_damaged(chance, row[0], row[1:-1], row[-1]) for row in pool]
+        rows += [("New Town", *rows[0][1:-1], 2030), rows[1], header]
+        records = (("" if v is None else str(v).replace("\n", " ") for v in row) for row in rows)
+        texts = [",".join(header), *(",".join(f'"{field}"' for field in row) for row in records)]
+        lines += [(name, number, text) for number, text in enumerate(texts, 1)]
+    return lines
 
 
 def _returns(chance):

@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -113,6 +114,11 @@ def final_plan(df):
     return executed_plan(df)
 
 
+def rows_stored_under(folder):
+    """The rows in all Parquet files that were ever written there."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 
@@ -122,7 +128,8 @@ def stop_before_commit(monkeypatch, table_name, skip=0):
     commit, remaining = Table._commit, [skip]
 
     def failing(table, listing, *args, **changes):
-        if table.path.endswith(table_name.replace(".", "/")) and changes.get("folders"):
+        path = table.path.removesuffix("/amendments")
+        if path.endswith(table_name.replace(".", "/")) and changes.get("folders"):
             remaining[0] -= 1
             if remaining[0] == -1:
                 raise Stop(table_name)

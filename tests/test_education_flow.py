@@ -10,15 +10,16 @@ from starhouse import Warehouse
 from starhouse.analytics import dashboard
 from starhouse.operators import csv_records
 from starhouse.operators.audits import education_build_counts
-from starhouse.operators.checks import enforce_constraints
+from starhouse.operators.checks import ConstraintViolation, enforce_constraints
 from starhouse.operators.dimensions import school_members
 from starhouse.operators.staging import preview, preview_education, stage_education
 from starhouse.plans import dashboard as stored
 from starhouse.plans import education, layers
+from starhouse.queries import dashboard as jobs
 from starhouse.schemas import DIM_SCHOOL, FACT_EDUCATION, INDICATORS
 from starhouse.sources.csv_files import read_lines
 from tests.extracts import HEADER
-from tests.helpers import Stop, bag, final_plan, landed, school, stop_before_commit, tuples
+from tests.helpers import Stop, bag, final_plan, frame, landed, school, stop_before_commit, tuples
 
 STAR = (FACT_EDUCATION, *FACT_EDUCATION.dimensions)
 
@@ -143,6 +144,38 @@ def test_a_year_is_added_once_and_rewrites_no_other(spark, warehouse, monkeypatc
     assert warehouse.read(FACT_EDUCATION.name).count() == 2
 
 
+@pytest.mark.parametrize("match", ["name", "full"])
+def test_a_reloaded_year_is_matched_as_the_star_was(warehouse, match):
+    load(warehouse, [school(), school("Vale")], match=match)
+    before = star_of(warehouse)
+    education.append_year(warehouse, 2024)
+    assert star_of(warehouse) == before
+
+
+def test_a_damaged_dimension_stops_the_load(spark, warehouse):
+    load(warehouse, [school(year=2023)])
+    warehouse.declare(DIM_SCHOOL).append(frame(spark, [(1, "Twin")], DIM_SCHOOL.schema))
+    before = star_of(warehouse)
+    layers.stage(warehouse, "education", landed(spark, [school("Cove")]))
+
+    with pytest.raises(ConstraintViolation, match=r"dim_school unique \(school_key\)"):
+        education.append_year(warehouse, 2024)
+
+    assert star_of(warehouse) == before
+
+
+def test_dashboard_jobs_read_a_stored_star_and_not_landing(spark, warehouse, delivery):
+    education.build_warehouse(warehouse, delivery, match="full")
+    warehouse.reset(["landing", "staging"])
+    tables = warehouse.table_names()
+
+    assert tuples(jobs.headline_metrics(spark, warehouse.location)) == [(3, 665, 113.5, "36.9%")]
+    assert tuples(jobs.lga_options(spark, warehouse.location, 2023)) == [("Moor", 1)]
+    assert jobs.school_detail(spark, warehouse.location).count() == 2
+    assert ("ratio_by_lga", "Vale", 300.0) in bag(jobs.refresh_dashboard(spark, warehouse.location))
+    assert warehouse.table_names() == tables
+
+
 def test_compaction_survives_a_stop_and_changes_no_staged_row(spark, warehouse, monkeypatch):
     returns = landed(spark, [school(), school(), school(None), school(None), school("harbour")])
     layers.land_domains(warehouse, {"education": returns})

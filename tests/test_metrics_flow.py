@@ -14,6 +14,7 @@ from starhouse.operators import facts
 from starhouse.operators.checks import ConstraintViolation, constraint_violations
 from starhouse.operators.dimensions import month_of
 from starhouse.plans import education, layers, metrics
+from starhouse.queries import metrics_star as jobs
 from starhouse.schemas import (
     CONFORMED_DIM_LGA,
     DIM_MONTH,
@@ -22,6 +23,7 @@ from starhouse.schemas import (
     METRICS,
     StarTable,
 )
+from starhouse.sources.table import Table
 from tests.helpers import (
     Stop,
     bag,
@@ -119,6 +121,76 @@ def test_a_period_is_added_once_and_leaves_the_earlier_one_alone(warehouse, reco
     assert warehouse.read(DIM_MONTH.name).count() == 2
 
 
+def test_landing_and_quarantine_keep_the_earlier_periods(spark, warehouse):
+    incomes = [income(), income(None), income(month="February"), income(None, year=2023)]
+    returns = [school(), school(None), school(None, year=2023)]
+    records = domains(spark, returns, [facility()], incomes)
+
+    for period in (Period(2023, 1), JANUARY, FEBRUARY):
+        metrics.append_period(warehouse, records, period)
+
+    assert [warehouse.read(layers.landing_table(name)).count() for name in records] == [3, 1, 4]
+    assert [warehouse.read(layers.quarantine_table(name)).count() for name in records] == [2, 0, 2]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_product_is_numbered_without_being_stored_or_read(spark, warehouse, monkeypatch):
+    incomes = [income(month=month) for month in ("January", "February") for _ in range(30)]
+    records = domains(spark, [school()] * 2000, [facility()] * 2, incomes)
+    checkpoint, read, stored_rows = type(records["health"]).checkpoint, Table.read, []
+
+    def counting_checkpoint(df):
+        stored_rows.append((stored := checkpoint(df)).count())
+        return stored
+
+    monkeypatch.setattr(type(records["health"]), "checkpoint", counting_checkpoint)
+    monkeypatch.setattr(Table, "read", lambda table: "fact_" not in table.path and read(table))
+    for period in (JANUARY, FEBRUARY):
+        metrics.append_period(warehouse, records, period)
+    monkeypatch.undo()
+
+    ids = warehouse.read(FACT_METRICS.name).select("fact_id").distinct()
+    extent = ids.agg(F.min("fact_id"), F.max("fact_id"), F.count("*"))
+    assert tuples(extent) == [(1, 240_000, 240_000)]
+    assert max(stored_rows) < 2100
+
+
+def test_a_fact_takes_no_rows_that_break_its_rules(spark, warehouse):
+    members = {
+        CONFORMED_DIM_LGA: frame(spark, [("Harbour",)], "lga_name string"),
+        DIM_MONTH: month_of(spark, JANUARY),
+    }
+    layers.extend_dimensions(warehouse, members)
+
+    def insert(*keys):
+        row = frame(spark, [keys], FACT_LGA_MONTH.schema)
+        return layers.append_fact(warehouse, FACT_LGA_MONTH, row)
+
+    assert insert(1, JANUARY.key) == 1
+    for keys, rule in [((1, JANUARY.key), "unique"), ((2, JANUARY.key), "foreign key")]:
+        with pytest.raises(ConstraintViolation, match=rule):
+            insert(*keys)
+    overlong = frame(spark, [("x" * 51,)], "lga_name string")
+    with pytest.raises(ConstraintViolation, match="length"):
+        layers.extend_dimension(warehouse, CONFORMED_DIM_LGA, overlong)
+    assert layers.read_star(warehouse, FACT_LGA_MONTH).count() == 1
+
+
+def test_reports_come_from_the_stored_star_and_follow_its_loads(spark, warehouse, records):
+    def published():
+        warehouse.reset(["landing"])
+        jobs.publish_reports(spark, "no extracts", top=2, location=warehouse.location)
+        return tuples(warehouse.read("marts.top_lgas"))
+
+    metrics.append_period(warehouse, records, JANUARY)
+    assert published() == [("Cove", None), ("Harbour", 800)]
+    metrics.append_period(warehouse, records, FEBRUARY)
+    assert published() == [("Cove", None), ("Harbour", 1600)]
+
+    assert tuples(jobs.report_top_lgas(spark, warehouse.location, FEBRUARY)) == [("Harbour", 800)]
+    assert jobs.report_health_vs_revenue(spark, warehouse.location).count() == 6
+
+
 def test_a_violation_stops_the_load_before_the_star_is_written(spark, warehouse, records):
     damaged = frame(spark, [(1, "Harbour"), (1, "Vale")], CONFORMED_DIM_LGA.schema)
     warehouse.declare(CONFORMED_DIM_LGA).append(damaged)

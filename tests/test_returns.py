@@ -7,9 +7,21 @@ from collections import Counter
 import pytest
 
 from starhouse.operators.returns import change_log, current_returns, school_history
-from starhouse.plans import returns
+from starhouse.plans import layers, returns
+from starhouse.plans.education import LANDING, STAGING
+from starhouse.queries.planning import teacher_shortfall
 from starhouse.schemas import CORRECTIONS
-from tests.helpers import Stop, bag, correction, frame, landed, school, stop_before_commit, tuples
+from tests.helpers import (
+    Stop,
+    bag,
+    correction,
+    frame,
+    landed,
+    rows_stored_under,
+    school,
+    stop_before_commit,
+    tuples,
+)
 
 
 def test_the_latest_file_wins_whole_and_figures_settle_ties(spark):
@@ -60,6 +72,56 @@ def test_merging_in_any_order_and_after_a_stop_gives_one_table(spark, warehouse,
     assert earlier_files and earlier_files < set(table.read().inputFiles())
 
 
+def test_a_merge_writes_only_what_changes(spark, warehouse, tmp_path):
+    rows = [school(name=str(n)) for n in range(5000)]
+    returns.store_current_returns(warehouse, landed(spark, rows))
+    corrections = frame(spark, [correction(n, 0, name=str(n)) for n in range(100)], CORRECTIONS)
+
+    for written in (100, 0):
+        assert returns.merge_corrections(warehouse, corrections)["written"] == written
+        assert rows_stored_under(tmp_path / "warehouse") == 5100
+
+    merged = bag(warehouse.read(returns.CURRENT_RETURNS))
+    assert warehouse.table(returns.CURRENT_RETURNS).rewrite() == 5000
+    assert bag(warehouse.read(returns.CURRENT_RETURNS)) == merged
+
+
+def test_plans_see_merged_corrections_and_later_deliveries(spark, warehouse):
+    def teachers_short():
+        return teacher_shortfall(spark, warehouse.location).first().teachers_short
+
+    warehouse.table(LANDING).append(landed(spark, [school(pupils=600)]))
+    returns.store_current_returns(warehouse)
+    assert teachers_short() == 4
+    returns.merge_corrections(warehouse, frame(spark, [correction(1, 0, pupils=750)], CORRECTIONS))
+    assert teachers_short() == 10
+    warehouse.table(LANDING).append(landed(spark, [school(name="New", pupils=525)]))
+    assert teachers_short() == 11
+
+
+def test_a_withdrawal_that_keeps_being_stopped_still_restores_what_was_displaced(
+    spark, warehouse, monkeypatch
+):
+    wrong = [school(name=name, pupils=1, source_file="b.csv") for name in ("A", "B", "B", "D")]
+    rows = [school(name="A"), school(name="C"), *wrong]
+    layers.land_domains(warehouse, {"education": landed(spark, rows)})
+    layers.stage(warehouse, "education")
+    returns.store_current_returns(warehouse)
+    returns.merge_corrections(warehouse, frame(spark, [correction(1, 0, name="D")], CORRECTIONS))
+    files = frame(spark, [("b.csv",)], "source_file string")
+
+    for table in (LANDING, STAGING, returns.CURRENT_RETURNS):
+        stop_before_commit(monkeypatch, table)
+        with pytest.raises(Stop):
+            returns.withdraw_files(warehouse, files)
+    assert [returns.withdraw_files(warehouse, files)["resolved"] for _ in range(2)] == [2, 0]
+
+    current = warehouse.read(returns.CURRENT_RETURNS).select("school_name", "source_file")
+    assert bag(current) == Counter([("A", "a.csv"), ("C", "a.csv"), ("D", None)])
+    assert bag(warehouse.read(returns.WITHDRAWN)) == bag(landed(spark, wrong))
+    assert warehouse.read(LANDING).count() == warehouse.read(STAGING).count() == 2
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_long_run_of_corrections_to_one_return_is_chained_by_time(spark):
     original = landed(spark, [school(classrooms=0)])

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
@@ -14,10 +16,21 @@ from pyspark.sql.types import StructType
 from starhouse import Warehouse
 from starhouse.operators.staging import tag_source
 from starhouse.plans import merge
+from starhouse.queries import landing
+from starhouse.schemas import HEALTH
 from starhouse.sources.database import Database, MissingDatabase
 from starhouse.sources.files import Folder
 from starhouse.sources.table import Batch, MissingTable
-from tests.helpers import Stop, bag, final_plan, frame, stop_before_commit, tuples
+from tests.helpers import (
+    Stop,
+    arrow_table,
+    bag,
+    facility,
+    final_plan,
+    frame,
+    stop_before_commit,
+    tuples,
+)
 
 SCHEMA = "year long, name string"
 NAME = "dwh.things"
@@ -102,9 +115,7 @@ def test_a_second_writer_cannot_take_the_same_listing(spark, tmp_path):
     assert folder.read_text("1.json") == "first é"
 
 
-@pytest.mark.parametrize("named_partitions", [1, 1000])
-def test_merges_update_and_insert(spark, table, monkeypatch, named_partitions):
-    monkeypatch.setattr(merge, "MAX_NAMED_PARTITIONS", named_partitions)
+def test_merges_update_and_insert(spark, table):
     table.replace(frame(spark, [(1, 10), (2, 20), (None, 30)], "year long, n long"), "year")
     changes = frame(spark, [(2, 1), (None, 1), (3, 1)], "year long, n long")
     total = F.sum("n").alias("n")
@@ -117,6 +128,43 @@ def test_merges_update_and_insert(spark, table, monkeypatch, named_partitions):
     assert bag(table.read()) == Counter([(1, 10), (2, 22), (None, 32), (3, 2)])
 
 
+def test_a_merge_into_a_thousand_partitions_leaves_the_others_alone(spark, table):
+    table.replace(frame(spark, [(-1, 10)], "year long, n long"), "year")
+    untouched = table.listing().folders
+    changes = spark.range(1001).selectExpr("id AS year", "1L AS n")
+
+    merge.accumulate(table, changes, ["year"], [F.sum("n").alias("n")], Batch("test", 0))
+
+    assert table.listing().folders[:1] == untouched and len(table.listing().folders) == 1002
+
+
+def test_amendments_replace_and_remove_keys_until_they_are_folded_in(spark, table):
+    table.replace(frame(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (4, "e")], SCHEMA))
+
+    table.amend(frame(spark, [(1, "A"), (3, "x"), (None, "D")], SCHEMA), ["year"])
+    table.amend(frame(spark, [(3, "y")] * 2, SCHEMA), ["year"], frame(spark, [(2,), (3,)], SCHEMA))
+
+    expected = Counter([(1, "A"), (3, "y"), (3, "y"), (None, "D"), (4, "e")])
+    assert bag(table.read()) == expected and table.unused_folders() == []
+    table.append(frame(spark, [(2, "new")], SCHEMA))
+    assert bag(table.read()) == expected + Counter([(2, "new")])
+    assert len(table.unused_folders()) == 3
+    table.amend(frame(spark, [(9, "A")], SCHEMA), ["name"])
+    table.truncate()
+    assert table.read().isEmpty()
+
+
+def test_a_failed_audit_keeps_rows_out(spark, table):
+    def refuse(rows):
+        raise Stop(rows.count())
+
+    table.replace(frame(spark, [(1, "old")], SCHEMA))
+    for write in (table.append, table.replace, partial(table.amend, keys=["year"])):
+        with pytest.raises(Stop, match="2"):
+            write(frame(spark, [(1, "new"), (2, "new")], SCHEMA), audit=refuse)
+    assert tuples(table.read()) == [(1, "old")]
+
+
 def test_reset_drops_tables_and_deletes_no_file(spark, warehouse, table, tmp_path):
     table.replace(frame(spark, [(1, "a")], SCHEMA))
     warehouse.table("landing.things").replace(table.read())
@@ -139,7 +187,7 @@ def test_table_names_cannot_leave_their_layer(warehouse, name):
 def test_sql_sees_each_table_as_it_is_now(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "o'dd [place] é"))
     table = warehouse.table(NAME).declare(StructType.fromDDL(SCHEMA), "year")
-    statement = f"SELECT * FROM {NAME} WHERE name <> :unwanted"
+    statement = "SELECT * FROM dwh_things WHERE name <> :unwanted"
 
     def answer():
         return warehouse.sql(statement, {"unwanted": "c"})
@@ -156,12 +204,35 @@ def test_sql_sees_each_table_as_it_is_now(spark, tmp_path):
         answer()
 
 
-def test_prefixes_keep_two_warehouses_apart(spark, tmp_path):
+def test_sql_scans_a_table_once_however_many_loads_it_has(spark, warehouse, table):
+    for _ in range(100):
+        table.append(spark.range(1, numPartitions=1))
+    counted = warehouse.sql("SELECT count(*) FROM dwh_things")
+    assert final_plan(counted).count("FileScan") == 1 and tuples(counted) == [(100,)]
+
+
+def test_two_warehouses_share_no_views(spark, tmp_path, configure):
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    answers = []
     for size, prefix in enumerate(["north_", "south_"], 1):
         warehouse = Warehouse(spark, str(tmp_path / prefix))
         warehouse.table(NAME).replace(spark.range(size))
         warehouse.publish(prefix)
-    assert [spark.table(f"{prefix}{NAME}").count() for prefix in ("north_", "south_")] == [1, 2]
+        answers.append(warehouse.sql("SELECT count(*), current_timezone() FROM dwh_things"))
+
+    assert list(map(tuples, answers)) == [[(1, "Asia/Tokyo")], [(2, "Asia/Tokyo")]]
+    assert [spark.table(f"{prefix}dwh_things").count() for prefix in ("north_", "south_")] == [1, 2]
+    assert not spark.catalog.tableExists("dwh_things")
+    assert [database.name for database in spark.catalog.listDatabases()] == ["default"]
+
+
+def test_the_job_tags_each_row_with_its_own_file(spark, tmp_path):
+    extract = tmp_path / "health_raw.parquet"
+    extract.mkdir()
+    for name in ("a.parquet", "b.parquet"):
+        pq.write_table(arrow_table([facility(name)], HEALTH), extract / name)
+    tagged = landing.tag_source(spark, str(tmp_path)).select("lga", "source_file")
+    assert sorted(tuples(tagged)) == [("a.parquet",) * 2, ("b.parquet",) * 2]
 
 
 def test_rows_can_be_tagged_with_their_own_file(spark, tmp_path):

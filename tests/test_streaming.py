@@ -15,8 +15,11 @@ from starhouse import schemas
 from starhouse.operators.staging import stage_education
 from starhouse.plans import layers
 from starhouse.plans.education import LANDING, STAGING
-from starhouse.plans.ingest import REJECTED_RECORDS
+from starhouse.plans.ingest import rejects_table
 from starhouse.plans.returns import CURRENT_RETURNS, UNKEYED_CORRECTIONS
+from starhouse.session import STATE_ON_DISK
+from starhouse.sources.csv_files import write_deliveries
+from starhouse.sources.table import Table
 from starhouse.streaming import batches, corrections, education, ingest, readiness
 from tests.helpers import (
     Stop,
@@ -92,7 +95,7 @@ def test_each_file_is_landed_once(warehouse, tmp_path, run_with_replay, monkeypa
 
     landing = warehouse.read(LANDING).select("lga", "year", "source_file")
     assert bag(landing) == {("Harbour", 2024, "a.csv"): 2, ("Vale", 2023, "b.csv"): 1}
-    rejected = warehouse.read(REJECTED_RECORDS).select("source_file", "line_no")
+    rejected = warehouse.read(rejects_table("education")).select("source_file", "line_no")
     assert bag(rejected) == Counter([("a.csv", 4), ("b.csv", 3)])
 
 
@@ -135,6 +138,52 @@ def test_streams_start_over_after_a_rebuild_but_not_after_a_compaction(warehouse
     assert watch() == 3
 
 
+def test_following_a_table_brings_only_committed_rows(spark, warehouse, monkeypatch):
+    table = warehouse.table(LANDING).declare(schemas.EDUCATION_LANDING)
+
+    def followed():
+        education.stage_returns(warehouse, table.follow()).awaitTermination()
+        return sorted(row.lga for row in warehouse.read(STAGING).collect())
+
+    assert followed() == []
+    table.append(landed(spark, [school("Cove")]))
+    stop_before_commit(monkeypatch, LANDING)
+    with pytest.raises(Stop):
+        table.append(landed(spark, [school("Never Landed")]))
+    assert followed() == ["Cove"]
+    table.append(landed(spark, [school("Vale")]))
+    assert followed() == ["Cove", "Vale"]
+
+
+def test_the_parts_of_a_delivery_land_in_one_batch(spark, warehouse, tmp_path, caplog):
+    lines = spark.range(1, 31).selectExpr("'a' AS source_file", "id AS line_no", "'lga' line_text")
+    write_deliveries(lines, str(tmp_path / "in"), lines_per_part=3)
+    (tmp_path / "in" / "_late.csv").write_text("lga\nVale\n")
+
+    ingest.watch_folder(warehouse, str(tmp_path / "in")).awaitTermination()
+
+    assert warehouse.read(LANDING).count() == 29
+    assert len(warehouse.table(LANDING).listing().folders) == 1
+    assert "_late.csv" in caplog.text
+
+
+def test_known_schools_cost_no_read_and_are_remembered_on_disk(
+    spark, warehouse, feed_of, monkeypatch
+):
+    feed = feed_of(schemas.EDUCATION_LANDING)
+    feed.send(school())
+    education.extend_dim_school(warehouse, feed.stream).awaitTermination()
+    monkeypatch.setattr(Table, "read", lambda table: pytest.fail(f"{table.path} was read."))
+
+    feed.send(school(year=2023))
+    query = education.extend_dim_school(warehouse, feed.stream)
+    query.awaitTermination()
+
+    assert query.lastProgress.numInputRows == 1
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert all(spark.conf.get(name, None) is None for name in STATE_ON_DISK)
+
+
 def test_figures_count_each_return_once(warehouse, feed_of, run_with_replay):
     feed = feed_of(schemas.EDUCATION_LANDING)
     unknown = school(None, year=None, pupils=None)
