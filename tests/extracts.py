@@ -145,7 +145,11 @@ def _returns(chance):
             name = chance.choice(ODD_NAMES) if chance.random() < 0.05 else f"School {number * 37}"
             owner = "Public" if chance.random() < 0.8 else chance.choice(["Private", "Mission"])
             rows.append(_damaged(chance, area, (name, kind, owner, *_counts(chance, size)), year))
-    return rows
+    # Schools with equal ratios, some of them equal in size too, and one with no figures at all.
+    for name, size in zip("aBcDeFg", (1, 1, 1, 1, 2, 2, 3)):
+        counts = (60 * size, 0, 60 * size, size, size, 0, 5)
+        rows.append(("Level Field", name, "Primary", "Public", *counts, 2024))
+    return [*rows, ("Silent Marsh", "Blank School", *[None] * 9, 2024)]
 
 
 def _counts(chance, size):
@@ -174,7 +178,7 @@ def _facilities(chance):
         fields = (f"Facility {chance.randrange(9)}", kind, chance.choice(["Public", "Private"]))
         year = chance.choice([2021, 2022, 2023, 2024])
         rows.append(_damaged(chance, chance.choice(AREAS), (*fields, *figures), year))
-    return rows
+    return [*rows, ("Silent Marsh", *[None] * 6, 2024)]
 
 
 def _revenue(chance):
@@ -186,7 +190,7 @@ def _revenue(chance):
             for month in MONTH_NAMES:
                 own, granted = chance.randrange(3) * 10**9, chance.randrange(1, 4) * 10**9 + 7
                 rows.append(_damaged(chance, area, (month, own, granted, own + granted), year))
-    return rows
+    return [*rows, ("Silent Marsh", "May", None, None, None, 2024)]
 
 
 def _damaged(chance, area, fields, year):
