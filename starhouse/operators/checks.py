@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from starhouse.operators.joins import stack
 from starhouse.schemas import TOTAL_PARTS, StarTable
 
+StarRows = Mapping[StarTable, DataFrame]
+
 
 class ConstraintViolation(ValueError):
     """Rows break the rules of their tables; ``counts`` says how often for each rule."""
@@ -72,29 +74,27 @@ def unbalanced_totals(df: DataFrame) -> DataFrame:
     return _findings(df, rules)
 
 
-def constraint_violations(tables: Mapping[StarTable, DataFrame]) -> DataFrame:
+def constraint_violations(tables: StarRows, checked_before: StarRows | None = None) -> DataFrame:
     """Each declared ``rule`` that is broken, and the ``row_count`` that a database would refuse.
 
-    A fact's dimensions must be among the tables.
+    A fact's dimensions must be among the tables, or among those ``checked_before``.
     """
     found = stack(
         violations.select(F.lit(f"{table.name} {rule}").alias("rule"), "row_count")
         for table in tables
-        for rule, violations in _declared_checks(table, tables)
+        for rule, violations in _declared_checks(table, {**(checked_before or {}), **tables})
     )
     return found.groupBy("rule").agg(F.sum("row_count").alias("row_count"))
 
 
-def enforce_constraints(tables: Mapping[StarTable, DataFrame]) -> None:
+def enforce_constraints(tables: StarRows, checked_before: StarRows | None = None) -> None:
     """Raise ``ConstraintViolation`` unless the tables keep all their rules."""
-    broken = constraint_violations(tables).collect()
+    broken = constraint_violations(tables, checked_before).collect()
     if broken:
         raise ConstraintViolation(dict(sorted(broken)))
 
 
-def _declared_checks(
-    table: StarTable, tables: Mapping[StarTable, DataFrame]
-) -> Iterator[tuple[str, DataFrame]]:
+def _declared_checks(table: StarTable, tables: StarRows) -> Iterator[tuple[str, DataFrame]]:
     rows = tables[table]
     for columns in filter(None, [table.primary_key, table.unique]):
         yield f"unique ({', '.join(columns)})", _surplus_rows(rows, columns)

@@ -25,6 +25,7 @@ from starhouse.schemas import (
     DOMAIN_MEASURES,
     FACT_EDUCATION,
     FACT_LGA_MONTH,
+    FACT_METRICS,
     LGA_WIDTH,
     METRICS,
     SCHOOL_ATTRIBUTES,
@@ -144,49 +145,52 @@ def metrics_without_ids(domains: Domains, dim_lga: DataFrame, period: Period) ->
     return stamp_period(join_domains(**measures), period).select("lga_key", "date_key", *METRICS)
 
 
-class MetricsFact(NamedTuple):
-    """A period's row-grain fact, and the keys of each area's first row, by which to check it."""
+class NumberedSources(NamedTuple):
+    """The domains' rows, each with a ``number``, and for each area its runs of those numbers."""
 
     rows: DataFrame
-    first_keys: DataFrame
+    areas: DataFrame
 
 
-def fact_metrics(
-    domains: Domains, dim_lga: DataFrame, period: Period, first_id: int = 1
-) -> MetricsFact:
-    """One period's row-grain fact, with ids that run from ``first_id`` without gaps.
-
-    The domains' rows are numbered before they multiply. Each area owns a range of ids, and a row's
-    place in it is read from the numbers of its three sources, like the digits of a number. So the
-    product is never stored or counted, and only computed when it is written.
-    """
+def number_sources(domains: Domains, first_id: int = 1) -> NumberedSources:
+    """Number the rows before they multiply, and give each area the first ``fact_id`` of its own."""
     measures = domain_measures(domains)
-    domain = F.col("domain")
-    # The partition number lets the sort split a crowd of identical rows.
     sources = stack(rows.withColumn("domain", F.lit(name)) for name, rows in measures.items())
+    # The partition number lets the sort split a crowd of identical rows.
     sources = sources.withColumn("origin", F.spark_partition_id())
     numbered = number_rows(sources, "number", ["lga", "domain", *METRICS, "origin"])
 
     def run_of(name: str) -> Column:
-        own = F.when(domain == name, F.col("number"))
+        own = F.when(F.col("domain") == name, F.col("number"))
         return F.struct(F.min(own).alias("first"), F.count(own).alias("rows")).alias(name)
 
     size = functools.reduce(operator.mul, (F.col(name)["rows"] for name in measures))
     areas = numbered.groupBy("lga").agg(*map(run_of, measures)).dropna().where(size > 0)
     areas = with_running(areas, [], ["lga"], reached=Running(F.sum, size))
-    areas = areas.withColumn("fact_id", F.col("reached") - size + first_id)
-    areas = materialize(stamp_period(lookup_lga(areas, dim_lga), period))
+    return NumberedSources(
+        numbered, materialize(areas.withColumn("fact_id", F.col("reached") - size + first_id))
+    )
 
+
+def first_facts(sources: NumberedSources, dim_lga: DataFrame, period: Period) -> DataFrame:
+    """The keys of each area's first fact row. The others refer to the same area and period."""
+    return stamp_period(lookup_lga(sources.areas, dim_lga), period)
+
+
+def fact_metrics(sources: NumberedSources, dim_lga: DataFrame, period: Period) -> DataFrame:
+    """One period's row-grain fact, with ids that have no gaps.
+
+    A row's place among its area's ids is read from the numbers of its three sources, like the
+    digits of a number. So the product is never stored or counted, only computed when it is written.
+    """
     sides, place = {}, F.lit(0)
-    for name, rows in measures.items():
-        number = f"{name}_number"
-        own = numbered.where(domain == name)
-        sides[name] = own.select(*rows.columns, F.col("number").alias(number))
+    for name, measures in DOMAIN_MEASURES.items():
+        own, number = sources.rows.where(F.col("domain") == name), f"{name}_number"
+        sides[name] = own.select("lga", *measures, F.col("number").alias(number))
         place = place * F.col(name)["rows"] + F.col(number) - F.col(name)["first"]
-    sides["revenue"] = lookup(sides["revenue"], areas, ["lga"])
+    sides["revenue"] = lookup(sides["revenue"], first_facts(sources, dim_lga, period), ["lga"])
     product = join_domains(**sides).withColumn("fact_id", F.col("fact_id") + place)
-    keys = ("fact_id", "lga_key", "date_key")
-    return MetricsFact(product.select(*keys, *METRICS), areas.select(*keys))
+    return product.select(FACT_METRICS.schema.names)
 
 
 def has_lga_month_key(domain: str) -> Column:

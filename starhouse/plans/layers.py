@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starhouse.operators.checks import enforce_constraints
+from starhouse.operators.checks import StarRows, enforce_constraints
 from starhouse.operators.dimensions import new_members, with_keys
 from starhouse.operators.facts import star_join
 from starhouse.operators.staging import STAGING_STEPS
@@ -17,8 +17,6 @@ from starhouse.session import side_by_side
 from starhouse.sources.table import Audit
 from starhouse.sources.warehouse import Warehouse
 
-StarRows = Mapping[StarTable, DataFrame]
-
 log = logging.getLogger(__name__)
 
 
@@ -31,6 +29,11 @@ def landing_table(domain: str) -> str:
     return f"landing.{domain}_raw"
 
 
+def filings_table(domain: str) -> str:
+    """The name of the table of the rows that refreshes have landed, which outrank the others."""
+    return f"landing.{domain}_filings"
+
+
 def staging_table(domain: str) -> str:
     """The name of the table that holds a domain's cleaned rows."""
     return f"staging.{domain}_clean"
@@ -126,7 +129,7 @@ def fact_audit(warehouse: Warehouse, fact: StarTable, beside: DataFrame | None =
 
     def audit(rows: DataFrame) -> None:
         dimensions = {dimension: warehouse.read(dimension.name) for dimension in fact.dimensions}
-        enforce_constraints({**dimensions, fact: rows if beside is None else beside.union(rows)})
+        enforce_constraints({fact: rows if beside is None else beside.union(rows)}, dimensions)
 
     return audit
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starhouse.operators import returns
 from starhouse.operators.joins import broadcast_if_small, lookup
 from starhouse.plans.education import LANDING, STAGING
+from starhouse.plans.layers import filings_table
 from starhouse.plans.merge import append_once, upsert
 from starhouse.schemas import (
     CORRECTED_RETURNS,
@@ -94,7 +95,7 @@ def withdraw_files(warehouse: Warehouse, files: DataFrame) -> dict[str, int]:
         return lookup(rows, names, ["source_file"], how)
 
     withdrawn = append_once(warehouse.table(WITHDRAWN), of_files(warehouse.read(LANDING)))
-    for table in map(warehouse.table, (LANDING, STAGING)):
+    for table in map(warehouse.table, (LANDING, filings_table("education"), STAGING)):
         if table.exists() and not of_files(table.read()).isEmpty():
             table.rewrite(lambda rows: of_files(rows, "left_anti"))
 

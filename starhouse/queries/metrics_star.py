@@ -75,8 +75,8 @@ METRICS_STAR_WITHOUT_IDS_SQL = f"{WITH_PERIOD_STAR} FROM star"
 
 def fact_metrics(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
     """The period's row-grain fact with its keys, computed without storing a warehouse."""
-    domains = period_domains(spark, data_dir, period)
-    return facts.fact_metrics(domains, conformed_dim_lga(spark, data_dir, period), period).rows
+    sources = facts.number_sources(period_domains(spark, data_dir, period))
+    return facts.fact_metrics(sources, conformed_dim_lga(spark, data_dir, period), period)
 
 
 def append_metrics_period(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
