@@ -255,7 +255,7 @@ def _date(pattern: str, fields: str) -> Format:
     )
 
 
-# Where several formats match at one place, the earlier wins.
+# Where several formats match at one place, the first that finds the value valid wins.
 FORMATS = (
     _email(),
     _iban(),
@@ -266,6 +266,7 @@ FORMATS = (
     _date("[0-9]{4}-[0-9]{2}-[0-9]{2}", "ymd"),
     _date(r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}", "dmy"),
     _date("[0-9]{2}/[0-9]{2}/[0-9]{4}", "mdy"),
+    _date("[0-9]{2}/[0-9]{2}/[0-9]{4}", "dmy"),
 )
 KINDS = tuple(dict.fromkeys(each.kind for each in FORMATS))
 
@@ -281,7 +282,8 @@ def pseudonymised(text: Column, secret: str, kinds: Sequence[str] = KINDS) -> Co
         raise ValueError(f"Give a secret, and kinds from {', '.join(KINDS)}.")
     key = hashlib.sha256(secret.encode()).hexdigest()
     formats = [each for each in FORMATS if each.kind in kinds]
-    anywhere = rf"(?<![0-9A-Za-z])(?:{'|'.join(each.pattern for each in formats)})"
+    patterns = dict.fromkeys(each.pattern for each in formats)
+    anywhere = rf"(?<![0-9A-Za-z])(?:{'|'.join(patterns)})"
 
     def assemble(replaced: Column) -> Column:
         return F.struct(

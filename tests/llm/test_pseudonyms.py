@@ -88,6 +88,11 @@ def test_a_value_stays_linked_across_layouts(spark):
     assert iso == "-".join(dotted.split(".")[::-1]) + "T10:00"
 
 
+def test_a_date_with_slashes_is_read_day_first_if_it_cannot_be_month_first(spark):
+    slashed, dotted = (row.text for row in replaced(spark, ["25/12/1990", "25.12.1990"]))
+    assert slashed == dotted.replace(".", "/") != "25/12/1990"
+
+
 def test_the_secret_and_the_chosen_kinds_decide(spark):
     text = "192.0.2.44 4111111111111111"
     one, other = (replaced(spark, [text], secret, kinds=["card"])[0].text for secret in "ab")
