@@ -34,7 +34,8 @@ class ByteBpe:
     """Column functions that turn texts into ids and back, without special tokens.
 
     They work row by row without a shuffle, so repeated rows, ids and other columns don't matter.
-    The vocabulary travels with the job; executors need no copy of its file.
+    The vocabulary travels with the job; executors need no copy of its file. What the pattern takes
+    for a letter follows the Unicode version of ``regex``, which may be newer than a tokenizer's.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
@@ -55,7 +56,8 @@ class ByteBpe:
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text, each match of the pattern by itself. Null counts as empty."""
-        model, ranks, pattern, cache = self.model, self._ranks, self._pattern, WordCache()
+        model, ranks, pattern = self.model, self._ranks, self._pattern
+        cache = WordCache()
 
         def start():
             processor = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -63,8 +65,8 @@ class ByteBpe:
             piece_ids = {piece: index for index, piece in enumerate(ranks)}
             rank_of_id = np.fromiter(ranks.values(), np.int64)
 
-            def encode_pre_tokens(pre_tokens: list[str]) -> list[bytes]:
-                pieces = [_letters(pre_token.encode()) for pre_token in pre_tokens]
+            def encode_pre_tokens(pre_tokens: list[bytes]) -> list[bytes]:
+                pieces = list(map(_letters, pre_tokens))
                 merged = processor.encode(pieces, num_threads=1) if pieces else []
                 # A pre-token that is in the vocabulary is one token, even if no merges lead to it.
                 ids = [[piece_ids[p]] if p in piece_ids else m for p, m in zip(pieces, merged)]
@@ -72,9 +74,11 @@ class ByteBpe:
                 flat = np.fromiter(itertools.chain.from_iterable(ids), np.int64)
                 return cut_ids(rank_of_id[flat], bounds[:-1], bounds[1:])
 
-            return lambda texts: cache.encode(
-                [split(each or "") for each in texts.to_pylist()], encode_pre_tokens
-            )
+            def encode_texts(texts: pa.Array) -> pa.Array:
+                matches = [split(each or "") for each in texts.to_pylist()]
+                return cache.encode(pa.array(matches, pa.list_(pa.string())), encode_pre_tokens)
+
+            return encode_texts
 
         return chunked_udf(start, "binary")(text)
 

@@ -13,71 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from starhouse.llm.batches import chunked_udf
-from starhouse.llm.token_ids import ID_BYTES, ID_TYPE, WordCache, cut_ids
+from starhouse.llm.token_ids import ID_BYTES, ID_TYPE
 
 WINDOW_TOKENS = 4096
 # A shard leaves about half a window unfilled, which is next to nothing at this size.
 DOCUMENTS_PER_SHARD = 4000
-_WORDS_PER_CALL = 256
-
-
-def document_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
-    """A whole text's ids by a ``tokenizers`` file, then ``end_id``. Null counts as empty.
-
-    A vocabulary that marks word ends and drops white space encodes each word by itself, so there
-    the words that a worker has met before are looked up instead.
-    """
-    loaded = Tokenizer.from_file(tokenizer_path)
-    loaded.no_truncation()
-    loaded.no_padding()
-    definition, divider, cache = loaded.to_str(), _word_divider(loaded), WordCache()
-
-    def start():
-        tokenizer = Tokenizer.from_str(definition)
-
-        def ids_of(text: bytes) -> np.ndarray:
-            (encoding,) = tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-            return np.array(encoding.ids, ID_TYPE)
-
-        def encode_words(words: list[bytes]) -> list[bytes]:
-            encoded, glue = [], f" {tokenizer.id_to_token(divider)} ".encode()
-            for first in range(0, len(words), _WORDS_PER_CALL):
-                some = words[first : first + _WORDS_PER_CALL]
-                ids = ids_of(glue.join(some))
-                gaps = np.flatnonzero(ids == divider)
-                if len(gaps) == len(some) - 1:
-                    encoded += cut_ids(ids, np.append(0, gaps + 1), np.append(gaps, len(ids)))
-                else:
-                    # One of the words holds the divider itself.
-                    encoded += [ids_of(word).tobytes() for word in some]
-            return encoded
-
-        def encode(texts: pa.Array) -> pa.Array:
-            raw = texts.cast(pa.binary()).fill_null(b"").to_pylist()
-            if divider is None:
-                return pa.array([ids_of(each).tobytes() for each in raw], pa.binary())
-            return cache.encode([each.split() for each in raw], encode_words)
-
-        return encode
-
-    return F.concat(chunked_udf(start, "binary")(text), F.lit(np.array(end_id, ID_TYPE).tobytes()))
-
-
-def _word_divider(tokenizer: Tokenizer) -> int | None:
-    """A special id to put between words that share a call, if words can be encoded one by one."""
-
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    marks_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
-    if not marks_ends or ids(" a\t\n\v\f\r b. ") != ids("a") + ids("b."):
-        return None
-    return max(tokenizer.get_added_tokens_decoder(), default=None)
 
 
 def pack(
@@ -100,11 +43,11 @@ def pack(
     if window < 1:
         raise ValueError("A window holds at least one token.")
     shards = max(math.ceil(docs.count() / documents_per_shard), 1)
-    tokens = (F.length(ids_col) / ID_BYTES).cast("long")
     start, total = F.col("start"), F.col("doc_tokens")
     starts = F.when(total > 0, F.sequence(F.lit(0).cast("long"), total - 1, F.lit(window)))
     pieces = (
-        docs.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"), tokens.alias("doc_tokens"))
+        docs.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
+        .withColumn("doc_tokens", (F.length("ids") / ID_BYTES).cast("long"))
         .withColumn("start", F.explode(starts))
         .select(
             F.pmod(F.xxhash64("id", "start", "doc_tokens"), shards).alias("shard"),
@@ -132,7 +75,7 @@ def pack(
                 .append_column("offset", pa.array(offsets, pa.int64()))
             )
 
-    schema = pieces.drop("shard").schema.toNullable().add("sequence_id", "long").add("offset", "long")
+    schema = f"{pieces.drop('shard').schema.toNullable().toDDL()}, sequence_id long, offset long"
     return (
         pieces.repartition("shard")
         .sortWithinPartitions("shard", F.desc("length"), "id", "start", "ids")

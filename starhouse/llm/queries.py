@@ -25,6 +25,7 @@ from starhouse.llm.jaccard import find_near_duplicates
 from starhouse.llm.pseudonyms import pseudonymised
 from starhouse.llm.substrings import remove_repeated_passages
 from starhouse.llm.token_ids import ID_BYTES, tokenizer_file
+from starhouse.llm.tokenising import document_ids
 
 SECRET_SETTING = "spark.starhouse.pseudonyms.secret"
 TRIAL_SECRET = "for trials only"
@@ -38,7 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 
 
 def is_held_out() -> Column:
-    """Whether a row's ``doc_id`` is in the third that models are measured on and never learn from."""
+    """Whether a ``doc_id`` is in the third that models are measured on and never learn from."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
@@ -46,7 +47,7 @@ def pseudonym_secret(spark: SparkSession) -> str:
     """The session's secret for pseudonyms, or with a warning a public one."""
     secret = spark.conf.get(SECRET_SETTING, None)
     if not secret:
-        warnings.warn(f"Anyone can undo these pseudonyms until {SECRET_SETTING} is set.", stacklevel=2)
+        warnings.warn(f"Set {SECRET_SETTING}, or anyone can undo these pseudonyms.", stacklevel=2)
     return secret or TRIAL_SECRET
 
 
@@ -135,7 +136,8 @@ WITH texts AS (
            regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
     FROM documents
 )
-SELECT doc_id, first_value(doc_id) OVER (PARTITION BY content ORDER BY size DESC, doc_id) AS keep_id,
+SELECT doc_id,
+       first_value(doc_id) OVER (PARTITION BY content ORDER BY size DESC, doc_id) AS keep_id,
        count(*) OVER (PARTITION BY content) AS group_size, doc_id = keep_id AS kept,
        sha256(content) AS text_sha256
 FROM texts
@@ -193,7 +195,7 @@ WITH words AS (
     SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) AS place
     FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS list FROM documents)
 ), windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 50 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *, if(count(*) OVER ahead = 50, string_agg(word, ' ') OVER ahead, NULL) AS passage
     FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
 ), repeats AS (
@@ -212,7 +214,7 @@ FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenise documents with the word vocabulary and pack them into windows of 4,096 ids."""
     path = tokenizer_file(PACKING_VOCABULARY, tokenizer_dir)
-    ids = packing.document_ids(F.col("text"), path, END_OF_DOCUMENT)
+    ids = document_ids(F.col("text"), path, END_OF_DOCUMENT)
     return packing.pack(docs.select("doc_id", ids.alias("ids")))
 
 
@@ -228,7 +230,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train_language_model(docs.where(~is_held_out()))
     guess = language.predicted_language(F.col("text"), model)
     return docs.select("doc_id", guess.alias("guess")).select(
-        "doc_id", is_held_out().alias("held_out"), F.col("guess.lang").alias("lang_pred"), "guess.score"
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("guess.lang").alias("lang_pred"),
+        "guess.score",
     )
 
 

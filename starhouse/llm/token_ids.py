@@ -6,13 +6,13 @@ training code maps straight into memory.
 
 from __future__ import annotations
 
-import itertools
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 
 from starhouse.llm.batches import chunked_udf, flat_bytes
@@ -59,19 +59,29 @@ class WordCache:
         self._max_bytes = max_bytes
         self._shared = SparkSession.active().sparkContext.broadcast(SimpleNamespace(ids={}, size=0))
 
-    def encode(self, texts: Sequence[list], encode_words: Callable[[list], list[bytes]]) -> pa.Array:
+    @property
+    def known(self) -> Mapping[bytes, bytes]:
+        return self._shared.value.ids
+
+    def encode(
+        self, texts: pa.ListArray, encode_words: Callable[[list[bytes]], list[bytes]]
+    ) -> pa.Array:
         """The ids of each text, given as a list of words. Only unseen words are encoded."""
-        cache = self._shared.value
-        while cache.size > self._max_bytes:
-            # Frequent words tend to come early, so the older half is the one to keep.
-            cache.ids = dict(itertools.islice(cache.ids.items(), len(cache.ids) // 2))
-            cache.size = _size(cache.ids)
-        unseen = list(set().union(*texts).difference(cache.ids))
+        cache, words = self._shared.value, texts.flatten().cast(pa.binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(cache.ids.get, distinct), object, len(distinct))
+        is_unseen = np.equal(ids, None)
+        unseen = distinct[is_unseen].tolist()
         added = dict(zip(unseen, encode_words(unseen), strict=True))
+        ids[is_unseen] = np.fromiter(added.values(), object, len(added))
+
         cache.ids.update(added)
         cache.size += _size(added)
-        ids_of = cache.ids.__getitem__
-        return pa.array([b"".join(map(ids_of, words)) for words in texts], pa.binary())
+        while cache.size > self._max_bytes:
+            # Frequent words tend to come early, so the newest are the ones to forget.
+            cache.size -= _size(dict(cache.ids.popitem() for _ in range(len(cache.ids) // 4 + 1)))
+        spelt = pa.array(ids, pa.binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, spelt), b"")
 
 
 def _size(entries: dict) -> int:
