@@ -141,8 +141,8 @@ def stamp_period(rows: DataFrame, period: Period) -> DataFrame:
 def metrics_without_ids(domains: Domains, dim_lga: DataFrame, period: Period) -> DataFrame:
     """One period's row-grain fact less its ids. The keys are looked up before the rows multiply."""
     measures = domain_measures(domains)
-    measures["revenue"] = lookup_lga(measures["revenue"], dim_lga)
-    return stamp_period(join_domains(**measures), period).select("lga_key", "date_key", *METRICS)
+    measures["revenue"] = stamp_period(lookup_lga(measures["revenue"], dim_lga), period)
+    return join_domains(**measures).select("lga_key", "date_key", *METRICS)
 
 
 class NumberedSources(NamedTuple):
