@@ -28,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The 256 Latin letters from U+0100, none of which means anything special to sentencepiece.
 _LETTERS = "".join(map(chr, range(0x100, 0x200)))
+# Kept small, as a task that encodes and decodes has two workers, and both come to fill a cache.
+_CACHE_BYTES = 40 * 2**20
 
 
 class ByteBpe:
@@ -57,7 +59,7 @@ class ByteBpe:
     def encode(self, text: Column) -> Column:
         """The ids of a whole text, each match of the pattern by itself. Null counts as empty."""
         model, ranks, pattern = self.model, self._ranks, self._pattern
-        cache = WordCache()
+        cache = WordCache(_CACHE_BYTES)
 
         def start():
             processor = sentencepiece.SentencePieceProcessor(model_proto=model)
