@@ -15,11 +15,11 @@ SALTED_KEYS = 10_000
 
 def row_key(id_col: str, text_col: str) -> Column:
     """Tells documents apart even if ids are null or shared, and sorts by id with nulls last."""
-    return F.struct(
-        F.col(id_col).isNull().alias("unnamed"),
-        F.col(id_col).alias("id"),
-        F.xxhash64(text_col).alias("text_hash"),
-    )
+    own_id = F.col(id_col)
+    fields = {"unnamed": own_id.isNull(), "id": own_id, "text_hash": F.xxhash64(text_col)}
+    # The fields are made nullable, as they are in a key that has come back from Python. Spark would
+    # otherwise cast one side of a join, and shuffle that side again.
+    return F.struct(*(F.when(v.isNotNull(), v).alias(name) for name, v in fields.items()))
 
 
 def unused_name(df: DataFrame, name: str) -> str:
