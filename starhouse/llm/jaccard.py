@@ -7,8 +7,10 @@
 4. Only the texts of surviving pairs are fetched, and their similarity is worked out exactly.
 
 Pairs never become rows: a tile reports each text's number of links and one edge of a spanning
-forest. A large group of near copies is spread over many tiles. Counting its links exactly still
-takes time in the square of its distinct texts, but no task's memory or output grows with it.
+forest. A crowd of near copies is spread over many tiles, so no task's memory or output grows with
+it. The number of tiles does, in the square. In a very large crowd, each text is therefore first
+compared with the shingles that most of its block have. The texts close to one such centre form a
+core: they are proven to be linked to each other, are counted by a sum, and share no tile.
 """
 
 from __future__ import annotations
@@ -24,12 +26,14 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.batches import Words, chunks, flat_bytes
 from starhouse.llm.frames import join_groups, keep_rows, row_key
-from starhouse.llm.shingles import Similarity, exact_jaccard, prune, signatures
+from starhouse.llm.shingles import Similarity, core_of, exact_jaccard, prune, signatures
 from starhouse.operators.components import with_component
-from starhouse.operators.joins import broadcast_if_small, lookup, spread
-from starhouse.session import materialize, shuffle_partitions
+from starhouse.operators.joins import broadcast_if_small, fan_out_join, lookup, spread
+from starhouse.session import materialize, materialize_and_measure, shuffle_partitions
 
 TEXTS_PER_BLOCK = 512
+# Up to this size, a crowd's tiles cost less than the further scan of the corpus that finds cores.
+LARGE_CROWD_BLOCKS = 64
 # A text with more words than this takes the room of several in its block.
 _WORDS_PER_PLACE = 1024
 _LABEL_HASH_BITS = 40
@@ -41,18 +45,20 @@ def find_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
     texts_per_block: int = TEXTS_PER_BLOCK,
+    large_crowd_blocks: int = LARGE_CROWD_BLOCKS,
 ) -> DataFrame:
     """For every row: its id, its ``class_id`` and ``n_links``, the other rows that it resembles.
 
     A class is what chains of links connect, and is named by its smallest id. Words are separated
-    by ASCII white space and compared unchanged. Every link is verified, so none is false.
+    by ASCII white space and compared unchanged. Every link is verified, so none is false. The sizes
+    of blocks and large crowds only decide how the work is divided.
 
     A text shorter than a shingle is linked only to texts with the same words. Null and blank texts
     have no links, and long ones are read whole. Rows with a null or shared id are documents like
     any other, with null ids ranking last; a repeated row is linked to its repeats. Further columns
     are ignored, and no rows give no rows.
     """
-    return _judge(docs, similarity, id_col, text_col, texts_per_block).select(
+    return _judge(docs, similarity, id_col, text_col, texts_per_block, large_crowd_blocks).select(
         F.col("key.id").alias(id_col), F.col("first.id").alias("class_id"), "n_links"
     )
 
@@ -64,19 +70,23 @@ def drop_near_duplicates(
     text_col: str = "text",
 ) -> DataFrame:
     """The row with the smallest id of each class of ``find_near_duplicates``, with all columns."""
-    judged = _judge(docs, similarity, id_col, text_col, TEXTS_PER_BLOCK)
+    judged = _judge(docs, similarity, id_col, text_col, TEXTS_PER_BLOCK, LARGE_CROWD_BLOCKS)
     return keep_rows(docs, judged.where(F.col("key") == F.col("first")), id_col, text_col)
 
 
 def _judge(
-    docs: DataFrame, similarity: Similarity, id_col: str, text_col: str, texts_per_block: int
+    docs: DataFrame,
+    similarity: Similarity,
+    id_col: str,
+    text_col: str,
+    texts_per_block: int,
+    large_crowd_blocks: int,
 ) -> DataFrame:
     """Each row's ``key``, the ``first`` key of its class and its ``n_links``."""
     texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     rows = materialize(_sign(texts, similarity))
     distinct = materialize(_collapse(rows))
-    survivors = _survivors(distinct, similarity, texts_per_block)
-    verified = materialize(_verify(survivors, texts, similarity))
+    verified = materialize(_links(distinct, texts, similarity, texts_per_block, large_crowd_blocks))
 
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = distinct.select(F.col("key").alias("node"), "content", "size")
@@ -90,6 +100,31 @@ def _judge(
     )
 
 
+def _links(
+    distinct: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    texts_per_block: int,
+    large_crowd_blocks: int,
+) -> DataFrame:
+    """For each linked ``node`` of a tile or core: its ``links`` and its class's ``root`` there."""
+
+    def in_tiles(blocks: DataFrame, tiles: DataFrame) -> DataFrame:
+        return _verify(_survivors(distinct, blocks, tiles, similarity), texts, similarity)
+
+    shared = materialize(_shared_buckets(distinct, similarity))
+    blocks, largest = _blocks(_homes(shared), texts_per_block)
+    if largest <= large_crowd_blocks:
+        return in_tiles(blocks, _tiles(shared, blocks))
+
+    crowded = distinct.join(blocks.where(F.col("blocks") > large_crowd_blocks), "label")
+    cores = materialize(_cores(crowded.select("key", "label", "block"), texts, similarity))
+    homes = _homes(shared).join(cores, "label", "left")
+    blocks, _ = _blocks(homes.withColumn("home", F.coalesce("core", "home")), texts_per_block)
+    tiles = _tiles_beside_cores(shared, blocks.join(cores, "label", "left"))
+    return in_tiles(blocks, tiles).unionByName(_links_in_cores(distinct.join(cores, "label")))
+
+
 def _key_type(df: DataFrame) -> str:
     return df.schema["key"].dataType.simpleString()
 
@@ -141,14 +176,8 @@ def _collapse(rows: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(
-    distinct: DataFrame, similarity: Similarity, texts_per_block: int
-) -> tuple[DataFrame, DataFrame]:
-    """The ``block`` of each ``label`` that shares a band, and the tiles as ``left`` and ``right``.
-
-    A text goes with the shortest text of its fullest bucket. That keeps near copies together, and
-    also texts that only share a passage, since a short one of those is in most of their buckets.
-    """
+def _shared_buckets(distinct: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``label`` in each ``bucket`` that it shares, with its ``size`` and least label."""
     width = similarity.band_size
     bands = [
         F.xxhash64(F.lit(at), F.substring("signature", at + 1, width))
@@ -158,28 +187,84 @@ def _blocks(
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("size"), F.min("label").alias("home")
     )
-    shared = materialize(join_groups(entries, buckets.where("size > 1"), "bucket"))
+    return join_groups(entries, buckets.where("size > 1"), "bucket")
+
 
+def _homes(shared: DataFrame) -> DataFrame:
+    """Each ``label`` and its ``home``. The texts of one home are a crowd.
+
+    A text goes with the shortest text of its fullest bucket. That keeps near copies together, and
+    also texts that only share a passage, since a short one of those is in most of their buckets.
+    """
     fullest = F.min(F.struct(-F.col("size"), "home"))["home"]
-    homes = shared.groupBy("label").agg(fullest.alias("home"))
+    return shared.groupBy("label").agg(fullest.alias("home"))
+
+
+def _blocks(homes: DataFrame, texts_per_block: int) -> tuple[DataFrame, int]:
+    """Each ``label`` with its ``block`` and its crowd's number of ``blocks``; the most of those."""
     places = F.greatest(F.shiftright("label", _LABEL_HASH_BITS) / _WORDS_PER_PLACE, F.lit(1))
     crowds = homes.groupBy("home").agg(
         F.count("*").alias("size"), F.ceil(F.sum(places) / texts_per_block).alias("blocks")
     )
     block = F.xxhash64("home", F.pmod(F.xxhash64("label"), "blocks"))
-    blocks = materialize(join_groups(homes, crowds, "home").select("label", block.alias("block")))
+    dealt = join_groups(homes, crowds, "home").select("label", block.alias("block"), "blocks")
+    blocks, largest = materialize_and_measure(dealt, F.max("blocks"))
+    return blocks, largest or 0
 
+
+def _tiles(shared: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every two blocks that share a bucket, as ``left`` and ``right``, and each with itself."""
     present = shared.join(blocks, "label").select("bucket", "block").distinct()
     tiles = lookup(present.toDF("bucket", "left"), present.toDF("bucket", "right"), ["bucket"])
-    return blocks, tiles.where("left <= right").select("left", "right").distinct()
+    return tiles.where("left <= right").select("left", "right").distinct()
+
+
+def _cores(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``core`` of each ``label`` whose texts are all close to the centre of their block."""
+
+    def find(block: pa.Table) -> pa.Table:
+        core, is_close = core_of(block["text"].combine_chunks(), similarity)
+        labels = block["label"].to_numpy()
+        inside = np.setdiff1d(labels, labels[~is_close])
+        return pa.table({"label": inside, "core": np.full(len(inside), core, np.int64)})
+
+    return _with_texts(crowded, texts).groupBy("block").applyInArrow(find, "label long, core long")
+
 
+def _tiles_beside_cores(shared: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The tiles but for those within a core, which never arise: a core is paired as one unit."""
+    unit = F.coalesce("core", "block")
+    parts = materialize(blocks.select(unit.alias("unit"), "block").distinct())
+    units = _tiles(shared, blocks.withColumn("block", unit)).toDF("one", "other")
+    halves = lookup(units, parts.toDF("one", "left"), ["one"]).where("one <> other OR one = left")
+    tiles = fan_out_join(materialize(halves), parts.toDF("other", "right"), "other")
+    return tiles.select("left", "right")
 
-def _survivors(distinct: DataFrame, similarity: Similarity, texts_per_block: int) -> DataFrame:
+
+def _links_in_cores(members: DataFrame) -> DataFrame:
+    """Each text of a core is linked to all copies of all the others."""
+    members = members.select("core", F.col("key").alias("node"), F.col("size").alias("copies"))
+    totals = members.groupBy("core").agg(
+        F.count("*").alias("size"), F.sum("copies").alias("total"), F.min("node").alias("root")
+    )
+    links = F.col("total") - F.col("copies")
+    return join_groups(members, totals, "core").select("node", "root", links.alias("links"))
+
+
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows, each with the ``text`` of its ``key``."""
+    rows = materialize(rows)
+    wanted = broadcast_if_small(rows.select("key").distinct())
+    return rows.join(texts.join(wanted, "key", "left_semi").dropDuplicates(["key"]), "key")
+
+
+def _survivors(
+    distinct: DataFrame, blocks: DataFrame, tiles: DataFrame, similarity: Similarity
+) -> DataFrame:
     """For each tile, the texts that are still in a pair after pruning.
 
     They are numbered in ``place``, and ``partners`` has a bit for each later place.
     """
-    blocks, tiles = _blocks(distinct, similarity, texts_per_block)
     members = (
         distinct.join(blocks, "label")
         .groupBy("block")
@@ -227,9 +312,6 @@ def _prune_tile(tile: pa.RecordBatch, least_matches: dict[int, int]) -> pa.Recor
 
 def _verify(survivors: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each linked ``node`` of a tile: its ``links`` and the ``root`` of its class there."""
-    survivors = materialize(survivors)
-    wanted = broadcast_if_small(survivors.select("key").distinct())
-    fetched = texts.join(wanted, "key", "left_semi").dropDuplicates(["key"])
 
     def verify_tile(tile: pa.Table) -> pa.Table:
         (rows,) = tile.sort_by("place").combine_chunks().to_batches()
@@ -243,7 +325,7 @@ def _verify(survivors: DataFrame, texts: DataFrame, similarity: Similarity) -> D
 
     key = _key_type(survivors)
     return (
-        survivors.join(fetched, "key")
+        _with_texts(survivors, texts)
         .repartition(shuffle_partitions(texts.sparkSession), "left", "right")
         .groupBy("left", "right")
         .applyInArrow(verify_tile, f"node {key}, root {key}, links long")

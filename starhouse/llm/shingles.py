@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import math
 from dataclasses import dataclass
@@ -60,11 +61,16 @@ def shingle_counts(n_words: np.ndarray, width: int) -> np.ndarray:
     return np.maximum(n_words - width + 1, np.minimum(n_words, 1))
 
 
+def shingle_hashes(words: Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of the texts' shingles, end to end, and how many each text has."""
+    counts = shingle_counts(words.counts, width)
+    widths = np.repeat(np.minimum(words.counts, width), counts)
+    return window_hashes(hashes, ranges(words.bounds[:-1], counts), widths), counts
+
+
 def signatures(words: Words, hashes: np.ndarray, similarity: Similarity) -> np.ndarray:
     """A row of one-byte MinHash values for each text, from the ``hashes`` of its words."""
-    counts = shingle_counts(words.counts, similarity.words)
-    widths = np.repeat(np.minimum(words.counts, similarity.words), counts)
-    shingles = window_hashes(hashes, ranges(words.bounds[:-1], counts), widths)
+    shingles, counts = shingle_hashes(words, hashes, similarity.words)
     shingles = scramble(shingles).astype(np.uint32)
 
     # Multiplying by an odd number permutes the shingles, which are well mixed already.
@@ -122,6 +128,26 @@ def exact_jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, width: i
     return (total - differing) / (total + differing)
 
 
+def core_of(texts: pa.Array, similarity: Similarity) -> tuple[int, np.ndarray]:
+    """A digest of the texts' centre, the shingles that most of them have, and who is close to it.
+
+    Two texts that lack ``r`` and ``s`` of a centre's ``n`` shingles, and add ``a`` and ``b``, have
+    a similarity of at least ``(n - r - s) / (n + a + b)``. A close text uses less than half of the
+    room that the threshold leaves, so any two that are close to one centre are linked.
+    """
+    words = Words.of(texts)
+    hashes, counts = shingle_hashes(words, words.hashes(), similarity.words)
+    sets = [np.unique(own) for own in np.split(hashes, offsets_of(counts)[1:-1])]
+    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+    centre = shingles[2 * holders > len(texts)]
+
+    kept = np.array([np.isin(own, centre, assume_unique=True).sum() for own in sets])
+    lacking, added = len(centre) - kept, np.fromiter(map(len, sets), np.int64) - kept
+    room = (1 - similarity.threshold) * len(centre)
+    digest = int.from_bytes(hashlib.sha256(centre).digest()[:8], "little", signed=True)
+    return digest, lacking + similarity.threshold * added < room / 2
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct pair of a text's index and the number of one of its shingles."""
     split = pc.ascii_split_whitespace(texts)

@@ -10,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from starhouse.llm import jaccard as join
 from starhouse.llm.batches import Words
 from starhouse.llm.jaccard import drop_near_duplicates, find_near_duplicates
-from starhouse.llm.shingles import Similarity, exact_jaccard, prune, signatures
+from starhouse.llm.shingles import Similarity, core_of, exact_jaccard, prune, signatures
 from tests.helpers import bag, connected_groups
 from tests.llm.corpus import edited, odd_texts, texts, words
 
@@ -64,6 +65,46 @@ def test_classes_and_links_are_exact_however_the_crowds_are_tiled(spark, texts_p
     assert bag(found) == brute_force(rows)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_cores_lose_no_link_to_their_fringe_or_to_each_other(spark):
+    neighbour = edited(words(150, "crowd"), 2, "neighbour")
+    further = [" ".join(edited(neighbour, n % 3, 1000 + n)) for n in range(90)]
+    rows = mixed_corpus() + list(enumerate(further + further[:9], 1000)) + [(None, further[1])]
+
+    found = find_near_duplicates(texts(spark, rows), texts_per_block=12, large_crowd_blocks=1)
+
+    assert bag(found) == brute_force(rows)
+
+
+def test_a_large_crowd_of_close_copies_is_counted_without_tiles(spark, monkeypatch):
+    original, survivors, counts = words(200, "crowd"), join._survivors, []
+
+    def count_tiles(distinct, blocks, tiles, similarity):
+        counts.append(tiles.count())
+        return survivors(distinct, blocks, tiles, similarity)
+
+    monkeypatch.setattr(join, "_survivors", count_tiles)
+    rows = [(n, " ".join(edited(original, 1, n))) for n in range(2000)]
+
+    found = find_near_duplicates(texts(spark, rows), texts_per_block=25, large_crowd_blocks=0)
+
+    assert bag(found) == Counter((n, 0, 1999) for n in range(2000))
+    # Pairing the 80 blocks would take 3,240 tiles.
+    assert counts[0] < 200
+
+
+def test_texts_close_to_one_centre_are_linked_whichever_block_found_it():
+    original = words(120, "centre")
+    made = [edited(original, n % 3, n)[n % 7 :] + words(n % 11, n) for n in range(200)]
+    made = [" ".join(own) for own in made + [original] * 200]
+
+    (one, evens), (other, odds) = (core_of(pa.array(made[at::2]), Similarity()) for at in (0, 1))
+
+    close = {*itertools.compress(made[::2], evens), *itertools.compress(made[1::2], odds)}
+    assert one == other and 30 < len(close) < 150
+    assert all(jaccard(a, b) >= 0.8 for a, b in itertools.combinations(map(shingles_of, close), 2))
+
+
 @pytest.mark.parametrize("rows", [odd_texts(), []], ids=["odd", "empty"])
 def test_odd_rows(spark, rows):
     assert bag(find_near_duplicates(texts(spark, rows))) == brute_force(rows)
