@@ -1,11 +1,13 @@
 """Substring deduplication: passages that an earlier document already holds are cut out.
 
 Every window of consecutive words gets two Rabin-Karp hashes. One deals it to a bucket and the other
-stands for it there. Buckets keep their size as the corpus grows, so the chance that a window is
-taken for another stays near 1e-13 at any scale.
+stands for it there. The chance that a window is taken for another is under 1e-13 for up to 64 GB of
+text, and under 1e-10 for 100 TB.
 
 A task sends each distinct window of a chunk once, with the first document that holds it, so a
 passage that is everywhere makes no bucket large. Windows travel packed, at about nine bytes each.
+Packing only pays while a chunk has many windows for each bucket. A corpus that needs more buckets
+than that is dealt in two passes, as in a radix sort, so buckets keep their size as it grows.
 """
 
 from __future__ import annotations
@@ -20,14 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.batches import SECOND_BASE, Words, chunks, ranges, runs, scramble, window_hashes
+from starhouse.operators.joins import stack
 from starhouse.session import shuffle_partitions
 
 WINDOW = 50
 # Polynomial hashes modulo a power of two grow weak over windows much longer than this.
 LONGEST_WINDOW = 255
 TEXT_BYTES_PER_BUCKET = 4 * 2**20
+# A chunk has about 40 windows for each of this many buckets.
+FAN_OUT = 2**14
 _CHUNK_BYTES = 4 * 2**20
 
+_PACKED = "bucket long, settled boolean, hashes binary, ids binary"
 _RESULT = (
     "id long, text string, n_words long, n_removed long,"
     " removed array<struct<start: long, stop: long>>"
@@ -35,7 +41,11 @@ _RESULT = (
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    window: int = WINDOW,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove each word in a run of ``window`` words that a document with a smaller id also has.
 
@@ -43,6 +53,7 @@ def remove_repeated_passages(
     maximal ``removed`` intervals of word positions, from ``start`` up to ``stop``. Words are
     separated by ASCII white space and compared unchanged. Windows are judged on the input, and a
     passage that only repeats within one document stays. The white space of what remains is kept.
+    ``fan_out``, the most buckets of the first pass, only decides how the work is divided.
 
     Null, empty and short texts stay as they are, and long ones are read whole. A row without an id
     neither loses words nor makes others lose any. Rows that share an id don't count against each
@@ -51,8 +62,9 @@ def remove_repeated_passages(
     if not 1 <= window <= LONGEST_WINDOW:
         raise ValueError(f"A window has from 1 to {LONGEST_WINDOW} words.")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    named, unnamed = texts.where("id IS NOT NULL"), texts.where("id IS NULL")
     repeated = (
-        _repeated_windows(texts.where(F.col("id").isNotNull()), window)
+        _repeated_windows(named, window, fan_out)
         .groupBy("id")
         .agg(F.collect_list("hash").alias("repeated"))
     )
@@ -62,26 +74,31 @@ def remove_repeated_passages(
             for rows in chunks(batch["text"]):
                 yield _cut(batch[rows], window)
 
-    flagged = texts.join(repeated.hint("merge"), "id", "left")
+    flagged = stack([named.join(repeated.hint("merge"), "id", "left"), unnamed])
     return flagged.mapInArrow(cut, _RESULT).withColumnRenamed("id", id_col)
 
 
-def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
+def _repeated_windows(texts: DataFrame, window: int, fan_out: int) -> DataFrame:
     """The ``id`` and ``hash`` of each window that a document with a smaller id has too."""
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = shuffle_partitions(texts.sparkSession)
-    buckets = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), 2 * tasks)
+    needed = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), 2 * tasks)
+    parts = math.ceil(needed / fan_out)
+    buckets = math.ceil(needed / parts)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch["text"], _CHUNK_BYTES, len(batch)):
                 yield from _deal(batch[rows], window, buckets)
 
-    return (
-        texts.mapInArrow(deal, "bucket long, settled boolean, hashes binary, ids binary")
-        .groupBy("bucket")
-        .applyInArrow(_repeats_in_bucket, "id long, hash long")
-    )
+    def divide(rows: pa.Table) -> pa.Table:
+        return _divide(rows, parts)
+
+    packed = texts.mapInArrow(deal, _PACKED)
+    if parts > 1:
+        shares = packed.withColumn("share", F.pmod(F.xxhash64("hashes", "ids"), parts))
+        packed = shares.groupBy("bucket", "share").applyInArrow(divide, _PACKED)
+    return packed.groupBy("bucket").applyInArrow(_repeats_in_bucket, "id long, hash long")
 
 
 def _deal(docs: pa.RecordBatch, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -99,6 +116,20 @@ def _deal(docs: pa.RecordBatch, window: int, buckets: int) -> Iterator[pa.Record
     yield _packed(ids[later].view(np.uint64), buckets, hashes[later], ids[later], True)
 
 
+def _divide(rows: pa.Table, parts: int) -> pa.Table:
+    """Deal a share of one bucket on to the bucket's ``parts``, settling its own repeats."""
+    hashes, ids, repeated = _compare(rows)
+    routes, leading = hashes.view(np.uint64), ~repeated
+    scattered = (routes + ids.view(np.uint64))[repeated]
+    dealt = pa.Table.from_batches(
+        [
+            _packed(routes[leading], parts, hashes[leading], ids[leading], False),
+            _packed(scattered, parts, hashes[repeated], ids[repeated], True),
+        ]
+    )
+    return dealt.set_column(0, "bucket", pc.add(dealt["bucket"], rows["bucket"][0].as_py() * parts))
+
+
 def _first_holders(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each window the least id that has its hash, and a mark on one window of each hash."""
     order = np.argsort(hashes)
@@ -130,13 +161,19 @@ def _packed(
 
 
 def _repeats_in_bucket(rows: pa.Table) -> pa.Table:
+    hashes, ids, repeated = _compare(rows)
+    return pa.table({"id": ids[repeated], "hash": hashes[repeated]})
+
+
+def _compare(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes and ids of packed windows, and which of them are known to be repeats."""
     hashes = np.frombuffer(b"".join(rows["hashes"].to_pylist()), np.int64)
     planes = [np.frombuffer(ids, np.uint8).reshape(8, -1) for ids in rows["ids"].to_pylist()]
     ids = np.hstack(planes).T.ravel().view(np.int64)
     repeated = np.repeat(rows["settled"].to_numpy(), [plane.shape[1] for plane in planes])
     is_open = ~repeated
     repeated[is_open] = ids[is_open] > _first_holders(hashes[is_open], ids[is_open])[0]
-    return pa.table({"id": ids[repeated], "hash": hashes[repeated]})
+    return hashes, ids, repeated
 
 
 def _cut(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
