@@ -9,15 +9,18 @@ from __future__ import annotations
 
 import base64
 import codecs
+import functools
 import itertools
 import struct
-from collections.abc import Mapping
+import sys
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import sentencepiece
+import tiktoken
 from pyspark.sql import Column
 
 from starhouse.llm.batches import chunked_udf, flat_bytes, offsets_of
@@ -37,7 +40,7 @@ class ByteBpe:
 
     They work row by row without a shuffle, so repeated rows, ids and other columns don't matter.
     The vocabulary travels with the job; executors need no copy of its file. What the pattern takes
-    for a letter follows the Unicode version of ``regex``, which may be newer than a tokenizer's.
+    for a letter or digit follows the Unicode version of tiktoken, if that of ``regex`` is newer.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
@@ -59,11 +62,11 @@ class ByteBpe:
     def encode(self, text: Column) -> Column:
         """The ids of a whole text, each match of the pattern by itself. Null counts as empty."""
         model, ranks, pattern = self.model, self._ranks, self._pattern
-        cache = WordCache(_CACHE_BYTES)
+        cache, unassigned = WordCache(_CACHE_BYTES), _too_new()
 
         def start():
             processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-            split = regex.compile(pattern).findall
+            split = _splitter(pattern, unassigned)
             piece_ids = {piece: index for index, piece in enumerate(ranks)}
             rank_of_id = np.fromiter(ranks.values(), np.int64)
 
@@ -110,6 +113,29 @@ class ByteBpe:
         return chunked_udf(start, "binary")(ids)
 
 
+@functools.cache
+def _too_new() -> str:
+    """The letters and digits that ``regex`` knows and the Unicode tables of tiktoken don't."""
+    symbol, single_bytes = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}
+    known = "".join(regex.findall(f"{symbol}+", "".join(map(chr, range(sys.maxunicode + 1)))))
+    sieve = tiktoken.Encoding("", pat_str=symbol, mergeable_ranks=single_bytes, special_tokens={})
+    return "".join(sorted(set(known) - set(sieve.decode(sieve.encode_ordinary(known)))))
+
+
+def _splitter(pattern: str, unassigned: str) -> Callable[[str], list[str]]:
+    """The function that finds the matches, with ``unassigned`` characters in no Unicode class."""
+    compiled, suspects = regex.compile(pattern), frozenset(unassigned)
+    as_noncharacter = dict.fromkeys(map(ord, unassigned), sys.maxunicode)
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or suspects.isdisjoint(text):
+            return compiled.findall(text)
+        matches = compiled.finditer(text.translate(as_noncharacter))
+        return [text[match.start() : match.end()] for match in matches]
+
+    return split
+
+
 def _letters(token: bytes) -> str:
     return codecs.charmap_decode(token, "strict", _LETTERS)[0]
 

@@ -57,6 +57,13 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, name):
     check(spark, ranks_in(name), odd_texts() + list(enumerate(TRICKY + noise)))
 
 
+def test_characters_of_every_unicode_version_split_as_in_the_library(spark):
+    points = [*range(0x800, 0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 41)]
+    # The apostrophe goes with the "s" only after a letter or digit.
+    made = [" ".join(f"{chr(point)}'s" for point in points[at::20]) for at in range(20)]
+    check(spark, {**SINGLE_BYTES, b"'s": 256}, list(enumerate(made)))
+
+
 def test_ranks_with_gaps_ties_and_tokens_that_no_merge_reaches(spark):
     ranks = {**SINGLE_BYTES, b"aa": 900, b"bc": 300, b"ab": 400, b"xyz": 500, b"": 901}
     check(spark, ranks, list(enumerate(["aaa", "aaaaa", "abc", "aab", "xyz", "xyzz"])))
