@@ -68,14 +68,42 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
+def triples_of(text: Column) -> Column:
+    """The distinct triples of characters in a text that is padded with a space on either side."""
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?s)(?=(...))."), 1))
+
+
 def likeness(first: Column, second: Column) -> Column:
     """The share, from 0 to 1, of the shorter text's triples of characters that the other has."""
-    ours, theirs = _triples(first), _triples(second)
+    ours, theirs = triples_of(first), triples_of(second)
     shared = F.array_size(F.array_intersect(ours, theirs))
     fewer = F.least(F.array_size(ours), F.array_size(theirs))
     return F.coalesce(F.try_divide(shared, fewer), F.lit(0.0))
 
 
+def sketch(text: Column) -> Column:
+    """The ``count`` of a text's triples, and 64 ``bits`` of which each triple sets one."""
+
+    def add(state: Column, triple: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(triple), F.lit(64)))
+        bits = state["bits"].bitwiseOR(bit)
+        return F.struct((state["count"] + 1).alias("count"), bits.alias("bits"))
+
+    empty = F.struct(F.lit(0).alias("count"), F.lit(0).cast("long").alias("bits"))
+    return F.aggregate(triples_of(text), empty, add)
+
+
+def likeness_at_most(first: Column, second: Column) -> Column:
+    """A cheap upper bound of ``likeness``, from the ``sketch`` of each text.
+
+    A bit that only one sketch has stands for at least one triple that the other text lacks.
+    """
+    both = F.bit_count(first["bits"].bitwiseAND(second["bits"]))
+    shared = F.least(*(own["count"] - F.bit_count(own["bits"]) + both for own in (first, second)))
+    return F.coalesce(F.try_divide(shared, F.least(first["count"], second["count"])), F.lit(0.0))
+
+
 def _column(text: Column | str) -> Column:
     return F.col(text) if isinstance(text, str) else text
 
@@ -93,8 +121,3 @@ def _recased(text: Column) -> Column:
     """``initcap`` only starts a word after a space, so each run of letters borrows one."""
     spaced = F.regexp_replace(text, r"\p{L}+", " $0")
     return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
-
-
-def _triples(text: Column) -> Column:
-    padded = F.concat(F.lit(" "), text, F.lit(" "))
-    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?s)(?=(...))."), 1))

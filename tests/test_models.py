@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from starhouse import schemas
 from starhouse.functions.periods import MONTH_NAMES
 from starhouse.models import forecast, identity, school_type, segments, staffing, suspicion
+from starhouse.models.traits import TRAITS
 from starhouse.operators.returns import current_returns
 from starhouse.operators.staging import stage_revenue
 from starhouse.queries import models
 from starhouse.queries.returns import CURRENT_SCHOOL_RETURNS_SQL
 from starhouse.queries.staging import STAGE_REVENUE_SQL
+from starhouse.session import materialize
 from starhouse.sources.extracts import read_extract
 from tests.extracts import run_sql
 from tests.helpers import bag, frame, income, landed, school, tuples
@@ -288,6 +290,68 @@ def test_a_renamed_school_is_found_after_years_of_silence(spark):
     assert identified.select("school_id").distinct().count() == 1
 
 
+def crowded_area(count):
+    """The returns of made-up schools in one area, in one list per school; all renamed in 2024."""
+    chance = random.Random(count)
+
+    def returns():
+        old, new = ("".join(chance.choices(letters, k=9)) for letters in ("abcdefghi", "rstuvwxyz"))
+        pupils, teachers = chance.randrange(300, 900), chance.randrange(10, 90)
+        girls, women = chance.randrange(pupils), chance.randrange(teachers)
+        figures = {
+            "teachers": teachers,
+            "teachers_male": teachers - women,
+            "teachers_female": women,
+            "enrollment_female": girls,
+            "classrooms": chance.randrange(5, 60),
+        }
+        for year, name in ((2022, old), (2023, old), (2024, new)):
+            size = pupils + chance.randrange(pupils // 40)
+            yield school("Harbour", name, year, size, enrollment_male=size - girls, **figures)
+
+    return [list(returns()) for _ in range(count)]
+
+
+def test_wholly_renamed_schools_are_followed_in_a_crowded_area(spark):
+    schools = crowded_area(400)
+
+    identified = identity.identify_schools(current(spark, sum(schools, [])))
+
+    origins = dict(tuples(identified.where("year = 2024").select("school_name", "first_name")))
+    followed = sum(origins[new["school_name"]] == old["school_name"] for old, _, new in schools)
+    assert followed == len(schools)
+    assert identity.overdue_schools(identified, 2024).isEmpty()
+
+
+# Figures that never suffice alone, that span a grid, and that make up for any one gap.
+@pytest.mark.parametrize("between", [0.03, 0.17, 0.6])
+def test_the_search_finds_all_that_weighing_every_pair_would(spark, between):
+    chance = random.Random(5)
+    schools = crowded_area(300)
+    for _, old, new in schools:
+        # Deliberate changes and gaps, made up for the test.
+        kept = chance.choice([0, 0, 2, 5, 9])
+        new["school_name"] = old["school_name"][:kept] + new["school_name"][kept:]
+        changes = [{}, {"classrooms": None}, {"classrooms": 500}, {"ownership": "Private"}]
+        changes.append(dict.fromkeys(["enrollment_total", "enrollment_male"]))
+        changes.append(dict.fromkeys(["teachers_total", "teachers_male"]))
+        old.update(chance.choice(changes + [{}] * 4))
+        new.update(chance.choice([*changes, {}, {"lga": "Harbor"}, {"year": 2025}]))
+    ends = identity._ends(materialize(identity._with_series(landed(spark, sum(schools, [])))), [])
+    spreads = dict.fromkeys(TRAITS, (0.03, between))
+    every_pair = (
+        ends.where("stops")
+        .selectExpr("id AS stop", "full AS last")
+        .crossJoin(ends.where("starts").selectExpr("id AS start", "full AS first"))
+        .where("last.lga = first.lga OR last.words = first.words")
+        .where("last.year < first.year AND NOT arrays_overlap(last.years, first.years)")
+    )
+
+    found = bag(identity._weigh(identity._proposals(ends, spreads), spreads))
+
+    assert found and found == bag(identity._weigh(every_pair, spreads))
+
+
 @pytest.mark.parametrize("peers", [1, 29, 31])
 def test_an_odd_ratio_is_noticed_however_rare_the_school_type(spark, peers):
     rows = [school(name=str(n), pupils=390 + n % 21) for n in range(200)]
