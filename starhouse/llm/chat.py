@@ -74,8 +74,9 @@ def format_chats(
     the ``start`` (from 0) and ``length``, in code points, of each text of ``trained_role``.
 
     A conversation is one row, unless it exceeds ``segment_chars`` or ``SEGMENT_TURNS`` turns. Then
-    it is cut between turns into well-formed segments with rising numbers, so that no task has to
-    hold it. Nothing is left out, and a single long turn stays whole.
+    it is cut between turns into segments with rising numbers, so that no task has to hold it. Their
+    texts concatenate to the unsplit text, and a single long turn stays whole. Spans count from the
+    start of their segment. ``role_before`` is the role of the turn before a segment, if it has one.
 
     A null role or text counts as empty. Turns sort by number, nulls last, then by role and text;
     repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Further
@@ -94,17 +95,46 @@ def format_chats(
     overlong = broadcast_if_small(weights.where(F.col("weight") > segment_chars).select("conv_id"))
 
     short = lookup(rows, overlong, ["conv_id"], "left_anti")
-    whole = _format(short, F.lit(0).cast("long"), True, template, trained_role)
+    uncut = {
+        "segment": F.lit(0).cast("long"),
+        "role_before": F.lit(None).cast("string"),
+        "is_last": F.lit(True),
+    }
+    in_order = F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns")
+    conversations = short.groupBy("conv_id").agg(in_order).withColumns(uncut)
+    whole = _format(conversations, True, template, trained_role)
     if overlong.isEmpty():
         return whole
-    long = lookup(rows, overlong, ["conv_id"], "left_semi")
-    long = with_running(long, ["conv_id"], _ORDER, reached=Running(F.sum, weight))
-    segment = F.floor((F.col("reached") - weight) / segment_chars)
-    return whole.unionByName(_format(long, segment, False, template, trained_role))
+    long = with_running(
+        lookup(rows, overlong, ["conv_id"], "left_semi"),
+        ["conv_id"],
+        _ORDER,
+        reached=Running(F.sum, weight),
+        total=Running(F.sum, weight, "all"),
+        # The turns are sorted, so the greatest of the earlier ones is the one just before.
+        previous=Running(F.max, F.struct("unnumbered", "turn", "role"), "before"),
+    )
+    segment = F.floor((F.col("reached") - weight) / segment_chars).alias("segment")
+    segments = long.groupBy("conv_id", segment).agg(
+        in_order,
+        F.min_by("previous.role", "reached").alias("role_before"),
+        F.bool_or(F.col("reached") == F.col("total")).alias("is_last"),
+    )
+    return whole.unionByName(_format(segments, False, template, trained_role))
 
 
-def read_turns(text: Column, template: Template = Template()) -> Column:
-    """The ``(role, text)`` of the turns that a formatted text was made from, merged ones apart."""
+def read_turns(
+    text: Column, template: Template = Template(), role_before: Column | None = None
+) -> Column:
+    """The ``(role, text)`` of the turns that a formatted text was made from, merged ones apart.
+
+    A segment can start amid merged turns, so reading one by itself takes its ``role_before``.
+    """
+    if role_before is None:
+        role_before = F.raise_error("A segment that starts amid merged turns needs role_before.")
+    header = F.concat(F.lit(template.role), template.escape(role_before), F.lit(template.text))
+    reopened = F.concat(header, F.substr(text, F.lit(len(template.join) + 1)))
+    text = F.when(text.startswith(template.join), reopened).otherwise(text)
 
     def turns_of(block: Column) -> Column:
         role = template.unescape(F.substring_index(block, template.text, 1))
@@ -125,20 +155,16 @@ def read_masked(text: Column, spans: Column, template: Template = Template()) ->
 
 
 def _format(
-    rows: DataFrame, segment: Column, is_whole: bool, template: Template, trained_role: str
+    segments: DataFrame, is_whole: bool, template: Template, trained_role: str
 ) -> DataFrame:
-    pieces = F.col("pieces")
-    return (
-        rows.groupBy("conv_id", segment.alias("segment"))
-        .agg(F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns"))
-        .withColumn("pieces", _pieces(_merge_roles(F.col("turns")), template, trained_role))
-        .select(
-            "conv_id",
-            "segment",
-            F.lit(is_whole).alias("is_whole"),
-            F.array_join(pieces["text"], "").alias("text"),
-            _trained_spans(pieces).alias("loss_spans"),
-        )
+    pieces, blocks = F.col("pieces"), _merge_roles(F.col("turns"))
+    return segments.withColumn("pieces", _pieces(blocks, template, trained_role)).select(
+        "conv_id",
+        "segment",
+        F.lit(is_whole).alias("is_whole"),
+        F.array_join(pieces["text"], "").alias("text"),
+        _trained_spans(pieces).alias("loss_spans"),
+        "role_before",
     )
 
 
@@ -158,23 +184,30 @@ def _merge_roles(turns: Column) -> Column:
 
 
 def _pieces(blocks: Column, template: Template, trained_role: str) -> Column:
-    """The stretches of the formatted text, each saying whether it is ``trained`` on."""
+    """The stretches of a segment's text, each saying whether it is ``trained`` on.
+
+    A block is closed by whatever follows it, as the next segment may carry it on.
+    """
+    role_before = F.col("role_before")
 
     def piece(text: Column, trained: Column | bool = False) -> Column:
         return F.array(F.struct(text.alias("text"), F.lit(trained).alias("trained")))
 
-    def of_block(block: Column) -> Column:
+    def of_block(block: Column, place: Column) -> Column:
+        opens = (place > 0) | ~block["role"].eqNullSafe(role_before)
+
         def of_text(text: Column, index: Column) -> Column:
-            marker = F.when(index == 0, template.text).otherwise(template.join)
+            marker = F.when(opens & (index == 0), template.text).otherwise(template.join)
             said = piece(template.escape(text), block["role"] == trained_role)
             return F.concat(piece(marker), said)
 
-        header = piece(F.concat(F.lit(template.role), template.escape(block["role"])))
+        lead = F.when((place == 0) & role_before.isNull(), template.begin).otherwise(template.stop)
+        header = F.concat(lead, F.lit(template.role), template.escape(block["role"]))
         texts = F.flatten(F.transform(block["texts"], of_text))
-        return F.concat(header, texts, piece(F.lit(template.stop)))
+        return F.concat(piece(F.when(opens, header).otherwise("")), texts)
 
-    body = F.flatten(F.transform(blocks, of_block))
-    return F.concat(piece(F.lit(template.begin)), body, piece(F.lit(template.end)))
+    ending = F.when(F.col("is_last"), template.stop + template.end).otherwise("")
+    return F.concat(F.flatten(F.transform(blocks, of_block)), piece(ending))
 
 
 def _trained_spans(pieces: Column) -> Column:

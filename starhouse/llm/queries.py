@@ -57,7 +57,7 @@ def chat_digests(turns: DataFrame, segment_chars: int = chat.SEGMENT_CHARS) -> D
     lines = F.transform(read, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     segments = (
         chat.format_chats(turns, segment_chars=segment_chars)
-        .withColumn("turns", chat.read_turns(text))
+        .withColumn("turns", chat.read_turns(text, role_before=F.col("role_before")))
         .withColumn("masked", chat.read_masked(text, F.col("loss_spans")))
         .select(
             "conv_id",
