@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starhouse import schemas
 from starhouse.functions.periods import MONTH_NAMES
-from starhouse.models import forecast, identity, school_type, segments, staffing, suspicion
+from starhouse.models import crowds, forecast, identity, school_type, segments, staffing, suspicion
 from starhouse.models.traits import TRAITS
 from starhouse.operators.returns import current_returns
 from starhouse.operators.staging import stage_revenue
@@ -352,6 +352,55 @@ def test_the_search_finds_all_that_weighing_every_pair_would(spark, between):
     assert found and found == bag(identity._weigh(every_pair, spreads))
 
 
+def test_proposals_grow_with_a_crowd_and_not_with_its_pairs(spark):
+    rows = sum(crowded_area(1000), [])
+    ends = identity._ends(materialize(identity._with_series(landed(spark, rows))), [])
+    # Under these spreads, many of the million pairs have enough evidence.
+    proposals = identity._proposals(ends, dict.fromkeys(TRAITS, (0.3, 3.0)))
+    assert 1000 <= proposals.count() <= 2100
+
+
+@pytest.mark.parametrize("spread", [(0.03, 0.03), (0.03, 0.17), (0.3, 3.0)])
+def test_a_crowd_gives_each_end_the_best_pair_that_weighing_all_would(spark, monkeypatch, spread):
+    monkeypatch.setattr(identity, "_CROWD_PAIRS", 20)
+    monkeypatch.setattr(crowds, "ENDS_PER_PART", 30)
+    chance = random.Random(7)
+    schools = crowded_area(240)
+    for number, (first, old, new) in enumerate(schools):
+        # Deliberate changes, gaps, namesakes and ties, made up for the test.
+        kept = chance.choice([0, 2, 5, 8])
+        new["school_name"] = old["school_name"][:kept] + new["school_name"][kept:]
+        changes = [{"classrooms": None}, {"ownership": "Private"}, {"school_type": None}, {}, {}]
+        old.update(chance.choice(changes))
+        new.update(chance.choice([*changes, {"year": 2025}, {"school_name": "?" * (number + 1)}]))
+        first.update(chance.choice([{}, {}, {"year": 2020}, {"year": 2025}]))
+        if number % 8 == 0:
+            old.update(lga=old["school_name"], school_name="Hill School")
+            spelling = chance.choice(["HILL SCHOOL", "Hillschool"])
+            new.update(lga=new["school_name"], school_name=spelling)
+        if number % 40 == 1:
+            old.update(school(name="Quay" + "!" * number, year=2023))
+            new.update(school(name="Quay" + "." * number))
+    returns = materialize(identity._with_series(landed(spark, sum(schools, []))))
+    ends, spreads = materialize(identity._ends(returns, [])), dict.fromkeys(TRAITS, spread)
+    every_pair = (
+        ends.where("stops")
+        .selectExpr("id AS stop", "full AS last")
+        .crossJoin(ends.where("starts").selectExpr("id AS start", "full AS first"))
+        .where("last.lga = first.lga OR array_join(last.words, '') = array_join(first.words, '')")
+        .where("last.year < first.year AND NOT arrays_overlap(last.years, first.years)")
+    )
+
+    def best(proposals):
+        weighed = identity._weigh(proposals, spreads).collect()
+        rising = sorted(weighed, key=lambda row: (row.evidence, row.lot))
+        return {row.stop: row.start for row in rising}, {row.start: row.stop for row in rising}
+
+    found = best(identity._proposals(ends, spreads))
+
+    assert all(found) and found == best(every_pair)
+
+
 @pytest.mark.parametrize("peers", [1, 29, 31])
 def test_an_odd_ratio_is_noticed_however_rare_the_school_type(spark, peers):
     rows = [school(name=str(n), pupils=390 + n % 21) for n in range(200)]
