@@ -401,6 +401,23 @@ def test_a_crowd_gives_each_end_the_best_pair_that_weighing_all_would(spark, mon
     assert all(found) and found == best(every_pair)
 
 
+def test_overdue_schools_in_a_crowd_are_found_from_few_pairs(spark, monkeypatch):
+    weigh, counts = identity._weigh, []
+
+    def counting(proposals, spreads):
+        counts.append(proposals.count())
+        return weigh(proposals, spreads)
+
+    monkeypatch.setattr(identity, "_weigh", counting)
+    monkeypatch.setattr(identity, "_spreads", lambda _: dict.fromkeys(TRAITS, (0.3, 3.0)))
+    rows = sum(crowded_area(400), []) + [school(name="Mill Academy", year=2023)]
+
+    overdue = identity.overdue_schools(identity.identify_schools(current(spark, rows)), 2024)
+
+    assert tuples(overdue.select(*SCHOOL)) == [("Harbour", "Mill Academy")]
+    assert counts[0] <= 2 * 401
+
+
 @pytest.mark.parametrize("peers", [1, 29, 31])
 def test_an_odd_ratio_is_noticed_however_rare_the_school_type(spark, peers):
     rows = [school(name=str(n), pupils=390 + n % 21) for n in range(200)]
