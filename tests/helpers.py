@@ -114,6 +114,22 @@ def final_plan(df):
     return executed_plan(df)
 
 
+def shuffled_rows(df):
+    """Run the frame, and return how many rows its shuffles wrote."""
+
+    def below(node):
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 def rows_stored_under(folder):
     """The rows in all Parquet files that were ever written there."""
     return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
