@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse.operators import joins
+from starhouse.operators.returns import current_returns
 from starhouse.operators.staging import in_ranges, stage_education
-from tests.helpers import bag, frame, landed, school, shuffled_rows
+from tests.helpers import bag, final_plan, frame, landed, school, shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -46,3 +47,10 @@ def test_staging_keeps_the_rows_of_an_area_together(spark):
     places = bag(staged.select("lga", F.spark_partition_id()))
     assert sum(places.values()) == 1200
     assert len(places) < 40 + 8
+
+
+def test_current_returns_are_sorted_once_and_keep_a_school_together(spark):
+    current = current_returns(landed(spark, yearly_returns() * 2), by_school=True)
+    places = bag(current.select("lga", "school_name", F.spark_partition_id()))
+    assert list(places.values()) == [3] * 400
+    assert final_plan(current).count(" Sort [") == 1
