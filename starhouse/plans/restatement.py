@@ -26,7 +26,7 @@ from starhouse.schemas import (
     FACT_RETURNS,
     RETURN_KEY,
 )
-from starhouse.session import materialize, side_by_side
+from starhouse.session import materialize_compactly, side_by_side
 from starhouse.sources.warehouse import Warehouse
 
 OVERLONG_AREAS = "quarantine.overlong_areas"
@@ -65,7 +65,7 @@ def read_returns(warehouse: Warehouse) -> DataFrame:
 
 def _fact_rows(warehouse: Warehouse, returns: DataFrame) -> DataFrame:
     """Set aside what the star cannot hold, extend the dimensions, and look the others' keys up."""
-    returns = materialize(returns)
+    returns = materialize_compactly(returns)
     usable, overlong = returns.where(has_storable_lga()), returns.where(~has_storable_lga())
     members = {
         CONFORMED_DIM_LGA: lga_members([usable]),

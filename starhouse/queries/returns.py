@@ -109,7 +109,7 @@ def restate_education_star(spark: SparkSession, data_dir: str, year: int = YEAR)
     Returns the fact looked up, with each school's rank and lack of teachers as they now stand.
     """
     warehouse = Warehouse.scratch(spark)
-    restatement.load_returns(warehouse, current(spark, data_dir))
+    restatement.load_returns(warehouse, current(spark, data_dir, by_school=True))
     restatement.restate(warehouse, read_extract(spark, data_dir, "education_corrections"))
     ranked = with_overall_rank(restatement.read_returns(warehouse))
     lack = teachers_short(year).alias("teachers_short")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse.operators import joins
+from starhouse.operators.ordering import with_positions
 from starhouse.operators.returns import current_returns
 from starhouse.operators.staging import in_ranges, stage_education
 from tests.helpers import bag, final_plan, frame, landed, school, shuffled_rows
@@ -54,3 +55,10 @@ def test_current_returns_are_sorted_once_and_keep_a_school_together(spark):
     places = bag(current.select("lga", "school_name", F.spark_partition_id()))
     assert list(places.values()) == [3] * 400
     assert final_plan(current).count(" Sort [") == 1
+
+
+def test_rows_are_ranked_among_few_values_without_being_shuffled(spark):
+    placed = with_positions(landed(spark, yearly_returns()), ["year"], "enrollment_total")
+    expected = {(400 + 20 * number, 40 * number): 120 for number in range(10)}
+    assert bag(placed.select("enrollment_total", "below")) == expected
+    assert shuffled_rows(placed) == 0
