@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from starhouse.operators import joins
 from starhouse.operators.ordering import with_positions
 from starhouse.operators.returns import current_returns
 from starhouse.operators.staging import in_ranges, stage_education
+from starhouse.plans import layers
 from tests.helpers import bag, final_plan, frame, landed, school, shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -62,3 +64,12 @@ def test_rows_are_ranked_among_few_values_without_being_shuffled(spark):
     expected = {(400 + 20 * number, 40 * number): 120 for number in range(10)}
     assert bag(placed.select("enrollment_total", "below")) == expected
     assert shuffled_rows(placed) == 0
+
+
+def test_staged_files_hold_the_returns_of_a_school_side_by_side(spark, warehouse, tmp_path):
+    layers.stage(warehouse, "education", landed(spark, yearly_returns()))
+
+    files = [pq.read_table(path).to_pylist() for path in tmp_path.rglob("*.parquet")]
+    keys = [[(row["lga"], row["school_name"], row["year"]) for row in rows] for rows in files]
+    assert sum(map(len, keys)) == 1200
+    assert all(stored == sorted(stored) for stored in keys)
