@@ -73,3 +73,9 @@ def test_staged_files_hold_the_returns_of_a_school_side_by_side(spark, warehouse
     keys = [[(row["lga"], row["school_name"], row["year"]) for row in rows] for rows in files]
     assert sum(map(len, keys)) == 1200
     assert all(stored == sorted(stored) for stored in keys)
+
+
+def test_keys_too_many_to_broadcast_shuffle_only_the_rows_that_match(spark):
+    found = joins.matching(spark.range(5000), spark.range(0, 6000, 500), ["id"], max_bytes=0)
+    assert bag(found) == {(number,): 1 for number in range(0, 5000, 500)}
+    assert shuffled_rows(found) < 100
