@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from starhouse.operators import dimensions
 from starhouse.operators.checks import ConstraintViolation
 from starhouse.operators.facts import Domains, has_storable_lga, lookup_keys, star_join
-from starhouse.operators.joins import lookup, stack
+from starhouse.operators.joins import broadcast_if_small, lookup, stack
+from starhouse.operators.staging import in_storage_order
 from starhouse.plans.layers import (
     extend_dimension,
     extend_dimensions,
@@ -32,7 +33,7 @@ from starhouse.schemas import (
     DOMAIN_FACTS,
     DOMAIN_ITEMS,
 )
-from starhouse.session import materialize, side_by_side
+from starhouse.session import materialize_compactly, side_by_side
 from starhouse.sources.warehouse import Warehouse
 
 # What a row must name besides its area and year, and the measure that its load is reconciled by.
@@ -55,6 +56,9 @@ def load_domain_facts(warehouse: Warehouse, staged: Domains, register: DataFrame
     spark = warehouse.spark
     refuse_other_stars(warehouse, DOMAIN_FACTS["education"])
     extend_dimension(warehouse, CONFORMED_DIM_LGA, register)
+    register = broadcast_if_small(register)
+    # The reconciliation reads the staged rows again, which must not stage them again.
+    staged = side_by_side(spark, {name: partial(_keep, df, name) for name, df in staged.items()})
     judged = side_by_side(
         spark, {name: partial(_judge, rows, ITEMS[name], register) for name, rows in staged.items()}
     )
@@ -93,6 +97,10 @@ def read_totals(warehouse: Warehouse) -> DataFrame:
     return yearly.agg(*(F.sum(name).alias(name) for name in ("row_count", "control_total")))
 
 
+def _keep(staged: DataFrame, domain: str) -> DataFrame:
+    return materialize_compactly(in_storage_order(staged, domain))
+
+
 def _judge(rows: DataFrame, item: str, register: DataFrame) -> DataFrame:
     """The rows with the ``outcome`` that refuses them, or null."""
     outcome = (
@@ -101,7 +109,7 @@ def _judge(rows: DataFrame, item: str, register: DataFrame) -> DataFrame:
         .when(F.col("lga_key").isNull(), "reference")
     )
     known = lookup(rows, register.withColumnRenamed("lga_name", "lga"), ["lga"], "left")
-    return materialize(known.select(*rows.columns, outcome.alias("outcome")))
+    return materialize_compactly(known.select(*rows.columns, outcome.alias("outcome")))
 
 
 def _load(warehouse: Warehouse, domain: str, staged: DataFrame, judged: DataFrame) -> int:
@@ -114,5 +122,8 @@ def _load(warehouse: Warehouse, domain: str, staged: DataFrame, judged: DataFram
             raise ConstraintViolation({f"{fact.name} reconciles with staging": abs(unaccounted)})
 
     rows = lookup_keys(judged.where("outcome IS NULL"), read_dimensions(warehouse, fact))
-    rows = rows.to(fact.schema).hint("rebalance", fact.partition_by)
+    rows = rows.to(fact.schema)
+    # Every task would write a small file for each month. Years are too few to be worth a shuffle.
+    if DIM_MONTH in fact.dimensions:
+        rows = rows.hint("rebalance", fact.partition_by)
     return warehouse.declare(fact).replace(rows, fact.partition_by, audit)

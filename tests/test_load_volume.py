@@ -6,12 +6,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starhouse import schemas
 from starhouse.operators import joins
 from starhouse.operators.ordering import with_positions
 from starhouse.operators.returns import current_returns
-from starhouse.operators.staging import in_ranges, stage_education
-from starhouse.plans import layers
-from tests.helpers import bag, final_plan, frame, landed, school, shuffled_rows
+from starhouse.operators.staging import in_ranges, stage_domains, stage_education
+from starhouse.plans import domain_facts, layers
+from tests.helpers import (
+    bag,
+    domains,
+    facility,
+    final_plan,
+    frame,
+    income,
+    landed,
+    school,
+    shuffled_rows,
+)
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -79,3 +90,15 @@ def test_keys_too_many_to_broadcast_shuffle_only_the_rows_that_match(spark):
     found = joins.matching(spark.range(5000), spark.range(0, 6000, 500), ["id"], max_bytes=0)
     assert bag(found) == {(number,): 1 for number in range(0, 5000, 500)}
     assert shuffled_rows(found) < 100
+
+
+def test_domain_facts_compute_their_staged_rows_once(spark, warehouse):
+    seen = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: seen.add(1) is None, "boolean").asNondeterministic()
+    staged = stage_domains(domains(spark, yearly_returns(1, 2), [facility()], [income()]))
+    staged["education"] = staged["education"].where(counted("lga"))
+    register = frame(spark, [(1, "Area 00"), (2, "Harbour")], schemas.DIM_LGA.schema)
+
+    counts = domain_facts.load_domain_facts(warehouse, staged, register)
+
+    assert counts["dwh.fact_school"] == seen.value == 6
