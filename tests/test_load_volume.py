@@ -11,7 +11,7 @@ from starhouse.operators import joins
 from starhouse.operators.ordering import with_positions
 from starhouse.operators.returns import current_returns
 from starhouse.operators.staging import in_ranges, stage_domains, stage_education
-from starhouse.plans import domain_facts, layers
+from starhouse.plans import domain_facts, education, layers
 from tests.helpers import (
     bag,
     domains,
@@ -102,3 +102,13 @@ def test_domain_facts_compute_their_staged_rows_once(spark, warehouse):
     counts = domain_facts.load_domain_facts(warehouse, staged, register)
 
     assert counts["dwh.fact_school"] == seen.value == 6
+
+
+def test_a_fact_is_not_shuffled_to_look_up_its_areas(spark, warehouse):
+    layers.stage(warehouse, "education", landed(spark, yearly_returns()))
+    education.load_star(warehouse, match="full")
+
+    star = layers.read_star(warehouse, schemas.FACT_EDUCATION)
+
+    assert "hashpartitioning(lga_key" not in final_plan(star)
+    assert bag(star.select("lga_name")) == {(f"Area {area:02d}",): 30 for area in range(40)}
