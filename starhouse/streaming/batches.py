@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starhouse.session import STATE_ON_DISK, scratch_path
+from starhouse.session import PARQUET_CODEC, STATE_ON_DISK, materialize_compactly, scratch_path
 from starhouse.sources.table import Batch, Table
 
 _SETTINGS_LOCK = threading.Lock()
@@ -21,8 +21,12 @@ def replay(stored: DataFrame, batches: int = 3) -> DataFrame:
     """Stored rows as a stream of about ``batches`` micro-batches, for backfills and rehearsals."""
     spark = stored.sparkSession
     folder = scratch_path(spark, "replay")
-    wave = F.monotonically_increasing_id() % batches
-    stored.withColumn("wave", wave).write.parquet(folder, partitionBy="wave")
+    # A write partitioned by wave would hold and sort each task's whole input.
+    in_turn = F.monotonically_increasing_id() % batches
+    dealt = materialize_compactly(stored.withColumn("wave", in_turn))
+    for wave in range(batches):
+        rows = dealt.where(F.col("wave") == wave).drop("wave")
+        rows.write.parquet(f"{folder}/wave={wave}", compression=PARQUET_CODEC)
     written = spark.read.schema(stored.schema).parquet(folder)
     files = written.select("_metadata.file_path").distinct().count()
     return (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starhouse import schemas
@@ -12,6 +13,7 @@ from starhouse.operators.ordering import with_positions
 from starhouse.operators.returns import current_returns
 from starhouse.operators.staging import in_ranges, stage_domains, stage_education
 from starhouse.plans import domain_facts, education, layers
+from starhouse.streaming.batches import replay
 from tests.helpers import (
     bag,
     domains,
@@ -112,3 +114,19 @@ def test_a_fact_is_not_shuffled_to_look_up_its_areas(spark, warehouse):
 
     assert "hashpartitioning(lga_key" not in final_plan(star)
     assert bag(star.select("lga_name")) == {(f"Area {area:02d}",): 30 for area in range(40)}
+
+
+def test_a_replay_brings_every_row_once_without_a_write_that_sorts(spark, monkeypatch, tmp_path):
+    write, layouts, batches = DataFrameWriter.parquet, [], []
+
+    def recording(writer, path, **options):
+        layouts.append(options.get("partitionBy"))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    stream = replay(spark.range(0, 90, numPartitions=1), 3)
+    sink = stream.writeStream.foreachBatch(lambda rows, _: batches.append(bag(rows)))
+    sink.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
+
+    assert batches == [{(number,): 1 for number in range(wave, 90, 3)} for wave in range(3)]
+    assert layouts and not any(layouts)
