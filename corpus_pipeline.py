@@ -22,6 +22,9 @@ from starhouse.llm.pseudonyms import pseudonymise
 from starhouse.llm.queries import packed_pieces, pseudonym_secret, read_table
 from starhouse.session import build_session, scratch_path
 
+# Packing comes last, when the joins before it have grown each executor's heap to its full size.
+WORD_CACHE_BYTES = 24 * 2**20
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit none of the languages named in ``lang``."""
@@ -45,7 +48,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece's ids, their checksum and their place in a sequence. Null counts as empty."""
-    return packed_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = packed_pieces(docs, cache_bytes=WORD_CACHE_BYTES)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -46,6 +46,8 @@ def chunked_udf(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = start()
         for batch in batches:
+            # Workers are reused, and Arrow keeps what earlier batches and jobs have freed.
+            pa.default_memory_pool().release_unused()
             arguments = batch if isinstance(batch, tuple) else (batch,)
             for rows in chunks(arguments[0], max_rows=max_rows):
                 yield work(*(argument[rows] for argument in arguments))

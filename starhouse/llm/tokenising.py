@@ -16,22 +16,25 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from starhouse.llm.batches import chunked_udf
-from starhouse.llm.token_ids import WordCache
+from starhouse.llm.token_ids import CACHE_BYTES, WordCache
 
 # The pre-tokens of the common vocabularies that lower the case and mark word ends.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
-def document_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
+def document_ids(
+    text: Column, tokenizer_path: str, end_id: int, cache_bytes: int = CACHE_BYTES
+) -> Column:
     """A whole text's ids, with no special tokens added but a last ``end_id``. Null counts as empty.
 
     A vocabulary that drops white space encodes each word by itself, so there the words that a
-    worker has met before are looked up instead. The vocabulary travels with the job.
+    worker has met before are looked up instead, as far as they fit in ``cache_bytes``. The
+    vocabulary travels with the job.
     """
     loaded = Tokenizer.from_file(tokenizer_path)
     loaded.no_truncation()
     loaded.no_padding()
-    definition, cache = loaded.to_str(), WordCache() if _works_by_word(loaded) else None
+    definition, cache = loaded.to_str(), WordCache(cache_bytes) if _works_by_word(loaded) else None
 
     def start():
         encoder = _Encoder(Tokenizer.from_str(definition))
