@@ -356,7 +356,7 @@ def test_proposals_grow_with_a_crowd_and_not_with_its_pairs(spark):
     rows = sum(crowded_area(1000), [])
     ends = identity._ends(materialize(identity._with_series(landed(spark, rows))), [])
     # Under these spreads, many of the million pairs have enough evidence.
-    proposals = identity._proposals(ends, dict.fromkeys(TRAITS, (0.3, 3.0)))
+    proposals = identity._proposals(ends, dict.fromkeys(TRAITS, (0.3, 3.0)), identity._crowds(ends))
     assert 1000 <= proposals.count() <= 2100
 
 
@@ -396,7 +396,7 @@ def test_a_crowd_gives_each_end_the_best_pair_that_weighing_all_would(spark, mon
         rising = sorted(weighed, key=lambda row: (row.evidence, row.lot))
         return {row.stop: row.start for row in rising}, {row.start: row.stop for row in rising}
 
-    found = best(identity._proposals(ends, spreads))
+    found = best(identity._proposals(ends, spreads, identity._crowds(ends)))
 
     assert all(found) and found == best(every_pair)
 
