@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -19,10 +20,10 @@ from starhouse.operators.staging import stage_revenue
 from starhouse.queries import models
 from starhouse.queries.returns import CURRENT_SCHOOL_RETURNS_SQL
 from starhouse.queries.staging import STAGE_REVENUE_SQL
-from starhouse.session import materialize
+from starhouse.session import materialize, shared_folder
 from starhouse.sources.extracts import read_extract
 from tests.extracts import run_sql
-from tests.helpers import bag, frame, income, landed, school, tuples
+from tests.helpers import bag, frame, income, landed, school, shuffled_rows, tuples
 
 SCHOOL = ["lga", "school_name"]
 
@@ -418,6 +419,47 @@ def test_overdue_schools_in_a_crowd_are_found_from_few_pairs(spark, monkeypatch)
     assert counts[0] <= 2 * 401
 
 
+def test_finding_overdue_schools_stores_few_bytes_for_each_return(spark):
+    # Each school skips a year, so all its returns are loose ends, but nearly none has a partner.
+    rows = [
+        {**row, "lga": f"Area {number // 10}", "year": year}
+        for number, returns in enumerate(crowded_area(3000))
+        for row, year in zip(returns, (2021, 2023))
+    ]
+    folder = Path(shared_folder(spark))
+    earlier = set(folder.rglob("*"))
+
+    overdue = identity.overdue_schools(identity.identify_schools(current(spark, rows)), 2024)
+
+    files = [path for path in set(folder.rglob("*")) - earlier if path.is_file()]
+    assert 0 < sum(path.stat().st_size for path in files) < 60 * len(rows)
+    assert overdue.count() == 3000
+
+
+def test_only_the_ends_of_a_pair_are_shuffled_in_full(spark, as_if_large):
+    rows = [school(f"Area {n}", f"School {n}", 2023 + n % 2) for n in range(400)]
+    rows += [school(year=2023), school(name="HILL SCHOOL")]
+    ends = identity._ends(materialize(identity._with_series(landed(spark, rows))), [])
+
+    proposals = identity._proposals(ends, dict.fromkeys(TRAITS, (0.03, 0.17)))
+
+    assert shuffled_rows(proposals) < 20
+    names = proposals.select("last.school_name", "first.school_name")
+    assert tuples(names) == [("Hill School", "HILL SCHOOL")]
+
+
+def test_only_linked_series_are_shuffled_to_find_their_origins(spark, as_if_large):
+    rows = [school(name=f"School {number}") for number in range(400)] + [school(year=2023)]
+    returns = materialize(identity._with_series(landed(spark, rows)))
+    nodes = dict(tuples(returns.select("school_name", "node")))
+    links = frame(spark, [(nodes["Hill School"], nodes["School 7"])], "earlier long, later long")
+
+    origins = identity._origins(returns, links)
+
+    assert shuffled_rows(origins) < 20
+    assert tuples(origins.select("node", "origin.year")) == [(nodes["School 7"], 2023)]
+
+
 @pytest.mark.parametrize("peers", [1, 29, 31])
 def test_an_odd_ratio_is_noticed_however_rare_the_school_type(spark, peers):
     rows = [school(name=str(n), pupils=390 + n % 21) for n in range(200)]
